@@ -1,0 +1,61 @@
+"""Strict, typed access to JSON through Spark's VARIANT type.
+
+`from_json` turns numbers into strings and lets one mistyped array entry spoil its siblings. Here
+a value is taken only if it has the wanted JSON type, and a bad value spoils nothing but itself.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, DoubleType, StructType
+
+from hourvane.functions.columns import ColumnOrName
+
+_END = "end of the document"
+
+
+def parse_document(text: ColumnOrName) -> Column:
+    """The text as a VARIANT, or null unless all of it is one valid JSON value.
+
+    Spark's parser stops after the first value and ignores what follows. Parsing the text as the
+    first of two array entries makes it read to the end.
+    """
+
+    def first_of_two(entries: Column) -> Column:
+        complete = (F.size(entries) == 2) & (F.get(entries, 1).try_cast("string") == _END)
+        return F.when(complete, F.get(entries, 0))
+
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    return F.transform(F.array(elements(wrapped)), first_of_two)[0]
+
+
+def member(value: ColumnOrName, name: str) -> Column:
+    """An object's member by its case-sensitive name; null if it is missing."""
+    return F.try_variant_get(value, f"$['{name}']", "variant")
+
+
+def members(value: ColumnOrName) -> Column:
+    """An object as a map from name to VARIANT; null for any other value."""
+    return F.try_variant_get(value, "$", "map<string,variant>")
+
+
+def elements(value: ColumnOrName) -> Column:
+    """An array as an array of VARIANT; null for any other value."""
+    return F.try_variant_get(value, "$", "array<variant>")
+
+
+def typed(value: Column, data_type: DataType) -> Column:
+    """A VARIANT as `data_type`, with null wherever a part is missing or has another JSON type.
+
+    Structs, arrays, bigint, double, string and boolean are supported. A double accepts any
+    number; a bigint only one written without fraction or exponent.
+    """
+    if isinstance(data_type, StructType):
+        return F.struct(*[typed(member(value, f.name), f.dataType).alias(f.name) for f in data_type])
+    if isinstance(data_type, ArrayType):
+        return F.transform(elements(value), lambda entry: typed(entry, data_type.elementType))
+    json_type = F.schema_of_variant(value)
+    if isinstance(data_type, DoubleType):
+        matches = ~json_type.isin("STRING", "BOOLEAN")
+    else:
+        matches = json_type == data_type.simpleString().upper()
+    return F.when(matches, value.try_cast(data_type))

@@ -1,0 +1,272 @@
+"""Relations between nearby sites. Sites meet only through equi-joins on grid cells."""
+
+import math
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from hourvane.functions import geo
+from hourvane.functions.clock import utc_day, utc_month, utc_text
+from hourvane.functions.columns import all_of
+from hourvane.functions.numbers import floor_div, is_finite
+from hourvane.operators.components import connected_components
+from hourvane.operators.ordering import first_per_key
+from hourvane.operators.readings import label_months, site_temps, sites
+from hourvane.operators.skew import splittable_join
+from hourvane.schemas import SITE
+from hourvane.sources.scratch import materialize
+
+NEIGHBOR = ("neighbor_lat", "neighbor_lon")
+
+# A cell with more sites than this is searched by several tasks.
+_SITES_PER_SLICE = 256
+
+# Cell sizes for the nearest-neighbour search, as powers of two: from a metre to the whole globe.
+_FINEST_LEVEL, _COARSEST_LEVEL = -10, 14
+
+# Added to search radii, so that neither rounding error nor a tie at six decimals loses a site.
+_SLACK_KM = 1e-5
+
+
+def _distance() -> Column:
+    return geo.distance_km(*SITE, *NEIGHBOR)
+
+
+def _is_other_site() -> Column:
+    return (F.col("lat") != F.col("neighbor_lat")) | (F.col("lon") != F.col("neighbor_lon"))
+
+
+def _as_neighbors(rows: DataFrame) -> DataFrame:
+    return rows.withColumnsRenamed(dict(zip(SITE, NEIGHBOR)))
+
+
+def _stored_sites(readings: DataFrame) -> DataFrame:
+    return materialize(sites(readings).withColumn("point", geo.point()), "sites")
+
+
+def pairs_within(located: DataFrame, radius_km: float) -> DataFrame:
+    """Each site, given with its `point`, paired with every other site within `radius_km`.
+
+    The sites that search a crowded cell are dealt into slices, each with its own copy of the cell.
+    """
+    cell_km = 2 * radius_km
+    residents = _as_neighbors(located.select(*SITE, geo.cell_of("point", cell_km).alias("cell")))
+    slices = residents.groupBy("cell").agg(F.ceil(F.count("*") / _SITES_PER_SLICE).alias("slices"))
+    searched = F.explode(geo.cells_within("point", radius_km, cell_km))
+    searchers = splittable_join(located.select(*SITE, searched.alias("cell")), slices, ["cell"])
+    dealt = searchers.withColumn("slice", F.pmod(F.xxhash64(*SITE), "slices"))
+    copies = splittable_join(residents, slices, ["cell"]).withColumn(
+        "slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
+    )
+    close = _is_other_site() & (_distance() <= radius_km)
+    return dealt.join(copies, ["cell", "slice"]).where(close).select(*SITE, *NEIGHBOR)
+
+
+def neighbor_check(
+    readings: DataFrame, radius_km: float = 25.0, tolerance: float = 8.0
+) -> DataFrame:
+    """Per site, how its readings deviate from the median of its neighbours at the same time.
+
+    Every reading is sent to its own site and to each neighbour, and one aggregation per site and
+    time compares them. Readings of sites without neighbours go no further than the join.
+    """
+    located = _stored_sites(readings)
+    pairs = materialize(pairs_within(located, radius_km), "neighbors")
+    counts = pairs.groupBy(*SITE).agg(F.count("*").alias("n_neighbors"))
+    routes = pairs.union(counts.select(*SITE, *SITE))
+    delivered = _as_neighbors(site_temps(readings)).join(routes, list(NEIGHBOR))
+
+    own = F.max(F.when(~_is_other_site(), F.col("temp")))
+    around = F.median(F.when(_is_other_site(), F.col("temp")))
+    checks = (
+        delivered.groupBy(*SITE, "dt")
+        .agg(F.round(F.abs(own - around), 3).alias("deviation"))
+        .groupBy(*SITE)
+        .agg(
+            F.count("deviation").alias("n_checked"),
+            F.count_if(F.col("deviation") > tolerance).alias("n_outliers"),
+            F.max("deviation").alias("max_deviation"),
+        )
+    )
+    report = located.select(*SITE).join(counts, list(SITE), "left").join(checks, list(SITE), "left")
+    return report.fillna(0, ["n_neighbors", "n_checked", "n_outliers"])
+
+
+def nearest_sites(readings: DataFrame, count: int = 3) -> DataFrame:
+    """Each site's `count` nearest other sites, exactly and however far away they are.
+
+    Sites are counted in grids of doubling cell size. The far corner of the box around a cell with
+    more than `count` sites bounds how far each of them must look, and each then searches the grid
+    that suits its own radius. So a dense town is searched in metres and an ocean in thousands of
+    kilometres, in a single join whose size grows in proportion to the sites.
+    """
+    located = _stored_sites(readings)
+    cell_km = F.pow(F.lit(2.0), "level")
+    levels = F.explode(F.sequence(F.lit(_FINEST_LEVEL), F.lit(_COARSEST_LEVEL)))
+    in_grids = located.withColumn("level", levels).withColumn("cell", geo.cell_of("point", cell_km))
+    # The coarsest cell holds every site, so it bounds the search even if there are too few.
+    boxes = (
+        in_grids.groupBy("level", "cell")
+        .agg(F.count("*").alias("n"), geo.bounding_box("point").alias("box"))
+        .where((F.col("n") > count) | (F.col("level") == _COARSEST_LEVEL))
+    )
+    searches = (
+        splittable_join(in_grids, boxes, ["level", "cell"])
+        .groupBy(*SITE)
+        .agg((F.min(geo.farthest_in_box_km("point", "box")) + _SLACK_KM).alias("radius"))
+        .withColumn("level", F.greatest(F.ceil(F.log2("radius")), F.lit(_FINEST_LEVEL)))
+        .withColumn("level", F.least("level", F.lit(_COARSEST_LEVEL)).cast("int"))
+        .withColumn("point", geo.point())
+        .withColumn("cell", F.explode(geo.cells_within("point", F.col("radius"), cell_km)))
+        .select(*SITE, "level", "cell")
+    )
+    candidates = (
+        searches.join(_as_neighbors(in_grids.drop("point")), ["level", "cell"])
+        .where(_is_other_site())
+        .withColumn("distance_km", _distance())
+    )
+    nearest_first = Window.partitionBy(*SITE).orderBy(F.round("distance_km", 6), *NEIGHBOR)
+    ranked = candidates.withColumn("rank", F.row_number().over(nearest_first))
+    return ranked.where(F.col("rank") <= count).select(*SITE, "rank", *NEIGHBOR, "distance_km")
+
+
+def merge_nearby_sites(readings: DataFrame, link_km: float = 10.0) -> DataFrame:
+    """Group sites into places: the sets connected by chains of links of at most `link_km`.
+
+    A place is named after its site with the smallest latitude, then longitude. The grid is so
+    fine that all sites of a cell are linked, so the graph has a node per cell rather than an edge
+    per pair of sites, and a crowd of sites costs no more than its area.
+    """
+    chord_km = 2 * geo.EARTH_RADIUS_KM * math.sin(link_km / (2 * geo.EARTH_RADIUS_KM))
+    cell = geo.cell_of("point", chord_km / math.sqrt(3) * (1 - 1e-9))
+    located = _stored_sites(readings).withColumn("node", cell)
+    components = connected_components(_linked_cells(located, link_km))
+    members = located.join(components, "node", "left").select(
+        *SITE, F.coalesce("component", "node").alias("place")
+    )
+    members = materialize(members, "members")
+    first = F.min(F.struct(*SITE))
+    places = members.groupBy("place").agg(
+        first["lat"].alias("place_lat"),
+        first["lon"].alias("place_lon"),
+        F.count("*").alias("n_sites"),
+    )
+    return splittable_join(members, places, ["place"]).drop("place")
+
+
+def _linked_cells(located: DataFrame, link_km: float) -> DataFrame:
+    """The pairs of cells (`a`, `b`) between which some two sites are at most `link_km` apart.
+
+    Only sites within reach of the other cell's box can make a link. Trying them against that
+    cell's foremost site settles nearly every pair. For the others, a semi-join searches the two
+    fringes and stops at a site's first partner.
+    """
+    fringes = materialize(_fringes(located, link_km + _SLACK_KM), "fringes")
+    pair = ["a", "b"]
+    near_side = fringes.where(F.col("a") < F.col("b")).drop("gap")
+    far_side = _as_neighbors(fringes.where(F.col("a") > F.col("b"))).select(
+        F.col("b").alias("a"), F.col("a").alias("b"), "gap", *NEIGHBOR
+    )
+    linked = _distance() <= link_km
+    foremost = first_per_key(far_side, pair, ["gap", *NEIGHBOR])
+    settled = splittable_join(near_side, foremost, pair).where(linked).select(*pair).distinct()
+
+    unsettled = near_side.join(settled, pair, "left_anti")
+    partners = far_side.withColumnsRenamed({"a": "far_a", "b": "far_b"})
+    same_pair = (F.col("a") == F.col("far_a")) & (F.col("b") == F.col("far_b"))
+    return settled.union(unsettled.join(partners, same_pair & linked, "left_semi").select(*pair))
+
+
+def _fringes(located: DataFrame, reach_km: float) -> DataFrame:
+    """Each site of cell `a`, with every other cell `b` whose box lies a `gap` within reach."""
+    # Boxes are looked up in a coarser grid, each tile of which holds a bounded number of cells.
+    tile_km = 2 * reach_km
+    boxes = located.groupBy(F.col("node").alias("b")).agg(geo.bounding_box("point").alias("box"))
+    tiles = geo.cells_around_box("box", reach_km, tile_km)
+    return (
+        located.select(*SITE, "point", F.col("node").alias("a"))
+        .withColumn("tile", geo.cell_of("point", tile_km))
+        .join(boxes.withColumn("tile", F.explode(tiles)), "tile")
+        .withColumn("gap", geo.nearest_in_box_km("point", "box"))
+        .where((F.col("a") != F.col("b")) & (F.col("gap") <= reach_km))
+        .select("a", "b", "gap", *SITE)
+    )
+
+
+def grid_daily_temperature(
+    readings: DataFrame, points_per_degree: int = 2, radius_km: float = 50.0
+) -> DataFrame:
+    """A daily temperature map: inverse-distance weighted means of site means, on a regular grid.
+
+    The grid is never built. Each site-day works out the grid points within `radius_km` of itself.
+    """
+    reach = radius_km / geo.EARTH_RADIUS_KM
+    half_turn = 180 * points_per_degree
+
+    def indexes(centre: str, half_width: Column | float) -> Column:
+        first = F.floor((F.col(centre) - half_width) * points_per_degree)
+        return F.sequence(first, F.floor((F.col(centre) + half_width) * points_per_degree))
+
+    slack = math.degrees(_SLACK_KM / geo.EARTH_RADIUS_KM)
+    stretch = math.sin(reach) / F.cos(F.radians("lat"))
+    columns = F.when(stretch < 1, indexes("lon", F.degrees(F.asin(stretch)) + slack)).otherwise(
+        F.sequence(F.lit(-half_turn), F.lit(half_turn - 1))
+    )
+    wrapped = F.pmod(F.col("column") + half_turn, 2 * half_turn) - half_turn
+    weight = 1 / F.greatest("distance", F.lit(1.0)) ** 2
+    mean = F.sum(weight * F.col("value")) / F.sum(weight)
+    return (
+        site_temps(readings.where(geo.on_globe()))
+        .groupBy(*SITE, utc_day("dt").alias("day"))
+        .agg(F.avg("temp").alias("value"))
+        .withColumn("row", F.explode(indexes("lat", math.degrees(reach) + slack)))
+        .withColumn("column", F.explode(columns))
+        .withColumn("grid_lat", F.col("row") / points_per_degree)
+        .withColumn("grid_lon", wrapped / points_per_degree)
+        .withColumn("distance", geo.distance_km(*SITE, "grid_lat", "grid_lon"))
+        .where((F.abs("grid_lat") <= 90) & (F.col("distance") <= radius_km))
+        .groupBy("grid_lat", "grid_lon", "day")
+        .agg(
+            F.count("*").alias("n_sites"),
+            F.least(F.greatest(mean, F.min("value")), F.max("value")).alias("temp"),
+        )
+    )
+
+
+def city_monthly_peaks(
+    positions: DataFrame, readings: DataFrame, tolerance: float = 0.00006
+) -> DataFrame:
+    """Each catalog city's highest temperature per month, and when it was first reached.
+
+    The service rounds coordinates, so a site belongs to every city with a position less than
+    `tolerance` degrees away in both. Sites are matched once, apart from their readings, which are
+    reduced to site-months before they meet a city.
+    """
+    width = 4 * tolerance
+    city = ["catalog_id", "city"]
+    usable = readings.where(is_finite(*SITE, "temp"))
+    peak = F.struct((-F.col("temp")).alias("coldness"), "dt")
+    site_months = usable.groupBy(*SITE, utc_month("dt").alias("month")).agg(F.min(peak).alias("peak"))
+
+    def cells(name: str) -> Column:
+        ends = [floor_div(F.col(name) + shift, width) for shift in (-width / 3, width / 3)]
+        return F.explode(F.array_distinct(F.array(*ends)))
+
+    searches = positions.withColumn("row", cells("lat")).withColumn("column", cells("lon"))
+    placed = site_months.select(*SITE).distinct().withColumns(
+        {"row": floor_div("lat", width), "column": floor_div("lon", width)}
+    )
+    close = all_of(F.abs(F.col(a) - F.col(b)) < tolerance for a, b in zip(SITE, NEIGHBOR))
+    matches = placed.join(_as_neighbors(searches), ["row", "column"]).where(close)
+    return (
+        matches.select(*city, *SITE)
+        .distinct()
+        .join(site_months, list(SITE))
+        .groupBy(*city, "month")
+        .agg(
+            F.count("*").alias("n_sites"),
+            (-F.min("peak")["coldness"]).alias("max_temperature"),
+            utc_text(F.min("peak")["dt"]).alias("date"),
+        )
+        .transform(label_months)
+    )

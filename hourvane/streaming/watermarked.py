@@ -1,0 +1,77 @@
+"""Stream transformations whose state expires by watermark."""
+
+from http import HTTPStatus
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from hourvane.functions.clock import DAY, HOUR, LAST_SECOND, exact_seconds
+from hourvane.operators.catalogs import MAX_LOOKBACK_DAYS
+from hourvane.operators.readings import nullify_non_finite
+from hourvane.schemas import SITE, ZONE
+
+READING = (ZONE, *SITE, "dt", "temp")
+
+# Each run waits for its answers in this many places, so that one busy run is not one task's state.
+_RUN_SALTS = 16
+
+
+def _event_time(seconds: Column) -> Column:
+    """Epoch seconds as an instant. Watermarks start at the epoch, so earlier times count as it."""
+    return F.timestamp_seconds(F.least(F.greatest(seconds, F.lit(1)), F.lit(LAST_SECOND)))
+
+
+def distinct_readings(readings: DataFrame, lookback: int = MAX_LOOKBACK_DAYS * DAY) -> DataFrame:
+    """Each distinct `READING` once, plus, marked `is_late`, those that came after the lookback.
+
+    Batches must come in order of `arrived_at`. A reading is forgotten once it is so old that a
+    repeat would be late. Spark advances by the slower of a query's watermarks, so the one on
+    arrival keeps a reading stamped in the future from expiring the others early.
+    """
+    arrived = exact_seconds("arrived_at")
+    rows = nullify_non_finite(readings).select(
+        *READING,
+        (arrived - F.col("dt") > lookback).alias("is_late"),
+        _event_time(arrived).alias("arrival"),
+        _event_time(F.col("dt")).alias("observed"),
+    )
+    delay = f"{lookback + 1} seconds"
+    timely = rows.where(~F.col("is_late")).drop("arrival").withWatermark("observed", delay).distinct()
+    # Because the filter involves `arrival`, it stays above the watermark, which so sees all rows.
+    is_late = F.when(F.col("is_late"), F.col("arrival")).isNotNull()
+    late = rows.withWatermark("arrival", delay).where(is_late)
+    return timely.select(*READING, "is_late").union(late.select(*READING, "is_late"))
+
+
+def match_responses(runs: DataFrame, responses: DataFrame, within: int = HOUR) -> DataFrame:
+    """A row for each run as it starts, and one for each response received `within` of the start.
+
+    Each stream must come in order of its own time, but either may be ahead of the other. Both
+    sides of the join are forgotten once the slower stream has passed them.
+    """
+    started = runs.select("run_id", _event_time(exact_seconds("started_at")).alias("started"))
+    waiting = started.withWatermark("started", "1 second").withColumn(
+        "salt", F.explode(F.sequence(F.lit(0), F.lit(_RUN_SALTS - 1)))
+    )
+    answers = responses.select(
+        F.col("run_id").alias("answered_run"),
+        F.pmod(F.hash("response_id"), _RUN_SALTS).alias("answer_salt"),
+        "response_id",
+        "http_status",
+        _event_time(exact_seconds("received_at")).alias("received"),
+    ).withWatermark("received", "1 second")
+    timely = F.expr(
+        "run_id = answered_run AND salt = answer_salt"
+        f" AND received >= started AND received <= started + INTERVAL {within} SECONDS"
+    )
+    matches = waiting.join(answers, timely).select("run_id", "response_id", "http_status")
+    return matches.unionByName(runs.select("run_id"), allowMissingColumns=True)
+
+
+def run_progress(matches: DataFrame) -> DataFrame:
+    """Per run, the distinct timely and successful responses among the stored matches."""
+    return matches.distinct().groupBy("run_id").agg(
+        F.count("response_id").alias("n_timely"),
+        F.count_if(F.col("http_status") == HTTPStatus.OK.value).alias("n_ok"),
+        F.max("response_id").alias("last_response_id"),
+    )
