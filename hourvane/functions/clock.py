@@ -16,6 +16,10 @@ WHOLE_DAY_MASK = (1 << 24) - 1
 FIRST_SECOND = -62_135_596_800
 LAST_SECOND = 253_402_300_799
 
+_MONTH_NAMES = (
+    "January February March April May June July August September October November December"
+)
+
 
 def _epoch() -> Column:
     return F.lit("1970-01-01").cast("timestamp_ntz")
@@ -43,8 +47,7 @@ def utc_text(seconds: ColumnOrName) -> Column:
 
 def month_name(seconds: ColumnOrName) -> Column:
     """The English name of an epoch second's month, without the year."""
-    # Mid-month, no time zone can move the formatted instant into another month.
-    return F.date_format(F.date_add(utc_month(seconds), 14), "MMMM")
+    return F.try_element_at(F.split(F.lit(_MONTH_NAMES), " "), F.month(utc_day(seconds)))
 
 
 def hour_bit(seconds: ColumnOrName) -> Column:

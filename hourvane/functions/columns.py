@@ -1,7 +1,7 @@
 """Small conveniences for building expressions."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -25,6 +25,16 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions)
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """The disjunction of one or more conditions."""
+    return reduce(operator.or_, conditions)
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed once however often `use` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def evaluated_once(value: Column) -> Column:
     """`value`, behind a one-row generator that filters cannot be pushed through.
 

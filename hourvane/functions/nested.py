@@ -53,7 +53,11 @@ def _in_member(name: str, get: _Getter) -> _Getter:
 
 
 def _in_last_entry(get: _Getter) -> _Getter:
-    return lambda value: F.try_element_at(F.array_compact(F.transform(value, get)), F.lit(-1))
+    def last(entries: Column) -> Column:
+        return F.try_element_at(entries, F.lit(-1))
+
+    # The very last entry nearly always has the leaf, which spares going through the others.
+    return lambda value: F.coalesce(get(last(value)), last(F.array_compact(F.transform(value, get))))
 
 
 def prune_empty(value: Column, data_type: DataType) -> Column:

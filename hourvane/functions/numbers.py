@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from hourvane.functions.columns import ColumnOrName, all_of, as_column
+from hourvane.functions.columns import ColumnOrName, all_of, as_column, let
 
 STORE_DECIMAL = DecimalType(38, 10)
 
@@ -56,7 +56,7 @@ def plain_text(value: ColumnOrName) -> Column:
         padded = F.concat(F.left(digits, point), F.lit("."), F.substr(digits, point + 1))
         return F.regexp_replace(padded, r"^0+(?=\d)|(?<=\d)0+$", "")
 
-    magnitude = F.transform(F.array(shortest_text(F.abs(number))), without_exponent)[0]
+    magnitude = let(shortest_text(F.abs(number)), without_exponent)
     text = number.cast("string")
     sign = F.when(text.startswith("-"), "-").otherwise("")
     return F.when(is_finite(number), F.concat(sign, magnitude)).otherwise(text)

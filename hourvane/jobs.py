@@ -6,23 +6,32 @@ Every job can be repeated safely, and every failure is raised.
 import logging
 from collections.abc import Callable
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourvane.functions.columns import named
 from hourvane.operators import reports
 from hourvane.operators.catalogs import MAX_LOOKBACK_DAYS, request_grid, unreadable_catalogs
 from hourvane.operators.landing import land_responses
 from hourvane.operators.normalize import normalized
 from hourvane.schemas import LANDING_ROW
-from hourvane.session import prepare
+from hourvane.session import concurrently, prepare
 from hourvane.settings import Warehouse
-from hourvane.sources.datasets import publish
+from hourvane.sources.datasets import gathered, publish
 from hourvane.sources.keyed_table import KeyedTable
 from hourvane.sources.monthly import publish_by_month
 from hourvane.sources.scratch import materialize
 from hourvane.sources.specs import read_key
-from hourvane.sources.transport import HttpTransport, Transport, fetch_once, request_outcome
+from hourvane.sources.tables import read_table
+from hourvane.sources.transport import (
+    HttpTransport,
+    ReplayTransport,
+    Transport,
+    fetch_once,
+    request_outcome,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -59,9 +68,12 @@ def fetch(
         runs = _runs_starting_now(catalogs, days)
     if transport is None:
         transport = HttpTransport(settings.service_key_variable, settings.concurrent_requests)
-    publish(unreadable_catalogs(catalogs), warehouse.quarantine("catalogs", job_id))
     requests = request_grid(runs, catalogs, settings.endpoint)
-    answers = fetch_once(requests, transport, warehouse.answers(job_id))
+    answers, _ = concurrently(
+        spark,
+        lambda: fetch_once(requests, transport, warehouse.answers(job_id)),
+        lambda: publish(unreadable_catalogs(catalogs), warehouse.quarantine("catalogs", job_id)),
+    )
     failed = answers.where(request_outcome() != "ok").withColumn("reason", request_outcome())
     publish(failed, warehouse.quarantine("requests", job_id))
     return answers
@@ -81,10 +93,12 @@ def ingest(
     landed = table.read()
     peaks = reports.landed_monthly_peaks(landed)
     stats = reports.daily_stats(landed, F.substring("locationtime", 1, 10)).drop("n_readings")
-    return {
-        "monthly_peaks": publish_by_month(peaks, warehouse.report("monthly_peaks"), "date"),
-        "daily_stats": publish_by_month(stats, warehouse.report("daily_stats"), "day"),
-    }
+    published = concurrently(
+        spark,
+        lambda: publish_by_month(peaks, warehouse.report("monthly_peaks"), "date"),
+        lambda: publish_by_month(stats, warehouse.report("daily_stats"), "day"),
+    )
+    return dict(zip(("monthly_peaks", "daily_stats"), published))
 
 
 def ingest_as_written(
@@ -104,7 +118,8 @@ def ingest_as_written(
         answers = fetch(spark, warehouse, job_id, **fetch_arguments)
     staged = land_responses(answers, table, warehouse.quarantine("rows", job_id))
     observations = materialize(normalized(staged), "observations")
-    return {name: report(spark, warehouse, name, observations) for name in AS_WRITTEN_REPORTS}
+    exports = [partial(report, spark, warehouse, name, observations) for name in AS_WRITTEN_REPORTS]
+    return dict(zip(AS_WRITTEN_REPORTS, concurrently(spark, *exports)))
 
 
 def report(
@@ -117,7 +132,8 @@ def report(
     if observations is None:
         observations = KeyedTable.open(spark, warehouse.landing).read()
     result = reports.sql_report(observations, configured[name].file)
-    return publish(result, warehouse.report(name), configured[name].partition_by)
+    partition_by = configured[name].partition_by
+    return publish(gathered(result, *map(named, partition_by)), warehouse.report(name), partition_by)
 
 
 JOBS: dict[str, Callable] = {
@@ -139,6 +155,15 @@ def run_job(spark: SparkSession, job: str, warehouse: Warehouse, **arguments):
     return result
 
 
+def recorded_runs(spark: SparkSession, data_dir: str) -> dict:
+    """The arguments under which `fetch` replays a folder's recorded runs, without a network."""
+    return {
+        "catalogs": read_table(spark, data_dir, "location_catalogs"),
+        "runs": read_table(spark, data_dir, "ingest_runs"),
+        "transport": ReplayTransport(read_table(spark, data_dir, "api_responses")),
+    }
+
+
 def _runs_starting_now(catalogs: DataFrame, days: int) -> DataFrame:
     if not 1 <= days <= MAX_LOOKBACK_DAYS:
         raise ValueError(f"the service serves 1 to {MAX_LOOKBACK_DAYS} days, not {days}")

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from hourvane.operators.landing import has_key
 from hourvane.operators.normalize import ARRIVAL, unpack_responses, usable
-from hourvane.operators.ordering import BLOCK_SIZE, first_per_key, number_rows
+from hourvane.operators.ordering import BLOCK_SIZE, drop_copies, first_per_key, number_rows
 from hourvane.operators.readings import with_time_labels
 from hourvane.operators.skew import splittable_join
 from hourvane.schemas import LONG, SITE, TEXT, ZONE
+from hourvane.session import concurrently
 from hourvane.sources.datasets import publish
 from hourvane.sources.keyed_table import KeyedTable
 from hourvane.sources.scratch import materialize
@@ -54,8 +55,11 @@ def land_atomically(
     fates = judge_batches(rows, batch, table.key, table.read_periods_of(rows))
     judged = rows.join(fates.drop("n_rows"), batch)
     committed = F.col("outcome") == "committed"
-    publish(judged.where(~committed), cancelled_path)
-    table.append(judged.where(committed))
+    concurrently(
+        table.spark,
+        lambda: table.append(judged.where(committed)),
+        lambda: publish(judged.where(~committed), cancelled_path),
+    )
     return fates
 
 
@@ -117,13 +121,9 @@ def load_with_tokens(
     content and a 'mismatch' if not, which exposes a reused job id; neither has any effect. Rows
     are stored before their tokens, so a rerun repairs a stop in between.
     """
-    attempt = ["load_id", "job_id"]
-    once = readings.dropDuplicates(["reading_id"])
-    batched = assign_batches(once, attempt, ["reading_id"], batch_rows)
-    token = F.concat_ws("_", "job_id", "batch_index")
-    rows = materialize(batched.withColumn("token", token), "batched")
-
-    batches = _digest_batches(rows)
+    once = drop_copies(readings, "reading_id")
+    batched = assign_batches(once, ["load_id", "job_id"], ["reading_id"], batch_rows)
+    batches = materialize(_digest_batches(batched), "batches")
     claims = batches.select(*TOKEN_LEDGER, F.lit(1).alias("seniority")).unionByName(
         ledger.read().withColumn("seniority", F.lit(0))
     )
@@ -139,19 +139,28 @@ def load_with_tokens(
     fates = materialize(judged.select(*batches.columns, "outcome"), "tokens")
 
     applied = fates.where(F.col("outcome") == "applied")
-    table.insert_absent(rows.join(applied, ["load_id", "token"], "left_semi"))
+    members = applied.select("token", F.explode("reading_ids").alias("reading_id"))
+    table.insert_absent(once.join(members.hint("merge"), "reading_id"))
     ledger.insert_absent(applied)
-    return fates.drop("digest")
+    return fates.drop("digest", "reading_ids")
 
 
 def _digest_batches(rows: DataFrame) -> DataFrame:
     """One row per batch, with a SHA-256 of its sequence of places, times and temperatures."""
     # Adding zero makes -0.0 into 0.0, so that equal numbers are spelled alike.
     numbers = [(F.col(name) + 0.0).alias(name) for name in (*SITE, "temp")]
-    content = F.to_json(F.struct(ZONE, "dt", *numbers)).alias("content")
+    content = F.struct(ZONE, "dt", *numbers).alias("content")
     in_order = F.sort_array(F.collect_list(F.struct("reading_id", content)))
-    return rows.groupBy("load_id", "token", "batch_index").agg(
-        F.count("*").cast("int").alias("n_rows"),
-        F.min("reading_id").alias("first_reading_id"),
-        F.sha2(F.array_join(in_order["content"], "\n"), 256).alias("digest"),
+    return (
+        rows.groupBy("load_id", "job_id", "batch_index")
+        .agg(in_order.alias("members"))
+        .select(
+            "load_id",
+            F.concat_ws("_", "job_id", "batch_index").alias("token"),
+            "batch_index",
+            F.size("members").alias("n_rows"),
+            F.col("members")[0]["reading_id"].alias("first_reading_id"),
+            F.col("members.reading_id").alias("reading_ids"),
+            F.sha2(F.to_json("members.content"), 256).alias("digest"),
+        )
     )

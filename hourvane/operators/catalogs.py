@@ -3,33 +3,34 @@
 A catalog is a JSON object of the form {city: {label: {"Latitude": 1.5, "Longitude": 2.5}}}.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourvane.functions.clock import DAY, epoch_seconds
 from hourvane.functions.geo import on_globe
 from hourvane.functions.numbers import plain_text
-from hourvane.functions.variants import member, members, parse_document, typed
-from hourvane.schemas import DOUBLE, SITE
+from hourvane.functions.strict_json import parse_json
+from hourvane.schemas import CATALOG, SITE
 
 # The weather service serves this many days, today included.
 MAX_LOOKBACK_DAYS = 5
 
 
+def _parsed() -> Column:
+    return parse_json("body", CATALOG)
+
+
 def locations(catalogs: DataFrame) -> DataFrame:
     """One row per catalog, city and label whose value is an object.
 
     `lat` and `lon` are null if missing or not numbers; `in_range` tells whether they lie on the
     globe. Names are kept exactly.
     """
-    cities = catalogs.select(
-        "catalog_id", F.explode(members(parse_document("body"))).alias("city", "labels")
-    )
-    labels = cities.select("catalog_id", "city", F.explode(members("labels")).alias("label", "at"))
+    cities = catalogs.select("catalog_id", F.explode(_parsed()).alias("city", "labels"))
+    labels = cities.select("catalog_id", "city", F.explode("labels").alias("label", "at"))
     return (
-        labels.where(members("at").isNotNull())
-        .withColumn("lat", typed(member("at", "Latitude"), DOUBLE))
-        .withColumn("lon", typed(member("at", "Longitude"), DOUBLE))
+        labels.where(F.col("at").isNotNull())
+        .withColumns({"lat": F.col("at.Latitude"), "lon": F.col("at.Longitude")})
         .withColumn("in_range", F.coalesce(on_globe(), F.lit(False)))
         .drop("at")
     )
@@ -43,7 +44,7 @@ def positions(catalogs: DataFrame) -> DataFrame:
 
 def unreadable_catalogs(catalogs: DataFrame) -> DataFrame:
     """The catalogs that are not a JSON object, with that `reason`."""
-    unreadable = catalogs.where(members(parse_document("body")).isNull())
+    unreadable = catalogs.where(_parsed().isNull())
     return unreadable.withColumn("reason", F.lit("malformed"))
 
 

@@ -12,7 +12,8 @@ from pyspark.sql.types import ArrayType, BooleanType, DataType, VariantType
 
 from hourvane.functions import json_walk
 from hourvane.functions.columns import named
-from hourvane.functions.variants import typed
+from hourvane.functions.strict_json import typed
+from hourvane.operators.ordering import drop_copies
 from hourvane.schemas import DOUBLE, INT, LONG, TEXT, struct_of
 from hourvane.sources.scratch import materialize
 
@@ -32,7 +33,7 @@ def map_documents(
 
     Each tuple that it gives fills `columns` of one row, beside the response's other columns.
     """
-    once = responses.dropDuplicates(["response_id"])
+    once = drop_copies(responses, "response_id")
     kept = {field.name: field.dataType for field in once.schema if field.name != "body"}
     record = to_arrow_type(struct_of(columns))
 

@@ -12,6 +12,7 @@ from hourvane.operators.normalize import ARRIVAL, rejected, unpack_responses, us
 from hourvane.operators.ordering import first_per_key
 from hourvane.operators.readings import with_time_labels
 from hourvane.schemas import DOUBLE, LANDING_KEY, LANDING_ROW, SITE, TEXT, ZONE
+from hourvane.session import concurrently
 from hourvane.sources.datasets import publish
 from hourvane.sources.keyed_table import KeyedTable
 from hourvane.sources.scratch import materialize
@@ -42,7 +43,7 @@ def stage_responses(
 
     Elements that lack a part of `key` get the reason 'no_key'.
     """
-    rows = with_time_labels(unpack_responses(responses, partition_by, new_numbers))
+    rows = with_time_labels(unpack_responses(responses, partition_by, new_numbers=new_numbers))
     reason = F.coalesce("reason", F.when(~has_key(rows, key), "no_key"))
     return materialize(rows.withColumn("reason", reason), "staged", partition_by)
 
@@ -61,11 +62,27 @@ def land_responses(responses: DataFrame, table: KeyedTable, quarantine_path: str
     rows.
     """
     staged = stage_responses(responses, table.key)
-    publish(rejected(staged), quarantine_path)
-    table.append(first_offers(staged, table))
+    concurrently(
+        table.spark,
+        lambda: table.append(first_offers(staged, table)),
+        lambda: publish(rejected(staged), quarantine_path),
+    )
     return staged
 
 
+def additions(
+    responses: DataFrame, table: KeyedTable, quarantine_path: str, new_numbers: bool = False
+) -> DataFrame:
+    """The rows that `land_responses` would add, for a caller that needs them before they land."""
+    staged = stage_responses(responses, table.key, new_numbers=new_numbers)
+    added, _ = concurrently(
+        table.spark,
+        lambda: materialize(first_offers(staged, table), "added"),
+        lambda: publish(rejected(staged), quarantine_path),
+    )
+    return added
+
+
 def land_with_new_fields(
     responses: DataFrame, table: KeyedTable, quarantine_path: str
 ) -> KeyedTable:
@@ -74,9 +91,7 @@ def land_with_new_fields(
     Only the table's recorded schema changes; earlier files stay as they are and read as null in
     the new columns. Returns the widened table.
     """
-    staged = stage_responses(responses, table.key, new_numbers=True)
-    publish(rejected(staged), quarantine_path)
-    added = materialize(first_offers(staged, table), "added")
+    added = additions(responses, table, quarantine_path, new_numbers=True)
     found = added.select(F.explode(F.map_keys("new_numbers"))).distinct().take(MAX_NEW_COLUMNS + 1)
     if len(found) > MAX_NEW_COLUMNS:
         raise ValueError(f"the load brings more than {MAX_NEW_COLUMNS} new fields")
@@ -108,12 +123,15 @@ def backfill(readings: DataFrame, table: KeyedTable, quarantine_path: str) -> No
     keyed = has_key(rows, table.key)
     publish(rows.where(~keyed).withColumn("reason", F.lit("no_key")), quarantine_path)
     offers = rows.where(keyed)
-    values = [name for name in rows.columns if name in table.columns and name not in table.key]
-    # Counting distinct ids apart from picking the winner shuffles the wide rows only once.
-    counts = offers.groupBy(*table.key).agg(F.count_distinct("reading_id").alias("n_offers"))
-    winners = offers.groupBy(*table.key).agg(F.min_by(F.struct(*values), "reading_id").alias("won"))
-    new = winners.join(counts, table.key).join(table.read_periods_of(offers), table.key, "left_anti")
-    table.append(new.select(*table.key, "won.*", "n_offers"))
+    # Offers are counted apart from picking the winner, so the wide rows take part only in that.
+    contested = (
+        offers.groupBy(*table.key)
+        .agg(F.count_distinct("reading_id").alias("n_offers"))
+        .where(F.col("n_offers") > 1)
+    )
+    winners = first_per_key(offers, table.key, ["reading_id"]).join(contested, table.key, "left")
+    stored = table.read_periods_of(offers)
+    table.append(winners.join(stored, table.key, "left_anti").fillna({"n_offers": 1}))
 
 
 def unreconciled_keys(readings: DataFrame, landed: DataFrame) -> DataFrame:

@@ -109,7 +109,9 @@ def _offer_prefixes(objects: DataFrame, wanted: DataFrame) -> DataFrame:
         splittable_join(in_folders, lengths, _FOLDER)
         .withColumn("length", F.explode("lengths"))
         .where(F.col("length") <= F.length("object_key"))
-        .select(*objects.columns, F.left("object_key", "length").alias("prefix"))
+        .withColumn("prefix", F.left("object_key", "length"))
+        .where(~F.substr("prefix", F.length("folder") + 1).contains("/"))
+        .select(*objects.columns, "prefix")
     )
 
 

@@ -5,13 +5,24 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
 from hourvane.functions.columns import evaluated_once, named
 from hourvane.functions.nested import leaf_columns
-from hourvane.functions.variants import elements, member, members, parse_document, typed
+from hourvane.functions.strict_json import parse_json, typed
+from hourvane.operators.ordering import drop_copies
 from hourvane.operators.readings import with_time_labels
-from hourvane.schemas import DOUBLE, HOURLY_ELEMENT, LANDING_ROW, LONG, OBSERVATION, TEXT, ZONE
+from hourvane.schemas import (
+    DOUBLE,
+    HOURLY_ELEMENT,
+    LANDING_ROW,
+    OBSERVATION,
+    RESPONSE_HEADER,
+    SITE,
+    TEXT,
+    ZONE,
+    struct_of,
+)
 
 # The verdicts under which a body holds no hourly element at all.
 WITHOUT_ELEMENTS = ("no_body", "malformed", "no_hourly", "empty_hourly")
@@ -19,46 +30,42 @@ WITHOUT_ELEMENTS = ("no_body", "malformed", "no_hourly", "empty_hourly")
 # The order in which hourly elements reached us.
 ARRIVAL = ("response_id", "position")
 
+# The members of an hourly element that suffice for work on temperatures alone.
+TIME_AND_TEMP = ("dt", "temp")
 
-def parse_bodies(responses: DataFrame) -> DataFrame:
+
+def parse_bodies(responses: DataFrame, members: Collection[str] = HOURLY_ELEMENT) -> DataFrame:
     """Add each body's `lat`, `lon`, zone, `timezone_offset`, `hourly` array and `verdict`.
 
-    The verdict is the first that holds of 'no_body', 'malformed' (not a JSON object as a whole),
-    'no_hourly', 'empty_hourly', 'no_zone', 'no_position' and 'ok'. The HTTP status has no bearing
-    on it, since the service also sends errors with status 200.
+    Of the hourly elements, the declared `members` are read. The verdict is the first that holds
+    of 'no_body', 'malformed' (not a JSON object as a whole), 'no_hourly', 'empty_hourly',
+    'no_zone', 'no_position' and 'ok'. The HTTP status has no bearing on it, since the service
+    also sends errors with status 200.
     """
-    document = F.col("_document")
+    element = struct_of({name: HOURLY_ELEMENT[name] for name in members})
+    document = parse_json("body", struct_of(RESPONSE_HEADER | {"hourly": ArrayType(element)}))
     verdict = (
         F.when(_is_blank("body"), "no_body")
-        .when(document.isNull(), "malformed")
+        .when(F.col("document").isNull(), "malformed")
         .when(F.col("hourly").isNull(), "no_hourly")
         .when(F.size("hourly") == 0, "empty_hourly")
-        .when(_is_blank(ZONE), "no_zone")
+        .when(_is_blank("timezone"), "no_zone")
         .when(F.col("lat").isNull() | F.col("lon").isNull(), "no_position")
         .otherwise("ok")
     )
-    fields = {
-        "lat": typed(document["lat"], DOUBLE),
-        "lon": typed(document["lon"], DOUBLE),
-        ZONE: typed(document["timezone"], TEXT),
-        "timezone_offset": typed(document["timezone_offset"], LONG),
-        "hourly": elements(document["hourly"]),
-    }
     return (
-        responses.withColumn("_document", evaluated_once(members(parse_document("body"))))
-        .withColumns(fields)
+        responses.withColumn("document", evaluated_once(document))
+        .select("*", "document.*")
         .withColumn("verdict", verdict)
-        .drop("_document")
+        .withColumnRenamed("timezone", ZONE)
+        .drop("document")
     )
 
 
 def validate_bodies(responses: DataFrame) -> DataFrame:
     """Each response once, with its `verdict` and counts of its elements and their defects."""
-    parsed = parse_bodies(responses.dropDuplicates(["response_id"]))
-    values = {
-        "times": F.array_compact(F.transform("hourly", lambda e: typed(member(e, "dt"), LONG))),
-        "temps": F.array_compact(F.transform("hourly", lambda e: typed(member(e, "temp"), DOUBLE))),
-    }
+    parsed = parse_bodies(drop_copies(responses, "response_id"), TIME_AND_TEMP)
+    values = {"times": F.array_compact("hourly.dt"), "temps": F.array_compact("hourly.temp")}
     counts = {
         "n_elements": F.array_size("hourly"),
         "n_without_dt": F.array_size("hourly") - F.array_size("times"),
@@ -87,34 +94,35 @@ def flatten_columns(rows: DataFrame, exclude: Collection[str] = ()) -> DataFrame
 
 
 def unpack_responses(
-    responses: DataFrame, carry: Sequence[str] = (), new_numbers: bool = False
+    responses: DataFrame,
+    carry: Sequence[str] = (),
+    members: Collection[str] = HOURLY_ELEMENT,
+    new_numbers: bool = False,
 ) -> DataFrame:
     """One flat row per hourly element, and one for each body that has no elements.
 
-    A row holds `response_id`, the `carry` columns of `parse_bodies`, the element's `position` and
-    the observation columns, where missing and mistyped values are null. `reason` is null in usable
-    rows, 'no_dt' for an element without an integer time, and the verdict for a body without
-    elements, whose text is then kept in `body`. One parse thus feeds load and quarantine alike.
+    A row holds `response_id`, the `carry` columns of `parse_bodies`, zone, site, the element's
+    `position` and its flattened `members`, where missing and mistyped values are null. `reason` is
+    null in usable rows, 'no_dt' for an element without an integer time, and the verdict for a body
+    without elements, whose text is then kept in `body`. So one parse feeds load and quarantine.
 
     With `new_numbers`, a map of that name holds the numeric members that have no landing column.
     """
-    parsed = parse_bodies(responses)
     unusable = F.col("verdict").isin(*WITHOUT_ELEMENTS)
-    per_body = parsed.select(
+    hourly = F.col("hourly")
+    if new_numbers:
+        hourly = F.zip_with(hourly, _new_numbers(), lambda e, new: e.withField("new_numbers", new))
+    per_body = parse_bodies(responses, members).select(
         "response_id",
         *carry,
         F.when(unusable, F.col("verdict")).alias("reason"),
         F.when(unusable, F.col("body")).alias("body"),
         ZONE,
-        "lat",
-        "lon",
-        "hourly",
+        *SITE,
+        hourly.alias("hourly"),
     )
     per_element = per_body.select("*", F.posexplode_outer("hourly").alias("position", "element"))
-    values = {name: typed(member("element", name), kind) for name, kind in HOURLY_ELEMENT.items()}
-    if new_numbers:
-        values["new_numbers"] = _new_numbers("element")
-    flat = flatten_columns(per_element.withColumns(values).drop("hourly", "element"))
+    flat = flatten_columns(per_element.select("*", "element.*").drop("hourly", "element"))
     return flat.withColumn("reason", F.coalesce("reason", F.when(F.col("dt").isNull(), "no_dt")))
 
 
@@ -138,9 +146,15 @@ def _is_blank(name: str) -> Column:
     return F.col(name).isNull() | (F.col(name) == "")
 
 
-def _new_numbers(element: str) -> Column:
+def _new_numbers() -> Column:
+    """For each hourly element of a body, its numbers under names that could be new columns."""
+
     def is_new(name: Column, _: Column) -> Column:
         return ~name.isin(*LANDING_ROW) & name.rlike(r"\A[a-z0-9_]+\z")
 
-    new = F.transform_values(F.map_filter(members(element), is_new), lambda _, v: typed(v, DOUBLE))
-    return F.map_filter(new, lambda _, number: number.isNotNull())
+    def numbers(element: Column) -> Column:
+        new = F.transform_values(F.map_filter(element, is_new), lambda _, v: typed(v, DOUBLE))
+        return F.map_filter(new, lambda _, number: number.isNotNull())
+
+    any_members = struct_of({"hourly": ArrayType(MapType(TEXT, VariantType()))})
+    return F.transform(parse_json("body", any_members)["hourly"], numbers)

@@ -5,40 +5,34 @@ shuffle, or cut each key into blocks along an integer position and pass one summ
 between the blocks. The block operators need key columns without nulls.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
 from hourvane.functions.numbers import floor_div
 
 BLOCK_SIZE = 1 << 16
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per key, the whole row that comes first by `order`. Rows tied in it must be copies."""
-    return _one_per_key(rows, key, order, F.min_by)
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Per key, the whole row that comes first by `order`. Rows tied in it must be copies.
+
+    Spark applies this limit on both sides of the shuffle, so each input partition sends at most
+    one row per key.
+    """
+    rank = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per key, the whole row that comes last by `order`. Rows tied in it must be copies."""
-    return _one_per_key(rows, key, order, F.max_by)
+    """Per key, the whole row that comes last by `order`, in which null comes first."""
+    return first_per_key(rows, key, [F.desc(name) for name in order])
 
 
-def _one_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: Callable[..., Column]
-) -> DataFrame:
-    values = [field for field in rows.schema if field.name not in key]
-    names = [field.name for field in values]
-    groups = rows.groupBy(*key)
-    if len(order) == 1 and all(isinstance(field.dataType, NumericType) for field in values):
-        # Fixed-width buffers aggregate in a hash table, whereas a struct forces a sort.
-        picked = groups.agg(*[pick(name, order[0]).alias(name) for name in names])
-    else:
-        whole = pick(F.struct(*names), F.struct(*order))
-        picked = groups.agg(whole.alias("_row")).select(*key, "_row.*")
-    return picked.select(*rows.columns)
+def drop_copies(rows: DataFrame, id_column: str) -> DataFrame:
+    """One row per id, where rows with the same id are copies. Faster than `dropDuplicates`."""
+    return first_per_key(rows, [id_column], [id_column])
 
 
 def head_per_key(

@@ -18,7 +18,7 @@ from hourvane.functions.numbers import (
     to_store_decimal,
 )
 from hourvane.operators.ordering import first_per_key, head_per_key
-from hourvane.schemas import DOUBLE, OBSERVATION, SITE, ZONE
+from hourvane.schemas import DOUBLE, OBSERVATION, SITE, TEXT, ZONE
 
 
 def nullify_non_finite(rows: DataFrame) -> DataFrame:
@@ -53,8 +53,12 @@ def zone_temps(readings: DataFrame) -> DataFrame:
 
 def site_readings(readings: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Per site and time, the `measures` of the row that arrived first."""
-    located = readings.where(is_finite(*SITE)).select(*SITE, "dt", "reading_id", *measures)
-    return first_per_key(located, [*SITE, "dt"], ["reading_id"]).drop("reading_id")
+    key = [*SITE, "dt"]
+    located = readings.where(is_finite(*SITE))
+    if any(readings.schema[name].dataType == TEXT for name in measures):
+        return first_per_key(located, key, ["reading_id"]).select(*key, *measures)
+    # Numbers alone can be picked in a hash table, without the sort that `first_per_key` needs.
+    return located.groupBy(*key).agg(*[F.min_by(m, "reading_id").alias(m) for m in measures])
 
 
 def site_temps(readings: DataFrame) -> DataFrame:

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from hourvane.functions.clock import WHOLE_DAY_MASK, hour_bit, utc_day
 from hourvane.operators.catalogs import MAX_LOOKBACK_DAYS
-from hourvane.operators.normalize import unpack_responses
+from hourvane.operators.normalize import TIME_AND_TEMP, unpack_responses
 from hourvane.operators.ordering import first_per_key
 from hourvane.sources.transport import REQUEST_KEY, request_outcome
 
 
 def audit_runs(runs: DataFrame, responses: DataFrame) -> DataFrame:
     """Each run's calls, failures, unanswered requests and latency, and whether it is a rerun."""
-    calls = responses.drop("body").dropDuplicates(["response_id"])
+    calls = responses.drop("body").distinct()
     per_request = calls.groupBy(*REQUEST_KEY).agg(
         F.count("*").alias("calls"),
         F.count_if(request_outcome() != "ok").alias("failed"),
@@ -68,7 +68,7 @@ def incomplete_days(responses: DataFrame) -> DataFrame:
     reduces to one number per day before the only shuffle.
     """
     today = responses.select(utc_day(F.max("req_dt"))).scalar()
-    hours = unpack_responses(responses, ["req_lat", "req_lon"]).select(
+    hours = unpack_responses(responses, ["req_lat", "req_lon"], TIME_AND_TEMP).select(
         "req_lat",
         "req_lon",
         F.when(F.col("temp").isNotNull(), F.date_diff(today, utc_day("dt"))).alias("age"),

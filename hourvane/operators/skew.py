@@ -15,5 +15,4 @@ def splittable_join(
     was just grouped by the join key needs no shuffle of its own, which silently leaves the hot key
     in one task. Restating a key column hides that partitioning from the planner.
     """
-    first = F.col(key[0])
-    return rows.join(summary.withColumn(key[0], F.when(first.isNotNull(), first)), list(key), how)
+    return rows.join(summary.withColumn(key[0], F.greatest(key[0], key[0])), list(key), how)

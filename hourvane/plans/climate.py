@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hourvane.operators import climate
-from hourvane.operators.normalize import unpack_responses
+from hourvane.operators.normalize import TIME_AND_TEMP, unpack_responses
 from hourvane.plans.outputs import open_warehouse
 from hourvane.sources.monthly import publish_by_month
 from hourvane.sources.tables import read_readings, read_table
@@ -18,7 +18,7 @@ def site_daily_summary(spark: SparkSession, data_dir: str, out_dir: str | None =
 def local_day_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute daily temperatures by each place's own calendar day instead of the UTC day."""
     responses = read_table(spark, data_dir, "api_responses")
-    return climate.local_day_stats(unpack_responses(responses, ["timezone_offset"]))
+    return climate.local_day_stats(unpack_responses(responses, ["timezone_offset"], TIME_AND_TEMP))
 
 
 def rolling_day_stats(spark: SparkSession, data_dir: str) -> DataFrame:

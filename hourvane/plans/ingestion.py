@@ -3,24 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourvane.jobs import run_job
+from hourvane.jobs import recorded_runs, run_job
 from hourvane.operators import catalogs, runs
 from hourvane.plans.outputs import JOB_ID, open_warehouse, seeded_landing
 from hourvane.schemas import ZONE
 from hourvane.settings import load_settings
 from hourvane.sources.datasets import publish
 from hourvane.sources.tables import read_table
-from hourvane.sources.transport import ReplayTransport, request_outcome
-
-
-def _recorded_runs(spark: SparkSession, data_dir: str) -> dict:
-    """The arguments under which a job repeats the recorded runs instead of calling the service."""
-    return {
-        "job_id": JOB_ID,
-        "catalogs": read_table(spark, data_dir, "location_catalogs"),
-        "runs": read_table(spark, data_dir, "ingest_runs"),
-        "transport": ReplayTransport(read_table(spark, data_dir, "api_responses")),
-    }
+from hourvane.sources.transport import request_outcome
 
 
 def read_locations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -43,7 +33,8 @@ def plan_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fetch and store the raw answer to every planned request, and show how each went."""
     warehouse = open_warehouse(spark, out_dir)
-    return run_job(spark, "fetch", warehouse, **_recorded_runs(spark, data_dir)).select(
+    answers = run_job(spark, "fetch", warehouse, job_id=JOB_ID, **recorded_runs(spark, data_dir))
+    return answers.select(
         "run_id",
         *[F.col(f"req_{name}").alias(name) for name in ("lat", "lon", "dt")],
         "http_status",
@@ -59,7 +50,7 @@ def ingest_and_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     warehouse = open_warehouse(spark, out_dir)
     seeded_landing(spark, data_dir, warehouse)
-    published = run_job(spark, "ingest", warehouse, **_recorded_runs(spark, data_dir))
+    published = run_job(spark, "ingest", warehouse, job_id=JOB_ID, **recorded_runs(spark, data_dir))
     peaks, stats = (
         published[name].select(F.lit(name).alias("report"), "*")
         for name in ("monthly_peaks", "daily_stats")

@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from hourvane.functions.clock import utc_day, year_month
 from hourvane.jobs import run_job
 from hourvane.operators import landing, reports, sketches
-from hourvane.operators.normalize import rejected
 from hourvane.operators.readings import distinct_observations
 from hourvane.plans.outputs import JOB_ID, open_warehouse, seeded_landing
 from hourvane.settings import load_settings
-from hourvane.sources.datasets import publish
+from hourvane.sources.datasets import is_committed, publish
 from hourvane.sources.monthly import publish_by_month, republish_months
 from hourvane.sources.scratch import materialize
 from hourvane.sources.tables import read_readings, read_table
@@ -36,21 +35,22 @@ def publish_daily_stats(
 def refresh_touched_months(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Publish the peak report, land the answers, and republish only the months that gained rows.
+    """Land the answers, and republish only those months of the peak report that gained rows.
 
-    The months are republished before their rows are stored. If the job stops in between, a rerun
-    finds the same rows new again, so no month is left stale.
+    A report that does not exist yet is first published whole. The months are republished before
+    their rows are stored: if the job stops in between, a rerun finds the same rows new again, so
+    no month is left stale.
     """
     warehouse = open_warehouse(spark, out_dir)
     table = seeded_landing(spark, data_dir, warehouse)
     path = warehouse.report("monthly_peaks")
-    publish_by_month(reports.landed_monthly_peaks(table.read()), path, "date")
+    if not is_committed(spark, path):
+        publish_by_month(reports.landed_monthly_peaks(table.read()), path, "date")
 
-    staged = landing.stage_responses(read_table(spark, data_dir, "api_responses"), table.key)
-    publish(rejected(staged), warehouse.quarantine("rows", JOB_ID))
-    added = materialize(landing.first_offers(staged, table).select(*table.columns), "added")
+    responses = read_table(spark, data_dir, "api_responses")
+    added = landing.additions(responses, table, warehouse.quarantine("rows", JOB_ID))
     months = [row[0] for row in added.select(year_month("locationtime")).distinct().collect()]
-    touched = table.read_months(months).unionByName(added)
+    touched = table.read_months(months).unionByName(added.select(*table.columns))
     published = republish_months(reports.landed_monthly_peaks(touched), path, "date")
     table.append(added)
     return published.withColumn("rewritten", year_month("date").isin(months))

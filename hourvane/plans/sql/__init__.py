@@ -12,10 +12,15 @@ _FOLDER = Path(__file__).parent
 
 def statements() -> dict[str, str]:
     """The complete statement for each plan that has one, by the plan's name."""
-    return {file.stem: _expand(file) for file in sorted(_FOLDER.glob("*.sql"))}
+    return {file.stem: _read(file) for file in sorted(_FOLDER.glob("*.sql"))}
 
 
-def _expand(file: Path) -> str:
-    template = Template(file.read_text(encoding="utf-8"))
+def expand(statement: str) -> str:
+    """The statement with each `$name` replaced by that shared subquery."""
+    template = Template(statement)
     shared = {name: _FOLDER / "shared" / f"{name}.sql" for name in template.get_identifiers()}
-    return template.safe_substitute({name: f"(\n{_expand(part)})" for name, part in shared.items()})
+    return template.safe_substitute({name: f"(\n{_read(file)})" for name, file in shared.items()})
+
+
+def _read(file: Path) -> str:
+    return expand(file.read_text(encoding="utf-8"))

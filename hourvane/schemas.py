@@ -6,6 +6,7 @@ from pyspark.sql.types import (
     DoubleType,
     IntegerType,
     LongType,
+    MapType,
     StringType,
     StructField,
     StructType,
@@ -28,6 +29,12 @@ SITE = ("lat", "lon")
 ZONE = "timezoneloc"
 LANDING_KEY = ("locationtime", ZONE)
 
+# A catalog of places: from city to label to position.
+CATALOG = MapType(TEXT, MapType(TEXT, struct_of({"Latitude": DOUBLE, "Longitude": DOUBLE})))
+
+# The members of a response that describe its place.
+RESPONSE_HEADER = {"lat": DOUBLE, "lon": DOUBLE, "timezone": TEXT, "timezone_offset": LONG}
+
 # One entry of a response's `hourly` array, as the service sends it.
 HOURLY_ELEMENT = {
     "dt": LONG,

@@ -1,5 +1,10 @@
-"""Spark session settings that the jobs rely on."""
+"""The Spark session: the settings that the jobs rely on, and running steps side by side."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SQL_DEFAULTS = {
@@ -8,8 +13,19 @@ SQL_DEFAULTS = {
     # Split the partition of a hot join key early, even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
-    # Bodies and readings compress about twentyfold, so even a small file is worth several tasks.
+    # Bodies and readings compress about twentyfold, so even a small input is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
+
+_STARTUP = {
+    # For user-written SQL reports; the library's own results do not depend on the zone.
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Noting the Python call site of every expression triples the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterations and micro-batches repeat more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -22,14 +38,18 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def build_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Without `master`, the one given to spark-submit applies.
-
-    The library's own results do not depend on the session time zone. It is set to UTC for the
-    sake of user-written SQL reports.
-    """
-    builder = SparkSession.builder.appName("hourvane").config(
-        map={"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(conf or {})}
-    )
+    """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
+    builder = SparkSession.builder.appName("hourvane").config(map=_STARTUP | (conf or {}))
     if master:
         builder = builder.master(master)
     return prepare(builder.getOrCreate())
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Run independent steps at the same time, so that a small one does not idle the cluster.
+
+    Returns their results in order. All steps run to their end before the first failure is raised.
+    """
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

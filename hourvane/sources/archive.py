@@ -1,12 +1,15 @@
 """The archive of raw answers: one Parquet dataset per day, in folders named YYYY/MM/DD."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourvane.functions.clock import day_label
+from hourvane.operators.ordering import drop_copies
 from hourvane.schemas import RESPONSE, struct_of
+from hourvane.session import concurrently
 from hourvane.sources import filesystem
 from hourvane.sources.datasets import publish
 from hourvane.sources.scratch import materialize
@@ -20,12 +23,15 @@ def archive_responses(responses: DataFrame, root: str) -> list[date]:
     """
     dated = responses.withColumn("day", F.to_date("received_at"))
     labels = dict(dated.select("day").distinct().withColumn("label", day_label("day")).collect())
-    once = dated.dropDuplicates(["day", "response_id"])
+    once = drop_copies(dated, "response_id")
     if len(labels) > 1:
         once = materialize(once, "archive", partition_by=["day"])
+
+    def write(day: date) -> None:
+        publish(once.where(F.col("day") == day).select(*RESPONSE), f"{root}/{labels[day]}")
+
     filesystem.make_folder(responses.sparkSession, root)
-    for day, label in labels.items():
-        publish(once.where(F.col("day") == day).select(*RESPONSE), f"{root}/{label}")
+    concurrently(responses.sparkSession, *[partial(write, day) for day in labels])
     return sorted(labels)
 
 

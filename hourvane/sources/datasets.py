@@ -3,7 +3,7 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,15 +16,14 @@ SUCCESS_MARKER = "_SUCCESS"
 _DATASET_ENTRY = re.compile(r"part-.*|[^=]+=.*|_SUCCESS|_temporary|\.spark-staging-.*|\..*\.crc")
 
 
-def clustered_writer(
-    rows: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str] = ()
-) -> DataFrameWriter:
-    """A writer that gives a small partition one file and spreads a large one over many tasks."""
-    if not partition_by:
-        return rows.write
-    clustered = rows.hint("rebalance", *map(named, partition_by))
-    order = map(named, [*partition_by, *sort_by])
-    return clustered.sortWithinPartitions(*order).write.partitionBy(*partition_by)
+def gathered(rows: DataFrame, *by: Column) -> DataFrame:
+    """Bring rows that are equal in `by` together, ahead of a partitioned write.
+
+    A small group then makes one file rather than one per task. Unlike `repartition`, this still
+    spreads a large group over as many tasks as its size calls for.
+    """
+    groups = {f"_group_{index}": value for index, value in enumerate(by)}
+    return rows.withColumns(groups).hint("rebalance", *groups).drop(*groups) if by else rows
 
 
 def read_dataset(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -32,21 +31,21 @@ def read_dataset(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(path).select(*map(named, schema.names))
 
 
-def _replacing(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrameWriter:
+def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces the dataset at `path`, and refuses to replace anything else."""
     for name in filesystem.children(rows.sparkSession, path):
         if not _DATASET_ENTRY.fullmatch(name):
             raise FileExistsError(f"{path} holds {name!r}, so it is not a dataset to replace")
-    writer = clustered_writer(rows, partition_by)
-    return writer.mode("overwrite").option("partitionOverwriteMode", "static")
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace a whole dataset, stale partitions included, and return it as read back.
 
-    The success marker appears last, so a dataset without one is unfinished.
+    The success marker appears last, so a dataset without one is unfinished. Rows that fall in
+    many partitions should be `gathered` first.
     """
-    _replacing(rows, path, partition_by).parquet(path)
+    _replacing(rows, path).partitionBy(*partition_by).parquet(path)
     return read_dataset(rows.sparkSession, path, rows.schema)
 
 
@@ -56,16 +55,14 @@ def publish_json(rows: DataFrame, path: str) -> None:
     writer.json(path, compression="gzip", ignoreNullFields=False)
 
 
-def replace_partitions(
-    rows: DataFrame, path: str, partition_by: Sequence[str], sort_by: Sequence[str] = ()
-) -> None:
+def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions that `rows` fall in and leave the files of all others alone.
 
     The new files are staged and swapped in only after every task has succeeded, so `rows` may
     be computed from the partitions they replace and a failed job changes nothing.
     """
-    writer = clustered_writer(rows, partition_by, sort_by)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partition_by).parquet(path)
 
 
 def is_committed(spark: SparkSession, path: str) -> bool:
@@ -96,7 +93,8 @@ def _scan_folders(spark: SparkSession, folders: list[str], schema: StructType) -
     # One glob matches at one depth. A file's path is a URI, in which '+' is not a space.
     depth = len(re.split("/+", folders[0]))
     segment = F.element_at(F.split("_metadata.file_path", "/+"), depth)
-    rows = spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+    literal = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder) for folder in folders]
+    rows = spark.read.schema(schema).parquet(*literal, recursiveFileLookup=True)
     return rows.withColumn("folder", F.url_decode(F.replace(segment, F.lit("+"), F.lit("%2B"))))
 
 

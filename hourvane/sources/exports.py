@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hourvane.functions.clock import utc_day
 from hourvane.functions.numbers import finite_or_null
-from hourvane.schemas import TABLES, ZONE, struct_of
+from hourvane.schemas import OBSERVATION, TABLES, ZONE, struct_of
 from hourvane.sources.datasets import read_aligned, scan_committed, scan_matching
 
 
@@ -33,7 +33,9 @@ def describe_exports(spark: SparkSession, root: str, pattern: str) -> DataFrame:
 
 def daily_column_coverage(spark: SparkSession, *paths: str) -> DataFrame:
     """Per UTC day, how filled the main columns are across files whose layouts have drifted."""
-    return read_aligned(spark, *paths).groupBy(utc_day("dt").alias("day")).agg(
+    rows = read_aligned(spark, *paths)
+    nowhere = {name: F.lit(None).cast(t) for name, t in OBSERVATION.items() if name not in rows.columns}
+    return rows.withColumns(nowhere).groupBy(utc_day("dt").alias("day")).agg(
         F.count("*").alias("n_rows"),
         F.count(ZONE).alias("n_zone"),
         F.count("temp").alias("n_temp"),

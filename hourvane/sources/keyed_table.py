@@ -13,7 +13,7 @@ from hourvane.functions.columns import named
 from hourvane.operators.ordering import last_per_key
 from hourvane.schemas import TEXT, struct_of
 from hourvane.sources import filesystem
-from hourvane.sources.datasets import clustered_writer, replace_partitions
+from hourvane.sources.datasets import gathered, replace_partitions
 
 PERIOD = "table_period"
 
@@ -104,8 +104,7 @@ class KeyedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys are known to be distinct and absent."""
-        writer = clustered_writer(self._conform(rows), [PERIOD], self.key)
-        writer.mode("append").parquet(self.path)
+        self._arranged(rows).write.parquet(self.path, mode="append", partitionBy=PERIOD)
 
     def insert_absent(self, rows: DataFrame) -> None:
         """Of rows with distinct keys, add those that are absent. Stored rows never change.
@@ -120,7 +119,7 @@ class KeyedTable:
         If any task fails for good, the table stays as it was. Otherwise DataFrames that were read
         from those periods earlier are stale.
         """
-        replace_partitions(self._conform(rows), self.path, [PERIOD], self.key)
+        replace_partitions(self._arranged(rows), self.path, [PERIOD])
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the periods that `changes` fall in by `combine(their stored rows)`."""
@@ -134,7 +133,7 @@ class KeyedTable:
         """Keep per key the row with the greatest `version`, be it stored or offered."""
 
         def newest(stored: DataFrame) -> DataFrame:
-            both = stored.unionByName(self._conform(rows).drop(PERIOD))
+            both = stored.unionByName(self._conform(rows))
             return last_per_key(both, self.key, version)
 
         self.merge(rows, newest)
@@ -151,13 +150,20 @@ class KeyedTable:
         return F.coalesce(prefix, F.lit(_UNDATED))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        """Exactly the table's columns, null where `rows` lacks one, and the partition column."""
+        """Exactly the table's columns, null where `rows` lacks one."""
         given = set(rows.columns)
         columns = [
             (named(name) if name in given else F.lit(None)).cast(data_type).alias(name)
             for name, data_type in self.columns.items()
         ]
-        return rows.select(*columns, self._period().alias(PERIOD))
+        return rows.select(*columns)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """The rows as they are written: with their period, and each day's rows together."""
+        placed = self._conform(rows).withColumn(PERIOD, self._period())
+        if self.time_column is None:
+            return placed
+        return gathered(placed, F.substring(named(self.time_column).cast(TEXT), 1, 10))
 
     def _record_layout(self) -> Self:
         if PERIOD in self.columns:

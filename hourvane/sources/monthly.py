@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourvane.sources.datasets import publish, read_dataset, replace_partitions
+from hourvane.sources.datasets import gathered, publish, read_dataset, replace_partitions
 
 _PARTITIONS = ("year", "month_of_year")
 
@@ -25,9 +25,5 @@ def republish_months(rows: DataFrame, path: str, time_column: str) -> DataFrame:
 
 def _with_partitions(rows: DataFrame, time_column: str) -> DataFrame:
     text = F.col(time_column).cast("string")
-    return rows.withColumns(
-        {
-            name: F.regexp_extract(text, r"^(\d{4})-(\d\d)", group)
-            for group, name in enumerate(_PARTITIONS, start=1)
-        }
-    )
+    year_and_month = [F.regexp_extract(text, r"^(\d{4})-(\d\d)", group) for group in (1, 2)]
+    return gathered(rows, *year_and_month).withColumns(dict(zip(_PARTITIONS, year_and_month)))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from hourvane.operators.ordering import drop_copies
 from hourvane.schemas import RESPONSE, struct_of
 from hourvane.sources.datasets import is_committed, publish, read_dataset
 
@@ -59,9 +60,10 @@ class ReplayTransport:
         # Requests are matched to ids first, so that the large bodies are shuffled only once.
         latest = self.recorded.groupBy(*REQUEST_KEY).agg(F.max("response_id").alias("response_id"))
         matched = _as_asked(requests).join(latest, list(REQUEST_KEY), "left")
-        answers = self.recorded.drop(*REQUEST_KEY).dropDuplicates(["response_id"])
+        answers = drop_copies(self.recorded.drop(*REQUEST_KEY), "response_id")
         unanswered = matched.where(F.col("response_id").isNull())
-        answered = matched.join(answers, "response_id")
+        # Compressed bodies look small to the planner, which must not broadcast them.
+        answered = matched.join(answers.hint("merge"), "response_id")
         return answered.unionByName(unanswered, allowMissingColumns=True)
 
 

@@ -6,7 +6,7 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from hourvane.sources import filesystem
@@ -55,9 +55,11 @@ class Feed:
             filesystem.move(self.spark, pending, f"{self.folder}/inbox/{index}")
 
 
-def catch_up(job: DataStreamWriter, checkpoint: str) -> None:
-    """Resume a job from its checkpoint, process all that has arrived, and stop."""
-    job.trigger(availableNow=True).start(checkpointLocation=checkpoint).awaitTermination()
+def catch_up(job: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    """Resume a job from its checkpoint, process all that has arrived, and return it stopped."""
+    query = job.trigger(availableNow=True).start(checkpointLocation=checkpoint)
+    query.awaitTermination()
+    return query
 
 
 def replay(job: DataStreamWriter, feeds: Sequence[Feed], checkpoint: str) -> None:
