@@ -42,10 +42,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 def _in_order(table: pa.Table) -> pa.Table:
     """Sorted by the exact columns first, so that rounding error cannot reorder the rows."""
     exact = {f.name: table[f.name] for f in table.schema if not pa.types.is_floating(f.type)}
-    rough = {
-        name: pc.round(pc.add(pc.asinh(table[name]), np.pi), 9)
-        for name in table.column_names
-        if name not in exact
-    }
-    keys = pa.table(exact | rough)
+    doubles = {name: table[name] for name in table.column_names if name not in exact}
+    rough = {f"rough {n}": pc.round(pc.add(pc.asinh(v), np.pi), 9) for n, v in doubles.items()}
+    keys = pa.table(exact | rough | doubles)
     return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
