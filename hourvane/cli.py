@@ -39,6 +39,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _job_arguments(spark: SparkSession, options: argparse.Namespace) -> dict:
     if options.command == "report":
         return {"name": options.name}
+    if options.command == "compact":
+        return {"months": options.months}
     if options.command not in _FETCHING_JOBS:
         return {}
     if options.recorded:
@@ -71,6 +73,8 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--settings", type=Path, default=DEFAULT_SETTINGS_FILE, help="TOML file")
         if name == "report":
             job.add_argument("name", help="a report in the settings")
+        if name == "compact":
+            job.add_argument("months", nargs="+", metavar="YYYY-MM")
         if name in _FETCHING_JOBS:
             job.add_argument("--job-id", required=True, help="a rerun under this id adds nothing")
             job.add_argument("--days", type=int, default=MAX_LOOKBACK_DAYS, help="today included")

@@ -25,9 +25,13 @@ def _epoch() -> Column:
     return F.lit("1970-01-01").cast("timestamp_ntz")
 
 
+def is_on_calendar(seconds: ColumnOrName) -> Column:
+    """Whether an epoch second has a date and labels."""
+    return as_column(seconds).between(FIRST_SECOND, LAST_SECOND)
+
+
 def _on_calendar(seconds: ColumnOrName) -> Column:
-    seconds = as_column(seconds)
-    return F.when(seconds.between(FIRST_SECOND, LAST_SECOND), seconds)
+    return F.when(is_on_calendar(seconds), as_column(seconds))
 
 
 def utc_day(seconds: ColumnOrName) -> Column:
@@ -63,14 +67,16 @@ def exact_seconds(timestamp: ColumnOrName) -> Column:
 
 def epoch_seconds(timestamp: ColumnOrName) -> Column:
     """The epoch second, rounded down, of a timestamp without zone."""
-    return F.floor(exact_seconds(timestamp)).cast("bigint")
+    # The cast truncates towards zero, so the count starts before any real time.
+    elapsed = as_column(timestamp) - F.lit("0001-01-01").cast("timestamp_ntz")
+    return elapsed.cast("bigint") + FIRST_SECOND
 
 
 def parse_utc_text(text: ColumnOrName) -> Column:
     """The inverse of `utc_text`: null unless the text is a real time in exactly that form."""
     text = as_column(text)
-    shaped = F.when(text.rlike(r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"), text)
-    return _on_calendar(epoch_seconds(shaped.try_cast("timestamp_ntz")))
+    shaped = F.when(text.rlike(r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"), text)
+    return epoch_seconds(shaped.try_cast("timestamp_ntz"))
 
 
 def day_label(day: ColumnOrName) -> Column:

@@ -25,11 +25,6 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions)
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    """The disjunction of one or more conditions."""
-    return reduce(operator.or_, conditions)
-
-
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with `value` computed once however often `use` mentions it."""
     return F.transform(F.array(value), use)[0]

@@ -53,11 +53,13 @@ def _in_member(name: str, get: _Getter) -> _Getter:
 
 
 def _in_last_entry(get: _Getter) -> _Getter:
-    def last(entries: Column) -> Column:
-        return F.try_element_at(entries, F.lit(-1))
+    def last_present(entries: Column) -> Column:
+        present = F.array_compact(F.transform(entries, get))
+        last = F.lit(-1)
+        # The very last entry nearly always has the leaf, which spares going through the others.
+        return F.coalesce(get(F.try_element_at(entries, last)), F.try_element_at(present, last))
 
-    # The very last entry nearly always has the leaf, which spares going through the others.
-    return lambda value: F.coalesce(get(last(value)), last(F.array_compact(F.transform(value, get))))
+    return last_present
 
 
 def prune_empty(value: Column, data_type: DataType) -> Column:

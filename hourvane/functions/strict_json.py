@@ -7,18 +7,10 @@ ignores trailing text, turns numbers into strings, and loses a whole array to on
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    DataType,
-    DoubleType,
-    MapType,
-    StringType,
-    StructField,
-    StructType,
-    VariantType,
-)
-
-from hourvane.functions.columns import ColumnOrName, any_of, let
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
+
+from hourvane.functions.columns import ColumnOrName, as_column, let
+from hourvane.schemas import ANY_JSON, DOUBLE, TEXT, struct_of
 
 _OPTIONS = {
     "allowSingleQuotes": "false",
@@ -26,27 +18,25 @@ _OPTIONS = {
     "columnNameOfCorruptRecord": "defect",
 }
 
-# What `from_json` may make of a value that is not a string, where a string was declared.
-_NON_STRING = r'\A(?:[\[{"]|(?:true|false|-?\d[\d.eE+-]*)\z)'
-
 
 def parse_json(text: ColumnOrName, data_type: StructType | MapType) -> Column:
-    """The text as `data_type`, under the rules of `typed`; null unless it is a valid JSON object.
+    """The text as `data_type`, or null unless it is a valid JSON object.
+
+    A part that is missing or has another JSON type is null. Member names are case-sensitive.
+    Declare text as `ANY_JSON` and pass it through `typed` afterwards.
 
     `from_json` is several times faster than going through VARIANT, so it reads every document
-    first. Only those in which it met a defect, or may have hidden one, are read again.
+    first. Only those in which it met a defect are read again.
     """
-    envelope = StructType().add("values", ArrayType(data_type))
-    with_defect = StructType([*envelope, StructField("defect", StringType())])
+    envelope = {"values": ArrayType(data_type)}
 
     def read(enveloped: Column) -> Column:
-        exact = typed(F.try_parse_json(enveloped), envelope)
-
-        def checked(quick: Column) -> Column:
-            doubtful = quick["defect"].isNotNull() | _may_hide_non_string(quick, envelope)
-            return F.when(doubtful, exact["values"]).otherwise(quick["values"])
-
-        return let(F.from_json(enveloped, with_defect, _OPTIONS), checked)
+        shaped = F.try_parse_json(enveloped).try_cast(_with_any_leaves(struct_of(envelope)))
+        exact = _with_typed_leaves(shaped["values"], envelope["values"])
+        return let(
+            F.from_json(enveloped, struct_of(envelope | {"defect": TEXT}), _OPTIONS),
+            lambda quick: F.when(quick["defect"].isNull(), quick["values"]).otherwise(exact),
+        )
 
     def only_value(values: Column) -> Column:
         return F.when((F.array_size(values) == 2) & values[1].isNull(), values[0])
@@ -55,33 +45,29 @@ def parse_json(text: ColumnOrName, data_type: StructType | MapType) -> Column:
     return let(let(F.concat(F.lit('{"values":['), text, F.lit(",null]}")), read), only_value)
 
 
-def typed(value: Column, data_type: DataType) -> Column:
-    """A VARIANT as `data_type`, with null wherever a part is missing or has another JSON type.
+def typed(value: ColumnOrName, data_type: DataType) -> Column:
+    """A VARIANT as a bigint, double, string or boolean, or null if it has another JSON type.
 
-    A double accepts any number; a bigint only one written without fraction or exponent. Member
-    names are case-sensitive.
+    A double accepts any number; a bigint only one written without fraction or exponent.
     """
-    if isinstance(data_type, StructType | ArrayType | MapType):
-        shaped = value.try_cast(_with_variant_leaves(data_type))
-        return let(shaped, lambda parts: _with_typed_leaves(parts, data_type))
-    if isinstance(data_type, VariantType):
-        return value
     json_type = F.schema_of_variant(value)
-    if isinstance(data_type, DoubleType):
+    if data_type == DOUBLE:
         matches = ~json_type.isin("STRING", "BOOLEAN")
     else:
         matches = json_type == data_type.simpleString().upper()
-    return F.when(matches, value.try_cast(data_type))
+    return F.when(matches, as_column(value).try_cast(data_type))
 
 
-def _with_variant_leaves(data_type: DataType) -> DataType:
+def _with_any_leaves(data_type: DataType) -> DataType:
     if isinstance(data_type, StructType):
-        return StructType([StructField(f.name, _with_variant_leaves(f.dataType)) for f in data_type])
+        return struct_of({field.name: _with_any_leaves(field.dataType) for field in data_type})
     if isinstance(data_type, ArrayType):
-        return ArrayType(_with_variant_leaves(data_type.elementType))
+        return ArrayType(_with_any_leaves(data_type.elementType))
     if isinstance(data_type, MapType):
-        return MapType(data_type.keyType, _with_variant_leaves(data_type.valueType))
-    return VariantType()
+        return MapType(TEXT, _with_any_leaves(data_type.valueType))
+    if data_type == TEXT:
+        raise ValueError("declare text as ANY_JSON, since from_json takes any value for a string")
+    return ANY_JSON
 
 
 def _with_typed_leaves(value: Column, data_type: DataType) -> Column:
@@ -92,27 +78,4 @@ def _with_typed_leaves(value: Column, data_type: DataType) -> Column:
         return F.transform(value, lambda entry: _with_typed_leaves(entry, data_type.elementType))
     if isinstance(data_type, MapType):
         return F.transform_values(value, lambda _, v: _with_typed_leaves(v, data_type.valueType))
-    return typed(value, data_type)
-
-
-def _may_hide_non_string(value: Column, data_type: DataType) -> Column:
-    if not _has_strings(data_type):
-        return F.lit(False)
-    if isinstance(data_type, StructType):
-        fields = [field for field in data_type if _has_strings(field.dataType)]
-        return any_of(_may_hide_non_string(value[f.name], f.dataType) for f in fields)
-    if isinstance(data_type, ArrayType):
-        return F.exists(value, lambda entry: _may_hide_non_string(entry, data_type.elementType))
-    if isinstance(data_type, MapType):
-        return _may_hide_non_string(F.map_values(value), ArrayType(data_type.valueType))
-    return value.rlike(_NON_STRING)
-
-
-def _has_strings(data_type: DataType) -> bool:
-    if isinstance(data_type, StructType):
-        return any(_has_strings(field.dataType) for field in data_type)
-    if isinstance(data_type, ArrayType):
-        return _has_strings(data_type.elementType)
-    if isinstance(data_type, MapType):
-        return _has_strings(data_type.valueType)
-    return isinstance(data_type, StringType)
+    return value if data_type == ANY_JSON else typed(value, data_type)

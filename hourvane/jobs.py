@@ -4,7 +4,7 @@ Every job can be repeated safely, and every failure is raised.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from functools import partial
 
@@ -133,7 +133,14 @@ def report(
         observations = KeyedTable.open(spark, warehouse.landing).read()
     result = reports.sql_report(observations, configured[name].file)
     partition_by = configured[name].partition_by
-    return publish(gathered(result, *map(named, partition_by)), warehouse.report(name), partition_by)
+    by_partition = gathered(result, *map(named, partition_by))
+    return publish(by_partition, warehouse.report(name), partition_by)
+
+
+def compact(spark: SparkSession, warehouse: Warehouse, months: Sequence[str]) -> None:
+    """Rewrite some months of the landing table, merging the small files that many loads left."""
+    table = KeyedTable.open(spark, warehouse.landing)
+    table.replace_periods(table.read_months(months))
 
 
 JOBS: dict[str, Callable] = {
@@ -142,6 +149,7 @@ JOBS: dict[str, Callable] = {
     "ingest": ingest,
     "ingest-as-written": ingest_as_written,
     "report": report,
+    "compact": compact,
 }
 
 

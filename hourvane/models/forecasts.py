@@ -42,7 +42,7 @@ def temperature_examples(readings: DataFrame) -> DataFrame:
     """
     rows, along = in_time_blocks(site_temps(readings), look_back=DAY + TEMPERATURE_LEAD)
     lags = {"baseline_temp": TEMPERATURE_LEAD, "eve_to": DAY, "eve_from": DAY + TEMPERATURE_LEAD}
-    lagged = rows.withColumns({name: value_before("temp", lag, along) for name, lag in lags.items()})
+    lagged = rows.withColumns({name: value_before("temp", lags[name], along) for name in lags})
 
     features = [*_solar_terms(1), *_solar_terms(2)]
     for start in ("eve_from", "baseline_temp"):

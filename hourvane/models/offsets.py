@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hourvane.functions.clock import parse_utc_text
 from hourvane.functions.numbers import finite_or_null, is_finite
-from hourvane.operators.ordering import first_per_key, with_previous
+from hourvane.operators.ordering import with_previous
 from hourvane.operators.series import BLOCK_SECONDS
 from hourvane.operators.skew import splittable_join
 from hourvane.schemas import DOUBLE, LANDING_KEY, LONG, SITE, TEXT, ZONE, struct_of
@@ -38,8 +38,7 @@ def site_offsets(
     larger ones by the same method in Spark joins.
     """
     usable = readings.where(F.col(ZONE).isNotNull() & is_finite(*SITE, "temp"))
-    versions = usable.select(*_ZONE_SITE, "dt", "temp", "reading_id")
-    firsts = first_per_key(versions, [*_ZONE_SITE, "dt"], ["reading_id"]).drop("reading_id")
+    firsts = usable.groupBy(*_ZONE_SITE, "dt").agg(F.min_by("temp", "reading_id").alias("temp"))
     rows = materialize(firsts, "zone-readings")
 
     sites = rows.groupBy(*_ZONE_SITE).agg(F.count("*").alias("n_readings"))

@@ -1,8 +1,9 @@
 """Writing in small batches: all-or-nothing commits, and tokens that make a rewrite harmless."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,9 @@ from hourvane.sources.scratch import materialize
 
 BATCH_ROWS = 25
 
+# The keys of this many batches take some 100 MB in one task.
+MAX_BATCHES_PER_TASK = 20_000
+
 TOKEN_LEDGER = {"token": TEXT, "load_id": LONG, "digest": TEXT}
 
 # A response holds about a day of hours, so this many make a block of the usual size.
@@ -52,26 +56,31 @@ def land_atomically(
     )
     rows = materialize(with_time_labels(batched), "batched")
     batch = ["run_id", "batch_index"]
-    fates = judge_batches(rows, batch, table.key, table.read_periods_of(rows))
-    judged = rows.join(fates.drop("n_rows"), batch)
+    fates = batch_outcomes(rows, batch, table.key, table.read_periods_of(rows))
+    decided = rows.join(fates.drop("n_rows"), batch)
     committed = F.col("outcome") == "committed"
     concurrently(
         table.spark,
-        lambda: table.append(judged.where(committed)),
-        lambda: publish(judged.where(~committed), cancelled_path),
+        lambda: table.append(decided.where(committed)),
+        lambda: publish(decided.where(~committed), cancelled_path),
     )
     return fates
 
 
-def judge_batches(
-    rows: DataFrame, batch: Sequence[str], key: Sequence[str], stored: DataFrame
+def batch_outcomes(
+    rows: DataFrame,
+    batch: Sequence[str],
+    key: Sequence[str],
+    stored: DataFrame,
+    task_limit: int = MAX_BATCHES_PER_TASK,
 ) -> DataFrame:
     """Each batch's `n_rows` and `outcome`, as if they were applied one by one in `batch` order.
 
     The outcome is the first that holds of 'bad_key', 'repeated_key', 'conflict' (with a stored
     key or an earlier committed batch) and 'committed'. A cancelled batch blocks no later one, so
-    fates depend on each other. They are settled in parallel passes, as many as the longest chain
-    of batches waiting on one another.
+    fates depend on each other. They are settled in parallel passes, of which the first decides
+    most. A long chain of batches waiting on one another would need a pass per link, so once no
+    more than `task_limit` are left, one task goes through those in order.
     """
     taken = stored.select(*key, F.lit(True).alias("is_stored"))
     keys = F.collect_list(F.struct(*key))
@@ -90,9 +99,14 @@ def judge_batches(
         batches = materialize(batches, "batches")
         settled.append(batches.where(F.col("outcome").isNotNull()))
         waiting = batches.where(F.col("outcome").isNull()).drop("outcome")
-        if waiting.isEmpty():
+        n_waiting = waiting.count()
+        if not n_waiting:
             break
-        batches = waiting.join(_settle_front(waiting), "batch", "left")
+        if len(settled) > 1 and n_waiting <= task_limit:
+            in_order = waiting.repartition(1).sortWithinPartitions("batch")
+            batches = in_order.mapInArrow(_settle_in_order, batches.schema)
+        else:
+            batches = waiting.join(_settle_front(waiting), "batch", "left")
     everything = reduce(DataFrame.unionByName, settled)
     return everything.select("batch.*", F.size("keys").alias("n_rows"), "outcome")
 
@@ -111,6 +125,20 @@ def _settle_front(waiting: DataFrame) -> DataFrame:
     return claims.join(won, "key").select("batch", outcome.alias("outcome")).distinct()
 
 
+def _settle_in_order(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    taken = set()
+
+    def apply(keys: list[dict]) -> str:
+        claimed = {tuple(key.values()) for key in keys}
+        if not taken.isdisjoint(claimed):
+            return "conflict"
+        taken.update(claimed)
+        return "committed"
+
+    for chunk in chunks:
+        yield chunk.append_column("outcome", pa.array(map(apply, chunk["keys"].to_pylist())))
+
+
 def load_with_tokens(
     readings: DataFrame, table: KeyedTable, ledger: KeyedTable, batch_rows: int = BATCH_ROWS
 ) -> DataFrame:
@@ -135,8 +163,8 @@ def load_with_tokens(
         .when(F.col("load_id") == F.col("holder.load_id"), "applied")
         .otherwise("replayed")
     )
-    judged = splittable_join(batches, holders, ["token"]).withColumn("outcome", outcome)
-    fates = materialize(judged.select(*batches.columns, "outcome"), "tokens")
+    decided = splittable_join(batches, holders, ["token"]).withColumn("outcome", outcome)
+    fates = materialize(decided.select(*batches.columns, "outcome"), "tokens")
 
     applied = fates.where(F.col("outcome") == "applied")
     members = applied.select("token", F.explode("reading_ids").alias("reading_id"))

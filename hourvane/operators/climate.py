@@ -16,6 +16,8 @@ from hourvane.schemas import DOUBLE, INT, LONG, SITE, struct_of
 FULL_DAY_READINGS = 20
 HOT_DAY_KELVIN = 303.15
 DEGREE_DAY_BASE_KELVIN = 291.15
+CALM_SPEED = 0.5
+COMPASS = ["N", "NE", "E", "SE", "S", "SW", "W", "NW"]
 
 _CLIPPED = struct_of(
     {"n_kept": LONG, "n_rounds": INT, "mean_temp": DOUBLE, "min_temp": DOUBLE, "max_temp": DOUBLE}
@@ -190,6 +192,27 @@ def rain_events(readings: DataFrame, max_gap: int = 3 * HOUR) -> DataFrame:
     return merge_spans(spans, max_gap, {"n_wet": F.sum, "total_mm": F.sum, "peak_mm": F.max})
 
 
+def wind_roses(readings: DataFrame) -> DataFrame:
+    """Per site, how often and how hard the wind comes from each compass `sector`, or is 'calm'."""
+    speed = F.col("wind_speed")
+    width = 360 / len(COMPASS)
+    index = floor_div(F.pmod("wind_deg", 360) + width / 2, width) % len(COMPASS)
+    sector = F.when(speed < CALM_SPEED, "calm").otherwise(F.get(F.lit(COMPASS), index.cast("int")))
+    total = F.sum("n_readings").over(Window.partitionBy(*SITE))
+    return (
+        site_readings(readings, ["wind_speed", "wind_deg"])
+        .withColumn("sector", sector)
+        .where(is_finite(speed) & (speed >= 0) & F.col("sector").isNotNull())
+        .groupBy(*SITE, "sector")
+        .agg(
+            F.count("*").alias("n_readings"),
+            F.avg(speed).alias("avg_speed"),
+            F.max(speed).alias("max_speed"),
+        )
+        .withColumn("share", F.col("n_readings") / total)
+    )
+
+
 def clipped_monthly_normals(readings: DataFrame, deviations: float = 3.0) -> DataFrame:
     """Per site and month, the temperatures left once repeated sigma clipping removes no more.
 

@@ -8,13 +8,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, BooleanType, DataType, VariantType
+from pyspark.sql.types import ArrayType, BooleanType, DataType
 
 from hourvane.functions import json_walk
 from hourvane.functions.columns import named
 from hourvane.functions.strict_json import typed
 from hourvane.operators.ordering import drop_copies
-from hourvane.schemas import DOUBLE, INT, LONG, TEXT, struct_of
+from hourvane.schemas import ANY_JSON, DOUBLE, INT, LONG, TEXT, struct_of
 from hourvane.sources.scratch import materialize
 
 # More fields than this point to ids used as member names, which no table can hold as columns.
@@ -112,7 +112,8 @@ def flatten_bodies(responses: DataFrame, exclude: Collection[str] = ()) -> FlatE
         return [(json_walk.dump(flat), [(_encodable(field), kind) for field, kind in kinds])]
 
     shape = {"flat": TEXT, "fields": ArrayType(struct_of({"field": TEXT, "kind": TEXT}))}
-    walked = materialize(map_documents(responses.select("response_id", "body"), walk, shape), "flat")
+    bodies = responses.select("response_id", "body")
+    walked = materialize(map_documents(bodies, walk, shape), "flat")
     types = _field_types(walked)
     names = _unique_names(types, taken={"response_id", "position"})
     as_parsed = struct_of({"position": INT} | types)
@@ -129,7 +130,7 @@ def leaf_summary(flat: FlatElements) -> DataFrame:
 
     def values_of(name: str, wanted: DataType) -> Column:
         stored = flat.rows.schema[name].dataType
-        if stored == VariantType():
+        if stored == ANY_JSON:
             return typed(named(name), wanted)
         fits = stored == wanted or (stored, wanted) == (LONG, DOUBLE)
         return (named(name) if fits else F.lit(None)).cast(wanted)
@@ -144,13 +145,14 @@ def leaf_summary(flat: FlatElements) -> DataFrame:
         for leaf, name in flat.leaf_columns.items()
     ]
     shape = "array<struct<leaf_name:string, n_values:bigint, number_sum:double, max_text:string>>"
-    per_response = flat.rows.groupBy("response_id").agg(F.array(*summaries).cast(shape).alias("all"))
-    return per_response.select("response_id", F.inline("all")).where(F.col("n_values") > 0)
+    leaves = F.array(*summaries).cast(shape).alias("leaves")
+    per_response = flat.rows.groupBy("response_id").agg(leaves)
+    return per_response.select("response_id", F.inline("leaves")).where(F.col("n_values") > 0)
 
 
 def _is_filled(rows: DataFrame, name: str) -> Column:
     filled = named(name).isNotNull()
-    if rows.schema[name].dataType == VariantType():
+    if rows.schema[name].dataType == ANY_JSON:
         return filled & ~F.is_variant_null(named(name))
     return filled
 
@@ -171,7 +173,7 @@ def _field_types(walked: DataFrame) -> dict[str, DataType]:
     def column_type(kinds: set[str]) -> DataType:
         if kinds == {"bigint", "double"}:
             return DOUBLE
-        return VariantType() if len(kinds) > 1 else _COLUMN_TYPES[min(kinds, default="string")]
+        return ANY_JSON if len(kinds) > 1 else _COLUMN_TYPES[min(kinds, default="string")]
 
     found.sort(key=lambda row: (row.field.startswith(_LEAF), row.field))
     return {row.field: column_type(set(row.kinds)) for row in found}

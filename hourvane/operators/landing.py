@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourvane.functions.clock import utc_text
+from hourvane.functions.clock import DAY, is_on_calendar, parse_utc_text, utc_text
 from hourvane.functions.columns import all_of, named
-from hourvane.functions.numbers import finite_or_null, is_finite
+from hourvane.functions.numbers import finite_or_null, floor_div, is_finite
 from hourvane.operators.normalize import ARRIVAL, rejected, unpack_responses, usable
 from hourvane.operators.ordering import first_per_key
 from hourvane.operators.readings import with_time_labels
@@ -22,10 +22,12 @@ MAX_NEW_COLUMNS = 1000
 
 
 def has_key(rows: DataFrame, key: Sequence[str]) -> Column:
-    """Whether no key column of a row is null, empty text or a non-finite number. Never null."""
+    """Whether no key column is null, empty, non-finite or off the calendar. Never null itself."""
 
     def is_filled(name: str) -> Column:
         data_type = rows.schema[name].dataType
+        if name == "dt":
+            return is_on_calendar(name)
         if data_type == TEXT:
             return F.col(name) != ""
         return is_finite(name) if data_type == DOUBLE else F.lit(True)
@@ -39,20 +41,33 @@ def stage_responses(
     partition_by: Sequence[str] = (),
     new_numbers: bool = False,
 ) -> DataFrame:
-    """Parse the answers once and store the result of `unpack_responses`, with time labels.
+    """Parse the answers once and store the result of `unpack_responses`.
 
     Elements that lack a part of `key` get the reason 'no_key'.
     """
-    rows = with_time_labels(unpack_responses(responses, partition_by, new_numbers=new_numbers))
-    reason = F.coalesce("reason", F.when(~has_key(rows, key), "no_key"))
+    rows = unpack_responses(responses, partition_by, new_numbers=new_numbers)
+    reason = F.coalesce("reason", F.when(~has_key(rows, _in_seconds(key)), "no_key"))
     return materialize(rows.withColumn("reason", reason), "staged", partition_by)
 
 
 def first_offers(staged: DataFrame, table: KeyedTable) -> DataFrame:
     """The staged rows that a load adds: for each key that the table lacks, its first arrival."""
     offers = usable(staged)
-    stored = table.read_periods_of(offers)
-    return first_per_key(offers, table.key, ARRIVAL).join(stored, table.key, "left_anti")
+    return _unstored(first_per_key(offers, _in_seconds(table.key), ARRIVAL), offers, table)
+
+
+def _in_seconds(key: Sequence[str]) -> list[str]:
+    """The key with `dt` in place of its text, which is wider to shuffle and slower to sort."""
+    return list(dict.fromkeys("dt" if name == "locationtime" else name for name in key))
+
+
+def _unstored(winners: DataFrame, offers: DataFrame, table: KeyedTable) -> DataFrame:
+    """The winners among `offers` whose key the table lacks, with their time labels."""
+    days = offers.select((floor_div("dt", DAY) * DAY).alias("dt")).distinct()
+    stored = table.read_periods_of(with_time_labels(days))
+    if "locationtime" in table.key:
+        stored = stored.withColumn("dt", parse_utc_text("locationtime"))
+    return with_time_labels(winners.join(stored, _in_seconds(table.key), "left_anti"))
 
 
 def land_responses(responses: DataFrame, table: KeyedTable, quarantine_path: str) -> DataFrame:
@@ -119,19 +134,18 @@ def backfill(readings: DataFrame, table: KeyedTable, quarantine_path: str) -> No
     Per key the reading with the smallest id is stored whole, and `n_offers` counts the readings
     that competed. Readings without a full key are set aside.
     """
-    rows = with_time_labels(readings).withColumn("temp", finite_or_null("temp"))
-    keyed = has_key(rows, table.key)
-    publish(rows.where(~keyed).withColumn("reason", F.lit("no_key")), quarantine_path)
-    offers = rows.where(keyed)
+    key = _in_seconds(table.key)
+    keyed = has_key(readings, key)
+    publish(readings.where(~keyed).withColumn("reason", F.lit("no_key")), quarantine_path)
+    offers = readings.where(keyed).withColumn("temp", finite_or_null("temp"))
     # Offers are counted apart from picking the winner, so the wide rows take part only in that.
     contested = (
-        offers.groupBy(*table.key)
+        offers.groupBy(*key)
         .agg(F.count_distinct("reading_id").alias("n_offers"))
         .where(F.col("n_offers") > 1)
     )
-    winners = first_per_key(offers, table.key, ["reading_id"]).join(contested, table.key, "left")
-    stored = table.read_periods_of(offers)
-    table.append(winners.join(stored, table.key, "left_anti").fillna({"n_offers": 1}))
+    winners = first_per_key(offers, key, ["reading_id"]).join(contested, key, "left")
+    table.append(_unstored(winners.fillna({"n_offers": 1}), offers, table))
 
 
 def unreconciled_keys(readings: DataFrame, landed: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@
 that some request could match. No request is ever compared with all the objects of its bucket.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourvane.operators.skew import splittable_join
@@ -16,6 +16,7 @@ _URL = rf"(?s)\A{SCHEME}([^/]+)/(.*)\z"
 _MARKER_ENDING = f"/{SUCCESS_MARKER}"
 _PREFIX = ["bucket_name", "prefix"]
 _FOLDER = ["bucket_name", "folder"]
+_FEW_TEXTS = 32
 
 
 def committed_datasets(objects: DataFrame) -> DataFrame:
@@ -28,9 +29,8 @@ def committed_datasets(objects: DataFrame) -> DataFrame:
     markers = objects.where(key.endswith(_MARKER_ENDING)).select(
         "bucket_name", _folder_of(key).alias("folder"), F.col("modified_at").alias("marked_at")
     )
-    files = objects.where(key.rlike(r"/[^/_.][^/]*\z")).select(
-        "bucket_name", F.explode(_folders_above(key)).alias("folder"), "size_bytes", "modified_at"
-    )
+    is_data = ~F.substring(F.substring_index(key, "/", -1), 1, 1).isin("", "_", ".")
+    files = _in_every_folder(objects.where(is_data))
     members = files.join(markers, _FOLDER).unionByName(markers, allowMissingColumns=True)
     totals = members.groupBy(*_FOLDER).agg(
         F.count("size_bytes").alias("n_files"),
@@ -104,9 +104,8 @@ def _offer_prefixes(objects: DataFrame, wanted: DataFrame) -> DataFrame:
     lengths = wanted.groupBy("bucket_name", _folder_of(F.col("prefix")).alias("folder")).agg(
         F.collect_set(F.length("prefix")).alias("lengths")
     )
-    in_folders = objects.withColumn("folder", F.explode(_folders_above(F.col("object_key"))))
     return (
-        splittable_join(in_folders, lengths, _FOLDER)
+        splittable_join(_in_every_folder(objects), lengths, _FOLDER)
         .withColumn("length", F.explode("lengths"))
         .where(F.col("length") <= F.length("object_key"))
         .withColumn("prefix", F.left("object_key", "length"))
@@ -118,26 +117,29 @@ def _offer_prefixes(objects: DataFrame, wanted: DataFrame) -> DataFrame:
 def _containing(objects: DataFrame, patterns: DataFrame, group: list[str], text: str) -> DataFrame:
     """Repeat each object for every `text` of its group's patterns that its key contains.
 
-    The key offers its substrings of the wanted lengths. A one-word Bloom filter per group spares
-    most of them the shuffle; the join that follows is exact.
+    Where a group wants few texts of some length, the key is tried against each of them. Where it
+    wants many, the key offers all its substrings of that length instead. Either way the work per
+    object is bounded, however many patterns there are.
     """
-    bit = F.expr(f"shiftleft(1L, pmod(hash({text}), 64))")
-    wanted = patterns.groupBy(*group).agg(
-        F.collect_set(F.length(text)).alias("lengths"), F.bit_or(bit).alias("bloom")
+    exact = [*group, text]
+    texts = patterns.select(*exact).distinct()
+    by_length = Window.partitionBy(*group, "length").orderBy(text)
+    wanted = (
+        texts.withColumn("length", F.length(text))
+        .withColumn("rank", F.row_number().over(by_length))
+        .where(F.col("rank") <= _FEW_TEXTS + 1)
+        .groupBy(*group, "length")
+        .agg(F.collect_list(text).alias("texts"))
     )
-    length = F.col("length")
-    last_start = F.when(length == 0, 1).otherwise(F.length("object_key") - length + 1)
+    starts = F.sequence(F.lit(1), F.length("object_key"))
+    substrings = F.transform(starts, lambda start: F.substr("object_key", start, "length"))
+    tried = F.when(F.size("texts") <= _FEW_TEXTS, F.col("texts")).otherwise(substrings)
     offered = (
         splittable_join(objects, wanted, group)
-        .withColumn("length", F.explode("lengths"))
-        .where(length <= F.length("object_key"))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
-        .withColumn(text, F.substr("object_key", "start", "length"))
-        .where(bit.bitwiseAND(F.col("bloom")) != 0)
-        .select(*objects.columns, text)
+        .select(*objects.columns, F.explode(tried).alias(text))
+        .where(F.contains("object_key", text))
     )
-    exact = [*group, text]
-    return splittable_join(offered, patterns.select(*exact).distinct(), exact, "left_semi")
+    return splittable_join(offered, texts, exact, "left_semi")
 
 
 def _url_part(group: int, name: str) -> Column:
@@ -149,11 +151,10 @@ def _folder_of(key: Column) -> Column:
     return F.regexp_extract(key, r"(?s)\A.*/", 0)
 
 
-def _folders_above(key: Column) -> Column:
-    """`_folder_of` the key and every folder above that, up to ''."""
-
-    def folder(_: Column, depth: Column) -> Column:
-        path = F.call_function("substring_index", key, F.lit("/"), depth)
-        return F.when(depth == 0, "").otherwise(F.concat(path, F.lit("/")))
-
-    return F.transform(F.split(key, "/"), folder)
+def _in_every_folder(objects: DataFrame) -> DataFrame:
+    """Repeat each object for its `folder` and every folder above that, up to ''."""
+    slashes = F.size(F.split("object_key", "/")) - 1
+    path = F.call_function("substring_index", "object_key", F.lit("/"), "depth")
+    folder = F.when(F.col("depth") == 0, "").otherwise(F.concat(path, F.lit("/")))
+    levels = objects.withColumn("depth", F.explode(F.sequence(F.lit(0), slashes)))
+    return levels.withColumn("folder", folder).drop("depth")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourvane.functions.clock import parse_utc_text, utc_text
+from hourvane.functions.columns import evaluated_once
 from hourvane.functions.numbers import is_finite
 from hourvane.operators.ordering import with_previous
 from hourvane.operators.series import BLOCK_SECONDS
@@ -24,10 +25,11 @@ def as_of_lookups(lookups: DataFrame, landed: DataFrame) -> DataFrame:
     The distinct asked times are laid on one timeline with the landed hours, and the last known
     temperature is carried forward along it. No lookup is paired with more than one row.
     """
-    asked = lookups.select("lookup_id", ZONE, parse_utc_text("locationtime").alias("dt"))
+    time = evaluated_once(parse_utc_text("locationtime")).alias("dt")
+    asked = lookups.select("lookup_id", ZONE, time)
     known = (
         landed.where(is_finite("temp"))
-        .select(ZONE, parse_utc_text("locationtime").alias("dt"), "temp")
+        .select(ZONE, time, "temp")
         .select(ZONE, "dt", F.struct("dt", "temp").alias("known"), F.lit(False).alias("is_asked"))
     )
     questions = asked.select(ZONE, "dt", F.lit(True).alias("is_asked")).distinct()

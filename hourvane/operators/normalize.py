@@ -5,7 +5,7 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from hourvane.functions.columns import evaluated_once, named
 from hourvane.functions.nested import leaf_columns
@@ -13,9 +13,11 @@ from hourvane.functions.strict_json import parse_json, typed
 from hourvane.operators.ordering import drop_copies
 from hourvane.operators.readings import with_time_labels
 from hourvane.schemas import (
+    ANY_JSON,
     DOUBLE,
     HOURLY_ELEMENT,
     LANDING_ROW,
+    MEASURES,
     OBSERVATION,
     RESPONSE_HEADER,
     SITE,
@@ -49,16 +51,16 @@ def parse_bodies(responses: DataFrame, members: Collection[str] = HOURLY_ELEMENT
         .when(F.col("document").isNull(), "malformed")
         .when(F.col("hourly").isNull(), "no_hourly")
         .when(F.size("hourly") == 0, "empty_hourly")
-        .when(_is_blank("timezone"), "no_zone")
+        .when(_is_blank(ZONE), "no_zone")
         .when(F.col("lat").isNull() | F.col("lon").isNull(), "no_position")
         .otherwise("ok")
     )
     return (
         responses.withColumn("document", evaluated_once(document))
         .select("*", "document.*")
+        .withColumn(ZONE, typed("timezone", TEXT))
         .withColumn("verdict", verdict)
-        .withColumnRenamed("timezone", ZONE)
-        .drop("document")
+        .drop("document", "timezone")
     )
 
 
@@ -123,7 +125,9 @@ def unpack_responses(
     )
     per_element = per_body.select("*", F.posexplode_outer("hourly").alias("position", "element"))
     flat = flatten_columns(per_element.select("*", "element.*").drop("hourly", "element"))
-    return flat.withColumn("reason", F.coalesce("reason", F.when(F.col("dt").isNull(), "no_dt")))
+    untyped = [field.name for field in flat.schema if field.dataType == ANY_JSON]
+    reason = F.coalesce("reason", F.when(F.col("dt").isNull(), "no_dt"))
+    return flat.withColumns({"reason": reason} | {n: typed(n, MEASURES[n]) for n in untyped})
 
 
 def usable(unpacked: DataFrame) -> DataFrame:
@@ -156,5 +160,5 @@ def _new_numbers() -> Column:
         new = F.transform_values(F.map_filter(element, is_new), lambda _, v: typed(v, DOUBLE))
         return F.map_filter(new, lambda _, number: number.isNotNull())
 
-    any_members = struct_of({"hourly": ArrayType(MapType(TEXT, VariantType()))})
+    any_members = struct_of({"hourly": ArrayType(MapType(TEXT, ANY_JSON))})
     return F.transform(parse_json("body", any_members)["hourly"], numbers)

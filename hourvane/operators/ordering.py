@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourvane.functions.numbers import floor_div
+from hourvane.schemas import TEXT
 
 BLOCK_SIZE = 1 << 16
 
@@ -21,7 +22,9 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
     Spark applies this limit on both sides of the shuffle, so each input partition sends at most
     one row per key.
     """
-    rank = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    # Sorting goes by the first bytes of the first column, in which zone names are mostly alike.
+    numbers_first = sorted(key, key=lambda name: rows.schema[name].dataType == TEXT)
+    rank = F.row_number().over(Window.partitionBy(*numbers_first).orderBy(*order))
     return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
@@ -35,13 +38,13 @@ def drop_copies(rows: DataFrame, id_column: str) -> DataFrame:
     return first_per_key(rows, [id_column], [id_column])
 
 
-def head_per_key(
-    rows: DataFrame, key: Sequence[str], order: str, count: int, name: str
+def contenders(
+    rows: DataFrame, key: Sequence[str], order: Column | str, count: int = 1
 ) -> DataFrame:
-    """Per key, the `count` distinct rows that come first by `order`, numbered from 0 as `name`.
+    """Per key, the rows with the first `count` values of `order` within their input partition.
 
-    Each input partition forwards only its own first rows, and copies of them are merged before a
-    key is brought together. Rows tied in `order` must be copies.
+    These include the key's overall first ones, and only they are shuffled. Ties and copies from
+    different partitions are not brought together.
     """
     in_partition = Window.partitionBy(*key, "_partition").orderBy(order)
     return (
@@ -49,6 +52,18 @@ def head_per_key(
         .withColumn("_rank", F.dense_rank().over(in_partition))
         .where(F.col("_rank") <= count)
         .drop("_partition", "_rank")
+    )
+
+
+def head_per_key(
+    rows: DataFrame, key: Sequence[str], order: str, count: int, name: str
+) -> DataFrame:
+    """Per key, the `count` distinct rows that come first by `order`, numbered from 0 as `name`.
+
+    Rows tied in `order` must be copies.
+    """
+    return (
+        contenders(rows, key, order, count)
         .distinct()
         .withColumn(name, F.row_number().over(Window.partitionBy(*key).orderBy(order)))
         .where(F.col(name) <= count)

@@ -110,6 +110,17 @@ def suspect_temps(readings: DataFrame) -> DataFrame:
     )
 
 
+def screened(readings: DataFrame) -> DataFrame:
+    """The readings with a site and a plausible temperature that `suspect_temps` does not flag.
+
+    A later correction of a flagged reading stays.
+    """
+    version = [*SITE, "dt", "temp"]
+    suspects = materialize(suspect_temps(readings).select(*version), "suspects")
+    plausible = readings.where(is_finite(*SITE) & F.col("temp").between(*PLAUSIBLE_KELVIN))
+    return plausible.join(suspects, version, "left_anti")
+
+
 def revision_history(readings: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """The successive versions of every site and time whose temperature was ever revised.
 

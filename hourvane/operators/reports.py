@@ -15,9 +15,11 @@ from hourvane.functions.clock import (
     year_month,
 )
 from hourvane.functions.numbers import is_finite
+from hourvane.operators.ordering import contenders
 from hourvane.operators.readings import zone_temps
 from hourvane.operators.skew import splittable_join
 from hourvane.schemas import ZONE
+from hourvane.sources.scratch import materialize
 
 # All SQL reports share the view name, which is resolved while their query is analysed.
 _VIEW_LOCK = Lock()
@@ -26,12 +28,13 @@ _VIEW_LOCK = Lock()
 def at_zone_maximum(rows: DataFrame, period: Column) -> DataFrame:
     """The rows that hold the highest finite `temp` of their zone and period, ties included.
 
-    The maxima are aggregated and joined back. A ranking window would gather all ties, and with
-    them all copies of a reading, in one task.
+    The maxima are aggregated and joined to the few rows that lead in their input partition. A
+    ranking window would gather all ties, and with them all copies of a reading, in one task.
     """
     dated = rows.where(is_finite("temp")).withColumn("_period", period)
     maxima = dated.groupBy(ZONE, "_period").agg(F.max("temp").alias("temp"))
-    return splittable_join(dated, maxima, [ZONE, "_period", "temp"], "left_semi").drop("_period")
+    leaders = contenders(dated, [ZONE, "_period"], F.desc("temp"))
+    return splittable_join(leaders, maxima, [ZONE, "_period", "temp"], "left_semi").drop("_period")
 
 
 def monthly_peaks(readings: DataFrame) -> DataFrame:
@@ -80,6 +83,20 @@ def _temp_totals() -> list[Column]:
     ]
 
 
+def zone_hour_stats(observations: DataFrame) -> DataFrame:
+    """Per zone and time: the observations, and their highest, lowest and mean temperature."""
+    return (
+        observations.where(F.col(ZONE).isNotNull())
+        .groupBy("locationtime", ZONE)
+        .agg(
+            F.count("*").alias("n_observations"),
+            F.max("temp").alias("max_temp"),
+            F.min("temp").alias("min_temp"),
+            F.avg("temp").alias("avg_temp"),
+        )
+    )
+
+
 def sql_report(observations: DataFrame, sql_file: Path) -> DataFrame:
     """The result of a Spark SQL query file, in which the observations are the table `df`.
 
@@ -95,11 +112,12 @@ def month_name_peak_candidates(readings: DataFrame) -> DataFrame:
     """The readings whose temperature is their zone's highest under some month name.
 
     The as-written peak report depends on no other rows. Narrowing the archive to them first
-    spares deduplicating all of it.
+    spares deduplicating all of it. The maxima are stored so that the planner knows their size: if
+    they are small enough to broadcast, the archive is not shuffled at all.
     """
     per_month = zone_temps(readings).groupBy(ZONE, F.month(utc_day("dt")))
-    maxima = per_month.agg(F.max("temp").alias("temp"))
-    return readings.join(maxima, [ZONE, "temp"], "left_semi")
+    maxima = per_month.agg(F.max("temp").alias("temp")).select(ZONE, "temp")
+    return readings.join(materialize(maxima, "maxima"), [ZONE, "temp"], "left_semi")
 
 
 def month_over_month(readings: DataFrame) -> DataFrame:

@@ -67,8 +67,8 @@ def neighbor_check(
 ) -> DataFrame:
     """Per site, how its readings deviate from the median of its neighbours at the same time.
 
-    Every reading is sent to its own site and to each neighbour, and one aggregation per site and
-    time compares them. Readings of sites without neighbours go no further than the join.
+    Every reading is sent to its own site and to each neighbour, and one sort per site and time
+    finds the median. Readings of sites without neighbours go no further than the join.
     """
     located = _stored_sites(readings)
     pairs = materialize(pairs_within(located, radius_km), "neighbors")
@@ -76,11 +76,16 @@ def neighbor_check(
     routes = pairs.union(counts.select(*SITE, *SITE))
     delivered = _as_neighbors(site_temps(readings)).join(routes, list(NEIGHBOR))
 
-    own = F.max(F.when(~_is_other_site(), F.col("temp")))
-    around = F.median(F.when(_is_other_site(), F.col("temp")))
+    # The site's own reading sorts first, so its n neighbours stand at the places 1 to n.
+    moment = Window.partitionBy("dt", *SITE).orderBy("other")
+    whole = moment.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_middle = F.abs(2 * (F.row_number().over(moment) - 1) - F.count("*").over(whole)) <= 1
+    median = F.avg(F.when(F.col("is_middle"), F.col("other")))
     checks = (
-        delivered.groupBy(*SITE, "dt")
-        .agg(F.round(F.abs(own - around), 3).alias("deviation"))
+        delivered.withColumn("own", F.when(~_is_other_site(), F.col("temp")))
+        .withColumn("other", F.when(_is_other_site(), F.col("temp")))
+        .withColumn("is_middle", is_middle)
+        .withColumn("deviation", F.round(F.abs(F.col("own") - median.over(whole)), 3))
         .groupBy(*SITE)
         .agg(
             F.count("deviation").alias("n_checked"),
@@ -238,15 +243,15 @@ def city_monthly_peaks(
 ) -> DataFrame:
     """Each catalog city's highest temperature per month, and when it was first reached.
 
-    The service rounds coordinates, so a site belongs to every city with a position less than
+    Reported coordinates are rounded, so a site belongs to every city with a position less than
     `tolerance` degrees away in both. Sites are matched once, apart from their readings, which are
     reduced to site-months before they meet a city.
     """
     width = 4 * tolerance
     city = ["catalog_id", "city"]
     usable = readings.where(is_finite(*SITE, "temp"))
-    peak = F.struct((-F.col("temp")).alias("coldness"), "dt")
-    site_months = usable.groupBy(*SITE, utc_month("dt").alias("month")).agg(F.min(peak).alias("peak"))
+    peak = F.min(F.struct((-F.col("temp")).alias("coldness"), "dt"))
+    site_months = usable.groupBy(*SITE, utc_month("dt").alias("month")).agg(peak.alias("peak"))
 
     def cells(name: str) -> Column:
         ends = [floor_div(F.col(name) + shift, width) for shift in (-width / 3, width / 3)]

@@ -51,6 +51,11 @@ def rain_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return climate.rain_events(read_readings(spark, data_dir))
 
 
+def wind_roses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where each site's wind comes from, how often and how hard."""
+    return climate.wind_roses(read_readings(spark, data_dir))
+
+
 def clipped_monthly_normals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute robust monthly normals per site by removing outliers until none remain."""
     return climate.clipped_monthly_normals(read_readings(spark, data_dir))

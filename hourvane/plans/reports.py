@@ -1,13 +1,13 @@
 """Temperature reports by location over the whole archive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hourvane.functions.clock import utc_day, year_month
 from hourvane.jobs import run_job
-from hourvane.operators import landing, reports, sketches
+from hourvane.operators import landing, quality, reports, sketches
 from hourvane.operators.readings import distinct_observations
 from hourvane.plans.outputs import JOB_ID, open_warehouse, seeded_landing
+from hourvane.schemas import LANDING_ROW
 from hourvane.settings import load_settings
 from hourvane.sources.datasets import is_committed, publish
 from hourvane.sources.monthly import publish_by_month, republish_months
@@ -32,6 +32,11 @@ def publish_daily_stats(
     return publish_by_month(stats, open_warehouse(spark, out_dir).report("daily_stats"), "day")
 
 
+def screened_monthly_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report the monthly peaks without the impossible, spiking and stuck temperatures."""
+    return reports.monthly_peaks(quality.screened(read_readings(spark, data_dir)))
+
+
 def refresh_touched_months(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -70,6 +75,16 @@ def daily_stats_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.sql_report(observations, load_settings().reports["daily_stats_as_written"].file)
 
 
+def deduplicate_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each observation once with its time labels: the table that SQL reports run against."""
+    return distinct_observations(read_readings(spark, data_dir)).select(*LANDING_ROW)
+
+
+def zone_hour_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per location and hour the range of temperatures that its one landed row stands for."""
+    return reports.zone_hour_stats(distinct_observations(read_readings(spark, data_dir)))
+
+
 def run_sql_file(
     spark: SparkSession,
     data_dir: str,

@@ -33,10 +33,10 @@ def normalize_responses(
 def quarantine_responses(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Judge every answer, and store the accepted and the quarantined ones in separate folders."""
+    """Validate every answer, and store the accepted and the quarantined ones separately."""
     status = F.when(F.col("verdict") == "ok", "accepted").otherwise("quarantined")
-    judged = normalize.validate_bodies(_responses(spark, data_dir)).withColumn("status", status)
-    stored = publish(judged, f"{open_warehouse(spark, out_dir).root}/validated", ["status"])
+    checked = normalize.validate_bodies(_responses(spark, data_dir)).withColumn("status", status)
+    stored = publish(checked, f"{open_warehouse(spark, out_dir).root}/validated", ["status"])
     return stored.select(
         "response_id", "verdict", "n_elements", "n_without_dt", "n_without_temp", "n_repeated_dt"
     )
@@ -45,7 +45,7 @@ def quarantine_responses(
 def flatten_unknown_fields(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, exclude: Collection[str] = ()
 ) -> DataFrame:
-    """Store the hourly elements with a column per field they turn out to have; sum up the leaves."""
+    """Store the hourly elements with a column per field found in them, and sum up the leaves."""
     flat = documents.flatten_bodies(_responses(spark, data_dir), exclude)
     stored = publish(flat.rows, f"{open_warehouse(spark, out_dir).root}/flat_elements")
     return documents.leaf_summary(documents.FlatElements(stored, flat.leaf_columns))

@@ -7,7 +7,8 @@ best AS (
     QUALIFY row_number() OVER (PARTITION BY day, side, timezoneloc ORDER BY score, dt) = 1
 )
 SELECT
-    day, side, (row_number() OVER (PARTITION BY day, side ORDER BY score, timezoneloc))::INT AS rank,
+    day, side,
+    (row_number() OVER (PARTITION BY day, side ORDER BY score, timezoneloc))::INT AS rank,
     timezoneloc, temp, dt
 FROM best
 QUALIFY rank <= 10

@@ -17,18 +17,14 @@ SELECT
         THEN (e ->> '$.wind_speed')::DOUBLE END AS wind_speed,
     CASE WHEN json_type(e, '$.wind_deg') LIKE '%BIGINT'
         THEN (e ->> '$.wind_deg')::BIGINT END AS wind_deg,
-    (list_filter(
-        json_extract(e, '$.weather[*].id'), lambda v: json_type(v) LIKE '%BIGINT'
-    )[-1] ->> '$')::BIGINT AS weather_id,
-    (list_filter(
-        json_extract(e, '$.weather[*].main'), lambda v: json_type(v) LIKE 'VARCHAR'
-    )[-1] ->> '$') AS weather_main,
-    (list_filter(
-        json_extract(e, '$.weather[*].description'), lambda v: json_type(v) LIKE 'VARCHAR'
-    )[-1] ->> '$') AS weather_description,
-    (list_filter(
-        json_extract(e, '$.weather[*].icon'), lambda v: json_type(v) LIKE 'VARCHAR'
-    )[-1] ->> '$') AS weather_icon,
+    CASE WHEN json_type(e, '$.weather[*].id')[-1] LIKE '%BIGINT'
+        THEN (e ->> '$.weather[*].id')[-1]::BIGINT END AS weather_id,
+    CASE WHEN json_type(e, '$.weather[*].main')[-1] = 'VARCHAR'
+        THEN (e ->> '$.weather[*].main')[-1] END AS weather_main,
+    CASE WHEN json_type(e, '$.weather[*].description')[-1] = 'VARCHAR'
+        THEN (e ->> '$.weather[*].description')[-1] END AS weather_description,
+    CASE WHEN json_type(e, '$.weather[*].icon')[-1] = 'VARCHAR'
+        THEN (e ->> '$.weather[*].icon')[-1] END AS weather_icon,
     CASE WHEN json_type(e, '$.rain.1h') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
         THEN (e ->> '$.rain.1h')::DOUBLE END AS rain1h
 FROM (

@@ -13,7 +13,7 @@ from hourvane.sources.datasets import read_dataset
 from hourvane.sources.keyed_table import KeyedTable
 from hourvane.sources.tables import read_readings, read_table
 from hourvane.streaming import landing, reports, watermarked
-from hourvane.streaming.files import Feed, replay
+from hourvane.streaming.files import Feed, replay, stateful_streams
 from hourvane.streaming.watermarked import READING
 
 
@@ -61,7 +61,7 @@ def stream_distinct_readings(
     """Deduplicate overlapping lookbacks as they arrive; late rows go to a folder of their own."""
     folder = _folder(spark, out_dir, "distinct_readings")
     feed = _readings_feed(spark, data_dir, folder)
-    rows = watermarked.distinct_readings(feed.stream())
+    rows = watermarked.distinct_readings(*stateful_streams(feed))
     job = rows.writeStream.format("parquet").partitionBy("is_late").option("path", f"{folder}/rows")
     replay(job, [feed], f"{folder}/checkpoint")
     stored = read_dataset(spark, f"{folder}/rows", rows.schema)
@@ -79,7 +79,7 @@ def stream_run_progress(
         Feed.of(runs, epoch_seconds("started_at"), f"{folder}/runs"),
         Feed.of(calls, epoch_seconds("received_at"), f"{folder}/responses"),
     ]
-    matches = watermarked.match_responses(*[feed.stream() for feed in feeds])
+    matches = watermarked.match_responses(*stateful_streams(*feeds))
     job = matches.writeStream.format("parquet").option("path", f"{folder}/matches")
     replay(job, feeds, f"{folder}/checkpoint")
     return watermarked.run_progress(read_dataset(spark, f"{folder}/matches", matches.schema))

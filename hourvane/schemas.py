@@ -11,6 +11,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampNTZType,
+    VariantType,
 )
 
 INT = IntegerType()
@@ -18,6 +19,7 @@ LONG = LongType()
 DOUBLE = DoubleType()
 TEXT = StringType()
 UTC_TIME = TimestampNTZType()
+ANY_JSON = VariantType()
 
 
 def struct_of(fields: dict[str, DataType]) -> StructType:
@@ -33,9 +35,10 @@ LANDING_KEY = ("locationtime", ZONE)
 CATALOG = MapType(TEXT, MapType(TEXT, struct_of({"Latitude": DOUBLE, "Longitude": DOUBLE})))
 
 # The members of a response that describe its place.
-RESPONSE_HEADER = {"lat": DOUBLE, "lon": DOUBLE, "timezone": TEXT, "timezone_offset": LONG}
+RESPONSE_HEADER = {"lat": DOUBLE, "lon": DOUBLE, "timezone": ANY_JSON, "timezone_offset": LONG}
 
-# One entry of a response's `hourly` array, as the service sends it.
+# One entry of a response's `hourly` array, as the service sends it. The members of `weather` get
+# their types only once flattened, because until then a null one must differ from a missing one.
 HOURLY_ELEMENT = {
     "dt": LONG,
     "temp": DOUBLE,
@@ -44,7 +47,7 @@ HOURLY_ELEMENT = {
     "clouds": LONG,
     "wind_speed": DOUBLE,
     "wind_deg": LONG,
-    "weather": ArrayType(struct_of({"id": LONG, "main": TEXT, "description": TEXT, "icon": TEXT})),
+    "weather": ArrayType(struct_of(dict.fromkeys(["id", "main", "description", "icon"], ANY_JSON))),
     "rain": struct_of({"1h": DOUBLE}),
 }
 

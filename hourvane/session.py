@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -18,6 +19,16 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Expired state is dropped with the next batch of data rather than in a batch of its own.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+_STATE_ROWS_PER_PARTITION = 150_000
+
 _STARTUP = {
     # For user-written SQL reports; the library's own results do not depend on the zone.
     "spark.sql.session.timeZone": "UTC",
@@ -29,9 +40,9 @@ _STARTUP = {
 }
 
 
-def prepare(spark: SparkSession) -> SparkSession:
-    """Apply `SQL_DEFAULTS` to a session, leaving alone whatever its owner has set."""
-    for name, value in SQL_DEFAULTS.items():
+def prepare(spark: SparkSession, defaults: dict[str, str] = SQL_DEFAULTS) -> SparkSession:
+    """Apply default settings to a session, leaving alone whatever its owner has set."""
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
@@ -45,11 +56,26 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
     return prepare(builder.getOrCreate())
 
 
+def stateful_session(spark: SparkSession, expected_rows: int) -> SparkSession:
+    """A sibling session in which to run a stream that keeps up to `expected_rows` of state.
+
+    State goes to RocksDB, so it may outgrow memory. Adaptive execution cannot merge state
+    partitions, and each costs several files per batch, so a small stream gets only a few.
+    """
+    name = "spark.sql.shuffle.partitions"
+    session = prepare(spark.newSession(), SQL_DEFAULTS | _STATE_DEFAULTS)
+    wanted = 2 + expected_rows // _STATE_ROWS_PER_PARTITION
+    session.conf.set(name, min(wanted, int(spark.conf.get(name))))
+    return session
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Run independent steps at the same time, so that a small one does not idle the cluster.
 
     Returns their results in order. All steps run to their end before the first failure is raised.
     """
+    # Each thread gets its own copy of the caller's job group, scheduler pool and context.
+    inheriting = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, step) for step in inheriting]
     return [step.result() for step in running]

@@ -15,6 +15,13 @@ SUCCESS_MARKER = "_SUCCESS"
 # What Spark leaves directly inside a dataset: data files, partition folders and its own markers.
 _DATASET_ENTRY = re.compile(r"part-.*|[^=]+=.*|_SUCCESS|_temporary|\.spark-staging-.*|\..*\.crc")
 
+_JSON_OPTIONS = {
+    "compression": "gzip",
+    "zlib.compress.level": "BEST_SPEED",
+    "ignoreNullFields": "false",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
 
 def gathered(rows: DataFrame, *by: Column) -> DataFrame:
     """Bring rows that are equal in `by` together, ahead of a partitioned write.
@@ -51,8 +58,7 @@ def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
 
 def publish_json(rows: DataFrame, path: str) -> None:
     """Replace a dataset of gzipped JSON lines, with null members spelled out."""
-    writer = _replacing(rows, path).option("zlib.compress.level", "BEST_SPEED")
-    writer.json(path, compression="gzip", ignoreNullFields=False)
+    _replacing(rows, path).options(**_JSON_OPTIONS).json(path)
 
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:

@@ -34,8 +34,9 @@ def describe_exports(spark: SparkSession, root: str, pattern: str) -> DataFrame:
 def daily_column_coverage(spark: SparkSession, *paths: str) -> DataFrame:
     """Per UTC day, how filled the main columns are across files whose layouts have drifted."""
     rows = read_aligned(spark, *paths)
-    nowhere = {name: F.lit(None).cast(t) for name, t in OBSERVATION.items() if name not in rows.columns}
-    return rows.withColumns(nowhere).groupBy(utc_day("dt").alias("day")).agg(
+    in_no_file = OBSERVATION.keys() - rows.columns
+    rows = rows.withColumns({name: F.lit(None).cast(OBSERVATION[name]) for name in in_no_file})
+    return rows.groupBy(utc_day("dt").alias("day")).agg(
         F.count("*").alias("n_rows"),
         F.count(ZONE).alias("n_zone"),
         F.count("temp").alias("n_temp"),

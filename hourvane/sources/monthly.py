@@ -26,4 +26,5 @@ def republish_months(rows: DataFrame, path: str, time_column: str) -> DataFrame:
 def _with_partitions(rows: DataFrame, time_column: str) -> DataFrame:
     text = F.col(time_column).cast("string")
     year_and_month = [F.regexp_extract(text, r"^(\d{4})-(\d\d)", group) for group in (1, 2)]
-    return gathered(rows, *year_and_month).withColumns(dict(zip(_PARTITIONS, year_and_month)))
+    by_day = gathered(rows, F.substring(text, 1, 10))
+    return by_day.withColumns(dict(zip(_PARTITIONS, year_and_month)))

@@ -1,12 +1,16 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder."""
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourvane.sources import filesystem
 from hourvane.sources.datasets import read_dataset
+from hourvane.sources.filesystem import TemporaryFolder
+
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -21,8 +25,19 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder under `spark.checkpoint.dir` that lasts as long as the application."""
-    return filesystem.make_temporary_folder(spark, _shared_root(spark), label)
+    """A new, empty folder that lasts as long as the `scratch_scope`, or else the application."""
+    folder = TemporaryFolder(spark, _shared_root(spark), label)
+    if scope := _SCOPE.get():
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block at its end. For long-running processes."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:

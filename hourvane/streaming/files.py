@@ -1,7 +1,7 @@
 """Streams of arriving files, and replay of a stored table as such a stream."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from hourvane.session import stateful_session
 from hourvane.sources import filesystem
-from hourvane.sources.datasets import is_committed, publish
+from hourvane.sources.datasets import is_committed, publish, read_dataset
 
 INSTALMENTS = 3
 
@@ -48,6 +49,10 @@ class Feed:
         """The stream of the delivered rows."""
         return read_arrivals(self.spark, f"{self.folder}/inbox", self.schema)
 
+    def count(self) -> int:
+        """The number of rows that are still to be delivered."""
+        return read_dataset(self.spark, f"{self.folder}/pending", self.schema).count()
+
     def deliver(self, index: int) -> None:
         """Move one instalment into the inbox, unless it is empty or already there."""
         pending = f"{self.folder}/pending/instalment={index}"
@@ -55,6 +60,12 @@ class Feed:
             filesystem.move(self.spark, pending, f"{self.folder}/inbox/{index}")
 
 
+def stateful_streams(*feeds: Feed) -> list[DataFrame]:
+    """The streams of the feeds, in a `stateful_session` of a size that suits them."""
+    session = stateful_session(feeds[0].spark, sum(feed.count() for feed in feeds))
+    return [replace(feed, spark=session).stream() for feed in feeds]
+
+
 def catch_up(job: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     """Resume a job from its checkpoint, process all that has arrived, and return it stopped."""
     query = job.trigger(availableNow=True).start(checkpointLocation=checkpoint)

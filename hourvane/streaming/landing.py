@@ -7,6 +7,7 @@ from hourvane.operators.edits import PUT_ORDER, accept_puts
 from hourvane.operators.landing import land_responses
 from hourvane.schemas import LONG, UTC_TIME
 from hourvane.sources.keyed_table import KeyedTable
+from hourvane.sources.scratch import scratch_scope
 
 
 def land_arriving_responses(
@@ -15,13 +16,16 @@ def land_arriving_responses(
     """Add each batch's new keys to the table, noting the `response_id` that each came from."""
     table = table.add_columns({"response_id": LONG})
 
+    @scratch_scope()
     def land(batch: DataFrame, batch_id: int) -> None:
         land_responses(batch, table, f"{quarantine_path}/batch={batch_id}")
 
     return responses.writeStream.foreachBatch(land)
 
 
-def merge_arriving_puts(puts: DataFrame, table: KeyedTable, quarantine_path: str) -> DataStreamWriter:
+def merge_arriving_puts(
+    puts: DataFrame, table: KeyedTable, quarantine_path: str
+) -> DataStreamWriter:
     """Merge puts that arrive in any order.
 
     Each row remembers the put that it came from, so a stale put never overwrites a newer one.

@@ -15,7 +15,7 @@ from hourvane.operators.reports import at_zone_maximum, daily_stats
 from hourvane.operators.series import as_spans, merge_spans
 from hourvane.schemas import DOUBLE, LONG, SITE, TABLES, TEXT, ZONE
 from hourvane.sources.keyed_table import KeyedTable
-from hourvane.sources.scratch import materialize
+from hourvane.sources.scratch import materialize, scratch_scope
 
 FREEZING_KELVIN = 273.15
 FROST_GAP = 2 * HOUR
@@ -69,6 +69,7 @@ def keep_daily_stats(
     def seen_on(days: list[date]) -> DataFrame:
         return seen.read_months(str(day)[:7] for day in days).where(F.col("day").isin(days))
 
+    @scratch_scope()
     def update(batch: DataFrame, _: int) -> None:
         days = [row.day for row in batch.select("day").distinct().collect()]
         known = seen_on(days)
@@ -91,10 +92,11 @@ def keep_monthly_peaks(readings: DataFrame, report_path: str, state_path: str) -
         tied = at_zone_maximum(rows.select(ZONE, "dt", "temp"), utc_month("dt")).distinct()
         return tied.withColumn("year_month", year_month(utc_day("dt")))
 
+    @scratch_scope()
     def update(batch: DataFrame, _: int) -> None:
-        contenders = materialize(highest(batch), "contenders")
-        ties.merge(contenders, lambda stored: highest(stored.unionByName(contenders)))
-        peaks = ties.read_periods_of(contenders).groupBy(*group).agg(
+        leaders = materialize(highest(batch), "leaders")
+        ties.merge(leaders, lambda stored: highest(stored.unionByName(leaders)))
+        peaks = ties.read_periods_of(leaders).groupBy(*group).agg(
             F.max("temp").alias("max_temperature"),
             F.count("*").alias("n_times"),
             utc_text(F.min("dt")).alias("date"),
@@ -128,6 +130,7 @@ def keep_frost_spells(
     counted = KeyedTable.create(spark, state_path, _SITE_TIME, list(_SITE_TIME), "day", grain)
     spells = KeyedTable.create(spark, report_path, FROST_SPELLS, [*SITE, "start_dt"])
 
+    @scratch_scope()
     def update(batch: DataFrame, batch_id: int) -> None:
         known = counted.read_periods_of(batch).withColumn("n_new", F.lit(0))
         coldest = batch.groupBy(*counted.key).agg(F.min("temp").alias("temp"))

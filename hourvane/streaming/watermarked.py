@@ -36,11 +36,11 @@ def distinct_readings(readings: DataFrame, lookback: int = MAX_LOOKBACK_DAYS * D
         _event_time(F.col("dt")).alias("observed"),
     )
     delay = f"{lookback + 1} seconds"
-    timely = rows.where(~F.col("is_late")).drop("arrival").withWatermark("observed", delay).distinct()
+    timely = rows.where(~F.col("is_late")).drop("arrival").withWatermark("observed", delay)
     # Because the filter involves `arrival`, it stays above the watermark, which so sees all rows.
     is_late = F.when(F.col("is_late"), F.col("arrival")).isNotNull()
     late = rows.withWatermark("arrival", delay).where(is_late)
-    return timely.select(*READING, "is_late").union(late.select(*READING, "is_late"))
+    return timely.distinct().select(*READING, "is_late").union(late.select(*READING, "is_late"))
 
 
 def match_responses(runs: DataFrame, responses: DataFrame, within: int = HOUR) -> DataFrame:

@@ -93,6 +93,7 @@ def _measures(random: Random, temp: float) -> dict:
         "humidity": random.choice([None, 0, 50]),
         "clouds": random.choice([None, 0, 100]),
         "wind_speed": _mostly(random, 2.5, None, nan, 0.0, 1e30, 0.00000000005),
+        "wind_deg": random.choice([None, 0, 22, 23, 337, 338, 360, -90]),
         "weather_main": random.choice([None, "", "Rain", "rain", "Clear"]),
         "weather_description": random.choice([None, "", " ", "two\nlines"]),
         "rain1h": _mostly(random, None, 0.0, 0.25, 1.5, -1.0, nan, inf, share=0.6),
@@ -151,14 +152,13 @@ def _runs(random: Random) -> list[dict]:
 def _element(random: Random) -> object:
     dt = RECENT + random.randrange(-6, 18) * HOUR
     sky = {"id": 5, "main": "Rain", "description": 'a "wet" ⚠', "icon": "10d"}
+    odd_sky = {"id": random.choice([6, "6"]), "main": 7, "icon": None}
     element = {
         "dt": _mostly(random, dt, None, str(dt), float(dt), dt + 1, True, [dt]),
         "temp": _mostly(random, random.choice([280, 280.5, 281.25]), None, "281", "NaN", {}, 0),
         "pressure": _mostly(random, 1000, 1000.5, "1000", False),
         "wind_speed": _mostly(random, 1e-05, 3, ""),
-        "weather": _mostly(
-            random, [sky], [], sky, [sky, {"id": 6}], [sky, 4, None], [{"main": 7}], share=0.3
-        ),
+        "weather": _mostly(random, [sky], [], sky, [sky, odd_sky], [sky, 4, None], share=0.3),
         "rain": random.choice([{"1h": 0.5}, {"1h": "x"}, {}, None, 2]),
         "gust_2": random.choice([1, 2.5, "3", None]),
         "Glare": 1,
@@ -252,7 +252,8 @@ def _objects(random: Random) -> list[dict]:
 
 
 def _urls(random: Random, objects: list[dict]) -> list[str | None]:
-    urls = [None, "", "*", "one/a/*", "store://one", "store://one/", "store://on*/a", "store://no/*"]
+    urls = [None, "", "*", "one/a/*", "store://one", "store://one/"]
+    urls += ["store://on*/a", "store://unknown/*"]
     for found in random.sample(objects, 150):
         base, key = f"store://{found['bucket_name']}/", found["object_key"]
         stars = ["*", "*-ab", "1*-ab", "*-", "a*"]

@@ -14,7 +14,6 @@ from tests.tables import write_tables
 def spark():
     """A session in a zone with daylight saving and a half-hour offset, which must not matter."""
     conf = {
-        "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.ui.showConsoleProgress": "false",

@@ -7,10 +7,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from hourvane.sources import datasets, exports
+from hourvane.operators.listing import committed_datasets
+from hourvane.session import concurrently
+from hourvane.sources import datasets, exports, filesystem
 from hourvane.sources.archive import archive_responses, read_archive
 from hourvane.sources.monthly import publish_by_month, republish_months
-from hourvane.sources.scratch import materialize, scratch_folder
+from hourvane.sources.object_store import list_objects
+from hourvane.sources.scratch import materialize, scratch_folder, scratch_scope
 from tests.tables import bag, data_files, frame
 
 
@@ -62,6 +65,17 @@ def test_folders_are_chosen_by_pattern_or_by_marker(spark, tmp_path):
     assert bag(unmatched, "scan") == {("committed",): 2}
 
 
+def test_a_listing_keeps_markers_and_empty_files(spark, tmp_path):
+    sizes = {"top": 1, "a é/_SUCCESS": 0, "a é/m=1/part": 3, "a é/m=2/part": 0, "open/part": 2}
+    for key, size in sizes.items():
+        (tmp_path / key).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / key).write_bytes(bytes(size))
+    (tmp_path / "vacant").mkdir()
+    objects = list_objects(spark, {"local": tmp_path.as_uri()})
+    assert bag(objects, "object_key", "size_bytes") == dict.fromkeys(sizes.items(), 1)
+    assert bag(committed_datasets(objects).drop("n_newer")) == {("local", "a é", 2, 3): 1}
+
+
 def test_drifting_files_are_aligned_by_name(spark, tmp_path):
     spark.createDataFrame([(0, 280.0)], "dt long, temp double").write.parquet(f"{tmp_path}/a")
     spark.createDataFrame([(3.0, 1)], "wind_speed double, dt long").write.parquet(f"{tmp_path}/b")
@@ -91,6 +105,14 @@ def test_materialized_rows_are_not_computed_again(spark):
     assert bag(stored) == bag(stored)
 
 
+def test_a_scope_removes_only_the_scratch_made_inside_it(spark):
+    outside = scratch_folder(spark, "test")
+    with scratch_scope():
+        (inside,) = concurrently(spark, lambda: scratch_folder(spark, "test"))
+        assert filesystem.exists(spark, inside)
+    assert filesystem.exists(spark, outside) and not filesystem.exists(spark, inside)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -68,12 +68,14 @@ def test_extreme_documents_survive(spark):
 
 
 def test_flat_rows_get_a_column_per_field_and_keep_their_values(spark):
-    first = {"dt": 1, "temp": 280, "rain1h": 9, "rain": {"1h": 0.5, "3h": 1}, "a.b": {"X": 1, "x": 2}}
+    first = {"dt": 1, "temp": 280, "rain1h": 9, "rain": {"1h": 0.5, "3h": 1}}
+    first["a.b"] = {"X": 1, "x": 2}
     second = {"dt": 2, "temp": "n/a", "tags": ["p", None], "position": True}
     rows = frame(spark, "api_responses", [response("A", first, None, second)])
     flat = documents.flatten_bodies(rows, exclude=["3h"])
 
-    assert flat.leaf_columns == {"a.bX": "a.bX", "a.bx": "a.bx_2", "rain1h": "rain1h_2", "tags": "tags"}
+    renamed = {"a.bx": "a.bx_2", "rain1h": "rain1h_2"}
+    assert flat.leaf_columns == {"a.bX": "a.bX", "tags": "tags", **renamed}
     as_json = flat.rows.drop("response_id").select(F.to_json(F.struct("*"))).collect()
     assert [json.loads(row[0]) for row in as_json] == [
         {"position": 0, "dt": 1, "temp": 280, "rain1h": 9, "rain1h_2": 0.5, "a.bX": 1, "a.bx_2": 2},

@@ -16,9 +16,9 @@ from pyspark.sql.types import ArrayType, StructType
 
 from hourvane.functions import clock, geo, numbers
 from hourvane.functions.nested import prune_empty
-from hourvane.functions.strict_json import parse_json
+from hourvane.functions.strict_json import parse_json, typed
 from hourvane.operators.normalize import flatten_columns
-from hourvane.schemas import DOUBLE, LONG, TEXT, struct_of
+from hourvane.schemas import ANY_JSON, DOUBLE, LONG, TEXT, struct_of
 from tests.tables import epoch
 
 
@@ -82,14 +82,17 @@ def test_last_month_crosses_the_year_and_short_months(spark):
 
 def test_distance_crosses_longitude_180(spark):
     across = geo.distance_km(F.lit(0.0), F.lit(179.5), F.lit(0.0), "v")
-    assert evaluate(spark, across, [-179.5, -0.5], "double") == pytest.approx([111.19493, 20015.087])
+    distances = evaluate(spark, across, [-179.5, -0.5], "double")
+    assert distances == pytest.approx([111.19493, 20015.087])
 
 
-SHAPE = struct_of({"n": LONG, "x": DOUBLE, "items": ArrayType(struct_of({"s": TEXT, "x": DOUBLE}))})
+SHAPE = struct_of({"n": LONG, "x": DOUBLE, "items": ArrayType(struct_of({"s": LONG, "x": DOUBLE}))})
 
 SCALARS = st.sampled_from([None, True, 0, -3, 2.0, 1e-7, "", "7", "NaN", "true", "04d", "{", "é"])
 NAMES = st.sampled_from(["n", "x", "s", "S", "items"])
-VALUES = st.recursive(SCALARS, lambda inner: st.lists(inner) | st.dictionaries(NAMES, inner), max_leaves=6)
+VALUES = st.recursive(
+    SCALARS, lambda inner: st.lists(inner) | st.dictionaries(NAMES, inner), max_leaves=6
+)
 ITEMS = st.lists(st.dictionaries(NAMES, SCALARS) | VALUES, max_size=3)
 DOCUMENTS = st.fixed_dictionaries({"items": ITEMS}, optional={"n": SCALARS, "x": SCALARS}) | VALUES
 
@@ -100,7 +103,7 @@ def conformed(value, data_type):
         return fields and {f.name: conformed(value.get(f.name), f.dataType) for f in fields}
     if isinstance(data_type, ArrayType):
         return [conformed(v, data_type.elementType) for v in value] if type(value) is list else None
-    accepted = {LONG: [int], DOUBLE: [int, float], TEXT: [str]}[data_type]
+    accepted = {LONG: [int], DOUBLE: [int, float]}[data_type]
     return value if type(value) in accepted else None
 
 
@@ -121,6 +124,14 @@ def test_only_wholly_valid_json_is_parsed(spark):
     assert parsed == [{"n": 2, "x": None, "items": None}, *[None] * len(broken)]
 
 
+def test_text_is_only_what_json_calls_a_string(spark):
+    value = typed(parse_json("v", struct_of({"s": ANY_JSON}))["s"], TEXT)
+    texts = [json.dumps({"s": s}) for s in ("7", "", 7, True, None, ["a"], {})]
+    assert evaluate(spark, value, texts, "string") == ["7", "", *[None] * 5]
+    with pytest.raises(ValueError, match="ANY_JSON"):
+        parse_json("v", struct_of({"s": TEXT}))
+
+
 def test_parsing_is_not_misled_by_an_alias_in_the_same_select(spark):
     rows = spark.createDataFrame([('{"n": 1, "x": "text"}',)], "v string")
     assert rows.select(F.lit("{}").alias("v"), parse_json("v", SHAPE)["n"]).first()[1] == 1
@@ -128,10 +139,11 @@ def test_parsing_is_not_misled_by_an_alias_in_the_same_select(spark):
 
 def test_flattening_names_leaves_and_takes_the_last_value_of_each(spark):
     shape = """weather array<struct<id:int, icon:string>>, rain struct<`1h`:double, skip:int>,
-        a struct<b:struct<c:int>, d:array<struct<c:int>>>, tags array<string>, `no.te` string"""
+        a struct<b:struct<c:int>, d:array<struct<c:int>>>, tags array<string>, `x.y` string"""
     full = ([(1, "x"), (2, None)], (0.5, 9), ((3,), [(4,)]), ["p", "q"], "hi")
-    flat = flatten_columns(spark.createDataFrame([full, ([], None, None, [], None)], shape), ["skip"])
-    assert flat.columns == ["weather_id", "weather_icon", "rain1h", "ab_c", "ad__c", "tags", "no.te"]
+    empty = ([], None, None, [], None)
+    flat = flatten_columns(spark.createDataFrame([full, empty], shape), exclude=["skip"])
+    assert flat.columns == ["weather_id", "weather_icon", "rain1h", "ab_c", "ad__c", "tags", "x.y"]
     assert list(map(tuple, flat.collect())) == [(2, "x", 0.5, 3, 4, "q", "hi"), (None,) * 7]
 
 

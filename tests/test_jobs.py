@@ -94,11 +94,11 @@ def test_a_rerun_neither_fetches_nor_adds(spark, warehouse, catalogs):
 
     run_job(spark, "create", warehouse)
     arguments = {"job_id": JOB_ID, "catalogs": catalogs}
-    first = bag(run_job(spark, "ingest", warehouse, transport=service(), **arguments)["daily_stats"])
-    files = data_files(warehouse.landing)
+    first = run_job(spark, "ingest", warehouse, transport=service(), **arguments)
+    stats, files = bag(first["daily_stats"]), data_files(warehouse.landing)
     again = run_job(spark, "ingest", warehouse, transport=no_network, **arguments)
     assert data_files(warehouse.landing) == files
-    assert bag(again["daily_stats"]) == first
+    assert bag(again["daily_stats"]) == stats
 
 
 def test_as_written_reports_cover_rows_that_landing_refused(spark, warehouse):
@@ -146,6 +146,15 @@ def test_failed_requests_are_retried_and_kept_without_the_key(spark, warehouse,
     assert "appid" not in str(answers.collect() + failed.collect())
 
 
+def test_compaction_merges_files_and_keeps_rows(spark, warehouse):
+    table = run_job(spark, "create", warehouse)
+    for time in TIMES:
+        table.append(frame(spark, "landed_hours", [{"locationtime": time, "timezoneloc": "A"}]))
+    main(["compact", "--warehouse", warehouse.root, "2022-01"])
+    assert len(data_files(warehouse.landing)) == 3
+    assert sorted(row.locationtime for row in table.read().collect()) == TIMES
+
+
 def test_mistakes_fail_the_job(spark, warehouse, catalogs):
     with pytest.raises(ValueError, match="unknown job"):
         run_job(spark, "dance", warehouse)

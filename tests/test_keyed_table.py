@@ -81,8 +81,9 @@ def test_a_missing_table_and_a_foreign_key_are_refused(spark, tmp_path):
 def key_from(tmp_path, attributes, roles):
     files = []
     for member, values in (("AttributeType", attributes), ("KeyType", roles)):
+        entries = [{"AttributeName": name, member: value} for name, value in values.items()]
         files.append(tmp_path / f"{member}.json")
-        files[-1].write_text(json.dumps([{"AttributeName": k, member: v} for k, v in values.items()]))
+        files[-1].write_text(json.dumps(entries))
     return read_key(*files, LANDING_ROW)
 
 

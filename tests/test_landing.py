@@ -1,5 +1,6 @@
 """Loads and edits of the landing table: reruns, restarts, batches and quarantine."""
 
+import json
 from collections import defaultdict
 from datetime import datetime
 from random import Random
@@ -11,7 +12,7 @@ from hourvane.operators import batches
 from hourvane.operators.increments import IncrementalLoad
 from hourvane.plans import edits, landing, reports, responses
 from hourvane.plans.sql import expand
-from hourvane.schemas import LANDING_KEY, LONG, TEXT
+from hourvane.schemas import LANDING_KEY, LONG, TABLES, TEXT
 from hourvane.sources.keyed_table import KeyedTable
 from tests.comparison import assert_same_table, run_sql
 from tests.tables import bag, data_files, epoch, frame, response, write_tables
@@ -83,14 +84,16 @@ def test_atomic_batches_equal_a_sequential_load(spark, request, warehouse, table
     assert cancelled.count() == sum(n for *_, n, outcome in expected if outcome != "committed")
 
 
-def test_a_cancelled_batch_blocks_no_later_one(spark):
+@pytest.mark.parametrize("task_limit", [0, batches.MAX_BATCHES_PER_TASK])
+def test_a_cancelled_batch_blocks_no_later_one(spark, task_limit):
     random = Random(3)
     chain = {(n,): [(f"c{n}",), (f"c{n + 1}",)] for n in range(7)}
     tangle = {(n,): [(f"t{random.randrange(60)}",) for _ in range(3)] for n in range(10, 90)}
     cut = chain | tangle | {(-1,): [("c0",), ("",)], (-2,): [("c0",), (None,)]}
     claims = [(*number, *key) for number, keys in cut.items() for key in keys]
     rows = spark.createDataFrame(claims, "n int, k string")
-    fates = batches.judge_batches(rows, ["n"], ["k"], spark.createDataFrame([("t1",)], "k string"))
+    taken = spark.createDataFrame([("t1",)], "k string")
+    fates = batches.batch_outcomes(rows, ["n"], ["k"], taken, task_limit)
     assert bag(fates) == one_by_one(cut, {("t1",)})
 
 
@@ -153,7 +156,8 @@ def test_refused_edits_are_kept_with_their_reason(spark, warehouse, tmp_path):
 
 def test_quarantined_answers_keep_body_and_verdict(spark, warehouse, tmp_path):
     rows = [response("A", {"dt": 1}), response("", {"dt": 1}), {"body": "<html>"}]
-    responses.quarantine_responses(spark, write_tables(tmp_path, api_responses=rows), warehouse.root)
+    data_dir = write_tables(tmp_path, api_responses=rows)
+    responses.quarantine_responses(spark, data_dir, warehouse.root)
     folder = f"{warehouse.root}/validated"
     assert bag(spark.read.parquet(f"{folder}/status=accepted"), "response_id") == {(1,): 1}
     assert bag(spark.read.parquet(f"{folder}/status=quarantined"), "body", "verdict") == {
@@ -166,7 +170,8 @@ def test_a_refresh_writes_only_the_months_that_gained_rows(spark, warehouse, tmp
     times = ["2024-01-01 00:00:00", "2024-02-01 00:00:00"]
     landed = [{"locationtime": time, "timezoneloc": "A", "temp": 270.0} for time in times]
     offered = [{"dt": epoch(times[0]), "temp": 300}, {"dt": epoch(times[1]) + 3600, "temp": 280}]
-    reports.refresh_touched_months(spark, write_tables(tmp_path, landed_hours=landed), warehouse.root)
+    data_dir = write_tables(tmp_path, landed_hours=landed)
+    reports.refresh_touched_months(spark, data_dir, warehouse.root)
     january = f"{warehouse.report('monthly_peaks')}/year=2024/month_of_year=01"
     before = data_files(january)
 
@@ -181,3 +186,13 @@ def test_the_backfill_key_is_a_parameter(spark, tmp_path):
     data_dir = write_tables(tmp_path, hourly_readings=rows)
     by_zone = landing.backfill_by_site(spark, data_dir, key=LANDING_KEY)
     assert bag(by_zone, "reading_id", "n_offers") == {(1, 3): 1}
+
+
+def test_items_hold_decimals_and_explicit_nulls(spark, warehouse, tmp_path):
+    reading = {"reading_id": 1, "dt": 0, "temp": 281.15, "lat": float("nan")}
+    data_dir = write_tables(tmp_path, hourly_readings=[reading, reading])
+    landing.encode_decimal_items(spark, data_dir, warehouse.root)
+    (line,) = spark.read.text(f"{warehouse.root}/items").collect()
+    item = json.loads(line.value, parse_float=str)
+    assert list(item) == list(TABLES["hourly_readings"])
+    assert (item["temp"], item["lat"], item["clouds"]) == ("281.1500000000", None, None)

@@ -1,4 +1,4 @@
-"""Models and estimates, judged by held-out accuracy, error bounds and their defining conditions."""
+"""Models and estimates, checked by held-out accuracy, error bounds and defining conditions."""
 
 import math
 from pathlib import Path
@@ -33,7 +33,7 @@ def test_temperature_forecasts_cover_all_targets_and_beat_persistence(spark, dat
     rows = result.to_pandas()
     assert np.isfinite(rows.predicted_temp).all()
     if data_dir == sample_dir:
-        errors = rows[["predicted_temp", "baseline_temp"]].sub(rows.actual_temp, axis=0).abs().mean()
+        errors = rows.sub(rows.actual_temp, axis=0).abs().mean()
         assert errors.predicted_temp <= 0.5 * errors.baseline_temp
 
 
@@ -95,15 +95,18 @@ def test_an_exact_daily_wave_is_recovered(spark):
         x = 2 * math.pi * dt / DAY
         return {"lat": lat, "lon": 0.0, "dt": dt, "temp": 280 + 3 * math.cos(x) - 2 * math.sin(x)}
 
-    rows = [reading(lat, hour * HOUR) for lat, hours in ((1.0, 31), (2.0, 23)) for hour in range(hours)]
+    rows = [reading(1.0, hour * HOUR) for hour in range(31)]
+    rows += [reading(2.0, hour * HOUR) for hour in range(23)]
     fits = daily_cycle.fit_daily_cycles(frame(spark, "hourly_readings", rows))
     assert bag(fits) == {(1, 0, "1970-01", 31, 280, 3, -2, 0): 1}
 
 
 def test_climate_classes_are_a_stable_k_means_solution(spark, data_dir, sample_dir):
     result = models.cluster_site_climates(spark, data_dir).toArrow()
-    profiles = "SELECT lat, lon, avg(temp) mean_temp, stddev_pop(temp) std_temp FROM $site_temps"
-    assert_same_table(result.select(range(4)), run_sql(expand(f"{profiles} GROUP BY ALL"), data_dir))
+    profiles = """
+        SELECT lat, lon, avg(temp) AS mean_temp, stddev_pop(temp) AS std_temp
+        FROM $site_temps GROUP BY ALL"""
+    assert_same_table(result.select(range(4)), run_sql(expand(profiles), data_dir))
 
     rows = result.to_pandas()
     points = rows[["mean_temp", "std_temp"]]
@@ -134,14 +137,16 @@ def test_site_offsets_solve_the_least_squares_problem(spark, data_dir, task_limi
     firsts = """
         SELECT timezoneloc, lat + 0 AS lat, lon, dt, temp FROM $readings
         WHERE timezoneloc IS NOT NULL AND isfinite(lat) AND isfinite(lon) AND temp IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY timezoneloc, lat, lon, dt ORDER BY reading_id) = 1"""
+        QUALIFY row_number() OVER (PARTITION BY timezoneloc, lat, lon, dt ORDER BY reading_id) = 1
+    """
     site = ["timezoneloc", "lat", "lon"]
     fitted = offsets.site_offsets(read_readings(spark, data_dir), task_limit=task_limit).toPandas()
     rows = run_sql(expand(firsts), data_dir).to_pandas().merge(fitted, "outer", site)
 
     assert (rows.groupby(site).dt.transform("count") == rows.n_readings).all()
     rows["adjusted"] = rows.temp - rows.temp_offset
-    rows["residual"] = rows.adjusted - rows.groupby(["timezoneloc", "dt"]).adjusted.transform("mean")
+    levels = rows.groupby(["timezoneloc", "dt"]).adjusted.transform("mean")
+    rows["residual"] = rows.adjusted - levels
     assert (rows.groupby(site).residual.mean().abs() < 0.003).all()
     assert (rows.groupby("timezoneloc").temp_offset.mean().abs() < 1e-6).all()
 
@@ -172,8 +177,8 @@ def test_homogenizing_keeps_every_landed_row(spark, data_dir):
 
 
 def test_percentiles_are_within_a_percent_in_rank(spark, data_dir):
-    groups = "SELECT timezoneloc, year_month, list(temp ORDER BY temp) FROM $zone_temps GROUP BY ALL"
-    exact = {(z, m): temps for z, m, temps in zip(*run_sql(expand(groups), data_dir).to_pydict().values())}
+    readings = run_sql(expand("SELECT * FROM $zone_temps"), data_dir).to_pandas()
+    exact = readings.groupby(["timezoneloc", "year_month"]).temp.apply(sorted)
     rows = reports.approx_temp_percentiles(spark, data_dir).collect()
     assert len(rows) == len(exact)
     for row in rows:
@@ -189,7 +194,8 @@ def test_coverage_estimates_are_within_five_percent(spark, data_dir):
     counts = """
         SELECT coalesce(year_month, 'all'), count(*), count(DISTINCT timezoneloc),
             count(DISTINCT (lat, lon)), count(DISTINCT (lat, lon, dt))
-        FROM $readings WHERE isfinite(lat) AND isfinite(lon) GROUP BY ROLLUP (year_month) ORDER BY 1"""
+        FROM $readings WHERE isfinite(lat) AND isfinite(lon)
+        GROUP BY ROLLUP (year_month) ORDER BY 1"""
     exact = [tuple(row.values()) for row in run_sql(expand(counts), data_dir).to_pylist()]
     estimated = sorted(reports.approx_coverage(spark, data_dir).collect())
     for estimate, truth in zip(estimated, exact, strict=True):
