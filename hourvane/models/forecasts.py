@@ -104,7 +104,7 @@ def train_rain_model(examples: DataFrame, path: str) -> bool:
     if examples.where("rained").isEmpty() or examples.where(~F.col("rained")).isEmpty():
         return False
     training = examples.withColumn("label", F.col("rained").cast("double"))
-    model = LogisticRegression(regParam=1e-4, tol=1e-4).fit(_with_vectors(training))
+    model = LogisticRegression(regParam=1e-4, maxIter=15).fit(_with_vectors(training))
     model.save(path)
     return True
 

@@ -126,7 +126,7 @@ def nearest_sites(readings: DataFrame, count: int = 3) -> DataFrame:
         .select(*SITE, "level", "cell")
     )
     candidates = (
-        searches.join(_as_neighbors(in_grids.drop("point")), ["level", "cell"])
+        searches.join(_as_neighbors(in_grids.drop("point")).hint("merge"), ["level", "cell"])
         .where(_is_other_site())
         .withColumn("distance_km", _distance())
     )

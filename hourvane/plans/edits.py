@@ -1,5 +1,8 @@
 """Reading and correcting rows of the landing table by key."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +10,7 @@ from hourvane.operators import edits, lookups
 from hourvane.operators.edits import EDITABLE_FIELDS
 from hourvane.plans.outputs import JOB_ID, open_warehouse, seeded_landing
 from hourvane.schemas import LANDING_KEY, LANDING_ROW, SITE
+from hourvane.session import concurrently
 from hourvane.settings import Warehouse
 from hourvane.sources.keyed_table import KeyedTable
 from hourvane.sources.tables import read_table
@@ -23,11 +27,17 @@ def _updates(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> DataFr
     return edits.accept_updates(updates, LANDING_KEY, EDITABLE_FIELDS, quarantine)
 
 
+def _open(spark: SparkSession, data_dir: str, out_dir: str | None, *inputs: Callable) -> list:
+    """The landing table, followed by the accepted rows of each of the inputs."""
+    warehouse = open_warehouse(spark, out_dir)
+    steps = [partial(step, spark, data_dir, warehouse) for step in (seeded_landing, *inputs)]
+    return concurrently(spark, *steps)
+
+
 def upsert_by_key(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Insert or replace whole rows by key, and return the table with each row's `outcome`."""
-    warehouse = open_warehouse(spark, out_dir)
-    table = seeded_landing(spark, data_dir, warehouse)
-    changed = edits.apply_puts(_puts(spark, data_dir, warehouse), table)
+    table, puts = _open(spark, data_dir, out_dir, _puts)
+    changed = edits.apply_puts(puts, table)
     existed = F.col("existed")
     outcome = F.when(existed, "replaced").when(~existed, "inserted").otherwise("kept")
     rows = table.read().join(changed, table.key, "left")
@@ -38,9 +48,8 @@ def update_field_by_key(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Set single fields by key, creating rows for unknown keys and a column for a new field."""
-    warehouse = open_warehouse(spark, out_dir)
-    table = seeded_landing(spark, data_dir, warehouse)
-    changed = edits.apply_updates(_updates(spark, data_dir, warehouse), table, EDITABLE_FIELDS)
+    table, updates = _open(spark, data_dir, out_dir, _updates)
+    changed = edits.apply_updates(updates, table, EDITABLE_FIELDS)
     rows = KeyedTable.open(spark, table.path).read().join(changed, table.key, "left")
     return rows.select(
         *table.key,
@@ -53,9 +62,7 @@ def update_field_by_key(
 
 def apply_edit_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring the table up to date from interleaved puts and updates, in the order of issue."""
-    warehouse = open_warehouse(spark, out_dir)
-    table = seeded_landing(spark, data_dir, warehouse)
-    puts, updates = _puts(spark, data_dir, warehouse), _updates(spark, data_dir, warehouse)
+    table, puts, updates = _open(spark, data_dir, out_dir, _puts, _updates)
     edits.apply_edits(puts, updates, table, EDITABLE_FIELDS)
     counts = edits.count_edits(puts, updates, table.key)
     rows = KeyedTable.open(spark, table.path).read().join(counts, table.key, "left")

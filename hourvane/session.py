@@ -17,18 +17,11 @@ SQL_DEFAULTS = {
     # Bodies and readings compress about twentyfold, so even a small input is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # For the same reason a file's size is trusted less than a shuffle's when choosing to broadcast.
+    "spark.sql.autoBroadcastJoinThreshold": "2m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
 }
 
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Expired state is dropped with the next batch of data rather than in a batch of its own.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
-_STATE_ROWS_PER_PARTITION = 150_000
-
 _STARTUP = {
     # For user-written SQL reports; the library's own results do not depend on the zone.
     "spark.sql.session.timeZone": "UTC",
@@ -56,19 +49,6 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
     return prepare(builder.getOrCreate())
 
 
-def stateful_session(spark: SparkSession, expected_rows: int) -> SparkSession:
-    """A sibling session in which to run a stream that keeps up to `expected_rows` of state.
-
-    State goes to RocksDB, so it may outgrow memory. Adaptive execution cannot merge state
-    partitions, and each costs several files per batch, so a small stream gets only a few.
-    """
-    name = "spark.sql.shuffle.partitions"
-    session = prepare(spark.newSession(), SQL_DEFAULTS | _STATE_DEFAULTS)
-    wanted = 2 + expected_rows // _STATE_ROWS_PER_PARTITION
-    session.conf.set(name, min(wanted, int(spark.conf.get(name))))
-    return session
-
-
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Run independent steps at the same time, so that a small one does not idle the cluster.
 

@@ -1,7 +1,7 @@
 """A Parquet table whose writers keep one row per key."""
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -75,28 +75,23 @@ class KeyedTable:
         new = {name: data_type for name, data_type in columns.items() if name not in self.columns}
         return replace(self, columns=self.columns | new)._record_layout() if new else self
 
-    def is_empty(self) -> bool:
-        """Whether no row was ever stored."""
-        entries = filesystem.children(self.spark, self.path)
-        return not any(name.startswith(f"{PERIOD}=") for name in entries)
-
     def read(self) -> DataFrame:
         """All stored rows."""
-        return self._scan().drop(PERIOD)
+        return self._read(self._stored_periods())
 
     def read_periods_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the periods that `rows` fall in; no other partition is read.
+        """The stored rows of the periods that `rows` fall in; no other partition is even listed.
 
         This evaluates the time column of `rows` at once, so pass rows that are cheap to scan.
         """
-        if self.time_column is None or self.is_empty():
-            return self.read()
-        periods = [row[0] for row in rows.select(self._period()).distinct().collect()]
-        return self._scan().where(F.col(PERIOD).isin(periods)).drop(PERIOD)
+        periods = self._stored_periods()
+        if periods and self.time_column is not None:
+            periods &= {row[0] for row in rows.select(self._period()).distinct().collect()}
+        return self._read(periods)
 
-    def read_months(self, months: Iterable[str]) -> DataFrame:
-        """The stored rows of these 'YYYY-MM' months; no other partition is read."""
-        return self._scan().where(F.substring(PERIOD, 1, 7).isin(*set(months))).drop(PERIOD)
+    def read_months(self, months: Collection[str]) -> DataFrame:
+        """The stored rows of these 'YYYY-MM' months."""
+        return self._read({period for period in self._stored_periods() if period[:7] in months})
 
     def absent(self, rows: DataFrame) -> DataFrame:
         """Those of `rows` whose key is not stored."""
@@ -138,10 +133,15 @@ class KeyedTable:
 
         self.merge(rows, newest)
 
-    def _scan(self) -> DataFrame:
-        rows = self.spark.read.schema(struct_of(self.columns | {PERIOD: TEXT})).parquet(self.path)
-        # Stating the emptiness lets the optimizer drop joins against a new table altogether.
-        return rows.where(F.lit(False)) if self.is_empty() else rows
+    def _stored_periods(self) -> set[str]:
+        entries = [name.partition("=") for name in filesystem.children(self.spark, self.path)]
+        return {value for name, _, value in entries if name == PERIOD}
+
+    def _read(self, periods: set[str]) -> DataFrame:
+        folders = [f"{self.path}/{PERIOD}={period}" for period in sorted(periods)]
+        rows = self.spark.read.schema(struct_of(self.columns)).parquet(*folders)
+        # Stating the emptiness lets the optimizer drop joins against it altogether.
+        return rows if folders else rows.limit(0)
 
     def _period(self) -> Column:
         if self.time_column is None:

@@ -25,6 +25,9 @@ Transport = Callable[[DataFrame], DataFrame]
 
 REQUEST_KEY = ("run_id", "req_lat", "req_lon", "req_dt")
 
+# The query parameter in which the service expects the caller's key.
+_KEY_PARAMETER = "appid"
+
 _ANSWERS_PER_BATCH = 256
 
 
@@ -100,7 +103,9 @@ class HttpTransport:
         return spread.mapInArrow(self._answer_batches, struct_of(RESPONSE))
 
     def _answer_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = "&" + urlencode({"appid": os.environ[self.key_variable]}) if self.key_variable else ""
+        key = ""
+        if self.key_variable:
+            key = "&" + urlencode({_KEY_PARAMETER: os.environ[self.key_variable]})
         schema = to_arrow_schema(struct_of(RESPONSE))
         for batch in batches:
             for start in range(0, batch.num_rows, _ANSWERS_PER_BATCH):

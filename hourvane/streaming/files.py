@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from hourvane.session import stateful_session
 from hourvane.sources import filesystem
 from hourvane.sources.datasets import is_committed, publish, read_dataset
+from hourvane.streaming.state import stateful_session
 
 INSTALMENTS = 3
 

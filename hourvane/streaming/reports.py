@@ -1,7 +1,5 @@
 """Stored reports that a stream of readings keeps current. No reading is ever too late for them."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -66,17 +64,14 @@ def keep_daily_stats(
     seen = KeyedTable.create(spark, state_path, _SEEN_READING, list(_SEEN_READING), "day", grain)
     report = KeyedTable.create(spark, report_path, DAILY_STATS, ["day"], "day")
 
-    def seen_on(days: list[date]) -> DataFrame:
-        return seen.read_months(str(day)[:7] for day in days).where(F.col("day").isin(days))
-
-    @scratch_scope()
     def update(batch: DataFrame, _: int) -> None:
         days = [row.day for row in batch.select("day").distinct().collect()]
-        known = seen_on(days)
+        months, touched = {str(day)[:7] for day in days}, F.col("day").isin(days)
+        known = seen.read_months(months).where(touched)
         same = all_of(batch[name].eqNullSafe(known[name]) for name in seen.key)
         seen.append(batch.distinct().join(known, same, "left_anti"))
-        touched = daily_stats(seen_on(days), F.col("day"))
-        report.upsert(materialize(touched, "days"))
+        fresh = daily_stats(seen.read_months(months).where(touched), F.col("day"))
+        report.replace_periods(report.read_months(months).where(~touched).unionByName(fresh))
 
     return zone_temps(readings).withColumn("day", utc_day("dt")).writeStream.foreachBatch(update)
 
@@ -88,20 +83,17 @@ def keep_monthly_peaks(readings: DataFrame, report_path: str, state_path: str) -
     ties = KeyedTable.create(spark, state_path, _PEAK_TIME, [*group, "dt"], "year_month")
     report = KeyedTable.create(spark, report_path, MONTHLY_PEAKS, group, "year_month")
 
-    def highest(rows: DataFrame) -> DataFrame:
-        tied = at_zone_maximum(rows.select(ZONE, "dt", "temp"), utc_month("dt")).distinct()
-        return tied.withColumn("year_month", year_month(utc_day("dt")))
-
-    @scratch_scope()
     def update(batch: DataFrame, _: int) -> None:
-        leaders = materialize(highest(batch), "leaders")
-        ties.merge(leaders, lambda stored: highest(stored.unionByName(leaders)))
-        peaks = ties.read_periods_of(leaders).groupBy(*group).agg(
+        months = {str(row[0])[:7] for row in batch.select(utc_month("dt")).distinct().collect()}
+        rivals = ties.read_months(months).drop("year_month").unionByName(batch)
+        highest = at_zone_maximum(rivals, utc_month("dt")).distinct()
+        ties.replace_periods(highest.withColumn("year_month", year_month(utc_day("dt"))))
+        figures = [
             F.max("temp").alias("max_temperature"),
             F.count("*").alias("n_times"),
             utc_text(F.min("dt")).alias("date"),
-        )
-        report.replace_periods(peaks)
+        ]
+        report.replace_periods(ties.read_months(months).groupBy(*group).agg(*figures))
 
     return zone_temps(readings).drop(*SITE).writeStream.foreachBatch(update)
 
