@@ -37,16 +37,13 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _job_arguments(spark: SparkSession, options: argparse.Namespace) -> dict:
-    if options.command == "report":
-        return {"name": options.name}
-    if options.command == "compact":
-        return {"months": options.months}
-    if options.command not in _FETCHING_JOBS:
-        return {}
-    if options.recorded:
-        return {"job_id": options.job_id, **recorded_runs(spark, options.recorded)}
-    catalogs = read_catalog_files(spark, options.catalogs)
-    return {"job_id": options.job_id, "catalogs": catalogs, "days": options.days}
+    common = ("command", "warehouse", "env", "settings")
+    arguments = {name: value for name, value in vars(options).items() if name not in common}
+    if recorded := arguments.pop("recorded", None):
+        return arguments | recorded_runs(spark, recorded)
+    if "catalogs" in arguments:
+        return arguments | {"catalogs": read_catalog_files(spark, options.catalogs)}
+    return arguments
 
 
 def _run_plan(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -75,9 +72,14 @@ def _parser() -> argparse.ArgumentParser:
             job.add_argument("name", help="a report in the settings")
         if name == "compact":
             job.add_argument("months", nargs="+", metavar="YYYY-MM")
+        if name == "ingest":
+            job.add_argument("--new-fields", action="store_true", help="land undeclared numbers")
         if name in _FETCHING_JOBS:
             job.add_argument("--job-id", required=True, help="a rerun under this id adds nothing")
             job.add_argument("--days", type=int, default=MAX_LOOKBACK_DAYS, help="today included")
+            job.add_argument(
+                "--max-failed-share", type=float, default=0.5, help="of the requests (default: 0.5)"
+            )
             places = job.add_mutually_exclusive_group(required=True)
             places.add_argument("--catalogs", help="JSON catalog of places, or a folder of them")
             places.add_argument("--recorded", help="folder of tables whose runs to replay offline")

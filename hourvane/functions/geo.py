@@ -14,6 +14,9 @@ from hourvane.functions.numbers import floor_div
 EARTH_RADIUS_KM = 6371.0
 AXES = ("x", "y", "z")
 
+# Added to search radii, so that neither rounding error nor a tie at six decimals loses a site.
+SLACK_KM = 1e-5
+
 
 def on_globe(lat: ColumnOrName = "lat", lon: ColumnOrName = "lon") -> Column:
     """Whether the latitude lies in [-90, 90] and the longitude in [-180, 180]."""
@@ -30,6 +33,11 @@ def distance_km(
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
 
 
+def chord_km(arc_km: ColumnOrName) -> Column:
+    """The straight distance between the ends of a great-circle arc."""
+    return 2 * EARTH_RADIUS_KM * F.sin(as_column(arc_km) / (2 * EARTH_RADIUS_KM))
+
+
 def point(lat: ColumnOrName = "lat", lon: ColumnOrName = "lon") -> Column:
     """A position as struct (x, y, z), in km from a corner of the cube around the globe."""
     north, east = F.radians(lat), F.radians(lon)

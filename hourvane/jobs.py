@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hourvane.functions.columns import named
 from hourvane.operators import reports
 from hourvane.operators.catalogs import MAX_LOOKBACK_DAYS, request_grid, unreadable_catalogs
-from hourvane.operators.landing import land_responses
+from hourvane.operators.landing import land_responses, land_with_new_fields
 from hourvane.operators.normalize import normalized
 from hourvane.schemas import LANDING_ROW
 from hourvane.session import concurrently, prepare
@@ -56,12 +56,15 @@ def fetch(
     days: int = MAX_LOOKBACK_DAYS,
     runs: DataFrame | None = None,
     transport: Transport | None = None,
+    max_failed_share: float | None = None,
 ) -> DataFrame:
     """Fetch the hourly history of every catalog place, and return the stored raw answers.
 
     By default each catalog gets one run that starts now and looks back `days`; pass `runs` to
     name starts and lookbacks yourself. The default transport calls the configured service. A job
     id fetches once: used again, it returns the answers of its first use.
+
+    Failed requests are set aside. More than `max_failed_share` of them is an outage and raises.
     """
     settings = warehouse.settings
     if runs is None:
@@ -75,21 +78,32 @@ def fetch(
         lambda: publish(unreadable_catalogs(catalogs), warehouse.quarantine("catalogs", job_id)),
     )
     failed = answers.where(request_outcome() != "ok").withColumn("reason", request_outcome())
-    publish(failed, warehouse.quarantine("requests", job_id))
+    failed = publish(failed, warehouse.quarantine("requests", job_id))
+    if max_failed_share is not None:
+        n_failed, n_requests = failed.count(), answers.count()
+        logger.info("%d of %d requests failed", n_failed, n_requests)
+        if n_failed > max_failed_share * n_requests:
+            raise ConnectionError(f"{n_failed} of {n_requests} requests failed; use a new job id")
     return answers
 
 
 def ingest(
-    spark: SparkSession, warehouse: Warehouse, job_id: str, **fetch_arguments
+    spark: SparkSession,
+    warehouse: Warehouse,
+    job_id: str,
+    new_fields: bool = False,
+    **fetch_arguments,
 ) -> dict[str, DataFrame]:
     """Fetch, land the new hours, and publish monthly peaks and daily statistics.
 
-    Takes the arguments of `fetch`. Both reports cover the whole landing table and replace their
-    earlier versions. Returns them by name, as read back.
+    Takes the arguments of `fetch`. With `new_fields`, numbers that the service sends beyond the
+    declared measures land too, in columns of their own. Both reports cover the whole landing table
+    and replace their earlier versions. Returns them by name, as read back.
     """
     table = KeyedTable.open(spark, warehouse.landing)
     answers = fetch(spark, warehouse, job_id, **fetch_arguments)
-    land_responses(answers, table, warehouse.quarantine("rows", job_id))
+    land = land_with_new_fields if new_fields else land_responses
+    land(answers, table, warehouse.quarantine("rows", job_id))
     landed = table.read()
     peaks = reports.landed_monthly_peaks(landed)
     stats = reports.daily_stats(landed, F.substring("locationtime", 1, 10)).drop("n_readings")

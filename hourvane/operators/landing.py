@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourvane.functions.clock import DAY, is_on_calendar, parse_utc_text, utc_text
-from hourvane.functions.columns import all_of, named
+from hourvane.functions.clock import DAY, is_on_calendar, parse_utc_text
+from hourvane.functions.columns import all_of
 from hourvane.functions.numbers import finite_or_null, floor_div, is_finite
 from hourvane.operators.normalize import ARRIVAL, rejected, unpack_responses, usable
 from hourvane.operators.ordering import first_per_key
 from hourvane.operators.readings import with_time_labels
-from hourvane.schemas import DOUBLE, LANDING_KEY, LANDING_ROW, SITE, TEXT, ZONE
+from hourvane.schemas import DOUBLE, LANDING_ROW, TEXT
 from hourvane.session import concurrently
 from hourvane.sources.datasets import publish
 from hourvane.sources.keyed_table import KeyedTable
@@ -117,17 +117,6 @@ def land_with_new_fields(
     return widened
 
 
-def column_usage(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Per zone and named double column: the zone's rows, the filled values and their maximum."""
-    usage = [
-        F.struct(F.lit(name), F.count("*"), F.count(named(name)), F.max(named(name)))
-        for name in names
-    ]
-    shape = "array<struct<column_name:string, n_rows:bigint, n_values:bigint, max_value:double>>"
-    per_zone = rows.groupBy(ZONE).agg(F.array(*usage).cast(shape).alias("usage"))
-    return per_zone.select(ZONE, F.inline("usage"))
-
-
 def backfill(readings: DataFrame, table: KeyedTable, quarantine_path: str) -> None:
     """Load archived readings under the table's key, whichever columns that is made of.
 
@@ -146,59 +135,3 @@ def backfill(readings: DataFrame, table: KeyedTable, quarantine_path: str) -> No
     )
     winners = first_per_key(offers, key, ["reading_id"]).join(contested, key, "left")
     table.append(_unstored(winners.fillna({"n_offers": 1}), offers, table))
-
-
-def unreconciled_keys(readings: DataFrame, landed: DataFrame) -> DataFrame:
-    """The landing keys on which the staged readings and the landing table disagree.
-
-    `problem` is 'missing' if the key never landed, 'unexpected' if it has no source, and
-    'different' if no staged row has the landed temperature. A non-finite temperature counts as
-    null, and null equals null. Two aggregations stand in for a full outer join, which could not
-    split a hot key.
-    """
-    temp = finite_or_null("temp").alias("temp")
-    zoned = readings.where(F.col(ZONE).isNotNull())
-    staged_side = zoned.select(utc_text("dt").alias("locationtime"), ZONE, temp)
-    both = staged_side.withColumn("is_staged", F.lit(True)).unionByName(
-        landed.select(*LANDING_KEY, temp, F.lit(False).alias("is_staged"))
-    )
-    per_temp = both.groupBy(*LANDING_KEY, "temp").agg(
-        F.bool_or("is_staged").alias("staged"), F.bool_or(~F.col("is_staged")).alias("landed")
-    )
-    problem = (
-        F.when(~F.bool_or("landed"), "missing")
-        .when(~F.bool_or("staged"), "unexpected")
-        .when(~F.bool_or(F.col("staged") & F.col("landed")), "different")
-    )
-    per_key = per_temp.groupBy(*LANDING_KEY).agg(problem.alias("problem"))
-    return per_key.where(F.col("problem").isNotNull())
-
-
-def reconciliation_counts(problems: DataFrame, landed: DataFrame) -> DataFrame:
-    """Per zone, how many keys have each problem of `unreconciled_keys` and how many have none."""
-    rows = problems.select(ZONE, "problem").unionByName(
-        landed.select(ZONE), allowMissingColumns=True
-    )
-    missing, unexpected, different = (
-        F.count_if(F.col("problem") == name) for name in ("missing", "unexpected", "different")
-    )
-    return rows.groupBy(ZONE).agg(
-        missing.alias("n_missing"),
-        unexpected.alias("n_unexpected"),
-        (F.count_if(F.col("problem").isNull()) - unexpected - different).alias("n_equal"),
-        different.alias("n_different"),
-    )
-
-
-def key_collisions(readings: DataFrame) -> DataFrame:
-    """Per zone, how many site readings a key of time and zone cannot hold."""
-    located = readings.where(F.col(ZONE).isNotNull() & is_finite(*SITE))
-    n_sites = located.groupBy(ZONE).agg(F.count_distinct(*SITE).alias("n_sites"))
-    per_key = located.groupBy(ZONE, "dt").agg(F.count_distinct(*SITE).alias("sites"))
-    per_zone = per_key.groupBy(ZONE).agg(
-        F.count("*").alias("n_keys"),
-        F.count_if(F.col("sites") > 1).alias("n_colliding_keys"),
-        F.max("sites").alias("max_sites_per_key"),
-        F.sum(F.col("sites") - 1).alias("n_lost"),
-    )
-    return n_sites.join(per_zone, ZONE)

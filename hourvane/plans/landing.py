@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourvane.jobs import run_job
-from hourvane.operators import batches, landing
+from hourvane.operators import batches, landing, reconciliation
 from hourvane.operators.increments import INCREMENT, IncrementalLoad
 from hourvane.operators.ordering import drop_copies
 from hourvane.operators.readings import encode_decimals, preview_loads
@@ -93,7 +93,7 @@ def land_new_fields(spark: SparkSession, data_dir: str, out_dir: str | None = No
         warehouse.quarantine("rows", JOB_ID),
     )
     new_columns = [name for name in table.columns if name not in LANDING_ROW]
-    return landing.column_usage(table.read(), new_columns)
+    return reconciliation.column_usage(table.read(), new_columns)
 
 
 def replay_write_tokens(
@@ -135,13 +135,13 @@ def reconcile_landing(spark: SparkSession, data_dir: str, out_dir: str | None =
     readings = read_readings(spark, data_dir)
     landed = read_table(spark, data_dir, "landed_hours")
     path = f"{open_warehouse(spark, out_dir).root}/to_repair"
-    problems = publish(landing.unreconciled_keys(readings, landed), path)
-    return landing.reconciliation_counts(problems, landed)
+    problems = publish(reconciliation.unreconciled_keys(readings, landed), path)
+    return reconciliation.count_problems(problems, landed)
 
 
 def zone_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many readings the landing key loses by naming a zone instead of a site."""
-    return landing.key_collisions(read_readings(spark, data_dir))
+    return reconciliation.key_collisions(read_readings(spark, data_dir))
 
 
 def encode_decimal_items(

@@ -2,32 +2,32 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourvane.operators import spatial
+from hourvane.operators import gridding, neighbors, places
 from hourvane.operators.catalogs import positions
 from hourvane.sources.tables import read_readings, read_table
 
 
 def neighbor_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the sites whose readings disagree with those within 25 km at the same time."""
-    return spatial.neighbor_check(read_readings(spark, data_dir))
+    return neighbors.neighbor_check(read_readings(spark, data_dir))
 
 
 def nearest_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each site's three nearest other sites, as stand-ins when its own data is missing."""
-    return spatial.nearest_sites(read_readings(spark, data_dir))
+    return neighbors.nearest_sites(read_readings(spark, data_dir))
 
 
 def merge_nearby_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group sites linked by steps of at most 10 km into places."""
-    return spatial.merge_nearby_sites(read_readings(spark, data_dir))
+    return places.merge_nearby_sites(read_readings(spark, data_dir))
 
 
 def grid_daily_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the scattered readings into a daily temperature map on a half-degree grid."""
-    return spatial.grid_daily_temperature(read_readings(spark, data_dir))
+    return gridding.grid_daily_temperature(read_readings(spark, data_dir))
 
 
 def city_monthly_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report monthly peaks under the catalogs' city names, which ingestion does not keep."""
     cities = positions(read_table(spark, data_dir, "location_catalogs"))
-    return spatial.city_monthly_peaks(cities, read_readings(spark, data_dir))
+    return places.city_monthly_peaks(cities, read_readings(spark, data_dir))

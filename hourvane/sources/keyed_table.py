@@ -138,10 +138,11 @@ class KeyedTable:
         return {value for name, _, value in entries if name == PERIOD}
 
     def _read(self, periods: set[str]) -> DataFrame:
+        if not periods:
+            # The limit lets the optimizer drop joins against no rows altogether.
+            return self._conform(self.spark.range(0).drop("id")).limit(0)
         folders = [f"{self.path}/{PERIOD}={period}" for period in sorted(periods)]
-        rows = self.spark.read.schema(struct_of(self.columns)).parquet(*folders)
-        # Stating the emptiness lets the optimizer drop joins against it altogether.
-        return rows if folders else rows.limit(0)
+        return self.spark.read.schema(struct_of(self.columns)).parquet(*folders)
 
     def _period(self) -> Column:
         if self.time_column is None:

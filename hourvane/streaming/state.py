@@ -4,8 +4,8 @@ from pyspark.sql import SparkSession
 
 from hourvane.session import SQL_DEFAULTS, prepare
 
-_ROWS_PER_PARTITION = 150_000
-_MAX_ROWS_ON_HEAP = 1_000_000
+ROWS_PER_PARTITION = 150_000
+MAX_ROWS_ON_HEAP = 1_000_000
 
 _ANY_STORE = {
     # Expired state is dropped with the next batch of data rather than in a batch of its own.
@@ -29,9 +29,9 @@ def stateful_session(spark: SparkSession, expected_rows: int) -> SparkSession:
     partitions, and each costs several files per batch, so a small stream gets only a few. Spark
     fixes both choices in the checkpoint when the stream first starts.
     """
-    store = _ROCKSDB if expected_rows > _MAX_ROWS_ON_HEAP else {}
+    store = _ROCKSDB if expected_rows > MAX_ROWS_ON_HEAP else {}
     session = prepare(spark.newSession(), SQL_DEFAULTS | _ANY_STORE | store)
     partitions = "spark.sql.shuffle.partitions"
-    wanted = 2 + expected_rows // _ROWS_PER_PARTITION
+    wanted = 2 + expected_rows // ROWS_PER_PARTITION
     session.conf.set(partitions, min(wanted, int(spark.conf.get(partitions))))
     return session

@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 
 from hourvane.cli import main
 from hourvane.jobs import run_job
-from hourvane.schemas import LANDING_KEY
+from hourvane.schemas import LANDING_KEY, LANDING_ROW
 from hourvane.settings import DEFAULT_SETTINGS_FILE, SqlReport, Warehouse, load_settings
 from hourvane.sources.keyed_table import KeyedTable
 from hourvane.sources.tables import read_catalog_files
@@ -144,6 +144,8 @@ def test_failed_requests_are_retried_and_kept_without_the_key(spark, warehouse,
     failed = spark.read.parquet(warehouse.quarantine("requests", JOB_ID))
     assert bag(failed, "reason") == {("no_answer",): 1, ("http_error",): 1}
     assert "appid" not in str(answers.collect() + failed.collect())
+    with pytest.raises(ConnectionError, match="2 of 6 requests failed"):
+        run_job(spark, "fetch", warehouse, max_failed_share=0.25, **arguments)
 
 
 def test_compaction_merges_files_and_keeps_rows(spark, warehouse):
@@ -187,11 +189,12 @@ def test_another_report_needs_only_another_file(spark, warehouse, tmp_path):
 def test_command_line_replays_recorded_runs(spark, sample_dir, tmp_path):
     where = ["--warehouse", str(tmp_path), "--env", "prod"]
     main(["create", *where])
-    main(["ingest", *where, "--job-id", JOB_ID, "--recorded", sample_dir])
+    main(["ingest", *where, "--job-id", JOB_ID, "--recorded", sample_dir, "--new-fields"])
     main(["report", *where, "conditions_by_month"])
     landed = KeyedTable.open(spark, f"{tmp_path}/landing").read().where("weather_main IS NOT NULL")
     conditions = spark.read.parquet(f"{tmp_path}/reports/conditions_by_month")
     assert sum(row.n_rows for row in conditions.collect()) == landed.count() > 0
+    assert len(landed.columns) > len(LANDING_ROW)
 
 
 def test_command_line_lists_and_runs_plans(spark, sample_dir, tmp_path, capsys):

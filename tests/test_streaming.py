@@ -12,7 +12,7 @@ from hourvane.plans.sql import statements
 from hourvane.schemas import TABLES, struct_of
 from hourvane.sources.keyed_table import KeyedTable
 from hourvane.sources.tables import read_readings
-from hourvane.streaming import files, reports, watermarked
+from hourvane.streaming import files, reports, state, watermarked
 from tests.comparison import assert_same_table, run_sql
 from tests.tables import bag, epoch, frame
 
@@ -92,6 +92,13 @@ def test_deduplication_forgets_hours_past_the_lookback(spark, tmp_path):
     assert query.lastProgress.stateOperators[0].numRowsTotal == 1
 
 
+def test_large_state_in_rocksdb_gives_the_same_rows(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(state, "MAX_ROWS_ON_HEAP", 0)
+    result = streams.stream_distinct_readings(spark, awkward_dir, str(tmp_path)).toArrow()
+    assert any(tmp_path.rglob("*.changelog"))
+    assert_same_table(result, run_sql(statements()["stream_distinct_readings"], awkward_dir))
+
+
 def test_responses_wait_for_a_run_that_is_delivered_later(spark, tmp_path):
     start = datetime(2024, 3, 10, 2, 30)
     runs, answers = (Inbox(spark, tmp_path, name) for name in ("ingest_runs", "api_responses"))
