@@ -5,7 +5,9 @@ JSON type, and a bad value spoils nothing but itself. `from_json` alone promises
 ignores trailing text, turns numbers into strings, and loses a whole array to one mistyped entry.
 """
 
-from pyspark.sql import Column
+from functools import lru_cache
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
@@ -19,8 +21,8 @@ _OPTIONS = {
 }
 
 
-def parse_json(text: ColumnOrName, data_type: StructType | MapType) -> Column:
-    """The text as `data_type`, or null unless it is a valid JSON object.
+def parse_json(text: str, data_type: StructType | MapType) -> Column:
+    """The column named `text` as `data_type`, or null unless it is a valid JSON object.
 
     A part that is missing or has another JSON type is null. Member names are case-sensitive.
     Declare text as `ANY_JSON` and pass it through `typed` afterwards.
@@ -28,6 +30,12 @@ def parse_json(text: ColumnOrName, data_type: StructType | MapType) -> Column:
     `from_json` is several times faster than going through VARIANT, so it reads every document
     first. Only those in which it met a defect are read again.
     """
+    return _parser(text, data_type, SparkSession.active().sparkContext.applicationId)
+
+
+@lru_cache
+def _parser(text: str, data_type: StructType | MapType, application_id: str) -> Column:
+    """Building this takes thousands of calls into the JVM, so each application does it once."""
     envelope = {"values": ArrayType(data_type)}
 
     def read(enveloped: Column) -> Column:

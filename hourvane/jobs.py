@@ -91,17 +91,20 @@ def ingest(
     spark: SparkSession,
     warehouse: Warehouse,
     job_id: str,
+    answers: DataFrame | None = None,
     new_fields: bool = False,
     **fetch_arguments,
 ) -> dict[str, DataFrame]:
     """Fetch, land the new hours, and publish monthly peaks and daily statistics.
 
-    Takes the arguments of `fetch`. With `new_fields`, numbers that the service sends beyond the
-    declared measures land too, in columns of their own. Both reports cover the whole landing table
-    and replace their earlier versions. Returns them by name, as read back.
+    Takes the arguments of `fetch`, or `answers` that are already there. With `new_fields`, numbers
+    that the service sends beyond the declared measures land too, in columns of their own. Both
+    reports cover the whole landing table and replace their earlier versions. Returns them by name,
+    as read back.
     """
     table = KeyedTable.open(spark, warehouse.landing)
-    answers = fetch(spark, warehouse, job_id, **fetch_arguments)
+    if answers is None:
+        answers = fetch(spark, warehouse, job_id, **fetch_arguments)
     land = land_with_new_fields if new_fields else land_responses
     land(answers, table, warehouse.quarantine("rows", job_id))
     landed = table.read()
@@ -124,8 +127,7 @@ def ingest_as_written(
 ) -> dict[str, DataFrame]:
     """Like `ingest`, but export the two as-written SQL reports over this run's own rows.
 
-    Rows that landing refused count as well, and earlier runs do not. Given `answers`, nothing is
-    fetched.
+    Rows that landing refused count as well, and earlier runs do not.
     """
     table = KeyedTable.open(spark, warehouse.landing)
     if answers is None:

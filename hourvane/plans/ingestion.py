@@ -7,6 +7,7 @@ from hourvane.jobs import recorded_runs, run_job
 from hourvane.operators import catalogs, runs
 from hourvane.plans.outputs import JOB_ID, open_warehouse, seeded_landing
 from hourvane.schemas import ZONE
+from hourvane.session import concurrently
 from hourvane.settings import load_settings
 from hourvane.sources.datasets import publish
 from hourvane.sources.tables import read_table
@@ -49,8 +50,12 @@ def ingest_and_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     Returns both published reports in one table, told apart by `report`.
     """
     warehouse = open_warehouse(spark, out_dir)
-    seeded_landing(spark, data_dir, warehouse)
-    published = run_job(spark, "ingest", warehouse, job_id=JOB_ID, **recorded_runs(spark, data_dir))
+    answers, _ = concurrently(
+        spark,
+        lambda: run_job(spark, "fetch", warehouse, job_id=JOB_ID, **recorded_runs(spark, data_dir)),
+        lambda: seeded_landing(spark, data_dir, warehouse),
+    )
+    published = run_job(spark, "ingest", warehouse, job_id=JOB_ID, answers=answers)
     peaks, stats = (
         published[name].select(F.lit(name).alias("report"), "*")
         for name in ("monthly_peaks", "daily_stats")

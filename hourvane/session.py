@@ -17,9 +17,8 @@ SQL_DEFAULTS = {
     # Bodies and readings compress about twentyfold, so even a small input is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # For the same reason a file's size is trusted less than a shuffle's when choosing to broadcast.
-    "spark.sql.autoBroadcastJoinThreshold": "2m",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+    # For the same reason, a broadcast takes far more memory than the size that the planner checks.
+    "spark.sql.autoBroadcastJoinThreshold": "3m",
 }
 
 _STARTUP = {

@@ -1,13 +1,15 @@
 """Stream transformations whose state expires by watermark."""
 
+from collections.abc import Iterator
 from http import HTTPStatus
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourvane.functions.clock import DAY, HOUR, LAST_SECOND, exact_seconds
+from hourvane.functions.numbers import finite_or_null
 from hourvane.operators.catalogs import MAX_LOOKBACK_DAYS
-from hourvane.operators.readings import nullify_non_finite
 from hourvane.schemas import SITE, ZONE
 
 READING = (ZONE, *SITE, "dt", "temp")
@@ -21,6 +23,21 @@ def _event_time(seconds: Column) -> Column:
     return F.timestamp_seconds(F.least(F.greatest(seconds, F.lit(1)), F.lit(LAST_SECOND)))
 
 
+def _thinned(rows: DataFrame) -> DataFrame:
+    """The rows without the repeats that lie close together in one input partition.
+
+    Stateful operators do not combine rows before their shuffle, so a flood of copies of one row
+    would otherwise go to one task in full.
+    """
+
+    def drop_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(drop_repeats, rows.schema)
+
+
 def distinct_readings(readings: DataFrame, lookback: int = MAX_LOOKBACK_DAYS * DAY) -> DataFrame:
     """Each distinct `READING` once, plus, marked `is_late`, those that came after the lookback.
 
@@ -29,18 +46,25 @@ def distinct_readings(readings: DataFrame, lookback: int = MAX_LOOKBACK_DAYS * D
     arrival keeps a reading stamped in the future from expiring the others early.
     """
     arrived = exact_seconds("arrived_at")
-    rows = nullify_non_finite(readings).select(
-        *READING,
-        (arrived - F.col("dt") > lookback).alias("is_late"),
-        _event_time(arrived).alias("arrival"),
-        _event_time(F.col("dt")).alias("observed"),
-    )
+    # State keys are compared as bytes, so -0.0 is made into 0.0 by adding zero.
+    rows = readings.withColumns({name: finite_or_null(name) + 0.0 for name in (*SITE, "temp")})
+    rows = rows.withColumn("is_late", arrived - F.col("dt") > lookback)
     delay = f"{lookback + 1} seconds"
-    timely = rows.where(~F.col("is_late")).drop("arrival").withWatermark("observed", delay)
-    # Because the filter involves `arrival`, it stays above the watermark, which so sees all rows.
-    is_late = F.when(F.col("is_late"), F.col("arrival")).isNotNull()
-    late = rows.withWatermark("arrival", delay).where(is_late)
-    return timely.distinct().select(*READING, "is_late").union(late.select(*READING, "is_late"))
+    timely = (
+        _thinned(rows.where(~F.col("is_late")).select(*READING, "is_late"))
+        .withColumn("observed", _event_time(F.col("dt")))
+        .withWatermark("observed", delay)
+        .distinct()
+        .drop("observed")
+    )
+    # The filter is just `is_late`. Stated through `arrival`, it cannot be pushed below the
+    # watermark, which must see the timely rows too or would stand still without late ones.
+    late = (
+        rows.withColumn("arrival", _event_time(arrived))
+        .withWatermark("arrival", delay)
+        .where(F.col("arrival") > F.when(F.col("is_late"), F.timestamp_seconds(F.lit(0))))
+    )
+    return timely.union(late.select(*timely.columns))
 
 
 def match_responses(runs: DataFrame, responses: DataFrame, within: int = HOUR) -> DataFrame:
@@ -53,7 +77,8 @@ def match_responses(runs: DataFrame, responses: DataFrame, within: int = HOUR) -
     waiting = started.withWatermark("started", "1 second").withColumn(
         "salt", F.explode(F.sequence(F.lit(0), F.lit(_RUN_SALTS - 1)))
     )
-    answers = responses.select(
+    calls = _thinned(responses.select("run_id", "response_id", "http_status", "received_at"))
+    answers = calls.select(
         F.col("run_id").alias("answered_run"),
         F.pmod(F.hash("response_id"), _RUN_SALTS).alias("answer_salt"),
         "response_id",

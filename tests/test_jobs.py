@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 
 from hourvane.cli import main
 from hourvane.jobs import run_job
+from hourvane.plans.catalogue import plans
 from hourvane.schemas import LANDING_KEY, LANDING_ROW
 from hourvane.settings import DEFAULT_SETTINGS_FILE, SqlReport, Warehouse, load_settings
 from hourvane.sources.keyed_table import KeyedTable
@@ -204,3 +205,8 @@ def test_command_line_lists_and_runs_plans(spark, sample_dir, tmp_path, capsys):
         main(["plan", name, "--data", sample_dir, "--out", str(tmp_path)])
         assert not spark.read.parquet(f"{tmp_path}/results/{name}").isEmpty()
     assert data_files(f"{tmp_path}/reports/monthly_peaks")
+
+
+def test_the_readme_lists_every_plan():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in plans() if f"| `{name}` |" not in readme] == []

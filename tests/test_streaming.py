@@ -70,15 +70,15 @@ def test_frost_spells_survive_random_order_and_a_crash_between_writes(
 
 
 def test_deduplication_forgets_hours_past_the_lookback(spark, tmp_path):
-    def reading(observed, arrived):
-        return {"dt": epoch(observed), "arrived_at": datetime.fromisoformat(arrived)}
+    def reading(observed, arrived, lat=0.0):
+        return {"dt": epoch(observed), "arrived_at": datetime.fromisoformat(arrived), "lat": lat}
 
     inbox = Inbox(spark, tmp_path, "hourly_readings")
     job = watermarked.distinct_readings(inbox.stream).writeStream.option("path", f"{tmp_path}/out")
     for batch in (
         [reading("2024-01-01", "2024-01-01"), reading("2030-01-01", "2024-01-06")],
-        [reading("2024-01-01", "2024-01-06"), reading("2024-01-02", "2024-01-06")],
-        [reading("2024-01-01", "2024-03-01"), reading("2030-01-01", "2024-03-01")],
+        [reading("2024-01-01", "2024-01-06", lat=-0.0), reading("2024-01-02", "2024-01-06")],
+        [reading("2024-01-01", "2024-01-06 00:00:01"), reading("2030-01-01", "2024-03-01")],
     ):
         inbox.drop(*batch)
         query = files.catch_up(job, f"{tmp_path}/checkpoint")
