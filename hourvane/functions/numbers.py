@@ -33,14 +33,18 @@ def shortest_text(value: ColumnOrName) -> Column:
     Java before version 19 spells some doubles too long, such as 2e23 as 1.9999999999999998E23,
     so long spellings are tried again at 15 to 17 digits.
     """
-    number = as_column(value)
-    text = number.cast("string")
-    shorter = [F.format_string(f"%.{digits - 1}E", number) for digits in (15, 16, 17)]
-    return F.coalesce(
-        F.when(F.length(text) <= 16, text),
-        *[F.when(candidate.try_cast("double") == number, candidate) for candidate in shorter],
-        text,
-    )
+
+    def spell(number: Column) -> Column:
+        text = number.cast("string")
+        shorter = [F.format_string(f"%.{digits - 1}E", number) for digits in (15, 16, 17)]
+        return F.coalesce(
+            F.when(F.length(text) <= 16, text),
+            *[F.when(candidate.try_cast("double") == number, candidate) for candidate in shorter],
+            text,
+        )
+
+    # Inlined for several columns, this would make the generated method too long for the JIT.
+    return let(as_column(value), spell)
 
 
 def plain_text(value: ColumnOrName) -> Column:

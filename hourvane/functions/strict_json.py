@@ -11,7 +11,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
-from hourvane.functions.columns import ColumnOrName, as_column, let
+from hourvane.functions.columns import ColumnOrName, any_of, as_column, let
 from hourvane.schemas import ANY_JSON, DOUBLE, TEXT, struct_of
 
 _OPTIONS = {
@@ -41,10 +41,13 @@ def _parser(text: str, data_type: StructType | MapType, application_id: str) ->
     def read(enveloped: Column) -> Column:
         shaped = F.try_parse_json(enveloped).try_cast(_with_any_leaves(struct_of(envelope)))
         exact = _with_typed_leaves(shaped["values"], envelope["values"])
-        return let(
-            F.from_json(enveloped, struct_of(envelope | {"defect": TEXT}), _OPTIONS),
-            lambda quick: F.when(quick["defect"].isNull(), quick["values"]).otherwise(exact),
-        )
+
+        def checked(quick: Column) -> Column:
+            repeats = _repeats_a_name(quick["values"], envelope["values"])
+            return F.when(quick["defect"].isNotNull() | repeats, exact).otherwise(quick["values"])
+
+        with_defect = struct_of(envelope | {"defect": TEXT})
+        return let(F.from_json(enveloped, with_defect, _OPTIONS), checked)
 
     def only_value(values: Column) -> Column:
         return F.when((F.array_size(values) == 2) & values[1].isNull(), values[0])
@@ -66,6 +69,18 @@ def typed(value: ColumnOrName, data_type: DataType) -> Column:
     return F.when(matches, as_column(value).try_cast(data_type))
 
 
+def _repeats_a_name(value: Column, data_type: DataType) -> Column:
+    """Whether some map holds a key twice, as `from_json` leaves it. The last one should win."""
+    if "map<" not in data_type.simpleString():
+        return F.lit(False)
+    if isinstance(data_type, StructType):
+        return any_of(_repeats_a_name(value[f.name], f.dataType) for f in data_type)
+    if isinstance(data_type, ArrayType):
+        return F.exists(value, lambda entry: _repeats_a_name(entry, data_type.elementType))
+    repeats = F.size(F.array_distinct(F.map_keys(value))) < F.size(value)
+    return repeats | _repeats_a_name(F.map_values(value), ArrayType(data_type.valueType))
+
+
 def _with_any_leaves(data_type: DataType) -> DataType:
     if isinstance(data_type, StructType):
         return struct_of({field.name: _with_any_leaves(field.dataType) for field in data_type})

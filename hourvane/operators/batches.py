@@ -23,7 +23,10 @@ BATCH_ROWS = 25
 # The keys of this many batches take some 100 MB in one task.
 MAX_BATCHES_PER_TASK = 20_000
 
-TOKEN_LEDGER = {"token": TEXT, "load_id": LONG, "digest": TEXT}
+TOKEN_LEDGER = {"token": TEXT, "load_id": LONG, "digest": LONG}
+
+# What two batches must agree in, row by row, for one to be a replay of the other.
+BATCH_CONTENT = (ZONE, *SITE, "dt", "temp")
 
 # A response holds about a day of hours, so this many make a block of the usual size.
 _RESPONSES_PER_BLOCK = BLOCK_SIZE // 24
@@ -149,8 +152,10 @@ def load_with_tokens(
     content and a 'mismatch' if not, which exposes a reused job id; neither has any effect. Rows
     are stored before their tokens, so a rerun repairs a stop in between.
     """
-    once = drop_copies(readings, "reading_id")
-    batched = assign_batches(once, ["load_id", "job_id"], ["reading_id"], batch_rows)
+    # The hash skips nulls, so where they stand is hashed as well.
+    content = F.xxhash64(*BATCH_CONTENT, *[F.isnull(name) for name in BATCH_CONTENT])
+    hashed = readings.select("reading_id", "load_id", "job_id", content.alias("content"))
+    batched = assign_batches(hashed.distinct(), ["load_id", "job_id"], ["reading_id"], batch_rows)
     batches = materialize(_digest_batches(batched), "batches")
     claims = batches.select(*TOKEN_LEDGER, F.lit(1).alias("seniority")).unionByName(
         ledger.read().withColumn("seniority", F.lit(0))
@@ -168,17 +173,15 @@ def load_with_tokens(
 
     applied = fates.where(F.col("outcome") == "applied")
     members = applied.select("token", F.explode("reading_ids").alias("reading_id"))
+    once = drop_copies(readings, "reading_id")
     table.insert_absent(once.join(members.hint("merge"), "reading_id"))
     ledger.insert_absent(applied)
     return fates.drop("digest", "reading_ids")
 
 
 def _digest_batches(rows: DataFrame) -> DataFrame:
-    """One row per batch, with a SHA-256 of its sequence of places, times and temperatures."""
-    # Adding zero makes -0.0 into 0.0, so that equal numbers are spelled alike.
-    numbers = [(F.col(name) + 0.0).alias(name) for name in (*SITE, "temp")]
-    content = F.struct(ZONE, "dt", *numbers).alias("content")
-    in_order = F.sort_array(F.collect_list(F.struct("reading_id", content)))
+    """One row per batch, with its readings and a 64-bit digest of their sequence."""
+    in_order = F.sort_array(F.collect_list(F.struct("reading_id", "content")))
     return (
         rows.groupBy("load_id", "job_id", "batch_index")
         .agg(in_order.alias("members"))
@@ -189,6 +192,6 @@ def _digest_batches(rows: DataFrame) -> DataFrame:
             F.size("members").alias("n_rows"),
             F.col("members")[0]["reading_id"].alias("first_reading_id"),
             F.col("members.reading_id").alias("reading_ids"),
-            F.sha2(F.to_json("members.content"), 256).alias("digest"),
+            F.xxhash64("members.content").alias("digest"),
         )
     )

@@ -80,7 +80,7 @@ def number_rows(
 ) -> DataFrame:
     """Add `name`, each row's bigint number from 0 within its key. `order[0]` is the position."""
     block = [*key, "_block"]
-    blocked = rows.withColumn("_block", floor_div(order[0], block_size))
+    blocked = _in_blocks(rows, order[0], block_size)
     so_far = F.sum("count").over(Window.partitionBy(*key).orderBy("_block"))
     offsets = blocked.groupBy(*block).count().select(*block, (so_far - F.col("count")).alias(name))
     in_block = F.row_number().over(Window.partitionBy(*block).orderBy(*order)) - 1
@@ -105,7 +105,7 @@ def with_previous(
         return F.last(value, True).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
     block = [*key, "_block"]
-    blocked = rows.withColumn("_block", floor_div(order[0], block_size))
+    blocked = _in_blocks(rows, order[0], block_size)
     last_value = F.max_by(value, F.when(F.col(value).isNotNull(), F.col(order[0])))
     carried = (
         blocked.groupBy(*block)
@@ -114,3 +114,8 @@ def with_previous(
     )
     found = F.coalesce(previous(block, order), F.col(name))
     return blocked.join(carried, block).select(*rows.columns, found.alias(name))
+
+
+def _in_blocks(rows: DataFrame, position: str, block_size: int) -> DataFrame:
+    # A block that cannot be null adds no filter to one side of the join, so both share a scan.
+    return rows.withColumn("_block", F.coalesce(floor_div(position, block_size), F.lit(0)))

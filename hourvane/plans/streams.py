@@ -12,9 +12,10 @@ from hourvane.schemas import LANDING_KEY, SITE
 from hourvane.sources.datasets import read_dataset
 from hourvane.sources.keyed_table import KeyedTable
 from hourvane.sources.tables import read_readings, read_table
-from hourvane.streaming import landing, reports, watermarked
+from hourvane.streaming import dedup, landing, reports
+from hourvane.streaming.dedup import READING
 from hourvane.streaming.files import Feed, replay, stateful_streams
-from hourvane.streaming.watermarked import READING
+from hourvane.streaming.runs import match_responses, run_progress
 
 
 def _folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
@@ -58,14 +59,13 @@ def stream_upserts(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def stream_distinct_readings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Deduplicate overlapping lookbacks as they arrive; late rows go to a folder of their own."""
+    """Deduplicate overlapping lookbacks as they arrive; late rows go to a side table."""
     folder = _folder(spark, out_dir, "distinct_readings")
     feed = _readings_feed(spark, data_dir, folder)
-    rows = watermarked.distinct_readings(*stateful_streams(feed))
-    job = rows.writeStream.format("parquet").partitionBy("is_late").option("path", f"{folder}/rows")
+    table = dedup.readings_table(spark, f"{folder}/distinct")
+    job = dedup.keep_distinct_readings(feed.stream(), table, f"{folder}/late")
     replay(job, [feed], f"{folder}/checkpoint")
-    stored = read_dataset(spark, f"{folder}/rows", rows.schema)
-    return stored.where(~F.col("is_late")).select(*READING)
+    return table.read().select(*READING)
 
 
 def stream_run_progress(
@@ -79,10 +79,10 @@ def stream_run_progress(
         Feed.of(runs, epoch_seconds("started_at"), f"{folder}/runs"),
         Feed.of(calls, epoch_seconds("received_at"), f"{folder}/responses"),
     ]
-    matches = watermarked.match_responses(*stateful_streams(*feeds))
+    matches = match_responses(*stateful_streams(*feeds))
     job = matches.writeStream.format("parquet").option("path", f"{folder}/matches")
     replay(job, feeds, f"{folder}/checkpoint")
-    return watermarked.run_progress(read_dataset(spark, f"{folder}/matches", matches.schema))
+    return run_progress(read_dataset(spark, f"{folder}/matches", matches.schema))
 
 
 def stream_daily_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

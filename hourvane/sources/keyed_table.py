@@ -3,6 +3,7 @@
 import json
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
+from datetime import date
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -93,6 +94,13 @@ class KeyedTable:
         """The stored rows of these 'YYYY-MM' months."""
         return self._read({period for period in self._stored_periods() if period[:7] in months})
 
+    def read_days(self, days: Collection[date | None]) -> DataFrame:
+        """The stored rows of these days, in a table whose time column is a date."""
+        starts = [str(day or _UNDATED) for day in days]
+        periods = {p for p in self._stored_periods() if any(s.startswith(p) for s in starts)}
+        day = named(self.time_column)
+        return self._read(periods).where(day.isin(*filter(None, days)) | day.isNull())
+
     def absent(self, rows: DataFrame) -> DataFrame:
         """Those of `rows` whose key is not stored."""
         return rows.join(self.read_periods_of(rows), self.key, "left_anti")

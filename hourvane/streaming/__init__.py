@@ -1,8 +1,7 @@
 """Structured Streaming jobs.
 
-Those in `landing` and `reports` maintain tables and return a `DataStreamWriter`, to which the
-caller adds a checkpoint location and a trigger. No row is ever too late for them, so their state
-lives in partitioned tables rather than in a state store that could never be trimmed, and they
-tolerate a batch that is delivered again. Those in `watermarked` are stream transformations with
-bounded state, for any sink.
+Those in `landing`, `dedup` and `reports` maintain tables and return a `DataStreamWriter`, to which
+the caller adds a checkpoint location and a trigger. What they must remember lives in partitioned
+tables rather than in a state store, and they tolerate a batch that is delivered again. `runs`
+joins two streams, with state that expires by watermark, for any sink.
 """

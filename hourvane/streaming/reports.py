@@ -6,7 +6,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DateType
 
 from hourvane.functions.clock import HOUR, utc_day, utc_month, utc_text, year_month
-from hourvane.functions.columns import all_of
 from hourvane.functions.numbers import is_finite
 from hourvane.operators.readings import zone_temps
 from hourvane.operators.reports import at_zone_maximum, daily_stats
@@ -14,6 +13,7 @@ from hourvane.operators.series import as_spans, merge_spans
 from hourvane.schemas import DOUBLE, LONG, SITE, TABLES, TEXT, ZONE
 from hourvane.sources.keyed_table import KeyedTable
 from hourvane.sources.scratch import materialize, scratch_scope
+from hourvane.streaming.dedup import append_unseen, readings_table
 
 FREEZING_KELVIN = 273.15
 FROST_GAP = 2 * HOUR
@@ -48,7 +48,6 @@ FROST_SPELLS = {
 }
 
 _SITE_TIME = {"day": DateType(), "dt": LONG, "lat": DOUBLE, "lon": DOUBLE}
-_SEEN_READING = _SITE_TIME | {ZONE: TEXT, "temp": DOUBLE}
 _PEAK_TIME = {"year_month": TEXT, ZONE: TEXT, "dt": LONG, "temp": DOUBLE}
 
 
@@ -61,19 +60,15 @@ def keep_daily_stats(
     that comes twice counts once.
     """
     spark = readings.sparkSession
-    seen = KeyedTable.create(spark, state_path, _SEEN_READING, list(_SEEN_READING), "day", grain)
+    seen = readings_table(spark, state_path, grain)
     report = KeyedTable.create(spark, report_path, DAILY_STATS, ["day"], "day")
 
     def update(batch: DataFrame, _: int) -> None:
-        days = [row.day for row in batch.select("day").distinct().collect()]
-        months, touched = {str(day)[:7] for day in days}, F.col("day").isin(days)
-        known = seen.read_months(months).where(touched)
-        same = all_of(batch[name].eqNullSafe(known[name]) for name in seen.key)
-        seen.append(batch.distinct().join(known, same, "left_anti"))
-        fresh = daily_stats(seen.read_months(months).where(touched), F.col("day"))
-        report.replace_periods(report.read_months(months).where(~touched).unionByName(fresh))
+        days = [day for day in append_unseen(seen, batch) if day]
+        others = report.read_months({str(day)[:7] for day in days}).where(~F.col("day").isin(days))
+        report.replace_periods(others.unionByName(daily_stats(seen.read_days(days), F.col("day"))))
 
-    return zone_temps(readings).withColumn("day", utc_day("dt")).writeStream.foreachBatch(update)
+    return zone_temps(readings).writeStream.foreachBatch(update)
 
 
 def keep_monthly_peaks(readings: DataFrame, report_path: str, state_path: str) -> DataStreamWriter:
@@ -116,7 +111,8 @@ def keep_frost_spells(
 
     A batch is merged into the stored spells, which a late reading can extend or join. The times
     already counted are remembered at `state_path`. Spells are written before those times and
-    carry the `batch_id`, so a batch that comes again is not counted twice.
+    carry the `batch_id`, so a batch that comes again is not counted twice. Both tables
+    therefore belong to one checkpoint, and must be started afresh with it.
     """
     spark = readings.sparkSession
     counted = KeyedTable.create(spark, state_path, _SITE_TIME, list(_SITE_TIME), "day", grain)

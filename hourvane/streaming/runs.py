@@ -1,4 +1,4 @@
-"""Stream transformations whose state expires by watermark."""
+"""Following the ingestion runs by joining the stream of their starts with that of the answers."""
 
 from collections.abc import Iterator
 from http import HTTPStatus
@@ -7,15 +7,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourvane.functions.clock import DAY, HOUR, LAST_SECOND, exact_seconds
-from hourvane.functions.numbers import finite_or_null
-from hourvane.operators.catalogs import MAX_LOOKBACK_DAYS
-from hourvane.schemas import SITE, ZONE
-
-READING = (ZONE, *SITE, "dt", "temp")
+from hourvane.functions.clock import HOUR, LAST_SECOND, exact_seconds
 
 # Each run waits for its answers in this many places, so that one busy run is not one task's state.
-_RUN_SALTS = 16
+RUN_SALTS = 16
 
 
 def _event_time(seconds: Column) -> Column:
@@ -38,35 +33,6 @@ def _thinned(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(drop_repeats, rows.schema)
 
 
-def distinct_readings(readings: DataFrame, lookback: int = MAX_LOOKBACK_DAYS * DAY) -> DataFrame:
-    """Each distinct `READING` once, plus, marked `is_late`, those that came after the lookback.
-
-    Batches must come in order of `arrived_at`. A reading is forgotten once it is so old that a
-    repeat would be late. Spark advances by the slower of a query's watermarks, so the one on
-    arrival keeps a reading stamped in the future from expiring the others early.
-    """
-    arrived = exact_seconds("arrived_at")
-    # State keys are compared as bytes, so -0.0 is made into 0.0 by adding zero.
-    rows = readings.withColumns({name: finite_or_null(name) + 0.0 for name in (*SITE, "temp")})
-    rows = rows.withColumn("is_late", arrived - F.col("dt") > lookback)
-    delay = f"{lookback + 1} seconds"
-    timely = (
-        _thinned(rows.where(~F.col("is_late")).select(*READING, "is_late"))
-        .withColumn("observed", _event_time(F.col("dt")))
-        .withWatermark("observed", delay)
-        .distinct()
-        .drop("observed")
-    )
-    # The filter is just `is_late`. Stated through `arrival`, it cannot be pushed below the
-    # watermark, which must see the timely rows too or would stand still without late ones.
-    late = (
-        rows.withColumn("arrival", _event_time(arrived))
-        .withWatermark("arrival", delay)
-        .where(F.col("arrival") > F.when(F.col("is_late"), F.timestamp_seconds(F.lit(0))))
-    )
-    return timely.union(late.select(*timely.columns))
-
-
 def match_responses(runs: DataFrame, responses: DataFrame, within: int = HOUR) -> DataFrame:
     """A row for each run as it starts, and one for each response received `within` of the start.
 
@@ -75,12 +41,12 @@ def match_responses(runs: DataFrame, responses: DataFrame, within: int = HOUR) -
     """
     started = runs.select("run_id", _event_time(exact_seconds("started_at")).alias("started"))
     waiting = started.withWatermark("started", "1 second").withColumn(
-        "salt", F.explode(F.sequence(F.lit(0), F.lit(_RUN_SALTS - 1)))
+        "salt", F.explode(F.sequence(F.lit(0), F.lit(RUN_SALTS - 1)))
     )
     calls = _thinned(responses.select("run_id", "response_id", "http_status", "received_at"))
     answers = calls.select(
         F.col("run_id").alias("answered_run"),
-        F.pmod(F.hash("response_id"), _RUN_SALTS).alias("answer_salt"),
+        F.pmod(F.hash("response_id"), RUN_SALTS).alias("answer_salt"),
         "response_id",
         "http_status",
         _event_time(exact_seconds("received_at")).alias("received"),

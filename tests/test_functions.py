@@ -18,7 +18,7 @@ from hourvane.functions import clock, geo, numbers
 from hourvane.functions.nested import prune_empty
 from hourvane.functions.strict_json import parse_json, typed
 from hourvane.operators.normalize import flatten_columns
-from hourvane.schemas import ANY_JSON, DOUBLE, LONG, TEXT, struct_of
+from hourvane.schemas import ANY_JSON, CATALOG, DOUBLE, LONG, TEXT, struct_of
 from tests.tables import epoch
 
 
@@ -132,6 +132,15 @@ def test_text_is_only_what_json_calls_a_string(spark):
         parse_json("v", struct_of({"s": TEXT}))
 
 
+def test_the_last_of_two_equal_names_wins_in_a_map(spark):
+    texts = [
+        '{"a": {"x": {"Latitude": 1}}, "a": {"y": {"Latitude": 2}}}',
+        '{"a": {"y": {"Latitude": 1}, "y": {"Latitude": 2}}}',
+    ]
+    parsed = evaluate(spark, F.to_json(parse_json("v", CATALOG)), texts, "string")
+    assert parsed == ['{"a":{"y":{"Latitude":2.0}}}'] * 2
+
+
 def test_parsing_is_not_misled_by_an_alias_in_the_same_select(spark):
     rows = spark.createDataFrame([('{"n": 1, "x": "text"}',)], "v string")
     assert rows.select(F.lit("{}").alias("v"), parse_json("v", SHAPE)["n"]).first()[1] == 1

@@ -102,9 +102,9 @@ def test_the_ledger_outranks_a_later_load(spark, tmp_path):
     table = KeyedTable.create(spark, f"{tmp_path}/rows", columns, ["reading_id"])
     ledger = KeyedTable.create(spark, f"{tmp_path}/ledger", batches.TOKEN_LEDGER, ["token"])
 
-    def load(load_id, temps):
+    def load(load_id, temps, column="temp"):
         rows = [
-            {"reading_id": load_id * 10 + n, "load_id": load_id, "dt": n, "temp": temp}
+            {"reading_id": load_id * 10 + n, "load_id": load_id, "dt": n, column: temp}
             for n, temp in enumerate(temps)
         ]
         fates = batches.load_with_tokens(frame(spark, "hourly_readings", rows), table, ledger, 2)
@@ -117,6 +117,7 @@ def test_the_ledger_outranks_a_later_load(spark, tmp_path):
         ("job_1", "mismatch"),
         ("job_2", "applied"),
     ]
+    assert load(7, [nan, 0.0], column="lon") == [("job_0", "mismatch")]
     assert sorted(row.reading_id for row in table.read().collect()) == [14, 50, 51, 52, 53]
 
 

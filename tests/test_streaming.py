@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from hourvane.plans import streams
 from hourvane.plans.sql import statements
 from hourvane.schemas import TABLES, struct_of
-from hourvane.sources.keyed_table import KeyedTable
+from hourvane.sources.keyed_table import PERIOD, KeyedTable
 from hourvane.sources.tables import read_readings
-from hourvane.streaming import files, reports, state, watermarked
+from hourvane.streaming import dedup, files, reports, state
+from hourvane.streaming.runs import RUN_SALTS, match_responses, run_progress
 from tests.comparison import assert_same_table, run_sql
 from tests.tables import bag, epoch, frame
 
@@ -34,6 +35,7 @@ class Inbox:
     [
         streams.stream_land_responses,
         streams.stream_upserts,
+        streams.stream_distinct_readings,
         streams.stream_daily_stats,
         streams.stream_monthly_peaks,
         streams.stream_frost_spells,
@@ -69,40 +71,42 @@ def test_frost_spells_survive_random_order_and_a_crash_between_writes(
     assert_same_table(spells.toArrow(), run_sql(statements()["stream_frost_spells"], awkward_dir))
 
 
-def test_deduplication_forgets_hours_past_the_lookback(spark, tmp_path):
+def test_deduplication_sets_late_rows_aside_and_ignores_hours_past_the_lookback(spark, tmp_path):
     def reading(observed, arrived, lat=0.0):
         return {"dt": epoch(observed), "arrived_at": datetime.fromisoformat(arrived), "lat": lat}
 
-    inbox = Inbox(spark, tmp_path, "hourly_readings")
-    job = watermarked.distinct_readings(inbox.stream).writeStream.option("path", f"{tmp_path}/out")
-    for batch in (
-        [reading("2024-01-01", "2024-01-01"), reading("2030-01-01", "2024-01-06")],
-        [reading("2024-01-01", "2024-01-06", lat=-0.0), reading("2024-01-02", "2024-01-06")],
-        [reading("2024-01-01", "2024-01-06 00:00:01"), reading("2030-01-01", "2024-03-01")],
-    ):
+    def deliver(*batch):
         inbox.drop(*batch)
-        query = files.catch_up(job, f"{tmp_path}/checkpoint")
+        files.catch_up(job, f"{tmp_path}/checkpoint")
+
+    inbox = Inbox(spark, tmp_path, "hourly_readings")
+    table = dedup.readings_table(spark, f"{tmp_path}/distinct")
+    job = dedup.keep_distinct_readings(inbox.stream, table, f"{tmp_path}/late")
+    deliver(reading("2024-01-01", "2024-01-01"), reading("2030-01-01", "2024-01-06"))
+    deliver(reading("2024-01-01", "2024-01-06", lat=-0.0), reading("2024-01-02", "2024-01-06"))
+
+    # A deliberately broken file, which would fail the next batch if it read January.
+    broken = Path(table.path, f"{PERIOD}=2024-01", "part-broken.parquet")
+    broken.write_text("not Parquet")
+    deliver(reading("2024-01-01", "2024-01-06 00:00:01"), reading("2030-01-01", "2024-03-01"))
+    broken.unlink()
 
-    assert bag(spark.read.parquet(f"{tmp_path}/out"), "dt", "is_late") == {
-        (epoch("2024-01-01"), False): 1,
-        (epoch("2024-01-02"), False): 1,
-        (epoch("2030-01-01"), False): 1,
-        (epoch("2024-01-01"), True): 1,
-    }
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+    kept = [(epoch(day),) for day in ("2024-01-01", "2024-01-02", "2030-01-01")]
+    assert bag(table.read(), "dt") == dict.fromkeys(kept, 1)
+    assert bag(spark.read.parquet(f"{tmp_path}/late"), "dt") == {kept[0]: 1}
 
 
 def test_large_state_in_rocksdb_gives_the_same_rows(spark, awkward_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(state, "MAX_ROWS_ON_HEAP", 0)
-    result = streams.stream_distinct_readings(spark, awkward_dir, str(tmp_path)).toArrow()
+    result = streams.stream_run_progress(spark, awkward_dir, str(tmp_path)).toArrow()
     assert any(tmp_path.rglob("*.changelog"))
-    assert_same_table(result, run_sql(statements()["stream_distinct_readings"], awkward_dir))
+    assert_same_table(result, run_sql(statements()["stream_run_progress"], awkward_dir))
 
 
-def test_responses_wait_for_a_run_that_is_delivered_later(spark, tmp_path):
+def test_responses_wait_for_a_run_that_is_delivered_later_and_then_expire(spark, tmp_path):
     start = datetime(2024, 3, 10, 2, 30)
     runs, answers = (Inbox(spark, tmp_path, name) for name in ("ingest_runs", "api_responses"))
-    matches = watermarked.match_responses(runs.stream, answers.stream)
+    matches = match_responses(runs.stream, answers.stream)
     job = matches.writeStream.option("path", f"{tmp_path}/out")
 
     runs.drop({"run_id": 2, "started_at": start - timedelta(days=1)})
@@ -111,5 +115,11 @@ def test_responses_wait_for_a_run_that_is_delivered_later(spark, tmp_path):
     runs.drop({"run_id": 1, "started_at": start})
     files.catch_up(job, f"{tmp_path}/checkpoint")
 
-    progress = watermarked.run_progress(spark.read.parquet(f"{tmp_path}/out"))
+    progress = run_progress(spark.read.parquet(f"{tmp_path}/out"))
     assert bag(progress) == {(1, 2, 2, 2): 1, (2, 0, 0, None): 1}
+
+    next_year = start + timedelta(days=365)
+    runs.drop({"run_id": 3, "started_at": next_year})
+    answers.drop({"response_id": 9, "run_id": 3, "received_at": next_year})
+    (join,) = files.catch_up(job, f"{tmp_path}/checkpoint").lastProgress.stateOperators
+    assert join.numRowsTotal == RUN_SALTS + 1
