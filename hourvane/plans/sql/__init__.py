@@ -1,7 +1,8 @@
 """What the plans must return, stated in DuckDB SQL over the input tables.
 
 The statements aim at being obviously right rather than fast, and share no code with the plans.
-`$name` in a statement stands for the subquery in `shared/name.sql`.
+`$name` in a statement stands for the subquery in `shared/name.sql`. That folder also states the
+exact parts of the plans whose result is an estimate.
 """
 
 from pathlib import Path
@@ -15,12 +16,11 @@ def statements() -> dict[str, str]:
     return {file.stem: _read(file) for file in sorted(_FOLDER.glob("*.sql"))}
 
 
-def expand(statement: str) -> str:
-    """The statement with each `$name` replaced by that shared subquery."""
-    template = Template(statement)
-    shared = {name: _FOLDER / "shared" / f"{name}.sql" for name in template.get_identifiers()}
-    return template.safe_substitute({name: f"(\n{_read(file)})" for name, file in shared.items()})
+def subquery(name: str) -> str:
+    """One of the shared subqueries, complete."""
+    return _read(_FOLDER / "shared" / f"{name}.sql")
 
 
 def _read(file: Path) -> str:
-    return expand(file.read_text(encoding="utf-8"))
+    template = Template(file.read_text(encoding="utf-8"))
+    return template.safe_substitute({n: f"(\n{subquery(n)})" for n in template.get_identifiers()})

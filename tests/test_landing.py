@@ -3,17 +3,20 @@
 import json
 from collections import defaultdict
 from datetime import datetime
+from operator import itemgetter
 from random import Random
 
+import pyarrow.compute as pc
 import pytest
 
 from hourvane.jobs import run_job
 from hourvane.operators import batches
 from hourvane.operators.increments import IncrementalLoad
 from hourvane.plans import edits, landing, reports, responses
-from hourvane.plans.sql import expand
+from hourvane.plans.sql import subquery
 from hourvane.schemas import LANDING_KEY, LONG, TABLES, TEXT
 from hourvane.sources.keyed_table import KeyedTable
+from hourvane.sources.tables import read_table
 from tests.comparison import assert_same_table, run_sql
 from tests.tables import bag, data_files, epoch, frame, response, write_tables
 
@@ -63,9 +66,9 @@ def one_by_one(numbered_batches, taken):
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_atomic_batches_equal_a_sequential_load(spark, request, warehouse, tables):
     data_dir = request.getfixturevalue(tables)
-    in_order = "SELECT * FROM $elements WHERE dt IS NOT NULL ORDER BY response_id, position"
+    elements = run_sql(subquery("elements"), data_dir).filter(pc.field("dt").is_valid())
     runs = defaultdict(dict)
-    for row in run_sql(expand(in_order), data_dir).to_pylist():
+    for row in sorted(elements.to_pylist(), key=itemgetter("response_id", "position")):
         key = (row["locationtime"], row["timezoneloc"])
         runs[row["run_id"]].setdefault((key, row["lat"], row["lon"], row["temp"]), key)
     cut = {
@@ -73,8 +76,7 @@ def test_atomic_batches_equal_a_sequential_load(spark, request, warehouse, table
         for run_id, rows in runs.items()
         for start in range(0, len(rows), 25)
     }
-    landed = run_sql("SELECT * FROM landed_hours", data_dir).select(LANDING_KEY).to_pylist()
-    taken = {tuple(row.values()) for row in landed}
+    taken = set(bag(read_table(spark, data_dir, "landed_hours"), *LANDING_KEY))
 
     expected = one_by_one(cut, taken)
     assert bag(landing.land_in_atomic_batches(spark, data_dir, warehouse.root)) == expected

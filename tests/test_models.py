@@ -4,18 +4,20 @@ import math
 from pathlib import Path
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
 from hourvane.functions.clock import DAY, HOUR
 from hourvane.models import climates, daily_cycle, forecasts, offsets
 from hourvane.plans import models, reports
-from hourvane.plans.sql import expand
+from hourvane.plans.sql import subquery
 from hourvane.sources.tables import read_readings
 from tests.comparison import assert_same_table, run_sql
 from tests.tables import bag, epoch, frame, write_tables
 
 NEW_YEAR = epoch("2024-01-01")
+IS_HELD_OUT = pc.field("dt") >= NEW_YEAR
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -24,12 +26,9 @@ def data_dir(request):
 
 
 def test_temperature_forecasts_cover_all_targets_and_beat_persistence(spark, data_dir, sample_dir):
-    targets = f"""
-        SELECT a.lat, a.lon, a.dt, a.temp AS actual_temp, b.temp AS baseline_temp
-        FROM $site_temps AS a JOIN $site_temps AS b USING (lat, lon)
-        WHERE b.dt = a.dt - 21600 AND a.dt >= {NEW_YEAR}"""
+    targets = run_sql(subquery("temperature_targets"), data_dir).filter(IS_HELD_OUT)
     result = models.forecast_temperature(spark, data_dir).toArrow()
-    assert_same_table(result.drop_columns("predicted_temp"), run_sql(expand(targets), data_dir))
+    assert_same_table(result.drop_columns("predicted_temp"), targets)
     rows = result.to_pandas()
     assert np.isfinite(rows.predicted_temp).all()
     if data_dir == sample_dir:
@@ -38,11 +37,8 @@ def test_temperature_forecasts_cover_all_targets_and_beat_persistence(spark, dat
 
 
 def test_rain_forecasts_cover_all_targets_and_beat_the_base_rate(spark, data_dir, sample_dir):
-    targets = """
-        SELECT a.lat, a.lon, a.dt, coalesce(isfinite(a.rain1h) AND a.rain1h > 0, false) AS rained
-        FROM $site_readings AS a JOIN $site_readings AS b USING (lat, lon)
-        WHERE b.dt = a.dt - 10800 AND a.dt """
-    training, test = (run_sql(expand(f"{targets}{op} {NEW_YEAR}"), data_dir) for op in ("<", ">="))
+    targets = run_sql(subquery("rain_targets"), data_dir)
+    training, test = targets.filter(~IS_HELD_OUT), targets.filter(IS_HELD_OUT)
     result = models.predict_rain(spark, data_dir).toArrow()
     assert_same_table(result.drop_columns("probability"), test)
     rows = result.to_pandas()
@@ -103,10 +99,7 @@ def test_an_exact_daily_wave_is_recovered(spark):
 
 def test_climate_classes_are_a_stable_k_means_solution(spark, data_dir, sample_dir):
     result = models.cluster_site_climates(spark, data_dir).toArrow()
-    profiles = """
-        SELECT lat, lon, avg(temp) AS mean_temp, stddev_pop(temp) AS std_temp
-        FROM $site_temps GROUP BY ALL"""
-    assert_same_table(result.select(range(4)), run_sql(expand(profiles), data_dir))
+    assert_same_table(result.select(range(4)), run_sql(subquery("site_profiles"), data_dir))
 
     rows = result.to_pandas()
     points = rows[["mean_temp", "std_temp"]]
@@ -134,14 +127,9 @@ def test_there_is_a_class_for_each_of_few_distinct_points(spark, temps, sizes):
 
 @pytest.mark.parametrize("task_limit", [offsets.MAX_READINGS_PER_TASK, 500])
 def test_site_offsets_solve_the_least_squares_problem(spark, data_dir, task_limit):
-    firsts = """
-        SELECT timezoneloc, lat + 0 AS lat, lon, dt, temp FROM $readings
-        WHERE timezoneloc IS NOT NULL AND isfinite(lat) AND isfinite(lon) AND temp IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY timezoneloc, lat, lon, dt ORDER BY reading_id) = 1
-    """
     site = ["timezoneloc", "lat", "lon"]
     fitted = offsets.site_offsets(read_readings(spark, data_dir), task_limit=task_limit).toPandas()
-    rows = run_sql(expand(firsts), data_dir).to_pandas().merge(fitted, "outer", site)
+    rows = run_sql(subquery("zone_site_temps"), data_dir).to_pandas().merge(fitted, "outer", site)
 
     assert (rows.groupby(site).dt.transform("count") == rows.n_readings).all()
     rows["adjusted"] = rows.temp - rows.temp_offset
@@ -177,7 +165,7 @@ def test_homogenizing_keeps_every_landed_row(spark, data_dir):
 
 
 def test_percentiles_are_within_a_percent_in_rank(spark, data_dir):
-    readings = run_sql(expand("SELECT * FROM $zone_temps"), data_dir).to_pandas()
+    readings = run_sql(subquery("zone_temps"), data_dir).to_pandas()
     exact = readings.groupby(["timezoneloc", "year_month"]).temp.apply(sorted)
     rows = reports.approx_temp_percentiles(spark, data_dir).collect()
     assert len(rows) == len(exact)
@@ -191,12 +179,8 @@ def test_percentiles_are_within_a_percent_in_rank(spark, data_dir):
 
 
 def test_coverage_estimates_are_within_five_percent(spark, data_dir):
-    counts = """
-        SELECT coalesce(year_month, 'all'), count(*), count(DISTINCT timezoneloc),
-            count(DISTINCT (lat, lon)), count(DISTINCT (lat, lon, dt))
-        FROM $readings WHERE isfinite(lat) AND isfinite(lon)
-        GROUP BY ROLLUP (year_month) ORDER BY 1"""
-    exact = [tuple(row.values()) for row in run_sql(expand(counts), data_dir).to_pylist()]
+    counts = run_sql(subquery("exact_coverage"), data_dir)
+    exact = [tuple(row.values()) for row in counts.to_pylist()]
     estimated = sorted(reports.approx_coverage(spark, data_dir).collect())
     for estimate, truth in zip(estimated, exact, strict=True):
         assert estimate[:2] == truth[:2]
