@@ -9,7 +9,7 @@ offsets' weighted mean stays zero by itself.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from hourvane.functions.clock import parse_utc_text
@@ -20,8 +20,8 @@ from hourvane.operators.skew import splittable_join
 from hourvane.schemas import DOUBLE, LANDING_KEY, LONG, SITE, TEXT, ZONE, struct_of
 from hourvane.sources.scratch import materialize
 
-# A zone with at most this many readings is solved inside one task, in some 100 MB.
-MAX_READINGS_PER_TASK = 1_000_000
+# A zone with at most this many readings is solved inside one task, in some 25 MB.
+MAX_READINGS_PER_TASK = 250_000
 
 _ZONE_SITE = [ZONE, *SITE]
 _OFFSETS = {ZONE: TEXT, "lat": DOUBLE, "lon": DOUBLE, "n_readings": LONG, "temp_offset": DOUBLE}
@@ -87,16 +87,19 @@ def _solve_in_task(zone: pa.Table, tolerance: float) -> pa.Table:
 
 def _solve_in_joins(rows: DataFrame, tolerance: float) -> DataFrame:
     n, residual, direction, effect = map(F.col, ("n_readings", "residual", "direction", "effect"))
-    state = _excess(rows, "temp", "residual").withColumns(
-        {"temp_offset": F.lit(0.0), "direction": residual / n}
+    state = (
+        _per_site(rows, _levels(rows, "temp"))
+        .agg(F.count("*").alias("n_readings"), F.sum(F.expr("temp - level")).alias("residual"))
+        .withColumns({"temp_offset": F.lit(0.0), "direction": residual / n})
     )
     for _ in range(_MAX_STEPS):
         state = materialize(state, "offsets")
         if state.where(F.abs(residual / n) > tolerance).isEmpty():
             return state.select(*_OFFSETS)
-        spread = rows.join(state.select(*_ZONE_SITE, "direction"), _ZONE_SITE)
-        effects = _excess(spread, "direction", "effect").drop("n_readings")
-        tried = materialize(state.join(effects, _ZONE_SITE), "effects")
+        levels = _levels(rows.join(state, _ZONE_SITE), "direction")
+        shared = _per_site(rows, levels).agg(F.sum("level").alias("shared"))
+        tried = state.join(shared, _ZONE_SITE).withColumn("effect", n * direction - F.col("shared"))
+        tried = materialize(tried, "effects")
 
         # The next residual's energy is expanded, so that one aggregation gives both factors.
         energy = F.sum(residual * residual / n)
@@ -116,14 +119,13 @@ def _solve_in_joins(rows: DataFrame, tolerance: float) -> DataFrame:
     raise RuntimeError(f"the site offsets did not settle in {_MAX_STEPS} steps")
 
 
-def _excess(rows: DataFrame, value: str, name: str) -> DataFrame:
-    """Per site, the sum over its readings of `value` less the zone's mean of it at that time."""
-    levels = rows.groupBy(ZONE, "dt").agg(F.avg(value).alias("level"))
-    return (
-        splittable_join(rows, levels, [ZONE, "dt"])
-        .groupBy(*_ZONE_SITE)
-        .agg(F.count("*").alias("n_readings"), F.sum(F.col(value) - F.col("level")).alias(name))
-    )
+def _levels(rows: DataFrame, value: str) -> DataFrame:
+    """Each zone's mean of `value` per time. Once stored, it is broadcast if it proves small."""
+    return materialize(rows.groupBy(ZONE, "dt").agg(F.avg(value).alias("level")), "levels")
+
+
+def _per_site(rows: DataFrame, levels: DataFrame) -> GroupedData:
+    return rows.join(levels, [ZONE, "dt"]).groupBy(*_ZONE_SITE)
 
 
 def homogenize(landed: DataFrame, offsets: DataFrame) -> DataFrame:
