@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hourvane.functions.clock import HOUR
 from hourvane.functions.numbers import floor_div, is_finite
 from hourvane.operators.ordering import BLOCK_SIZE, number_rows, with_previous
-from hourvane.operators.readings import site_temps
+from hourvane.operators.readings import site_temps, zone_temps
 from hourvane.operators.series import in_time_blocks
 from hourvane.operators.skew import splittable_join
 from hourvane.schemas import SITE
@@ -111,14 +111,14 @@ def suspect_temps(readings: DataFrame) -> DataFrame:
 
 
 def screened(readings: DataFrame) -> DataFrame:
-    """The readings with a site and a plausible temperature that `suspect_temps` does not flag.
+    """The distinct `zone_temps` that have a site, are plausible and are not `suspect_temps`.
 
     A later correction of a flagged reading stays.
     """
     version = [*SITE, "dt", "temp"]
-    suspects = materialize(suspect_temps(readings).select(*version), "suspects")
     plausible = readings.where(is_finite(*SITE) & F.col("temp").between(*PLAUSIBLE_KELVIN))
-    return plausible.join(suspects, version, "left_anti")
+    kept = zone_temps(plausible).distinct().join(suspect_temps(readings), version, "left_anti")
+    return materialize(kept, "screened")
 
 
 def revision_history(readings: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -130,7 +130,7 @@ def revision_history(readings: DataFrame, block_size: int = BLOCK_SIZE) -> DataF
     key = [*SITE, "dt"]
     rows = readings.where(is_finite(*SITE, "temp")).select(*key, "reading_id", "load_id", "temp")
     revised = rows.groupBy(*key).agg((F.min("temp") < F.max("temp")).alias("varies"))
-    offers = splittable_join(rows, revised.where("varies"), key, "left_semi").distinct()
+    offers = splittable_join(rows.distinct(), revised.where("varies").drop("varies"), key)
     compared = with_previous(
         materialize(offers, "revised"), key, ["reading_id"], "temp", "earlier", block_size
     )

@@ -108,16 +108,20 @@ def sql_report(observations: DataFrame, sql_file: Path) -> DataFrame:
         return observations.sparkSession.sql(query)
 
 
-def month_name_peak_candidates(readings: DataFrame) -> DataFrame:
-    """The readings whose temperature is their zone's highest under some month name.
+def month_name_peak_candidates(readings: DataFrame, max_broadcast: int = 2_000_000) -> DataFrame:
+    """Readings that include all whose temperature is their zone's highest under some month name.
 
-    The as-written peak report depends on no other rows. Narrowing the archive to them first
-    spares deduplicating all of it. The maxima are stored so that the planner knows their size: if
-    they are small enough to broadcast, the archive is not shuffled at all.
+    The as-written peak report depends on no other rows, so narrowing the archive first spares
+    deduplicating all of it. That pays only while the maxima can be broadcast, as 8-byte hashes.
+    With more than `max_broadcast` of them, all readings are returned.
     """
+    pair = F.xxhash64(ZONE, "temp")
     per_month = zone_temps(readings).groupBy(ZONE, F.month(utc_day("dt")))
-    maxima = per_month.agg(F.max("temp").alias("temp")).select(ZONE, "temp")
-    return readings.join(materialize(maxima, "maxima"), [ZONE, "temp"], "left_semi")
+    maxima = per_month.agg(F.max("temp").alias("temp")).select(pair.alias("maximum"))
+    maxima = materialize(maxima, "maxima")
+    if maxima.count() > max_broadcast:
+        return readings
+    return readings.join(F.broadcast(maxima), pair == F.col("maximum"), "left_semi")
 
 
 def month_over_month(readings: DataFrame) -> DataFrame:

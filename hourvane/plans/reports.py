@@ -11,7 +11,6 @@ from hourvane.schemas import LANDING_ROW
 from hourvane.settings import load_settings
 from hourvane.sources.datasets import is_committed, publish
 from hourvane.sources.monthly import publish_by_month, republish_months
-from hourvane.sources.scratch import materialize
 from hourvane.sources.tables import read_readings, read_table
 
 
@@ -64,9 +63,8 @@ def refresh_touched_months(
 def monthly_peaks_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the as-written peak report, which merges years and matches maxima across months."""
     candidates = reports.month_name_peak_candidates(read_readings(spark, data_dir))
-    observations = materialize(distinct_observations(candidates), "candidates")
     file = load_settings().reports["monthly_peaks_as_written"].file
-    return reports.sql_report(observations, file)
+    return reports.sql_report(distinct_observations(candidates), file)
 
 
 def daily_stats_as_written(spark: SparkSession, data_dir: str) -> DataFrame:

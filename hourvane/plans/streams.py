@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hourvane.functions.clock import epoch_seconds
 from hourvane.plans.outputs import JOB_ID, open_warehouse, seeded_landing
 from hourvane.schemas import LANDING_KEY, SITE
+from hourvane.session import concurrently
 from hourvane.sources.datasets import read_dataset
 from hourvane.sources.keyed_table import KeyedTable
 from hourvane.sources.tables import read_readings, read_table
@@ -34,8 +35,11 @@ def stream_land_responses(
     warehouse = open_warehouse(spark, out_dir)
     folder = f"{warehouse.root}/land_responses"
     responses = read_table(spark, data_dir, "api_responses")
-    feed = Feed.of(responses, F.col("response_id"), f"{folder}/responses")
-    table = seeded_landing(spark, data_dir, warehouse)
+    feed, table = concurrently(
+        spark,
+        lambda: Feed.of(responses, F.col("response_id"), f"{folder}/responses"),
+        lambda: seeded_landing(spark, data_dir, warehouse),
+    )
     quarantine = warehouse.quarantine("streamed_rows", JOB_ID)
     job = landing.land_arriving_responses(feed.stream(), table, quarantine)
     replay(job, [feed], f"{folder}/checkpoint")
@@ -47,8 +51,12 @@ def stream_upserts(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Merge out-of-order puts into the landing table, so that a stale put never wins."""
     warehouse = open_warehouse(spark, out_dir)
     folder = f"{warehouse.root}/upserts"
-    feed = Feed.of(read_table(spark, data_dir, "item_puts"), F.col("put_id"), f"{folder}/puts")
-    table = seeded_landing(spark, data_dir, warehouse)
+    puts = read_table(spark, data_dir, "item_puts")
+    feed, table = concurrently(
+        spark,
+        lambda: Feed.of(puts, F.col("put_id"), f"{folder}/puts"),
+        lambda: seeded_landing(spark, data_dir, warehouse),
+    )
     quarantine = warehouse.quarantine("streamed_puts", JOB_ID)
     job = landing.merge_arriving_puts(feed.stream(), table, quarantine)
     replay(job, [feed], f"{folder}/checkpoint")
@@ -124,4 +132,4 @@ def stream_frost_spells(
     feed = _readings_feed(spark, data_dir, folder)
     job = reports.keep_frost_spells(feed.stream(), f"{folder}/report", f"{folder}/state")
     replay(job, [feed], f"{folder}/checkpoint")
-    return KeyedTable.open(spark, f"{folder}/report").read().drop("batch_id")
+    return KeyedTable.open(spark, f"{folder}/report").read().drop("start_day", "batch_id")

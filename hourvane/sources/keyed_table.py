@@ -14,7 +14,7 @@ from hourvane.functions.columns import named
 from hourvane.operators.ordering import last_per_key
 from hourvane.schemas import TEXT, struct_of
 from hourvane.sources import filesystem
-from hourvane.sources.datasets import gathered, replace_partitions
+from hourvane.sources.datasets import gathered, publish, replace_partitions
 
 PERIOD = "table_period"
 
@@ -85,10 +85,7 @@ class KeyedTable:
 
         This evaluates the time column of `rows` at once, so pass rows that are cheap to scan.
         """
-        periods = self._stored_periods()
-        if periods and self.time_column is not None:
-            periods &= {row[0] for row in rows.select(self._period()).distinct().collect()}
-        return self._read(periods)
+        return self._read(self._stored_periods_of(rows))
 
     def read_months(self, months: Collection[str]) -> DataFrame:
         """The stored rows of these 'YYYY-MM' months."""
@@ -126,7 +123,13 @@ class KeyedTable:
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the periods that `changes` fall in by `combine(their stored rows)`."""
-        self.replace_periods(combine(self.read_periods_of(changes)))
+        periods = self._stored_periods_of(changes)
+        files = {f: filesystem.children(self.spark, f) for f in map(self._folder, periods)}
+        self.replace_periods(combine(self._read(periods)))
+        # Spark leaves a partition alone if no row falls in it, but here that means it is emptied.
+        for folder, before in files.items():
+            if filesystem.children(self.spark, folder) == before:
+                publish(self._read(set()), folder)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace whole rows, given with distinct keys."""
@@ -145,11 +148,20 @@ class KeyedTable:
         entries = [name.partition("=") for name in filesystem.children(self.spark, self.path)]
         return {value for name, _, value in entries if name == PERIOD}
 
+    def _stored_periods_of(self, rows: DataFrame) -> set[str]:
+        periods = self._stored_periods()
+        if periods and self.time_column is not None:
+            periods &= {row[0] for row in rows.select(self._period()).distinct().collect()}
+        return periods
+
+    def _folder(self, period: str) -> str:
+        return f"{self.path}/{PERIOD}={period}"
+
     def _read(self, periods: set[str]) -> DataFrame:
         if not periods:
             # The limit lets the optimizer drop joins against no rows altogether.
             return self._conform(self.spark.range(0).drop("id")).limit(0)
-        folders = [f"{self.path}/{PERIOD}={period}" for period in sorted(periods)]
+        folders = map(self._folder, sorted(periods))
         return self.spark.read.schema(struct_of(self.columns)).parquet(*folders)
 
     def _period(self) -> Column:

@@ -44,6 +44,7 @@ FROST_SPELLS = {
     "end_dt": LONG,
     "n_times": LONG,
     "min_temp": DOUBLE,
+    "start_day": DateType(),
     "batch_id": LONG,
 }
 
@@ -109,27 +110,40 @@ def keep_frost_spells(
 ) -> DataStreamWriter:
     """Keep `FROST_SPELLS`: each site's runs of frost readings at most two hours apart.
 
-    A batch is merged into the stored spells, which a late reading can extend or join. The times
-    already counted are remembered at `state_path`. Spells are written before those times and
-    carry the `batch_id`, so a batch that comes again is not counted twice. Both tables
-    therefore belong to one checkpoint, and must be started afresh with it.
+    A batch is merged into the stored spells, which a late reading can extend or join. Only the
+    periods in which spells near the batch start are rewritten. The times already counted are
+    remembered at `state_path`. Spells are written before those times and carry the `batch_id`, so
+    a batch that comes again is not counted twice. Both tables therefore belong to one checkpoint,
+    and must be started afresh with it.
     """
     spark = readings.sparkSession
     counted = KeyedTable.create(spark, state_path, _SITE_TIME, list(_SITE_TIME), "day", grain)
-    spells = KeyedTable.create(spark, report_path, FROST_SPELLS, [*SITE, "start_dt"])
+    key = ["start_day", *SITE, "start_dt"]
+    spells = KeyedTable.create(spark, report_path, FROST_SPELLS, key, "start_day", grain)
 
     @scratch_scope()
     def update(batch: DataFrame, batch_id: int) -> None:
         known = counted.read_periods_of(batch).withColumn("n_new", F.lit(0))
         coldest = batch.groupBy(*counted.key).agg(F.min("temp").alias("temp"))
         times = materialize(coldest.join(known, counted.key, "left").fillna({"n_new": 1}), "frost")
-        if spells.read().where(F.col("batch_id") == batch_id).isEmpty():
-            arrived = as_spans(times, n_times=F.col("n_new"), min_temp=F.col("temp"))
-            spans = spells.read().drop("batch_id").unionByName(arrived)
-            merged = merge_spans(spans, FROST_GAP, {"n_times": F.sum, "min_temp": F.min})
-            spells.replace_periods(merged.withColumn("batch_id", F.lit(batch_id)))
+        _extend_spells(spells, times, batch_id)
         counted.append(times.where(F.col("n_new") == 1))
 
     frost = readings.where(is_finite(*SITE, "temp") & (F.col("temp") < FREEZING_KELVIN))
     dated = frost.select(utc_day("dt").alias("day"), "dt", *SITE, "temp")
     return dated.writeStream.foreachBatch(update)
+
+
+def _extend_spells(spells: KeyedTable, times: DataFrame, batch_id: int) -> None:
+    def extended(stored: DataFrame) -> DataFrame:
+        applied = stored.where(F.col("batch_id") == batch_id)
+        if not applied.isEmpty():
+            return applied
+        arrived = as_spans(times, n_times=F.col("n_new"), min_temp=F.col("temp"))
+        spans = stored.select(*arrived.columns).union(arrived)
+        merged = merge_spans(spans, FROST_GAP, {"n_times": F.sum, "min_temp": F.min})
+        return merged.withColumns({"start_day": utc_day("start_dt"), "batch_id": F.lit(batch_id)})
+
+    earliest, latest = times.select(F.min("dt") - FROST_GAP, F.max("dt") + FROST_GAP).first()
+    in_reach = spells.read().where((F.col("end_dt") >= earliest) & (F.col("start_dt") <= latest))
+    spells.merge(in_reach.select("start_day").union(times.select("day")), extended)

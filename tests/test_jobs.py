@@ -126,7 +126,9 @@ def test_as_written_reports_cover_rows_that_landing_refused(spark, warehouse):
 
 
 def test_failed_requests_are_retried_and_kept_without_the_key(spark, warehouse, catalogs):
-    def flaky(url, timeout, seen=[]):
+    seen = []
+
+    def flaky(url, timeout):
         query = dict(parse_qsl(urlsplit(url).query))
         seen.append(url)
         if query["lat"] == "0.0":

@@ -52,6 +52,11 @@ def test_upsert_rewrites_only_the_touched_period(table, rows):
     assert {name for name, _ in untouched} == {name for name in before if "2024-02" not in name}
 
 
+def test_a_merge_may_empty_a_period(table, rows):
+    table.merge(rows(*STORED[:2]), lambda stored: stored.where("value > 10"))
+    assert sorted(bag(table.read())) == STORED[1:]
+
+
 def test_a_failed_merge_leaves_the_table_as_it_was(table, rows):
     changes = rows(("2024-01-31", 1), ("2024-02-01", 0))
     with pytest.raises(PySparkException, match="DIVIDE_BY_ZERO"):

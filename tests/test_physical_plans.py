@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hourvane.operators.normalize import unpack_responses, usable
 from hourvane.operators.ordering import first_per_key
+from hourvane.operators.reports import month_name_peak_candidates
 from hourvane.operators.skew import splittable_join
 from hourvane.plans import climate, edits, ingestion, landing, places, quality, reports, store
 from hourvane.sources.tables import read_readings, read_table
@@ -58,6 +59,12 @@ def test_repeated_keys_are_dropped_before_the_shuffle(spark, sample_dir):
     assert "WindowGroupLimit" in before_shuffle
 
 
+def test_too_many_maxima_are_not_broadcast(spark, sample_dir):
+    readings = read_readings(spark, sample_dir)
+    assert "BroadcastExchange" in physical_plan(month_name_peak_candidates(readings))
+    assert month_name_peak_candidates(readings, max_broadcast=1) is readings
+
+
 def test_a_hot_key_is_split_when_joined_to_its_summary(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)

@@ -15,7 +15,7 @@ from hourvane.sources.tables import read_readings
 from hourvane.streaming import dedup, files, reports, state
 from hourvane.streaming.runs import RUN_SALTS, match_responses, run_progress
 from tests.comparison import assert_same_table, run_sql
-from tests.tables import bag, epoch, frame
+from tests.tables import bag, data_files, epoch, frame
 
 
 class Inbox:
@@ -67,10 +67,24 @@ def test_frost_spells_survive_random_order_and_a_crash_between_writes(
         files.catch_up(job, f"{tmp_path}/checkpoint")
     files.replay(job, [feed], f"{tmp_path}/checkpoint")
 
-    spells = KeyedTable.open(spark, f"{tmp_path}/spells").read().drop("batch_id")
+    spells = KeyedTable.open(spark, f"{tmp_path}/spells").read().drop("start_day", "batch_id")
     assert_same_table(spells.toArrow(), run_sql(statements()["stream_frost_spells"], awkward_dir))
 
 
+def test_a_late_reading_joins_two_spells_across_a_month_end(spark, tmp_path):
+    def deliver(*times):
+        inbox.drop(*[{"lat": 1.0, "lon": 1.0, "dt": epoch(time), "temp": 270.0} for time in times])
+        files.catch_up(job, f"{tmp_path}/checkpoint")
+        return bag(KeyedTable.open(spark, f"{tmp_path}/spells").read(), "n_times")
+
+    inbox = Inbox(spark, tmp_path, "hourly_readings")
+    job = reports.keep_frost_spells(inbox.stream, f"{tmp_path}/spells", f"{tmp_path}/state")
+    assert deliver("2023-12-01 00:00", "2024-01-31 22:00", "2024-02-01 02:00") == {(1,): 3}
+    december = data_files(f"{tmp_path}/spells/{PERIOD}=2023-12")
+    assert deliver("2024-02-01 00:00") == {(1,): 1, (3,): 1}
+    assert december and data_files(f"{tmp_path}/spells/{PERIOD}=2023-12") == december
+
+
 def test_deduplication_sets_late_rows_aside_and_ignores_hours_past_the_lookback(spark, tmp_path):
     def reading(observed, arrived, lat=0.0):
         return {"dt": epoch(observed), "arrived_at": datetime.fromisoformat(arrived), "lat": lat}
