@@ -28,8 +28,7 @@ def cluster_climates(readings: DataFrame, classes: int = 5) -> DataFrame:
     profiles = site_temps(readings).groupBy(*SITE).agg(
         F.avg("temp").alias("mean_temp"), F.stddev_pop("temp").alias("std_temp")
     )
-    # Rounding hides the last bits, which depend on the order of summation.
-    point = F.array(F.round("mean_temp", 9), F.round("std_temp", 9))
+    point = F.array(_coordinate("mean_temp"), _coordinate("std_temp"))
     points = materialize(profiles.withColumn("point", point), "climates")
     centres = _settle(points, _k_means(points, classes), classes)
     return points.withColumn("nearest", _nearest(centres)).select(
@@ -37,6 +36,15 @@ def cluster_climates(readings: DataFrame, classes: int = 5) -> DataFrame:
     )
 
 
+def _coordinate(name: str) -> Column:
+    """A figure made fit for clustering.
+
+    It is limited, so that one absurd reading cannot overflow the distances, and rounded, because
+    its last bits depend on the order of summation.
+    """
+    return F.round(F.greatest(F.least(name, F.lit(1e100)), F.lit(-1e100)), 9)
+
+
 def _k_means(points: DataFrame, classes: int) -> list[Centre]:
     """Spark ML's centres. Its sampling follows the partitions, so these are fixed first."""
     partitions = math.ceil(points.count() / _SITES_PER_PARTITION)

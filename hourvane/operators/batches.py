@@ -50,7 +50,7 @@ def land_atomically(
     """Land each run's rows in successive all-or-nothing batches, and return the batches' fates.
 
     The rows of committed batches enter the table; all others go to `cancelled_path` with their
-    batch's `outcome`.
+    batch's outcome as `reason`.
     """
     elements = usable(unpack_responses(responses, ["run_id"]))
     distinct = first_per_key(elements, ["run_id", *SITE, ZONE, "dt", "temp"], ARRIVAL)
@@ -60,8 +60,8 @@ def land_atomically(
     rows = materialize(with_time_labels(batched), "batched")
     batch = ["run_id", "batch_index"]
     fates = batch_outcomes(rows, batch, table.key, table.read_periods_of(rows))
-    decided = rows.join(fates.drop("n_rows"), batch)
-    committed = F.col("outcome") == "committed"
+    decided = rows.join(fates.select(*batch, F.col("outcome").alias("reason")), batch)
+    committed = F.col("reason") == "committed"
     concurrently(
         table.spark,
         lambda: table.append(decided.where(committed)),

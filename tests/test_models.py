@@ -117,7 +117,11 @@ def test_climate_classes_are_a_stable_k_means_solution(spark, data_dir, sample_d
 
 @pytest.mark.parametrize(
     ("temps", "sizes"),
-    [([280.0] * 3, [3]), ([280.0] * 200 + [280.001, 280.002, 280.003, 1e6], [200, 1, 1, 1, 1])],
+    [
+        ([280.0] * 3, [3]),
+        ([280.0] * 200 + [280.001, 280.002, 280.003, 1e6], [200, 1, 1, 1, 1]),
+        ([-1e300, 280.0, 280.0, 1e300], [1, 2, 1]),
+    ],
 )
 def test_there_is_a_class_for_each_of_few_distinct_points(spark, temps, sizes):
     rows = [{"lat": n, "lon": 0, "dt": 0, "temp": temp} for n, temp in enumerate(temps)]
