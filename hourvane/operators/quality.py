@@ -82,43 +82,51 @@ def suspect_temps(readings: DataFrame) -> DataFrame:
     above both its linked neighbours, or below both. A stuck reading is one of at least six linked
     readings with the same value.
     """
+    flags = {"out_of_range": ~F.col("temp").between(*PLAUSIBLE_KELVIN), "spike": _is_spike()}
+    flagged = _in_context(readings).withColumns(flags).where("out_of_range OR spike OR stuck")
+    return flagged.select(*SITE, "dt", "temp", *flags, "stuck")
+
+
+def screened(readings: DataFrame) -> DataFrame:
+    """The distinct `zone_temps` that are plausible, no spike and not stuck.
+
+    Every version of a reading is held against the neighbouring hours, so a revised spike goes and a
+    real correction stays. A row without a site has no neighbours, and only its range is tested.
+    """
+    versions = zone_temps(readings.where(F.col("temp").between(*PLAUSIBLE_KELVIN))).distinct()
+    context = _in_context(readings).withColumnRenamed("temp", "first_temp")
+    stuck = (F.col("stuck") & (F.col("temp") == F.col("first_temp"))).eqNullSafe(True)
+    kept = versions.join(context, [*SITE, "dt"], "left").where(~_is_spike() & ~stuck)
+    return materialize(kept.select(*versions.columns), "screened")
+
+
+def _in_context(readings: DataFrame) -> DataFrame:
+    """The `site_temps` with the linked `earlier` and `later` values, and whether `stuck`."""
     steps = STUCK_READINGS - 1
     rows, along = in_time_blocks(site_temps(readings), steps * HOUR, steps * HOUR)
 
-    def rise_over(offset: int) -> Column:
+    def linked_temp(offset: int) -> Column:
         linked = F.abs(F.col("dt") - F.lag("dt", offset).over(along)) <= HOUR
-        return F.when(linked, F.col("temp") - F.lag("temp", offset).over(along))
-
-    def exceeds(rise: Column) -> Column:
-        # Rounding is slow, so it is left for the few rises that pass without it.
-        return (rise > SPIKE_KELVIN) & (F.round(rise, 3) > SPIKE_KELVIN)
+        return F.when(linked, F.lag("temp", offset).over(along))
 
-    before, after = F.col("over_previous"), F.col("over_next")
-    spike = (exceeds(before) & exceeds(after)) | (exceeds(-before) & exceeds(-after))
-    ends_chain = F.count_if(before == 0).over(along.rowsBetween(1 - steps, 0)) == steps
-    flags = {
-        "out_of_range": ~F.col("temp").between(*PLAUSIBLE_KELVIN),
-        "spike": F.coalesce(spike, F.lit(False)),
-        "stuck": F.bool_or("ends_chain").over(along.rowsBetween(0, steps)),
-    }
+    unchanged = F.count_if(F.col("temp") == F.col("earlier"))
     return (
-        rows.withColumns({"over_previous": rise_over(1), "over_next": rise_over(-1)})
-        .withColumn("ends_chain", ends_chain)
-        .withColumns(flags)
-        .where("is_own AND (out_of_range OR spike OR stuck)")
-        .select(*SITE, "dt", "temp", *flags)
+        rows.withColumns({"earlier": linked_temp(1), "later": linked_temp(-1)})
+        .withColumn("ends_chain", unchanged.over(along.rowsBetween(1 - steps, 0)) == steps)
+        .withColumn("stuck", F.bool_or("ends_chain").over(along.rowsBetween(0, steps)))
+        .where("is_own")
+        .select(*SITE, "dt", "temp", "earlier", "later", "stuck")
     )
 
 
-def screened(readings: DataFrame) -> DataFrame:
-    """The distinct `zone_temps` that have a site, are plausible and are not `suspect_temps`.
+def _is_spike() -> Column:
+    def exceeds(rise: Column) -> Column:
+        # Rounding is slow, so it is left for the few rises that pass without it.
+        return (rise > SPIKE_KELVIN) & (F.round(rise, 3) > SPIKE_KELVIN)
 
-    A later correction of a flagged reading stays.
-    """
-    version = [*SITE, "dt", "temp"]
-    plausible = readings.where(is_finite(*SITE) & F.col("temp").between(*PLAUSIBLE_KELVIN))
-    kept = zone_temps(plausible).distinct().join(suspect_temps(readings), version, "left_anti")
-    return materialize(kept, "screened")
+    before, after = (F.col("temp") - F.col(neighbour) for neighbour in ("earlier", "later"))
+    spike = (exceeds(before) & exceeds(after)) | (exceeds(-before) & exceeds(-after))
+    return F.coalesce(spike, F.lit(False))
 
 
 def revision_history(readings: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
