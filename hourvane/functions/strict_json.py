@@ -6,13 +6,14 @@ ignores trailing text, turns numbers into strings, and loses a whole array to on
 """
 
 from functools import lru_cache
+from secrets import randbits
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from hourvane.functions.columns import ColumnOrName, any_of, as_column, let
-from hourvane.schemas import ANY_JSON, DOUBLE, TEXT, struct_of
+from hourvane.schemas import ANY_JSON, DOUBLE, LONG, TEXT, struct_of
 
 _OPTIONS = {
     "allowSingleQuotes": "false",
@@ -36,7 +37,9 @@ def parse_json(text: str, data_type: StructType | MapType) -> Column:
 @lru_cache
 def _parser(text: str, data_type: StructType | MapType, application_id: str) -> Column:
     """Building this takes thousands of calls into the JVM, so each application does it once."""
-    envelope = {"values": ArrayType(data_type)}
+    is_map, seal = isinstance(data_type, MapType), f"seal{randbits(128):x}"
+    entry = data_type if is_map else StructType([*data_type, *struct_of({seal: LONG})])
+    envelope = {"values": ArrayType(entry)}
 
     def read(enveloped: Column) -> Column:
         shaped = F.try_parse_json(enveloped).try_cast(_with_any_leaves(struct_of(envelope)))
@@ -49,11 +52,18 @@ def _parser(text: str, data_type: StructType | MapType, application_id: str) ->
         with_defect = struct_of(envelope | {"defect": TEXT})
         return let(F.from_json(enveloped, with_defect, _OPTIONS), checked)
 
-    def only_value(values: Column) -> Column:
-        return F.when((F.array_size(values) == 2) & values[1].isNull(), values[0])
+    def is_seal(value: Column) -> Column:
+        return F.map_contains_key(value, seal) if is_map else value[seal].isNotNull()
 
-    # Both parsers stop after the first value. An entry after the text makes them read all of it.
-    return let(let(F.concat(F.lit('{"values":['), text, F.lit(",null]}")), read), only_value)
+    def only_value(values: Column) -> Column:
+        intact = (F.array_size(values) == 3) & is_seal(F.get(values, 0)) & is_seal(F.get(values, 2))
+        return F.when(intact, values[1] if is_map else values[1].dropFields(seal))
+
+    # Both parsers stop after the first value, so the text goes into an array. It stands between two
+    # entries that it cannot guess, which shows if it closes that array or opens another.
+    marker = f'{{"{seal}":{"null" if is_map else 1}}}'
+    enveloped = F.concat(F.lit(f'{{"values":[{marker},'), text, F.lit(f",{marker}]}}"))
+    return let(let(enveloped, read), only_value)
 
 
 def typed(value: ColumnOrName, data_type: DataType) -> Column:
