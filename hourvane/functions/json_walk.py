@@ -5,8 +5,10 @@ These run inside tasks. They use explicit stacks, so deep nesting cannot exhaust
 
 import json
 import re
+import sys
 from collections import Counter, defaultdict
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Iterator
+from functools import wraps
 
 JSON_TYPES = {
     dict: "object",
@@ -19,29 +21,96 @@ JSON_TYPES = {
 }
 
 _STRING_OR_INFINITY = re.compile(r'("(?:\\.|[^"\\])*")|Infinity')
+_STRING_OR_BRACKET = re.compile(r'("(?:\\.|[^"\\])*+"?|[\[\]{}])')
 
 
+def _with_integers_of_any_length(function: Callable) -> Callable:
+    @wraps(function)
+    def unlimited(argument: object) -> object:
+        limit = sys.get_int_max_str_digits()
+        sys.set_int_max_str_digits(0)
+        try:
+            return function(argument)
+        finally:
+            sys.set_int_max_str_digits(limit)
+
+    return unlimited
+
+
+@_with_integers_of_any_length
 def parse_object(text: str | None) -> dict | None:
-    """The object that the text spells, or None if it is anything else or not valid JSON."""
+    """The object that the text spells, or None if it is anything else or not valid JSON.
+
+    Neither the length of a number nor the depth of nesting is limited.
+    """
     try:
-        document = json.loads(text or "", parse_constant=_refuse_constant)
-    except (ValueError, RecursionError):
+        try:
+            document = _load(text or "", [])
+        except RecursionError:
+            document = _load_inside_out(text)
+    except ValueError:
         return None
     return document if type(document) is dict else None
 
 
-def _refuse_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
+def _load(text: str, inner: list) -> object:
+    """Read JSON in which each NaN stands for the next of `inner`. One NaN more is an error."""
+    pending = inner[::-1]
+
+    def next_inner(name: str) -> object:
+        if not pending:
+            raise ValueError(f"{name} is not JSON")
+        return pending.pop()
+
+    return json.loads(text, parse_constant=next_inner)
+
 
+def _load_inside_out(text: str) -> object:
+    """Read one container at a time, each with its inner ones already read."""
+    levels = [([], [])]
+    for part in _STRING_OR_BRACKET.split(text):
+        if part in ("[", "{"):
+            levels.append(([], []))
+        levels[-1][0].append(part)
+        if part in ("]", "}") and len(levels) > 1:
+            parts, inner = levels.pop()
+            levels[-1][0].append(" NaN ")
+            levels[-1][1].append(_load("".join(parts), inner))
+    parts, inner = levels.pop()
+    return _load("".join(parts), inner)
 
+
+@_with_integers_of_any_length
 def dump(value: dict | list) -> str:
     """Compact JSON text. A number too large for a double stays such a number."""
-    text = json.dumps(value, separators=(",", ":"), check_circular=False)
+    try:
+        text = json.dumps(value, separators=(",", ":"), check_circular=False)
+    except RecursionError:
+        text = "".join(_spelled_out(value))
     if "Infinity" in text:
         return _STRING_OR_INFINITY.sub(lambda match: match[1] or "1e999", text)
     return text
 
 
+def _spelled_out(value: dict | list) -> Iterator[str]:
+    nothing = object()
+    pending = [("", value)]
+    while pending:
+        prefix, value = pending.pop()
+        yield prefix
+        if type(value) is dict:
+            members = [(f"{json.dumps(name)}:", member) for name, member in value.items()]
+        elif type(value) is list:
+            members = [("", entry) for entry in value]
+        else:
+            yield "" if value is nothing else json.dumps(value)
+            continue
+        opening, closing = "{}" if type(value) is dict else "[]"
+        yield opening
+        separated = [("," * bool(n) + label, member) for n, (label, member) in enumerate(members)]
+        pending += [(closing, nothing), *reversed(separated)]
+
+
 def hourly_objects(document: dict) -> dict[int, dict]:
     """The entries of a response's `hourly` array that are objects, by position."""
     hourly = document.get("hourly")

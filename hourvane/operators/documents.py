@@ -1,55 +1,51 @@
 """Work on response bodies without a declared schema: profile, flatten and prune them."""
 
+import math
+import sys
 from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, BooleanType, DataType
 
 from hourvane.functions import json_walk
-from hourvane.functions.columns import named
-from hourvane.functions.strict_json import typed
 from hourvane.operators.ordering import drop_copies
 from hourvane.schemas import ANY_JSON, DOUBLE, INT, LONG, TEXT, struct_of
 from hourvane.sources.scratch import materialize
 
-# More fields than this point to ids used as member names, which no table can hold as columns.
-MAX_FLAT_COLUMNS = 10_000
-
 # Prefixes that keep a scalar member and a leaf of the same name apart.
 _SCALAR, _LEAF = "=", "*"
 
 _COLUMN_TYPES = {"bigint": LONG, "double": DOUBLE, "string": TEXT, "boolean": BooleanType()}
 
+# A value that is not null, in long form. A boolean has neither a number nor a text.
+_VALUE = {"position": INT, "name": TEXT, "number": DOUBLE, "text": TEXT}
+
 
 def map_documents(
     responses: DataFrame, walk: Callable[[dict], Iterable[tuple]], columns: dict[str, DataType]
 ) -> DataFrame:
     """Apply `walk` to every body that is a JSON object, once per `response_id`.
 
-    Each tuple that it gives fills `columns` of one row, beside the response's other columns.
+    Each tuple that it gives fills `columns` of one row, beside the response's other columns. Bodies
+    are walked where they are read, and only the results are shuffled to drop the copies.
     """
-    once = drop_copies(responses, "response_id")
-    kept = {field.name: field.dataType for field in once.schema if field.name != "body"}
-    record = to_arrow_type(struct_of(columns))
+    kept = {field.name: field.dataType for field in responses.schema if field.name != "body"}
+    records = ArrayType(struct_of(columns))
 
     def walk_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            origins, records = [], []
-            for index, body in enumerate(batch["body"].to_pylist()):
-                document = json_walk.parse_object(body)
-                if document is not None:
-                    records += walk(document)
-                    origins += [index] * (len(records) - len(origins))
-            carried = batch.select(list(kept)).take(pa.array(origins, pa.int32())).columns
-            found = pa.array(records, record).flatten()
-            yield pa.RecordBatch.from_arrays([*carried, *found], [*kept, *columns])
+            documents = (json_walk.parse_object(body.as_py()) for body in batch["body"])
+            found = [[] if document is None else list(walk(document)) for document in documents]
+            carried = batch.select(list(kept))
+            yield carried.append_column("records", pa.array(found, to_arrow_type(records)))
 
-    return once.mapInArrow(walk_batches, struct_of(kept | columns))
+    walked = responses.mapInArrow(walk_batches, struct_of(kept | {"records": records}))
+    return drop_copies(walked, "response_id").select(*kept, F.inline("records"))
 
 
 def field_census(responses: DataFrame) -> DataFrame:
@@ -85,12 +81,33 @@ def prune_bodies(responses: DataFrame) -> DataFrame:
     return map_documents(bodies, walk, counts | {"pruned_body": TEXT})
 
 
+def element_values(responses: DataFrame, skip: Collection[str] = ()) -> DataFrame:
+    """The hourly elements' scalar members and leaves, except those named in `skip`, in long form.
+
+    A row has `response_id`, `position`, `name`, and a `number` or a `text`, which is also how a
+    boolean is given. A leaf wins over a scalar member of the same name.
+    """
+
+    def walk(document: dict) -> Iterator[tuple]:
+        for position, element in json_walk.hourly_objects(document).items():
+            scalars, leaves = json_walk.split_leaves(element, ())
+            fields = {
+                name: str(value).lower() if type(value) is bool else _storable(value)
+                for name, value in (scalars | leaves).items()
+                if name not in skip
+            }
+            yield from _long_form(position, fields)
+
+    return map_documents(responses.select("response_id", "body"), walk, _VALUE)
+
+
 @dataclass(frozen=True)
 class FlatElements:
-    """Hourly elements with one column per field, and the column that holds each leaf name."""
+    """Hourly elements with a column per field, each leaf's column, and the leaves in long form."""
 
     rows: DataFrame
     leaf_columns: dict[str, str]
+    leaves: DataFrame
 
 
 def flatten_bodies(responses: DataFrame, exclude: Collection[str] = ()) -> FlatElements:
@@ -102,59 +119,60 @@ def flatten_bodies(responses: DataFrame, exclude: Collection[str] = ()) -> FlatE
     """
 
     def walk(document: dict) -> list[tuple]:
-        flat = []
+        flat, values = [], []
         for position, element in json_walk.hourly_objects(document).items():
             scalars, leaves = json_walk.split_leaves(element, exclude)
-            row = {_SCALAR + name: value for name, value in scalars.items()}
+            leaves = {name: _storable(value) for name, value in leaves.items()}
+            row = {_SCALAR + name: _storable(value) for name, value in scalars.items()}
             row.update({_LEAF + name: value for name, value in leaves.items()}, position=position)
             flat.append(row)
+            values += _long_form(position, leaves)
         kinds = {(field, _kind(value)) for row in flat for field, value in row.items()}
-        return [(json_walk.dump(flat), [(_encodable(field), kind) for field, kind in kinds])]
-
-    shape = {"flat": TEXT, "fields": ArrayType(struct_of({"field": TEXT, "kind": TEXT}))}
+        fields = [(_encodable(field), kind) for field, kind in kinds]
+        return [(json_walk.dump(flat), fields, values)]
+
+    shape = {
+        "flat": TEXT,
+        "fields": ArrayType(struct_of({"field": TEXT, "kind": TEXT})),
+        "leaves": ArrayType(struct_of(_VALUE)),
+    }
     bodies = responses.select("response_id", "body")
     walked = materialize(map_documents(bodies, walk, shape), "flat")
     types = _field_types(walked)
     names = _unique_names(types, taken={"response_id", "position"})
     as_parsed = struct_of({"position": INT} | types)
-    as_named = struct_of({"position": INT} | {names[field]: types[field] for field in types})
-    elements = F.from_json("flat", ArrayType(as_parsed)).cast(ArrayType(as_named))
+    elements = walked.select("response_id", F.inline(F.from_json("flat", ArrayType(as_parsed))))
     return FlatElements(
-        walked.select("response_id", F.inline(elements)),
+        elements.toDF("response_id", "position", *names.values()),
         {field[1:]: name for field, name in names.items() if field.startswith(_LEAF)},
+        walked.select("response_id", F.inline("leaves")),
     )
 
 
 def leaf_summary(flat: FlatElements) -> DataFrame:
     """Per response and leaf that has values: their count, numeric sum and greatest text."""
+    return flat.leaves.groupBy("response_id", F.col("name").alias("leaf_name")).agg(
+        F.count("*").alias("n_values"),
+        F.sum("number").alias("number_sum"),
+        F.max("text").alias("max_text"),
+    )
+
+
+def _storable(value: object) -> object:
+    """The value, with the nearest double in place of an integer that no bigint can hold."""
+    if type(value) is not int or value.bit_length() < 64:
+        return value
+    if abs(value) > sys.float_info.max:
+        return math.inf if value > 0 else -math.inf
+    return float(value)
+
 
-    def values_of(name: str, wanted: DataType) -> Column:
-        stored = flat.rows.schema[name].dataType
-        if stored == ANY_JSON:
-            return typed(named(name), wanted)
-        fits = stored == wanted or (stored, wanted) == (LONG, DOUBLE)
-        return (named(name) if fits else F.lit(None)).cast(wanted)
-
-    summaries = [
-        F.struct(
-            F.lit(leaf),
-            F.count(F.when(_is_filled(flat.rows, name), 1)),
-            F.sum(values_of(name, DOUBLE)),
-            F.max(values_of(name, TEXT)),
-        )
-        for leaf, name in flat.leaf_columns.items()
-    ]
-    shape = "array<struct<leaf_name:string, n_values:bigint, number_sum:double, max_text:string>>"
-    leaves = F.array(*summaries).cast(shape).alias("leaves")
-    per_response = flat.rows.groupBy("response_id").agg(leaves)
-    return per_response.select("response_id", F.inline("leaves")).where(F.col("n_values") > 0)
-
-
-def _is_filled(rows: DataFrame, name: str) -> Column:
-    filled = named(name).isNotNull()
-    if rows.schema[name].dataType == ANY_JSON:
-        return filled & ~F.is_variant_null(named(name))
-    return filled
+def _long_form(position: int, fields: dict) -> Iterator[tuple]:
+    for name, value in fields.items():
+        if value is not None:
+            number = float(value) if type(value) in (int, float) else None
+            text = _encodable(value) if type(value) is str else None
+            yield position, _encodable(name), number, text
 
 
 def _field_types(walked: DataFrame) -> dict[str, DataType]:
@@ -165,10 +183,8 @@ def _field_types(walked: DataFrame) -> dict[str, DataType]:
         .distinct()
         .groupBy("field")
         .agg(F.collect_set("kind").alias("kinds"))
-        .take(MAX_FLAT_COLUMNS + 1)
+        .collect()
     )
-    if len(found) > MAX_FLAT_COLUMNS:
-        raise ValueError(f"over {MAX_FLAT_COLUMNS} distinct fields; exclude the keys that hold ids")
 
     def column_type(kinds: set[str]) -> DataType:
         if kinds == {"bigint", "double"}:
@@ -184,14 +200,14 @@ def _unique_names(fields: Iterable[str], taken: set[str]) -> dict[str, str]:
     for field in fields:
         candidates = (field[1:] if n == 1 else f"{field[1:]}_{n}" for n in count(1))
         names[field] = next(name for name in candidates if name.lower() not in taken)
-        taken = taken | {names[field].lower()}
+        taken.add(names[field].lower())
     return names
 
 
 def _kind(value: object) -> str | None:
     kind = type(value)
     if kind is int:
-        return "bigint" if value.bit_length() < 64 else "double"
+        return "bigint"
     if kind is float:
         return "double"
     return None if value is None else json_walk.JSON_TYPES[kind]

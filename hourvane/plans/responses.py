@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hourvane.functions.clock import last_month_label
 from hourvane.operators import documents, normalize
 from hourvane.plans.outputs import JOB_ID, open_warehouse
+from hourvane.session import concurrently
 from hourvane.sources.archive import archive_responses, read_archive
 from hourvane.sources.datasets import publish
 from hourvane.sources.monthly import publish_by_month
@@ -25,9 +26,13 @@ def normalize_responses(
     """Store the answers as flat, deduplicated hourly observations; quarantine unusable ones."""
     warehouse = open_warehouse(spark, out_dir)
     unpacked = materialize(normalize.unpack_responses(_responses(spark, data_dir)), "unpacked")
-    publish(normalize.rejected(unpacked), warehouse.quarantine("rows", JOB_ID))
     observations = normalize.normalized(unpacked)
-    return publish_by_month(observations, f"{warehouse.root}/observations", "locationtime")
+    published, _ = concurrently(
+        spark,
+        lambda: publish_by_month(observations, f"{warehouse.root}/observations", "locationtime"),
+        lambda: publish(normalize.rejected(unpacked), warehouse.quarantine("rows", JOB_ID)),
+    )
+    return published
 
 
 def quarantine_responses(
@@ -47,8 +52,8 @@ def flatten_unknown_fields(
 ) -> DataFrame:
     """Store the hourly elements with a column per field found in them, and sum up the leaves."""
     flat = documents.flatten_bodies(_responses(spark, data_dir), exclude)
-    stored = publish(flat.rows, f"{open_warehouse(spark, out_dir).root}/flat_elements")
-    return documents.leaf_summary(documents.FlatElements(stored, flat.leaf_columns))
+    publish(flat.rows, f"{open_warehouse(spark, out_dir).root}/flat_elements")
+    return documents.leaf_summary(flat)
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

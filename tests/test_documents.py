@@ -83,8 +83,26 @@ def test_flat_rows_get_a_column_per_field_and_keep_their_values(spark):
     ]
 
 
-def test_too_many_fields_fail_instead_of_being_dropped(spark, monkeypatch):
-    monkeypatch.setattr(documents, "MAX_FLAT_COLUMNS", 2)
-    rows = frame(spark, "api_responses", [response("A", {"by_id": {"1": 1, "2": 2, "3": 3}})])
-    with pytest.raises(ValueError, match="exclude"):
-        documents.flatten_bodies(rows)
+def test_any_number_of_leaves_is_flattened(spark):
+    by_id = {str(number): number for number in range(10_001)}
+    flat = documents.flatten_bodies(frame(spark, "api_responses", [response("A", {"id": by_id})]))
+    assert len(flat.rows.columns) == 2 + len(by_id)
+    sums = bag(documents.leaf_summary(flat), "leaf_name", "number_sum")
+    assert sums == {(f"id{name}", number): 1 for name, number in by_id.items()}
+
+
+def test_a_body_with_a_very_long_number_is_kept(spark):
+    body = '{"hourly":[{"a":{"b":' + "7" * 5000 + "}}]}"
+    rows = frame(spark, "api_responses", [{"body": body}])
+    assert bag(documents.prune_bodies(rows), "pruned_body") == {(body,): 1}
+    assert ("a.b", "number") in bag(documents.field_census(rows), "path", "json_type")
+    assert bag(documents.flatten_bodies(rows).rows, "ab") == {(float("inf"),): 1}
+
+
+def test_nesting_has_no_limit_but_must_still_be_valid():
+    def nested(core):
+        return '{"a":[' * 30_000 + core + '],"]":"{"}' * 30_000
+
+    assert json_walk.dump(json_walk.parse_object(nested("1,{},[]"))) == nested("1,{},[]")
+    for broken in (nested("NaN"), nested("1,"), nested("[}"), nested("1")[:-1], nested("1") + "}"):
+        assert json_walk.parse_object(broken) is None
