@@ -104,7 +104,8 @@ def train_rain_model(examples: DataFrame, path: str) -> bool:
     if examples.where("rained").isEmpty() or examples.where(~F.col("rained")).isEmpty():
         return False
     training = examples.withColumn("label", F.col("rained").cast("double"))
-    model = LogisticRegression(regParam=1e-4, maxIter=15).fit(_with_vectors(training))
+    # The fit ends when it has converged, however many iterations that takes.
+    model = LogisticRegression(regParam=1e-4, maxIter=2**31 - 1).fit(_with_vectors(training))
     model.save(path)
     return True
 

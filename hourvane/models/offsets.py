@@ -7,9 +7,9 @@ pair of sites is ever formed. With the reading counts as preconditioner and a st
 offsets' weighted mean stays zero by itself.
 """
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourvane.functions.clock import parse_utc_text
@@ -17,115 +17,86 @@ from hourvane.functions.numbers import finite_or_null, is_finite
 from hourvane.operators.ordering import with_previous
 from hourvane.operators.series import BLOCK_SECONDS
 from hourvane.operators.skew import splittable_join
-from hourvane.schemas import DOUBLE, LANDING_KEY, LONG, SITE, TEXT, ZONE, struct_of
+from hourvane.schemas import LANDING_KEY, SITE, ZONE
 from hourvane.sources.scratch import materialize
 
-# A zone with at most this many readings is solved inside one task, in some 25 MB.
-MAX_READINGS_PER_TASK = 250_000
-
 _ZONE_SITE = [ZONE, *SITE]
-_OFFSETS = {ZONE: TEXT, "lat": DOUBLE, "lon": DOUBLE, "n_readings": LONG, "temp_offset": DOUBLE}
 _MAX_STEPS = 10_000
 
 
-def site_offsets(
-    readings: DataFrame, tolerance: float = 0.002, task_limit: int = MAX_READINGS_PER_TASK
-) -> DataFrame:
+def site_offsets(readings: DataFrame, tolerance: float = 0.002) -> DataFrame:
     """Per zone and site, `n_readings` and the `temp_offset` from the zone's level.
 
-    The fit stops once every site's mean residual is within `tolerance`. A zone's only site has
-    offset zero. Zones of up to `task_limit` readings are solved side by side, one per task, and
-    larger ones by the same method in Spark joins.
+    Only times at which several of a zone's sites report say anything about offsets, so a site that
+    shares none has offset zero. All zones are solved side by side, and a zone leaves the iteration
+    once each of its sites' mean residuals is within `tolerance`.
     """
     usable = readings.where(F.col(ZONE).isNotNull() & is_finite(*SITE, "temp"))
     firsts = usable.groupBy(*_ZONE_SITE, "dt").agg(F.min_by("temp", "reading_id").alias("temp"))
     rows = materialize(firsts, "zone-readings")
-
+    times = rows.groupBy(ZONE, "dt").agg(F.avg("temp").alias("level"), F.count("*").alias("sites"))
+    shared = materialize(
+        splittable_join(rows, times.where(F.col("sites") > 1), [ZONE, "dt"]).select(
+            *_ZONE_SITE, "dt", (F.col("temp") - F.col("level")).alias("excess")
+        ),
+        "shared-times",
+    )
     sites = rows.groupBy(*_ZONE_SITE).agg(F.count("*").alias("n_readings"))
-    size = F.when(F.count("*") == 1, "lone").when(F.sum("n_readings") <= task_limit, "small")
-    zones = materialize(sites.groupBy(ZONE).agg(size.otherwise("large").alias("size")), "zones")
-
-    def in_zones(frame: DataFrame, of_size: str) -> DataFrame:
-        return frame.join(zones.where(F.col("size") == of_size), ZONE, "left_semi")
-
-    def solve(zone: pa.Table) -> pa.Table:
-        return _solve_in_task(zone, tolerance)
-
-    lone = in_zones(sites, "lone").withColumn("temp_offset", F.lit(0.0))
-    small = in_zones(rows, "small").groupBy(ZONE).applyInArrow(solve, struct_of(_OFFSETS))
-    if zones.where(F.col("size") == "large").isEmpty():
-        return lone.unionByName(small)
-    large = _solve_in_joins(materialize(in_zones(rows, "large"), "large-zones"), tolerance)
-    return lone.unionByName(small).unionByName(large)
-
-
-def _solve_in_task(zone: pa.Table, tolerance: float) -> pa.Table:
-    lats, lat_index = np.unique(zone["lat"].to_numpy(), return_inverse=True)
-    lons, lon_index = np.unique(zone["lon"].to_numpy(), return_inverse=True)
-    codes, site = np.unique(lat_index * len(lons) + lon_index, return_inverse=True)
-    time = np.unique(zone["dt"].to_numpy(), return_inverse=True)[1]
-    per_site, per_time = np.bincount(site), np.bincount(time)
-
-    def excess(values: np.ndarray) -> np.ndarray:
-        return np.bincount(site, values - (np.bincount(time, values) / per_time)[time])
-
-    offsets = np.zeros(len(codes))
-    residual = excess(zone["temp"].to_numpy())
-    direction = residual / per_site
-    for _ in range(_MAX_STEPS):
-        if not np.abs(residual / per_site).max() > tolerance:
-            names = pa.repeat(zone[ZONE][0], len(codes))
-            columns = [names, lats[codes // len(lons)], lons[codes % len(lons)], per_site, offsets]
-            return pa.table(columns, list(_OFFSETS))
-        effect = excess(direction[site])
-        energy = residual @ (residual / per_site)
-        step = energy / (direction @ effect)
-        offsets, residual = offsets + step * direction, residual - step * effect
-        direction = residual / per_site + residual @ (residual / per_site) / energy * direction
-    raise RuntimeError(f"the site offsets did not settle in {_MAX_STEPS} steps")
-
-
-def _solve_in_joins(rows: DataFrame, tolerance: float) -> DataFrame:
-    n, residual, direction, effect = map(F.col, ("n_readings", "residual", "direction", "effect"))
     state = (
-        _per_site(rows, _levels(rows, "temp"))
-        .agg(F.count("*").alias("n_readings"), F.sum(F.expr("temp - level")).alias("residual"))
-        .withColumns({"temp_offset": F.lit(0.0), "direction": residual / n})
+        shared.groupBy(*_ZONE_SITE)
+        .agg(F.count("*").alias("n_shared"), F.sum("excess").alias("residual"))
+        .join(sites, _ZONE_SITE)
+        .withColumns({"temp_offset": F.lit(0.0), "direction": F.expr("residual / n_readings")})
     )
+    solved = []
     for _ in range(_MAX_STEPS):
-        state = materialize(state, "offsets")
-        if state.where(F.abs(residual / n) > tolerance).isEmpty():
-            return state.select(*_OFFSETS)
-        levels = _levels(rows.join(state, _ZONE_SITE), "direction")
-        shared = _per_site(rows, levels).agg(F.sum("level").alias("shared"))
-        tried = state.join(shared, _ZONE_SITE).withColumn("effect", n * direction - F.col("shared"))
-        tried = materialize(tried, "effects")
-
-        # The next residual's energy is expanded, so that one aggregation gives both factors.
-        energy = F.sum(residual * residual / n)
-        is_open = F.max(F.abs(residual / n)) > tolerance
-        step = F.when(is_open, energy / F.sum(direction * effect)).otherwise(0.0)
-        change = step * step * F.sum(effect * effect / n) - 2 * step * F.sum(residual * effect / n)
-        carry = F.when(is_open, 1 + change / energy).otherwise(0.0)
-        factors = tried.groupBy(ZONE).agg(step.alias("step"), carry.alias("carry"))
-        remaining = residual - F.col("step") * effect
-        state = splittable_join(tried, factors, [ZONE]).select(
-            *_ZONE_SITE,
-            "n_readings",
-            remaining.alias("residual"),
-            (F.col("temp_offset") + F.col("step") * direction).alias("temp_offset"),
-            (remaining / n + F.col("carry") * direction).alias("direction"),
-        )
+        tried = materialize(_with_effect(state, shared), "offsets")
+        state, settled = _step(tried, tolerance)
+        solved.append(settled)
+        if tried.where(_is_unsettled(tolerance)).isEmpty():
+            offsets = reduce(DataFrame.union, solved)
+            return sites.join(offsets, _ZONE_SITE, "left").fillna({"temp_offset": 0.0})
     raise RuntimeError(f"the site offsets did not settle in {_MAX_STEPS} steps")
 
 
-def _levels(rows: DataFrame, value: str) -> DataFrame:
-    """Each zone's mean of `value` per time. Once stored, it is broadcast if it proves small."""
-    return materialize(rows.groupBy(ZONE, "dt").agg(F.avg(value).alias("level")), "levels")
+def _is_unsettled(tolerance: float) -> Column:
+    """Whether a site's mean residual is too large, and more than its offset's rounding error."""
+    error = F.abs(F.col("residual") / F.col("n_readings"))
+    return is_finite(error) & (error > tolerance + 1e-12 * F.abs("temp_offset"))
 
 
-def _per_site(rows: DataFrame, levels: DataFrame) -> GroupedData:
-    return rows.join(levels, [ZONE, "dt"]).groupBy(*_ZONE_SITE)
+def _with_effect(state: DataFrame, shared: DataFrame) -> DataFrame:
+    """Add the `effect` that a whole step in the zone's `direction` has on each site's residual."""
+    moved = shared.join(state, _ZONE_SITE)
+    levels = moved.groupBy(ZONE, "dt").agg(F.avg("direction").alias("level"))
+    totals = splittable_join(shared, levels, [ZONE, "dt"]).groupBy(*_ZONE_SITE).agg(
+        F.sum("level").alias("levels")
+    )
+    effect = F.col("n_shared") * F.col("direction") - F.col("levels")
+    return state.join(totals, _ZONE_SITE).withColumn("effect", effect).drop("levels")
+
+
+def _step(tried: DataFrame, tolerance: float) -> tuple[DataFrame, DataFrame]:
+    """The next state of the zones that go on, and the offsets of those that have settled."""
+    n, residual, direction, effect = map(F.col, ("n_readings", "residual", "direction", "effect"))
+    # The next residual's energy is expanded, so that one aggregation gives both factors.
+    energy = F.sum(residual * residual / n)
+    goes_on = F.bool_or(_is_unsettled(tolerance))
+    step = F.when(goes_on, F.try_divide(energy, F.sum(direction * effect)))
+    change = step * step * F.sum(effect * effect / n) - 2 * step * F.sum(residual * effect / n)
+    carry = 1 + F.try_divide(change, energy)
+    factors = tried.groupBy(ZONE).agg(step.alias("step"), carry.alias("carry"))
+    sites = splittable_join(tried, factors, [ZONE])
+    remaining = residual - F.col("step") * effect
+    state = sites.where(F.col("step").isNotNull()).select(
+        *_ZONE_SITE,
+        "n_readings",
+        "n_shared",
+        remaining.alias("residual"),
+        (F.col("temp_offset") + F.col("step") * direction).alias("temp_offset"),
+        (remaining / n + F.col("carry") * direction).alias("direction"),
+    )
+    return state, sites.where(F.col("step").isNull()).select(*_ZONE_SITE, "temp_offset")
 
 
 def homogenize(landed: DataFrame, offsets: DataFrame) -> DataFrame:

@@ -129,10 +129,9 @@ def test_there_is_a_class_for_each_of_few_distinct_points(spark, temps, sizes):
     assert clusters == {(cluster,): size for cluster, size in enumerate(sizes)}
 
 
-@pytest.mark.parametrize("task_limit", [offsets.MAX_READINGS_PER_TASK, 500])
-def test_site_offsets_solve_the_least_squares_problem(spark, data_dir, task_limit):
+def test_site_offsets_solve_the_least_squares_problem(spark, data_dir):
     site = ["timezoneloc", "lat", "lon"]
-    fitted = offsets.site_offsets(read_readings(spark, data_dir), task_limit=task_limit).toPandas()
+    fitted = offsets.site_offsets(read_readings(spark, data_dir)).toPandas()
     rows = run_sql(subquery("zone_site_temps"), data_dir).to_pandas().merge(fitted, "outer", site)
 
     assert (rows.groupby(site).dt.transform("count") == rows.n_readings).all()
