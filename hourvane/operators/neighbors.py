@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourvane.functions import geo
-from hourvane.functions.columns import ColumnOrName
+from hourvane.functions.columns import ColumnOrName, any_of, let
 from hourvane.operators.readings import site_temps, sites
 from hourvane.operators.skew import splittable_join
 from hourvane.schemas import SITE
@@ -63,25 +63,33 @@ def neighbor_check(
 ) -> DataFrame:
     """Per site, how its readings deviate from the median of its neighbours at the same time.
 
-    Every reading is sent to its own site and to each neighbour, and one sort per site and time
-    finds the median. Readings of sites without neighbours go no further than the join.
+    A reading is shuffled once for each inhabited grid cell in its reach, not once per neighbour.
+    There it joins one sorted list per time, which holds at most one entry per nearby site. Each of
+    the cell's own sites picks its neighbours from that list; a crowded cell does so in slices.
     """
-    located = located_sites(readings)
-    pairs = materialize(pairs_within(located, radius_km), "neighbors")
-    counts = pairs.groupBy(*SITE).agg(F.count("*").alias("n_neighbors"))
-    routes = pairs.union(counts.select(*SITE, *SITE))
-    delivered = as_neighbors(site_temps(readings)).join(routes, list(NEIGHBOR))
-
-    # The site's own reading sorts first, so its n neighbours stand at the places 1 to n.
-    moment = Window.partitionBy("dt", *SITE).orderBy("other")
-    whole = moment.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    is_middle = F.abs(2 * (F.row_number().over(moment) - 1) - F.count("*").over(whole)) <= 1
-    median = F.avg(F.when(F.col("is_middle"), F.col("other")))
+    located, cell_km = located_sites(readings), 2 * radius_km
+    pairs = pairs_within(located, radius_km)
+    counts = materialize(pairs.groupBy(*SITE).agg(F.count("*").alias("n_neighbors")), "neighbors")
+    home = geo.cell_of(geo.point(), cell_km)
+    reached = F.explode(geo.cells_within(geo.point(), radius_km + geo.SLACK_KM, cell_km))
+    routes = (
+        counts.select(*SITE, geo.point().alias("point"), reached.alias("cell"))
+        .join(counts.select(home.alias("cell")).distinct(), "cell")
+        .select(*SITE, "point", (F.col("cell") == home).alias("at_home"), "cell")
+    )
+    lists = (
+        site_temps(readings)
+        .join(routes, list(SITE))
+        .groupBy("dt", "cell")
+        .agg(F.sort_array(F.collect_list(F.struct("temp", *SITE, "point", "at_home"))).alias("all"))
+        .withColumn("own", F.filter("all", lambda entry: entry["at_home"]))
+        .where((F.size("all") > 1) & (F.size("own") > 0))
+    )
+    starts = F.sequence(F.lit(1), F.size("own"), F.lit(_SITES_PER_SLICE))
     checks = (
-        delivered.withColumn("own", F.when(~_is_other_site(), F.col("temp")))
-        .withColumn("other", F.when(_is_other_site(), F.col("temp")))
-        .withColumn("is_middle", is_middle)
-        .withColumn("deviation", F.round(F.abs(F.col("own") - median.over(whole)), 3))
+        lists.withColumn("start", F.explode(starts))
+        .repartition("dt", "cell", "start")
+        .select(F.inline(_deviations(F.slice("own", "start", _SITES_PER_SLICE), radius_km)))
         .groupBy(*SITE)
         .agg(
             F.count("deviation").alias("n_checked"),
@@ -93,6 +101,25 @@ def neighbor_check(
     return report.fillna(0, ["n_neighbors", "n_checked", "n_outliers"])
 
 
+def _deviations(own: Column, radius_km: float) -> Column:
+    """For each of the `own` entries, its site and its `deviation` from its neighbours in `all`."""
+    reach = geo.chord_km(F.lit(radius_km)) ** 2
+
+    def median(entries: Column) -> Column:
+        middle = (F.shiftright(F.size(entries) - less, 1) for less in (1, 0))
+        return sum(F.get(entries, index)["temp"] for index in middle) / 2
+
+    def deviation(entry: Column) -> Column:
+        def is_neighbor(other: Column) -> Column:
+            apart = sum((other["point"][axis] - entry["point"][axis]) ** 2 for axis in geo.AXES)
+            return (apart <= reach) & any_of(other[name] != entry[name] for name in SITE)
+
+        off = F.round(F.abs(entry["temp"] - let(F.filter("all", is_neighbor), median)), 3)
+        return F.struct(*(entry[name].alias(name) for name in SITE), off.alias("deviation"))
+
+    return F.transform(own, deviation)
+
+
 def nearest_sites(readings: DataFrame, count: int = 3) -> DataFrame:
     """Each site's `count` nearest other sites, exactly and however far away they are.
 
