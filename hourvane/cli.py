@@ -11,12 +11,14 @@ from pyspark.sql import SparkSession
 from hourvane.jobs import JOBS, recorded_runs, run_job
 from hourvane.operators.catalogs import MAX_LOOKBACK_DAYS
 from hourvane.plans.catalogue import plans
+from hourvane.plans.outputs import ENVIRONMENT_OPTION
 from hourvane.session import build_session
 from hourvane.settings import DEFAULT_SETTINGS_FILE, Warehouse, load_settings
 from hourvane.sources.datasets import publish
 from hourvane.sources.tables import read_catalog_files
 
 _FETCHING_JOBS = ("fetch", "ingest", "ingest-as-written")
+_KEYED_JOBS = ("get", "put", "update")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -41,12 +43,17 @@ def _job_arguments(spark: SparkSession, options: argparse.Namespace) -> dict:
     arguments = {name: value for name, value in vars(options).items() if name not in common}
     if recorded := arguments.pop("recorded", None):
         return arguments | recorded_runs(spark, recorded)
+    if "requests" in arguments:
+        return arguments | {"requests": spark.read.parquet(options.requests)}
+    if "buckets" in arguments:
+        return {"buckets": dict(bucket.split("=", 1) for bucket in options.buckets)}
     if "catalogs" in arguments:
         return arguments | {"catalogs": read_catalog_files(spark, options.catalogs)}
     return arguments
 
 
 def _run_plan(spark: SparkSession, options: argparse.Namespace) -> None:
+    spark.conf.set(ENVIRONMENT_OPTION, options.env)
     plan = plans()[options.name]
     stores = "out_dir" in inspect.signature(plan).parameters
     result = plan(spark, options.data, options.out) if stores else plan(spark, options.data)
@@ -74,6 +81,12 @@ def _parser() -> argparse.ArgumentParser:
             job.add_argument("months", nargs="+", metavar="YYYY-MM")
         if name == "ingest":
             job.add_argument("--new-fields", action="store_true", help="land undeclared numbers")
+            job.add_argument("--all-fields", action="store_true", help="also texts and nested ones")
+        if name == "list-store":
+            job.add_argument("buckets", nargs="+", metavar="NAME=URI")
+        if name in _KEYED_JOBS:
+            job.add_argument("--job-id", required=True, help="names the folders that it writes")
+            job.add_argument("--requests", required=True, help="Parquet file or folder")
         if name in _FETCHING_JOBS:
             job.add_argument("--job-id", required=True, help="a rerun under this id adds nothing")
             job.add_argument("--days", type=int, default=MAX_LOOKBACK_DAYS, help="today included")
@@ -88,5 +101,6 @@ def _parser() -> argparse.ArgumentParser:
     plan = commands.add_parser("plan", help="Run one plan over a folder of input tables.")
     plan.add_argument("name", choices=plans(), metavar="name", help="see the command 'plans'")
     plan.add_argument("--data", required=True, help="folder of input tables")
+    plan.add_argument("--env", default="dev", help="environment in the settings (default: dev)")
     plan.add_argument("--out", help="folder in which to keep the result and all that it stores")
     return parser

@@ -1,10 +1,10 @@
-"""The scheduled jobs: create the landing table, ingest the last days, run a SQL report.
+"""The scheduled jobs: create the landing table, ingest the last days, read, correct and report.
 
 Every job can be repeated safely, and every failure is raised.
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 from functools import partial
 
@@ -12,16 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourvane.functions.columns import named
-from hourvane.operators import reports
+from hourvane.operators import edits, reports
 from hourvane.operators.catalogs import MAX_LOOKBACK_DAYS, request_grid, unreadable_catalogs
-from hourvane.operators.landing import land_responses, land_with_new_fields
+from hourvane.operators.landing import land_responses, land_with_all_fields, land_with_new_fields
+from hourvane.operators.listing import committed_datasets
+from hourvane.operators.lookups import exact_lookups
 from hourvane.operators.normalize import normalized
-from hourvane.schemas import LANDING_ROW
+from hourvane.schemas import DOUBLE, LANDING_ROW
 from hourvane.session import concurrently, prepare
 from hourvane.settings import Warehouse
-from hourvane.sources.datasets import gathered, publish
+from hourvane.sources.datasets import gathered, is_committed, publish
 from hourvane.sources.keyed_table import KeyedTable
-from hourvane.sources.monthly import publish_by_month
+from hourvane.sources.monthly import keep_current
+from hourvane.sources.object_store import list_objects
 from hourvane.sources.scratch import materialize
 from hourvane.sources.specs import read_key
 from hourvane.sources.tables import read_table
@@ -29,6 +32,7 @@ from hourvane.sources.transport import (
     HttpTransport,
     ReplayTransport,
     Transport,
+    fetch_failed,
     fetch_once,
     request_outcome,
 )
@@ -37,6 +41,12 @@ logger = logging.getLogger(__name__)
 
 AS_WRITTEN_REPORTS = ("monthly_peaks_as_written", "daily_stats_as_written")
 
+# The reports that ingestion keeps current, each with the column that tells a row's month.
+_STANDING_REPORTS = {
+    "monthly_peaks": (reports.landed_monthly_peaks, "date"),
+    "daily_stats": (reports.landed_daily_stats, "day"),
+}
+
 
 def create(spark: SparkSession, warehouse: Warehouse) -> KeyedTable:
     """Create the empty landing table from its specs. An existing table is left untouched."""
@@ -64,7 +74,8 @@ def fetch(
     name starts and lookbacks yourself. The default transport calls the configured service. A job
     id fetches once: used again, it returns the answers of its first use.
 
-    Failed requests are set aside. More than `max_failed_share` of them is an outage and raises.
+    Failed requests are set aside. More than `max_failed_share` of them is an outage and raises;
+    a retry under the same job id then asks again for just the failed ones.
     """
     settings = warehouse.settings
     if runs is None:
@@ -72,18 +83,19 @@ def fetch(
     if transport is None:
         transport = HttpTransport(settings.service_key_variable, settings.concurrent_requests)
     requests = request_grid(runs, catalogs, settings.endpoint)
+    path = warehouse.answers(job_id)
+    is_retry = is_committed(spark, path)
     answers, _ = concurrently(
         spark,
-        lambda: fetch_once(requests, transport, warehouse.answers(job_id)),
+        lambda: fetch_once(requests, transport, path),
         lambda: publish(unreadable_catalogs(catalogs), warehouse.quarantine("catalogs", job_id)),
     )
+    if is_retry and _outage(answers, max_failed_share):
+        answers = fetch_failed(answers, settings.endpoint, transport, path)
     failed = answers.where(request_outcome() != "ok").withColumn("reason", request_outcome())
-    failed = publish(failed, warehouse.quarantine("requests", job_id))
-    if max_failed_share is not None:
-        n_failed, n_requests = failed.count(), answers.count()
-        logger.info("%d of %d requests failed", n_failed, n_requests)
-        if n_failed > max_failed_share * n_requests:
-            raise ConnectionError(f"{n_failed} of {n_requests} requests failed; use a new job id")
+    publish(failed, warehouse.quarantine("requests", job_id))
+    if outage := _outage(answers, max_failed_share):
+        raise outage
     return answers
 
 
@@ -93,29 +105,35 @@ def ingest(
     job_id: str,
     answers: DataFrame | None = None,
     new_fields: bool = False,
+    all_fields: bool = False,
     **fetch_arguments,
 ) -> dict[str, DataFrame]:
     """Fetch, land the new hours, and publish monthly peaks and daily statistics.
 
     Takes the arguments of `fetch`, or `answers` that are already there. With `new_fields`, numbers
-    that the service sends beyond the declared measures land too, in columns of their own. Both
-    reports cover the whole landing table and replace their earlier versions. Returns them by name,
-    as read back.
+    that the service sends beyond the declared measures land too, in columns of their own, and with
+    `all_fields` also texts and nested leaves. Both reports cover the whole landing table, but only
+    the months that changed are computed again. Returns them by name, as read back.
     """
     table = KeyedTable.open(spark, warehouse.landing)
     if answers is None:
         answers = fetch(spark, warehouse, job_id, **fetch_arguments)
-    land = land_with_new_fields if new_fields else land_responses
+    if all_fields:
+        land = land_with_all_fields
+    else:
+        land = land_with_new_fields if new_fields else land_responses
     land(answers, table, warehouse.quarantine("rows", job_id))
-    landed = table.read()
-    peaks = reports.landed_monthly_peaks(landed)
-    stats = reports.daily_stats(landed, F.substring("locationtime", 1, 10)).drop("n_readings")
-    published = concurrently(
-        spark,
-        lambda: publish_by_month(peaks, warehouse.report("monthly_peaks"), "date"),
-        lambda: publish_by_month(stats, warehouse.report("daily_stats"), "day"),
-    )
-    return dict(zip(("monthly_peaks", "daily_stats"), published))
+    return refresh(spark, warehouse)
+
+
+def refresh(spark: SparkSession, warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Bring monthly peaks and daily statistics up to date with the landing table."""
+    table = KeyedTable.open(spark, warehouse.landing)
+    steps = [
+        partial(keep_current, table, compute, warehouse.report(name), time_column)
+        for name, (compute, time_column) in _STANDING_REPORTS.items()
+    ]
+    return dict(zip(_STANDING_REPORTS, concurrently(spark, *steps)))
 
 
 def ingest_as_written(
@@ -159,13 +177,50 @@ def compact(spark: SparkSession, warehouse: Warehouse, months: Sequence[str]) ->
     table.replace_periods(table.read_months(months))
 
 
+def get(spark: SparkSession, warehouse: Warehouse, job_id: str, requests: DataFrame) -> DataFrame:
+    """Look up landed rows by key, reading only the periods asked for, and store the answers."""
+    table = KeyedTable.open(spark, warehouse.landing)
+    answers = exact_lookups(requests, table.read_periods_of(requests), table.key)
+    return publish(answers, warehouse.lookups(job_id))
+
+
+def put(spark: SparkSession, warehouse: Warehouse, job_id: str, requests: DataFrame) -> DataFrame:
+    """Insert or replace whole landed rows; a column that the table lacks is added to it."""
+    table = KeyedTable.open(spark, warehouse.landing)
+    accepted = edits.accept_puts(requests, table.key, warehouse.quarantine("puts", job_id))
+    return edits.apply_puts(accepted, table)
+
+
+def update(
+    spark: SparkSession, warehouse: Warehouse, job_id: str, requests: DataFrame
+) -> DataFrame:
+    """Set single numeric fields of landed rows; requests for other fields are set aside."""
+    table = KeyedTable.open(spark, warehouse.landing)
+    gained = [n for n, kind in table.columns.items() if kind == DOUBLE and n not in LANDING_ROW]
+    fields = list(dict.fromkeys([*edits.EDITABLE_FIELDS, *gained]))
+    quarantine = warehouse.quarantine("updates", job_id)
+    accepted = edits.accept_updates(requests, table.key, fields, quarantine)
+    return edits.apply_updates(accepted, table, fields)
+
+
+def list_store(spark: SparkSession, warehouse: Warehouse, buckets: Mapping[str, str]) -> DataFrame:
+    """List the files in some buckets, and publish that listing and the finished datasets in it."""
+    objects = publish(list_objects(spark, buckets), warehouse.report("store_objects"))
+    return publish(committed_datasets(objects), warehouse.report("committed_datasets"))
+
+
 JOBS: dict[str, Callable] = {
     "create": create,
     "fetch": fetch,
     "ingest": ingest,
     "ingest-as-written": ingest_as_written,
     "report": report,
+    "refresh": refresh,
     "compact": compact,
+    "get": get,
+    "put": put,
+    "update": update,
+    "list-store": list_store,
 }
 
 
@@ -188,6 +243,15 @@ def recorded_runs(spark: SparkSession, data_dir: str) -> dict:
     }
 
 
+def _outage(answers: DataFrame, max_failed_share: float | None) -> ConnectionError | None:
+    if max_failed_share is None:
+        return None
+    n_failed, n_requests = answers.agg(F.count_if(request_outcome() != "ok"), F.count("*")).first()
+    message = f"{n_failed} of {n_requests} requests failed"
+    logger.info(message)
+    return ConnectionError(message) if n_failed > max_failed_share * n_requests else None
+
+
 def _runs_starting_now(catalogs: DataFrame, days: int) -> DataFrame:
     if not 1 <= days <= MAX_LOOKBACK_DAYS:
         raise ValueError(f"the service serves 1 to {MAX_LOOKBACK_DAYS} days, not {days}")

@@ -1,9 +1,8 @@
 """Writing in small batches: all-or-nothing commits, and tokens that make a rewrite harmless."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +19,6 @@ from hourvane.sources.scratch import materialize
 
 BATCH_ROWS = 25
 
-# The keys of this many batches take some 100 MB in one task.
-MAX_BATCHES_PER_TASK = 20_000
-
 TOKEN_LEDGER = {"token": TEXT, "load_id": LONG, "digest": LONG}
 
 # What two batches must agree in, row by row, for one to be a replay of the other.
@@ -71,19 +67,15 @@ def land_atomically(
 
 
 def batch_outcomes(
-    rows: DataFrame,
-    batch: Sequence[str],
-    key: Sequence[str],
-    stored: DataFrame,
-    task_limit: int = MAX_BATCHES_PER_TASK,
+    rows: DataFrame, batch: Sequence[str], key: Sequence[str], stored: DataFrame
 ) -> DataFrame:
     """Each batch's `n_rows` and `outcome`, as if they were applied one by one in `batch` order.
 
     The outcome is the first that holds of 'bad_key', 'repeated_key', 'conflict' (with a stored
     key or an earlier committed batch) and 'committed'. A cancelled batch blocks no later one, so
     fates depend on each other. They are settled in parallel passes, of which the first decides
-    most. A long chain of batches waiting on one another would need a pass per link, so once no
-    more than `task_limit` are left, one task goes through those in order.
+    most. Each later one reads only the batches that still wait, and settles at least the first two
+    of every chain of them.
     """
     taken = stored.select(*key, F.lit(True).alias("is_stored"))
     keys = F.collect_list(F.struct(*key))
@@ -102,14 +94,9 @@ def batch_outcomes(
         batches = materialize(batches, "batches")
         settled.append(batches.where(F.col("outcome").isNotNull()))
         waiting = batches.where(F.col("outcome").isNull()).drop("outcome")
-        n_waiting = waiting.count()
-        if not n_waiting:
+        if waiting.isEmpty():
             break
-        if len(settled) > 1 and n_waiting <= task_limit:
-            in_order = waiting.repartition(1).sortWithinPartitions("batch")
-            batches = in_order.mapInArrow(_settle_in_order, batches.schema)
-        else:
-            batches = waiting.join(_settle_front(waiting), "batch", "left")
+        batches = _settle_front(waiting)
     everything = reduce(DataFrame.unionByName, settled)
     return everything.select("batch.*", F.size("keys").alias("n_rows"), "outcome")
 
@@ -124,22 +111,10 @@ def _settle_front(waiting: DataFrame) -> DataFrame:
         .where(F.size("keys") == F.col("first.n_keys"))
         .select(F.col("first.batch").alias("winner"), F.explode("keys").alias("key"))
     )
-    outcome = F.when(F.col("batch") == F.col("winner"), "committed").otherwise("conflict")
-    return claims.join(won, "key").select("batch", outcome.alias("outcome")).distinct()
-
-
-def _settle_in_order(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    taken = set()
-
-    def apply(keys: list[dict]) -> str:
-        claimed = {tuple(key.values()) for key in keys}
-        if not taken.isdisjoint(claimed):
-            return "conflict"
-        taken.update(claimed)
-        return "committed"
-
-    for chunk in chunks:
-        yield chunk.append_column("outcome", pa.array(map(apply, chunk["keys"].to_pylist())))
+    wins = F.bool_or(F.col("batch") == F.col("winner"))
+    outcome = F.when(wins, "committed").when(~wins, "conflict")
+    by_batch = claims.join(won, "key", "left").groupBy("batch")
+    return by_batch.agg(F.collect_list("key").alias("keys"), outcome.alias("outcome"))
 
 
 def load_with_tokens(
@@ -151,14 +126,20 @@ def load_with_tokens(
     it. That batch is 'applied'. Another batch with the token is 'replayed' if it has the same
     content and a 'mismatch' if not, which exposes a reused job id; neither has any effect. Rows
     are stored before their tokens, so a rerun repairs a stop in between.
+
+    The load's ranges of tokens and reading ids reach both scans, which skip the files outside them.
     """
     # The hash skips nulls, so where they stand is hashed as well.
     content = F.xxhash64(*BATCH_CONTENT, *[F.isnull(name) for name in BATCH_CONTENT])
     hashed = readings.select("reading_id", "load_id", "job_id", content.alias("content"))
     batched = assign_batches(hashed.distinct(), ["load_id", "job_id"], ["reading_id"], batch_rows)
     batches = materialize(_digest_batches(batched), "batches")
+    last_id = F.max(F.array_max("reading_ids"))
+    ranges = batches.agg(F.min("token"), F.max("token"), F.min("first_reading_id"), last_id).first()
+    recorded = ledger.read().where(F.col("token").between(*ranges[:2]))
+    stored = table.read().where(F.col("reading_id").between(*ranges[2:]))
     claims = batches.select(*TOKEN_LEDGER, F.lit(1).alias("seniority")).unionByName(
-        ledger.read().withColumn("seniority", F.lit(0))
+        recorded.join(batches, "token", "left_semi").withColumn("seniority", F.lit(0))
     )
     holders = first_per_key(claims, ["token"], ["seniority", "load_id"]).select(
         "token", F.struct("load_id", "digest").alias("holder")
@@ -174,8 +155,9 @@ def load_with_tokens(
     applied = fates.where(F.col("outcome") == "applied")
     members = applied.select("token", F.explode("reading_ids").alias("reading_id"))
     once = drop_copies(readings, "reading_id")
-    table.insert_absent(once.join(members.hint("merge"), "reading_id"))
-    ledger.insert_absent(applied)
+    absent = members.join(stored, "reading_id", "left_anti")
+    table.append(once.join(absent.hint("merge"), "reading_id"))
+    ledger.append(applied.join(recorded, "token", "left_anti"))
     return fates.drop("digest", "reading_ids")
 
 

@@ -55,16 +55,19 @@ def request_grid(runs: DataFrame, catalogs: DataFrame, endpoint: str) -> DataFra
     is null or too long means the service's limit. The `url` never holds the service key; the
     transport adds it at the last moment.
     """
-    address = F.concat(
-        F.lit(f"{endpoint}?lat="), plain_text("lat"), F.lit("&lon="), plain_text("lon")
-    )
-    places = positions(catalogs).drop("city").distinct().withColumn("address", address)
+    places = positions(catalogs).drop("city").distinct()
     days = F.least("lookback_days", F.lit(MAX_LOOKBACK_DAYS))
     return (
         runs.where(days >= 1)
         .join(places, "catalog_id")
         .withColumn("day_offset", F.explode(F.sequence(F.lit(0), days - 1)))
         .withColumn("dt", epoch_seconds("started_at") - F.col("day_offset") * DAY)
-        .withColumn("url", F.concat("address", F.lit("&dt="), F.col("dt").cast("string")))
+        .withColumn("url", request_url(endpoint))
         .select("run_id", *SITE, "day_offset", "dt", "url")
     )
+
+
+def request_url(endpoint: str) -> Column:
+    """The address that asks for a row's `lat`, `lon` and `dt`."""
+    position = (F.lit(f"{endpoint}?lat="), plain_text("lat"), F.lit("&lon="), plain_text("lon"))
+    return F.concat(*position, F.lit("&dt="), F.col("dt").cast("string"))

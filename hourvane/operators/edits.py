@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourvane.functions.columns import named
 from hourvane.functions.nested import prune_empty
 from hourvane.operators.landing import has_key
 from hourvane.operators.ordering import last_per_key
-from hourvane.schemas import DOUBLE, LANDING_ROW
+from hourvane.schemas import DOUBLE
 from hourvane.sources.datasets import publish
 from hourvane.sources.keyed_table import KeyedTable, replace_rows
 from hourvane.sources.scratch import materialize
@@ -23,8 +24,8 @@ def accept_puts(puts: DataFrame, key: Sequence[str], quarantine_path: str) -> Da
     """The puts that have a key, with zeros and empty strings made null. The rest is set aside."""
     keyed = has_key(puts, key)
     publish(puts.where(~keyed).withColumn("reason", F.lit("no_key")), quarantine_path)
-    values = {name: data_type for name, data_type in LANDING_ROW.items() if name not in key}
-    pruned = {name: prune_empty(F.col(name), data_type) for name, data_type in values.items()}
+    values = [field for field in puts.schema if field.name not in (*key, *PUT_ORDER)]
+    pruned = {field.name: prune_empty(named(field.name), field.dataType) for field in values}
     return puts.where(keyed).withColumns(pruned)
 
 
@@ -44,8 +45,10 @@ def accept_updates(
 def apply_puts(puts: DataFrame, table: KeyedTable) -> DataFrame:
     """Let each key's latest accepted put insert or replace its whole row.
 
-    Returns the keys that were put, and whether each `existed` before.
+    A column that only the puts have is added to the table, so reopen it afterwards. Returns the
+    keys that were put, and whether each `existed` before.
     """
+    table = _widened_for(puts, table)
     latest = last_per_key(puts, table.key, PUT_ORDER)
     changes = materialize(_mark_existing(latest, table.read_periods_of(puts), table.key), "puts")
     table.upsert(changes)
@@ -74,7 +77,7 @@ def apply_edits(
     A put undoes all that came before it, so the log is not replayed edit by edit. A key's result
     is its last put, overlaid with the last update of each field issued at or after that put.
     """
-    table = table.add_columns(dict.fromkeys(fields, DOUBLE))
+    table = _widened_for(puts, table).add_columns(dict.fromkeys(fields, DOUBLE))
     key = table.key
     last_puts = last_per_key(puts, key, PUT_ORDER)
     put_times = puts.groupBy(*key).agg(F.max("issued_at").alias("put_at"))
@@ -99,6 +102,10 @@ def count_edits(puts: DataFrame, updates: DataFrame, key: Sequence[str]) -> Data
     return edits.distinct().groupBy(*key).agg(F.count("*").alias("n_edits"))
 
 
+def _widened_for(puts: DataFrame, table: KeyedTable) -> KeyedTable:
+    return table.add_columns({f.name: f.dataType for f in puts.schema if f.name not in PUT_ORDER})
+
+
 def _latest_updates(updates: DataFrame, key: Sequence[str]) -> DataFrame:
     return last_per_key(updates, [*key, "field_name"], UPDATE_ORDER)
 

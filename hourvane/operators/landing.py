@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from hourvane.functions.clock import DAY, is_on_calendar, parse_utc_text
 from hourvane.functions.columns import all_of
 from hourvane.functions.numbers import finite_or_null, floor_div, is_finite
-from hourvane.operators.normalize import ARRIVAL, rejected, unpack_responses, usable
+from hourvane.operators.documents import element_values
+from hourvane.operators.normalize import ARRIVAL, COLUMN_NAME, rejected, unpack_responses, usable
 from hourvane.operators.ordering import first_per_key
 from hourvane.operators.readings import with_time_labels
 from hourvane.schemas import DOUBLE, LANDING_ROW, TEXT
@@ -17,9 +18,6 @@ from hourvane.sources.datasets import publish
 from hourvane.sources.keyed_table import KeyedTable
 from hourvane.sources.scratch import materialize
 
-# More new fields than this in one load point to ids used as member names, not to new measures.
-MAX_NEW_COLUMNS = 1000
-
 
 def has_key(rows: DataFrame, key: Sequence[str]) -> Column:
     """Whether no key column is null, empty, non-finite or off the calendar. Never null itself."""
@@ -107,9 +105,7 @@ def land_with_new_fields(
     the new columns. Returns the widened table.
     """
     added = additions(responses, table, quarantine_path, new_numbers=True)
-    found = added.select(F.explode(F.map_keys("new_numbers"))).distinct().take(MAX_NEW_COLUMNS + 1)
-    if len(found) > MAX_NEW_COLUMNS:
-        raise ValueError(f"the load brings more than {MAX_NEW_COLUMNS} new fields")
+    found = added.select(F.explode(F.map_keys("new_numbers"))).distinct().collect()
     names = sorted(row[0] for row in found)
     widened = table.add_columns(dict.fromkeys(names, DOUBLE))
     numbers = [F.col("new_numbers")[name].alias(name) for name in names]
@@ -117,6 +113,32 @@ def land_with_new_fields(
     return widened
 
 
+def land_with_all_fields(
+    responses: DataFrame, table: KeyedTable, quarantine_path: str
+) -> KeyedTable:
+    """Like `land_with_new_fields`, but texts and nested leaves such as `snow1h` land as well.
+
+    A new column holds doubles if the load brings only numbers for it, and text otherwise. A text is
+    null in a column that already holds doubles.
+    """
+    added = additions(responses, table, quarantine_path)
+    winning = responses.join(added.select("response_id").distinct(), "response_id", "left_semi")
+    values = materialize(
+        element_values(winning, skip=LANDING_ROW)
+        .where(F.col("name").rlike(COLUMN_NAME))
+        .join(added, list(ARRIVAL), "left_semi"),
+        "values",
+    )
+    kinds = values.groupBy("name").agg(F.count("text") > 0).collect()
+    types = {name: TEXT if has_text else DOUBLE for name, has_text in sorted(kinds)}
+    widened = table.add_columns(types)
+    entry = F.struct("name", F.coalesce("text", F.col("number").cast(TEXT)))
+    extras = values.groupBy(*ARRIVAL).agg(F.map_from_entries(F.collect_list(entry)).alias("extras"))
+    columns = [F.col("extras")[name].try_cast(widened.columns[name]).alias(name) for name in types]
+    widened.append(added.join(extras, list(ARRIVAL), "left").select(*LANDING_ROW, *columns))
+    return widened
+
+
 def backfill(readings: DataFrame, table: KeyedTable, quarantine_path: str) -> None:
     """Load archived readings under the table's key, whichever columns that is made of.
 

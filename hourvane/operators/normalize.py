@@ -32,6 +32,9 @@ WITHOUT_ELEMENTS = ("no_body", "malformed", "no_hourly", "empty_hourly")
 # The order in which hourly elements reached us.
 ARRIVAL = ("response_id", "position")
 
+# The names under which an undeclared field may become a column.
+COLUMN_NAME = r"\A[a-z0-9_]+\z"
+
 # The members of an hourly element that suffice for work on temperatures alone.
 TIME_AND_TEMP = ("dt", "temp")
 
@@ -154,7 +157,7 @@ def _new_numbers() -> Column:
     """For each hourly element of a body, its numbers under names that could be new columns."""
 
     def is_new(name: Column, _: Column) -> Column:
-        return ~name.isin(*LANDING_ROW) & name.rlike(r"\A[a-z0-9_]+\z")
+        return ~name.isin(*LANDING_ROW) & name.rlike(COLUMN_NAME)
 
     def numbers(element: Column) -> Column:
         new = F.transform_values(F.map_filter(element, is_new), lambda _, v: typed(v, DOUBLE))

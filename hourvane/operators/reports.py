@@ -15,7 +15,6 @@ from hourvane.functions.clock import (
     year_month,
 )
 from hourvane.functions.numbers import is_finite
-from hourvane.operators.ordering import contenders
 from hourvane.operators.readings import zone_temps
 from hourvane.operators.skew import splittable_join
 from hourvane.schemas import ZONE
@@ -28,13 +27,12 @@ _VIEW_LOCK = Lock()
 def at_zone_maximum(rows: DataFrame, period: Column) -> DataFrame:
     """The rows that hold the highest finite `temp` of their zone and period, ties included.
 
-    The maxima are aggregated and joined to the few rows that lead in their input partition. A
-    ranking window would gather all ties, and with them all copies of a reading, in one task.
+    The maxima are aggregated and joined back. A ranking window would gather all ties, and with them
+    all copies of a reading, in one task.
     """
     dated = rows.where(is_finite("temp")).withColumn("_period", period)
     maxima = dated.groupBy(ZONE, "_period").agg(F.max("temp").alias("temp"))
-    leaders = contenders(dated, [ZONE, "_period"], F.desc("temp"))
-    return splittable_join(leaders, maxima, [ZONE, "_period", "temp"], "left_semi").drop("_period")
+    return splittable_join(dated, maxima, [ZONE, "_period", "temp"], "left_semi").drop("_period")
 
 
 def monthly_peaks(readings: DataFrame) -> DataFrame:
@@ -74,6 +72,11 @@ def daily_stats(rows: DataFrame, day: Column) -> DataFrame:
     )
 
 
+def landed_daily_stats(landed: DataFrame) -> DataFrame:
+    """The published form of `daily_stats` for a landing table."""
+    return daily_stats(landed, F.substring("locationtime", 1, 10)).drop("n_readings")
+
+
 def _temp_totals() -> list[Column]:
     return [
         F.count("*").alias("n"),

@@ -11,10 +11,14 @@ from hourvane.sources.tables import read_table
 # The job id under which the plans file their raw answers and quarantined rows.
 JOB_ID = "plan"
 
+# The session option that names the environment whose settings the plans use.
+ENVIRONMENT_OPTION = "spark.hourvane.environment"
+
 
 def open_warehouse(spark: SparkSession, out_dir: str | None) -> Warehouse:
-    """A warehouse with the default settings at `out_dir`, or else in a new scratch folder."""
-    return Warehouse(out_dir or scratch_folder(spark, "warehouse"), load_settings())
+    """The warehouse of the session's environment at `out_dir`, or else in a new scratch folder."""
+    settings = load_settings(spark.conf.get(ENVIRONMENT_OPTION, "dev"))
+    return Warehouse(out_dir or scratch_folder(spark, "warehouse"), settings)
 
 
 def seeded_landing(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> KeyedTable:

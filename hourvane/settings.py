@@ -28,6 +28,7 @@ class Settings:
     attributes_file: Path
     key_file: Path
     reports: dict[str, SqlReport]
+    state_partitions: int = 200
 
 
 def load_settings(environment: str = "dev", file: Path = DEFAULT_SETTINGS_FILE) -> Settings:
@@ -63,6 +64,10 @@ class Warehouse:
         """Where a job's raw answers are."""
         return f"{self.root}/answers/job_id={quote(job_id, safe='')}"
 
+    def lookups(self, job_id: str) -> str:
+        """Where the rows are that a job looked up."""
+        return f"{self.root}/lookups/job_id={quote(job_id, safe='')}"
+
     def quarantine(self, kind: str, job_id: str) -> str:
         """Where a job sets aside one kind of input that it cannot use."""
         return f"{self.root}/quarantine/{kind}/job_id={quote(job_id, safe='')}"

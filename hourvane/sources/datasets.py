@@ -1,7 +1,8 @@
 """Publishing Parquet datasets, and finding and reading them again."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +10,14 @@ from pyspark.sql.types import StructType
 
 from hourvane.functions.columns import named
 from hourvane.sources import filesystem
+from hourvane.sources.scratch import materialize, scratch_scope
 
 SUCCESS_MARKER = "_SUCCESS"
 
-# What Spark leaves directly inside a dataset: data files, partition folders and its own markers.
-_DATASET_ENTRY = re.compile(r"part-.*|[^=]+=.*|_SUCCESS|_temporary|\.spark-staging-.*|\..*\.crc")
+# What lies directly inside a dataset: data files, partition folders, markers and bookkeeping.
+_DATASET_ENTRY = re.compile(
+    r"part-.*|[^=]+=.*|_SUCCESS|_sources|_temporary|\.spark-staging-.*|\..*\.crc"
+)
 
 _JSON_OPTIONS = {
     "compression": "gzip",
@@ -29,13 +33,16 @@ def gathered(rows: DataFrame, *by: Column) -> DataFrame:
     A small group then makes one file rather than one per task. Unlike `repartition`, this still
     spreads a large group over as many tasks as its size calls for.
     """
-    groups = {f"_group_{index}": value for index, value in enumerate(by)}
-    return rows.withColumns(groups).hint("rebalance", *groups).drop(*groups) if by else rows
+    if not by:
+        return rows
+    groups = {f"group_{uuid4().hex}": value for value in by}
+    return rows.withColumns(groups).hint("rebalance", *groups).drop(*groups)
 
 
 def read_dataset(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a dataset back. Partition columns keep their declared type and position."""
-    return spark.read.schema(schema).parquet(path).select(*map(named, schema.names))
+    rows = spark.read.schema(schema).parquet(path)
+    return rows if rows.columns == schema.names else rows.select(*map(named, schema.names))
 
 
 def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
@@ -43,32 +50,46 @@ def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     for name in filesystem.children(rows.sparkSession, path):
         if not _DATASET_ENTRY.fullmatch(name):
             raise FileExistsError(f"{path} holds {name!r}, so it is not a dataset to replace")
+    if is_committed(rows.sparkSession, path):
+        rows = materialize(rows, "draft")
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 
+@scratch_scope()
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace a whole dataset, stale partitions included, and return it as read back.
 
-    The success marker appears last, so a dataset without one is unfinished. Rows that fall in
-    many partitions should be `gathered` first.
+    An earlier version stays until all new rows are computed and safely stored elsewhere, so a query
+    that fails leaves it readable, and `rows` may be derived from it. The success marker appears
+    last, so a dataset without one is unfinished. Rows that fall in many partitions should be
+    `gathered` first.
     """
     _replacing(rows, path).partitionBy(*partition_by).parquet(path)
     return read_dataset(rows.sparkSession, path, rows.schema)
 
 
+@scratch_scope()
 def publish_json(rows: DataFrame, path: str) -> None:
     """Replace a dataset of gzipped JSON lines, with null members spelled out."""
     _replacing(rows, path).options(**_JSON_OPTIONS).json(path)
 
 
-def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+def replace_partitions(
+    rows: DataFrame, path: str, partition_by: Sequence[str], covering: Iterable[str] = ()
+) -> None:
     """Replace the partitions that `rows` fall in and leave the files of all others alone.
 
     The new files are staged and swapped in only after every task has succeeded, so `rows` may
-    be computed from the partitions they replace and a failed job changes nothing.
+    be computed from the partitions they replace and a failed job changes nothing. Of the partition
+    folders in `covering`, those that get no row are emptied.
     """
+    spark = rows.sparkSession
+    before = {folder: filesystem.version(spark, folder) for folder in covering}
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*partition_by).parquet(path)
+    for folder, version in before.items():
+        if version and filesystem.version(spark, folder) == version:
+            publish(rows.drop(*partition_by).limit(0), folder)
 
 
 def is_committed(spark: SparkSession, path: str) -> bool:

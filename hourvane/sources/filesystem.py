@@ -1,5 +1,8 @@
 """Metadata operations on any file system that Hadoop can reach. No rows pass through here."""
 
+import json
+import re
+from hashlib import sha256
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -25,6 +28,19 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def version(spark: SparkSession, folder: str) -> str:
+    """A digest of the names, sizes and times of what lies directly inside a folder.
+
+    It takes a few calls into the JVM however many entries there are.
+    """
+    system, location = _resolve(spark, folder)
+    if not system.exists(location):
+        return ""
+    entries = spark._jvm.scala.Predef.genericWrapArray(system.listStatus(location)).mkString("\n")
+    stable = sorted(re.sub(r"access_time=\d+", "", entries).split("\n"))
+    return sha256("\n".join(stable).encode()).hexdigest()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a Hadoop glob."""
     system, location = _resolve(spark, pattern)
@@ -82,3 +98,19 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     finally:
         stream.close()
     move(spark, draft, path)
+
+
+def latest_record(spark: SparkSession, folder: str) -> dict | None:
+    """The record that `append_record` last put into a folder, or None."""
+    names = _records(spark, folder)
+    return json.loads(read_text(spark, f"{folder}/{names[-1]}")) if names else None
+
+
+def append_record(spark: SparkSession, folder: str, record: dict) -> None:
+    """Add the next of a folder's numbered JSON files. Earlier ones are never touched."""
+    number = len(_records(spark, folder)) + 1
+    create_text(spark, f"{folder}/{number:06d}.json", json.dumps(record))
+
+
+def _records(spark: SparkSession, folder: str) -> list[str]:
+    return [name for name in children(spark, folder) if name.endswith(".json")]

@@ -1,6 +1,5 @@
 """A Parquet table whose writers keep one row per key."""
 
-import json
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
@@ -14,13 +13,16 @@ from hourvane.functions.columns import named
 from hourvane.operators.ordering import last_per_key
 from hourvane.schemas import TEXT, struct_of
 from hourvane.sources import filesystem
-from hourvane.sources.datasets import gathered, publish, replace_partitions
+from hourvane.sources.datasets import gathered, replace_partitions
 
-PERIOD = "table_period"
+# The partition column. With its hyphen it cannot clash with a field that the service sends.
+PERIOD = "table-period"
+# Its name in tables whose layout does not state one.
+_UNSTATED_PERIOD = "table_period"
+UNDATED = "undated"
 
 # How much of the time column's text names a partition.
 _GRAINS = {"month": r"^\d{4}-[01]\d", "day": r"^\d{4}-[01]\d-[0-3]\d"}
-_UNDATED = "undated"
 _LAYOUTS = "_layout"
 
 
@@ -39,6 +41,7 @@ class KeyedTable:
     key: list[str]
     time_column: str | None
     grain: str
+    period_column: str = PERIOD
 
     @classmethod
     def create(
@@ -57,19 +60,19 @@ class KeyedTable:
             raise ValueError(f"the time column {time_column!r} must be part of the key")
         if grain not in _GRAINS:
             raise ValueError(f"the grain must be one of {sorted(_GRAINS)}, not {grain!r}")
-        if _layout_files(spark, path):
+        if filesystem.latest_record(spark, f"{path}/{_LAYOUTS}"):
             return cls.open(spark, path)
         return cls(spark, path, dict(columns), list(key), time_column, grain)._record_layout()
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Self:
         """Open an existing table from what is stored at `path` alone."""
-        files = _layout_files(spark, path)
-        if not files:
+        layout = filesystem.latest_record(spark, f"{path}/{_LAYOUTS}")
+        if not layout:
             raise FileNotFoundError(f"there is no keyed table at {path}")
-        layout = json.loads(filesystem.read_text(spark, f"{path}/{_LAYOUTS}/{files[-1]}"))
         columns = {field.name: field.dataType for field in StructType.fromJson(layout["schema"])}
-        return cls(spark, path, columns, layout["key"], layout["time_column"], layout["grain"])
+        table = cls(spark, path, columns, layout["key"], layout["time_column"], layout["grain"])
+        return replace(table, period_column=layout.get("period_column", _UNSTATED_PERIOD))
 
     def add_columns(self, columns: dict[str, DataType]) -> Self:
         """Widen the table without rewriting it. Earlier rows read as null in the new columns."""
@@ -93,18 +96,22 @@ class KeyedTable:
 
     def read_days(self, days: Collection[date | None]) -> DataFrame:
         """The stored rows of these days, in a table whose time column is a date."""
-        starts = [str(day or _UNDATED) for day in days]
+        starts = [str(day or UNDATED) for day in days]
         periods = {p for p in self._stored_periods() if any(s.startswith(p) for s in starts)}
         day = named(self.time_column)
         return self._read(periods).where(day.isin(*filter(None, days)) | day.isNull())
 
+    def versions(self) -> dict[str, str]:
+        """For each stored period, a text that changes with every write to it. No file is opened."""
+        return {p: filesystem.version(self.spark, self._folder(p)) for p in self._stored_periods()}
+
     def absent(self, rows: DataFrame) -> DataFrame:
         """Those of `rows` whose key is not stored."""
         return rows.join(self.read_periods_of(rows), self.key, "left_anti")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys are known to be distinct and absent."""
-        self._arranged(rows).write.parquet(self.path, mode="append", partitionBy=PERIOD)
+        self._arranged(rows).write.parquet(self.path, mode="append", partitionBy=self.period_column)
 
     def insert_absent(self, rows: DataFrame) -> None:
         """Of rows with distinct keys, add those that are absent. Stored rows never change.
@@ -119,17 +126,13 @@ class KeyedTable:
         If any task fails for good, the table stays as it was. Otherwise DataFrames that were read
         from those periods earlier are stale.
         """
-        replace_partitions(self._arranged(rows), self.path, [PERIOD])
+        replace_partitions(self._arranged(rows), self.path, [self.period_column])
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the periods that `changes` fall in by `combine(their stored rows)`."""
         periods = self._stored_periods_of(changes)
-        files = {f: filesystem.children(self.spark, f) for f in map(self._folder, periods)}
-        self.replace_periods(combine(self._read(periods)))
-        # Spark leaves a partition alone if no row falls in it, but here that means it is emptied.
-        for folder, before in files.items():
-            if filesystem.children(self.spark, folder) == before:
-                publish(self._read(set()), folder)
+        merged = self._arranged(combine(self._read(periods)))
+        replace_partitions(merged, self.path, [self.period_column], map(self._folder, periods))
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace whole rows, given with distinct keys."""
@@ -146,7 +149,7 @@ class KeyedTable:
 
     def _stored_periods(self) -> set[str]:
         entries = [name.partition("=") for name in filesystem.children(self.spark, self.path)]
-        return {value for name, _, value in entries if name == PERIOD}
+        return {value for name, _, value in entries if name == self.period_column}
 
     def _stored_periods_of(self, rows: DataFrame) -> set[str]:
         periods = self._stored_periods()
@@ -155,7 +158,7 @@ class KeyedTable:
         return periods
 
     def _folder(self, period: str) -> str:
-        return f"{self.path}/{PERIOD}={period}"
+        return f"{self.path}/{self.period_column}={period}"
 
     def _read(self, periods: set[str]) -> DataFrame:
         if not periods:
@@ -166,9 +169,9 @@ class KeyedTable:
 
     def _period(self) -> Column:
         if self.time_column is None:
-            return F.lit(_UNDATED)
+            return F.lit(UNDATED)
         prefix = F.regexp_substr(named(self.time_column).cast(TEXT), F.lit(_GRAINS[self.grain]))
-        return F.coalesce(prefix, F.lit(_UNDATED))
+        return F.coalesce(prefix, F.lit(UNDATED))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Exactly the table's columns, null where `rows` lacks one."""
@@ -181,31 +184,27 @@ class KeyedTable:
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """The rows as they are written: with their period, and each day's rows together."""
-        placed = self._conform(rows).withColumn(PERIOD, self._period())
+        placed = self._conform(rows).withColumn(self.period_column, self._period())
         if self.time_column is None:
             return placed
         return gathered(placed, F.substring(named(self.time_column).cast(TEXT), 1, 10))
 
     def _record_layout(self) -> Self:
-        if PERIOD in self.columns:
-            raise ValueError(f"the column name {PERIOD!r} is reserved for the partition")
+        if self.period_column in map(str.lower, self.columns):
+            raise ValueError(f"the name {self.period_column!r} is reserved for the partition")
+        if len(set(map(str.lower, self.columns))) < len(self.columns):
+            raise ValueError("column names must differ by more than their case")
         layout = {
             "schema": struct_of(self.columns).jsonValue(),
             "key": self.key,
             "time_column": self.time_column,
             "grain": self.grain,
+            "period_column": self.period_column,
         }
-        number = len(_layout_files(self.spark, self.path)) + 1
-        file = f"{self.path}/{_LAYOUTS}/{number:06d}.json"
-        filesystem.create_text(self.spark, file, json.dumps(layout))
+        filesystem.append_record(self.spark, f"{self.path}/{_LAYOUTS}", layout)
         return self
 
 
 def replace_rows(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """`stored` with `rows` put in whole: a column that they lack or leave null is erased."""
     return stored.join(rows, list(key), "left_anti").unionByName(rows, allowMissingColumns=True)
-
-
-def _layout_files(spark: SparkSession, path: str) -> list[str]:
-    names = filesystem.children(spark, f"{path}/{_LAYOUTS}")
-    return [name for name in names if name.endswith(".json")]

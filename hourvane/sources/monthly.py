@@ -1,9 +1,19 @@
 """Reports stored as Parquet partitioned by year and month."""
 
+from collections.abc import Callable, Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourvane.sources.datasets import gathered, publish, read_dataset, replace_partitions
+from hourvane.sources import filesystem
+from hourvane.sources.datasets import (
+    gathered,
+    is_committed,
+    publish,
+    read_dataset,
+    replace_partitions,
+)
+from hourvane.sources.keyed_table import UNDATED, KeyedTable
 
 _PARTITIONS = ("year", "month_of_year")
 
@@ -17,12 +27,43 @@ def publish_by_month(rows: DataFrame, path: str, time_column: str) -> DataFrame:
     return publish(_with_partitions(rows, time_column), path, _PARTITIONS).drop(*_PARTITIONS)
 
 
-def republish_months(rows: DataFrame, path: str, time_column: str) -> DataFrame:
-    """Replace only the months that `rows` fall in, and return the whole dataset as read back."""
-    replace_partitions(_with_partitions(rows, time_column), path, _PARTITIONS)
+def republish_months(
+    rows: DataFrame, path: str, time_column: str, months: Collection[str] = ()
+) -> DataFrame:
+    """Replace only the months that `rows` fall in, and return the whole dataset as read back.
+
+    Those of the 'YYYY-MM' `months` that get no row are emptied.
+    """
+    folders = [f"{path}/year={month[:4]}/month_of_year={month[5:]}" for month in months]
+    replace_partitions(_with_partitions(rows, time_column), path, _PARTITIONS, folders)
     return read_dataset(rows.sparkSession, path, rows.schema)
 
 
+def keep_current(
+    table: KeyedTable, report: Callable[[DataFrame], DataFrame], path: str, time_column: str
+) -> DataFrame:
+    """Bring a report whose months are independent up to date with a table, and return it whole.
+
+    The report remembers the versions of the table's periods that it was made from, and only months
+    that have changed since are read and replaced. So it does not matter who wrote to the table, or
+    where an earlier run stopped. A report without that memory is published whole.
+    """
+    spark, memory = table.spark, f"{path}/_sources"
+    known = filesystem.latest_record(spark, memory) if is_committed(spark, path) else None
+    current = table.versions()
+    changed = {period[:7] for period, _ in current.items() ^ (known or {}).items()}
+    if known is None or UNDATED in changed:
+        published = publish_by_month(report(table.read()), path, time_column)
+    elif changed:
+        in_months = F.substring(table.time_column, 1, 7).isin(changed)
+        rows = report(table.read_months({*changed, UNDATED}).where(in_months))
+        published = republish_months(rows, path, time_column, changed)
+    else:
+        return read_dataset(spark, path, report(table.read_months(())).schema)
+    filesystem.append_record(spark, memory, current)
+    return published
+
+
 def _with_partitions(rows: DataFrame, time_column: str) -> DataFrame:
     text = F.col(time_column).cast("string")
     year_and_month = [F.regexp_extract(text, r"^(\d{4})-(\d\d)", group) for group in (1, 2)]

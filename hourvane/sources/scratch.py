@@ -7,7 +7,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourvane.sources.datasets import read_dataset
+from hourvane.functions.columns import named
 from hourvane.sources.filesystem import TemporaryFolder
 
 _SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
@@ -48,4 +48,5 @@ def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -
     """
     path = f"{scratch_folder(rows.sparkSession, label)}/rows"
     rows.write.partitionBy(*partition_by).parquet(path)
-    return read_dataset(rows.sparkSession, path, rows.schema)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(*map(named, rows.columns)) if partition_by else stored

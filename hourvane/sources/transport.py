@@ -16,6 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from hourvane.functions.clock import DAY
+from hourvane.functions.numbers import floor_div
+from hourvane.operators.catalogs import request_url
 from hourvane.operators.ordering import drop_copies
 from hourvane.schemas import RESPONSE, struct_of
 from hourvane.sources.datasets import is_committed, publish, read_dataset
@@ -43,6 +46,14 @@ def fetch_once(requests: DataFrame, transport: Transport, path: str) -> DataFram
     return publish(transport(requests).select(*RESPONSE), path)
 
 
+def fetch_failed(answers: DataFrame, endpoint: str, transport: Transport, path: str) -> DataFrame:
+    """Ask again for those of the answers stored at `path` that failed, and store the outcome."""
+    succeeded = request_outcome() == "ok"
+    failed = answers.where(~succeeded).select(*REQUEST_KEY).toDF("run_id", "lat", "lon", "dt")
+    retried = transport(failed.withColumn("url", request_url(endpoint))).select(*RESPONSE)
+    return publish(answers.where(succeeded).unionByName(retried), path)
+
+
 def request_outcome() -> Column:
     """'ok', 'http_error' or 'no_answer', by an answer's `http_status`."""
     status = F.col("http_status")
@@ -97,8 +108,7 @@ class HttpTransport:
     get: Callable[[str, float], tuple[int, str]] = http_get
 
     def __call__(self, requests: DataFrame) -> DataFrame:
-        # The id depends on the request alone, so a task that is run again gives the same ids.
-        asked = _as_asked(requests).withColumn("response_id", F.xxhash64(*REQUEST_KEY))
+        asked = _as_asked(requests).withColumn("response_id", _response_id())
         spread = asked.repartition(self.concurrency, "response_id")
         return spread.mapInArrow(self._answer_batches, struct_of(RESPONSE))
 
@@ -133,6 +143,17 @@ class HttpTransport:
         }
 
 
+def _response_id() -> Column:
+    """An id that depends on the request alone, so a task that is run again gives the same ids.
+
+    Its high bits come from the site. The smallest id wins a landing key, so the same site wins its
+    zone on every day. Three bits keep the days of a lookback apart, and the rest the runs.
+    """
+    site = F.shiftleft(F.xxhash64("req_lat", "req_lon"), 24)
+    day = F.shiftleft(F.pmod(floor_div("req_dt", DAY), 8), 21)
+    return site.bitwiseOR(day).bitwiseOR(F.pmod(F.xxhash64(*REQUEST_KEY), 1 << 21))
+
+
 def _worth_retrying(status: int | None) -> bool:
     return (
         status is None

@@ -29,6 +29,16 @@ def test_publishing_replaces_stale_partitions_and_marks_the_dataset(spark, tmp_p
     assert datasets.is_committed(spark, path)
 
 
+def test_a_failed_publish_leaves_the_earlier_version(spark, tmp_path):
+    path = str(tmp_path)
+    publish_by_month(days(spark, "2023-01-05"), path, "day")
+    failing = days(spark, "2024-02-09").where(F.assert_true(F.col("day") == "").isNull())
+    with pytest.raises(Exception, match="is not true"):
+        publish_by_month(failing, path, "day")
+    assert datasets.is_committed(spark, path)
+    assert bag(spark.read.parquet(path), "day") == {("2023-01-05",): 1}
+
+
 def test_republishing_leaves_the_files_of_other_months(spark, tmp_path):
     path = str(tmp_path)
     publish_by_month(days(spark, "2023-01-05", "2024-02-01"), path, "day")

@@ -3,14 +3,18 @@
 import json
 import shutil
 from dataclasses import replace
+from datetime import datetime
 from pathlib import Path
 from urllib.parse import parse_qsl, urlsplit
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from hourvane.cli import main
 from hourvane.jobs import run_job
+from hourvane.operators.landing import land_responses
+from hourvane.operators.reports import landed_daily_stats, landed_monthly_peaks
 from hourvane.plans.catalogue import plans
 from hourvane.schemas import LANDING_KEY, LANDING_ROW
 from hourvane.settings import DEFAULT_SETTINGS_FILE, SqlReport, Warehouse, load_settings
@@ -151,6 +155,87 @@ def test_failed_requests_are_retried_and_kept_without_the_key(spark, warehouse,
         run_job(spark, "fetch", warehouse, max_failed_share=0.25, **arguments)
 
 
+def test_a_retry_after_an_outage_asks_for_the_failed_requests_only(spark, warehouse, catalogs):
+    def outage(url, timeout):
+        return (200, "first") if "lat=0.0" in url else (503, "")
+
+    arguments = {"job_id": JOB_ID, "catalogs": catalogs, "days": 3, "max_failed_share": 0.5}
+    with pytest.raises(ConnectionError, match="15 of 18"):
+        failing = HttpTransport(get=outage, pause_seconds=0)
+        run_job(spark, "fetch", warehouse, transport=failing, **arguments)
+    working = HttpTransport(get=lambda url, timeout: (200, "second"))
+    answers = run_job(spark, "fetch", warehouse, transport=working, **arguments)
+    assert bag(answers, "body") == {("first",): 3, ("second",): 15}
+
+    # All of a site's ids lie together, so the order of the sites is the same on every day.
+    sites = [row.req_lat for row in answers.orderBy("response_id").collect()]
+    assert sites == [site for site in sites[::3] for _ in range(3)]
+
+
+def test_a_load_republishes_only_the_months_that_changed(spark, warehouse):
+    def answers(*times):
+        hourly = [{"dt": epoch(time), "temp": 280 + int(time[-2:])} for time in times]
+        return frame(spark, "api_responses", [response("A", *hourly)])
+
+    def january():
+        files = data_files(f"{warehouse.root}/reports")
+        return {name: time for name, time in files.items() if "month_of_year=01" in name}
+
+    table = run_job(spark, "create", warehouse)
+    run_job(spark, "ingest", warehouse, job_id="1", answers=answers("2024-01-01", "2024-02-01"))
+    before = january()
+    # A run that stopped between landing and publishing.
+    land_responses(answers("2024-02-09"), table, warehouse.quarantine("rows", "2"))
+    overlapping = answers("2024-01-01", "2024-03-01")
+    published = run_job(spark, "ingest", warehouse, job_id="3", answers=overlapping)
+    assert len(before) == 2 and january() == before
+    assert bag(published["monthly_peaks"]) == bag(landed_monthly_peaks(table.read()))
+    assert bag(published["daily_stats"]) == bag(landed_daily_stats(table.read()))
+
+
+def test_nested_and_text_fields_land_on_request(spark, warehouse):
+    hourly = [{"dt": 0, "snow": {"1h": 0.4}, "alerts": [{"tag": "ice"}], "night": True}, {"dt": 1}]
+    losing = response("A", {"dt": 0, "unseen": 1})
+    answers = frame(spark, "api_responses", [response("A", *hourly), losing])
+    run_job(spark, "create", warehouse)
+    run_job(spark, "ingest", warehouse, job_id=JOB_ID, answers=answers, all_fields=True)
+    new = KeyedTable.open(spark, warehouse.landing).read().drop(*LANDING_ROW)
+    assert new.columns == ["alerts_tag", "night", "snow1h"]
+    assert bag(new) == {("ice", "true", 0.4): 1, (None, None, None): 1}
+
+
+def test_rows_are_put_updated_and_got_by_key(spark, warehouse, tmp_path):
+    def run(job, requests):
+        requests.write.parquet(f"{tmp_path}/{job}")
+        where = ["--warehouse", warehouse.root, "--requests", f"{tmp_path}/{job}"]
+        main([job, *where, "--job-id", JOB_ID])
+
+    def peaks():
+        return bag(run_job(spark, "refresh", warehouse)["monthly_peaks"], "date")
+
+    run_job(spark, "create", warehouse)
+    issued = {"timezoneloc": "A", "issued_at": datetime(2024, 1, 1), "temp": 280.0}
+    january, february = (issued | {"locationtime": time} for time in (TIMES[0], TIMES[2]))
+    run("put", frame(spark, "item_puts", [january, february]).withColumn("uvi", F.lit(3.0)))
+    assert peaks() == {(TIMES[0],): 1, (TIMES[2],): 1}
+    changes = [january | {"field_name": "temp"}, february | {"field_name": "uvi", "new_value": 4.0}]
+    run("update", frame(spark, "field_updates", changes))
+    assert peaks() == {(TIMES[2],): 1}
+
+    # A deliberately broken file, which would fail the lookup if it read January.
+    next(Path(warehouse.landing).glob("*=2022-01")).joinpath("part-broken.parquet").write_text("x")
+    run("get", frame(spark, "key_lookups", [february, february | {"timezoneloc": "B"}]))
+    found = spark.read.parquet(warehouse.lookups(JOB_ID))
+    assert bag(found, "found", "temp", "uvi") == {(True, 280, 4): 1, (False, None, None): 1}
+
+
+def test_a_store_is_listed_with_its_finished_datasets(spark, warehouse, tmp_path):
+    spark.range(1).write.parquet(f"{tmp_path}/store/exports/done")
+    main(["list-store", "--warehouse", warehouse.root, f"main={tmp_path}/store"])
+    (dataset,) = spark.read.parquet(warehouse.report("committed_datasets")).collect()
+    assert dataset.bucket_name == "main" and "exports/done" in str(dataset)
+
+
 def test_compaction_merges_files_and_keeps_rows(spark, warehouse):
     table = run_job(spark, "create", warehouse)
     for time in TIMES:

@@ -12,7 +12,7 @@ import pytest
 from hourvane.jobs import run_job
 from hourvane.operators import batches
 from hourvane.operators.increments import IncrementalLoad
-from hourvane.plans import edits, landing, reports, responses
+from hourvane.plans import edits, landing, reports, responses, streams
 from hourvane.plans.sql import subquery
 from hourvane.schemas import LANDING_KEY, LONG, TABLES, TEXT
 from hourvane.sources.keyed_table import KeyedTable
@@ -86,8 +86,7 @@ def test_atomic_batches_equal_a_sequential_load(spark, request, warehouse, table
     assert cancelled.count() == sum(n for *_, n, outcome in expected if outcome != "committed")
 
 
-@pytest.mark.parametrize("task_limit", [0, batches.MAX_BATCHES_PER_TASK])
-def test_a_cancelled_batch_blocks_no_later_one(spark, task_limit):
+def test_a_cancelled_batch_blocks_no_later_one(spark):
     random = Random(3)
     chain = {(n,): [(f"c{n}",), (f"c{n + 1}",)] for n in range(7)}
     tangle = {(n,): [(f"t{random.randrange(60)}",) for _ in range(3)] for n in range(10, 90)}
@@ -95,7 +94,7 @@ def test_a_cancelled_batch_blocks_no_later_one(spark, task_limit):
     claims = [(*number, *key) for number, keys in cut.items() for key in keys]
     rows = spark.createDataFrame(claims, "n int, k string")
     taken = spark.createDataFrame([("t1",)], "k string")
-    fates = batches.batch_outcomes(rows, ["n"], ["k"], taken, task_limit)
+    fates = batches.batch_outcomes(rows, ["n"], ["k"], taken)
     assert bag(fates) == one_by_one(cut, {("t1",)})
 
 
@@ -199,3 +198,44 @@ def test_items_hold_decimals_and_explicit_nulls(spark, warehouse, tmp_path):
     item = json.loads(line.value, parse_float=str)
     assert list(item) == list(TABLES["hourly_readings"])
     assert (item["temp"], item["lat"], item["clouds"]) == ("281.1500000000", None, None)
+
+
+def test_a_body_cannot_pass_by_closing_the_parser_s_wrapper(spark, tmp_path):
+    good = response("A", {"dt": 1})["body"]
+    # These bodies are corrupted on purpose.
+    endings = [",null]} <html>", ',null],"x":[1', f'],"values":[null,{good}', f",{good}", "]}"]
+    data_dir = write_tables(tmp_path, api_responses=[{"body": good + end} for end in endings])
+    assert bag(responses.quarantine_responses(spark, data_dir), "verdict") == {("malformed",): 5}
+    assert landing.land_new_hours(spark, data_dir).isEmpty()
+
+
+def test_new_fields_land_whatever_their_number_and_names(spark, warehouse):
+    names = ["table_period", "_group_0", "new_numbers", *(f"f{n}" for n in range(1001))]
+    values = {name: float(number) for number, name in enumerate(names)}
+    answers = frame(spark, "api_responses", [response("A", {"dt": 1, **values})])
+    run_job(spark, "create", warehouse)
+    run_job(spark, "ingest", warehouse, job_id="wide", answers=answers, new_fields=True)
+    assert stored(spark, warehouse.landing).select(names).to_pylist() == [values]
+
+
+@pytest.mark.parametrize(
+    ("plan", "reasons"),
+    [
+        (responses.normalize_responses, ["malformed", "no_dt"]),
+        (streams.stream_land_responses, ["malformed", "no_dt", "no_key"]),
+        (streams.stream_upserts, ["no_key"]),
+        (landing.backfill_by_site, ["no_key", "no_key"]),
+    ],
+)
+def test_what_a_load_sets_aside_can_be_read_back(spark, warehouse, tmp_path, plan, reasons):
+    put = {"issued_at": datetime(2024, 1, 1), "locationtime": "t", "timezoneloc": "A"}
+    reading = {"timezoneloc": "A", "lat": 1.0, "lon": 1.0, "dt": 0}
+    data_dir = write_tables(
+        tmp_path,
+        api_responses=[response("A", {"dt": 1}, {}), response("", {"dt": 1}), {"body": "<html>"}],
+        item_puts=[put, put | {"timezoneloc": None}],
+        hourly_readings=[reading, reading | {"lat": None}, reading | {"timezoneloc": ""}],
+    )
+    plan(spark, data_dir, warehouse.root)
+    kept = spark.read.parquet(f"{warehouse.root}/quarantine", recursiveFileLookup=True)
+    assert sorted(row.reason for row in kept.collect()) == reasons
