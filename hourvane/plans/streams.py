@@ -80,14 +80,15 @@ def stream_run_progress(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Join the streams of runs and answers, to show how much of each run came within an hour."""
-    folder = _folder(spark, out_dir, "run_progress")
+    warehouse = open_warehouse(spark, out_dir)
+    folder = f"{warehouse.root}/run_progress"
     runs = read_table(spark, data_dir, "ingest_runs")
     calls = read_table(spark, data_dir, "api_responses").drop("body")
     feeds = [
         Feed.of(runs, epoch_seconds("started_at"), f"{folder}/runs"),
         Feed.of(calls, epoch_seconds("received_at"), f"{folder}/responses"),
     ]
-    matches = match_responses(*stateful_streams(*feeds))
+    matches = match_responses(*stateful_streams(feeds, warehouse.settings.state_partitions))
     job = matches.writeStream.format("parquet").option("path", f"{folder}/matches")
     replay(job, feeds, f"{folder}/checkpoint")
     return run_progress(read_dataset(spark, f"{folder}/matches", matches.schema))

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from hourvane.sources import filesystem
-from hourvane.sources.datasets import is_committed, publish, read_dataset
+from hourvane.sources.datasets import is_committed, publish
 from hourvane.streaming.state import stateful_session
 
 INSTALMENTS = 3
@@ -49,10 +49,6 @@ class Feed:
         """The stream of the delivered rows."""
         return read_arrivals(self.spark, f"{self.folder}/inbox", self.schema)
 
-    def count(self) -> int:
-        """The number of rows that are still to be delivered."""
-        return read_dataset(self.spark, f"{self.folder}/pending", self.schema).count()
-
     def deliver(self, index: int) -> None:
         """Move one instalment into the inbox, unless it is empty or already there."""
         pending = f"{self.folder}/pending/instalment={index}"
@@ -60,9 +56,9 @@ class Feed:
             filesystem.move(self.spark, pending, f"{self.folder}/inbox/{index}")
 
 
-def stateful_streams(*feeds: Feed) -> list[DataFrame]:
-    """The streams of the feeds, in a `stateful_session` of a size that suits them."""
-    session = stateful_session(feeds[0].spark, sum(feed.count() for feed in feeds))
+def stateful_streams(feeds: Sequence[Feed], partitions: int) -> list[DataFrame]:
+    """The streams of the feeds, in a `stateful_session` with so many state partitions."""
+    session = stateful_session(feeds[0].spark, partitions)
     return [replace(feed, spark=session).stream() for feed in feeds]
 
 

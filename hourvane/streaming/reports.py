@@ -1,6 +1,8 @@
 """Stored reports that a stream of readings keeps current. No reading is ever too late for them."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DateType
@@ -11,6 +13,7 @@ from hourvane.operators.readings import zone_temps
 from hourvane.operators.reports import at_zone_maximum, daily_stats
 from hourvane.operators.series import as_spans, merge_spans
 from hourvane.schemas import DOUBLE, LONG, SITE, TABLES, TEXT, ZONE
+from hourvane.sources import filesystem
 from hourvane.sources.keyed_table import KeyedTable
 from hourvane.sources.scratch import materialize, scratch_scope
 from hourvane.streaming.dedup import append_unseen, readings_table
@@ -114,7 +117,7 @@ def keep_frost_spells(
     periods in which spells near the batch start are rewritten. The times already counted are
     remembered at `state_path`. Spells are written before those times and carry the `batch_id`, so
     a batch that comes again is not counted twice. Both tables therefore belong to one checkpoint,
-    and must be started afresh with it.
+    and a stream with another one is refused.
     """
     spark = readings.sparkSession
     counted = KeyedTable.create(spark, state_path, _SITE_TIME, list(_SITE_TIME), "day", grain)
@@ -123,6 +126,7 @@ def keep_frost_spells(
 
     @scratch_scope()
     def update(batch: DataFrame, batch_id: int) -> None:
+        _claim(spark, f"{report_path}/_owner")
         known = counted.read_periods_of(batch).withColumn("n_new", F.lit(0))
         coldest = batch.groupBy(*counted.key).agg(F.min("temp").alias("temp"))
         times = materialize(coldest.join(known, counted.key, "left").fillna({"n_new": 1}), "frost")
@@ -144,6 +148,32 @@ def _extend_spells(spells: KeyedTable, times: DataFrame, batch_id: int) -> None:
         merged = merge_spans(spans, FROST_GAP, {"n_times": F.sum, "min_temp": F.min})
         return merged.withColumns({"start_day": utc_day("start_dt"), "batch_id": F.lit(batch_id)})
 
-    earliest, latest = times.select(F.min("dt") - FROST_GAP, F.max("dt") + FROST_GAP).first()
-    in_reach = spells.read().where((F.col("end_dt") >= earliest) & (F.col("start_dt") <= latest))
+    # A spell is filed under its start, so the longest one so far says how far back to look.
+    record = f"{spells.path}/_longest"
+    known = filesystem.latest_record(spells.spark, record)
+    longest = known["days"] if known else _longest_days(spells.read())
+    days = [row.day for row in times.select("day").distinct().collect()]
+    ordinals = {day.toordinal() - back for day in days if day for back in range(-1, longest + 2)}
+    months = {str(date.fromordinal(n))[:7] for n in ordinals if 0 < n <= date.max.toordinal()}
+    first, last = F.col("start_dt") - FROST_GAP, F.col("end_dt") + FROST_GAP
+    covered = F.sequence(utc_day(first), utc_day(last))
+    nearby = spells.read_months(months).withColumn("day", F.explode(covered))
+    in_reach = nearby.join(times, [*SITE, "day"], "left_semi")
     spells.merge(in_reach.select("start_day").union(times.select("day")), extended)
+    current = {"days": max(longest, _longest_days(spells.read_months(months)))}
+    if current != known:
+        filesystem.append_record(spells.spark, record, current)
+
+
+def _longest_days(spells: DataFrame) -> int:
+    return spells.agg(F.max(F.datediff(utc_day("end_dt"), "start_day"))).first()[0] or 0
+
+
+def _claim(spark: SparkSession, record: str) -> None:
+    """Tie a table to the running stream, whose batch ids mean nothing to any other."""
+    stream = {"query_id": spark.sparkContext.getLocalProperty("sql.streaming.queryId")}
+    owner = filesystem.latest_record(spark, record)
+    if owner is None:
+        filesystem.append_record(spark, record, stream)
+    elif owner != stream:
+        raise RuntimeError(f"{record} names another checkpoint; resume that one or use new tables")

@@ -1,13 +1,11 @@
 """Following the ingestion runs by joining the stream of their starts with that of the answers."""
 
-from collections.abc import Iterator
 from http import HTTPStatus
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourvane.functions.clock import HOUR, LAST_SECOND, exact_seconds
+from hourvane.functions.clock import DAY, HOUR, LAST_SECOND, exact_seconds
 
 # Each run waits for its answers in this many places, so that one busy run is not one task's state.
 RUN_SALTS = 16
@@ -18,39 +16,37 @@ def _event_time(seconds: Column) -> Column:
     return F.timestamp_seconds(F.least(F.greatest(seconds, F.lit(1)), F.lit(LAST_SECOND)))
 
 
-def _thinned(rows: DataFrame) -> DataFrame:
-    """The rows without the repeats that lie close together in one input partition.
+def _never_null(key: Column | str) -> Column:
+    """A join key that is declared not to be null.
 
-    Stateful operators do not combine rows before their shuffle, so a flood of copies of one row
-    would otherwise go to one task in full.
+    Spark would infer that only for a batch with rows, and then refuse the state of an empty one.
     """
+    return F.coalesce(key, F.lit(0))
 
-    def drop_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
 
-    return rows.mapInArrow(drop_repeats, rows.schema)
-
-
-def match_responses(runs: DataFrame, responses: DataFrame, within: int = HOUR) -> DataFrame:
+def match_responses(
+    runs: DataFrame, responses: DataFrame, within: int = HOUR, delay: int = DAY
+) -> DataFrame:
     """A row for each run as it starts, and one for each response received `within` of the start.
 
-    Each stream must come in order of its own time, but either may be ahead of the other. Both
-    sides of the join are forgotten once the slower stream has passed them.
+    A row may come up to `delay` seconds behind the newest of its own stream, and either stream may
+    be ahead of the other. Both sides of the join are forgotten once the slower stream has passed
+    them. Spark counts rows that come later still in the progress report's
+    numRowsDroppedByWatermark.
     """
     started = runs.select("run_id", _event_time(exact_seconds("started_at")).alias("started"))
-    waiting = started.withWatermark("started", "1 second").withColumn(
+    waiting = started.withWatermark("started", f"{delay} seconds").withColumn(
         "salt", F.explode(F.sequence(F.lit(0), F.lit(RUN_SALTS - 1)))
     )
-    calls = _thinned(responses.select("run_id", "response_id", "http_status", "received_at"))
-    answers = calls.select(
-        F.col("run_id").alias("answered_run"),
-        F.pmod(F.hash("response_id"), RUN_SALTS).alias("answer_salt"),
+    # Any salt finds the run, so copies of one response are spread as well.
+    salt = F.pmod(F.hash("response_id", F.spark_partition_id()), RUN_SALTS)
+    answers = responses.dropna(subset="run_id").select(
+        _never_null("run_id").alias("answered_run"),
+        _never_null(salt).alias("answer_salt"),
         "response_id",
         "http_status",
         _event_time(exact_seconds("received_at")).alias("received"),
-    ).withWatermark("received", "1 second")
+    ).withWatermark("received", f"{delay} seconds")
     timely = F.expr(
         "run_id = answered_run AND salt = answer_salt"
         f" AND received >= started AND received <= started + INTERVAL {within} SECONDS"

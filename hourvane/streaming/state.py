@@ -1,37 +1,27 @@
-"""Choosing and sizing the state store of a stateful stream."""
+"""The state store of a stateful stream."""
 
 from pyspark.sql import SparkSession
 
 from hourvane.session import SQL_DEFAULTS, prepare
 
-ROWS_PER_PARTITION = 150_000
-MAX_ROWS_ON_HEAP = 1_000_000
-
-_ANY_STORE = {
-    # Expired state is dropped with the next batch of data rather than in a batch of its own.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
-
-_ROCKSDB = {
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the rows for the progress report would cost a read for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Expired state is dropped with the next batch of data rather than in a batch of its own.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
-def stateful_session(spark: SparkSession, expected_rows: int) -> SparkSession:
-    """A sibling session in which to run a stream that keeps up to `expected_rows` of state.
+def stateful_session(spark: SparkSession, partitions: int) -> SparkSession:
+    """A sibling session whose streams keep their state in RocksDB, where it may outgrow memory.
 
-    Large state goes to RocksDB, where it may outgrow memory. Adaptive execution cannot merge state
-    partitions, and each costs several files per batch, so a small stream gets only a few. Spark
-    fixes both choices in the checkpoint when the stream first starts.
+    Spark fixes the number of state `partitions` in the checkpoint when a stream first starts, so
+    choose it for the size that the stream will reach.
     """
-    store = _ROCKSDB if expected_rows > MAX_ROWS_ON_HEAP else {}
-    session = prepare(spark.newSession(), SQL_DEFAULTS | _ANY_STORE | store)
-    partitions = "spark.sql.shuffle.partitions"
-    wanted = 2 + expected_rows // ROWS_PER_PARTITION
-    session.conf.set(partitions, min(wanted, int(spark.conf.get(partitions))))
+    session = prepare(spark.newSession(), SQL_DEFAULTS | _STATE_DEFAULTS)
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
     return session

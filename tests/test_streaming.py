@@ -12,7 +12,7 @@ from hourvane.plans.sql import statements
 from hourvane.schemas import TABLES, struct_of
 from hourvane.sources.keyed_table import PERIOD, KeyedTable
 from hourvane.sources.tables import read_readings
-from hourvane.streaming import dedup, files, reports, state
+from hourvane.streaming import dedup, files, reports
 from hourvane.streaming.runs import RUN_SALTS, match_responses, run_progress
 from tests.comparison import assert_same_table, run_sql
 from tests.tables import bag, data_files, epoch, frame
@@ -38,6 +38,7 @@ class Inbox:
         streams.stream_distinct_readings,
         streams.stream_daily_stats,
         streams.stream_monthly_peaks,
+        streams.stream_latest_conditions,
         streams.stream_frost_spells,
     ],
 )
@@ -82,7 +83,10 @@ def test_a_late_reading_joins_two_spells_across_a_month_end(spark, tmp_path):
     assert deliver("2023-12-01 00:00", "2024-01-31 22:00", "2024-02-01 02:00") == {(1,): 3}
     december = data_files(f"{tmp_path}/spells/{PERIOD}=2023-12")
     assert deliver("2024-02-01 00:00") == {(1,): 1, (3,): 1}
+    assert deliver("2023-02-01 00:00", "2024-02-01 04:00") == {(1,): 2, (4,): 1}
     assert december and data_files(f"{tmp_path}/spells/{PERIOD}=2023-12") == december
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        files.catch_up(job, f"{tmp_path}/new_checkpoint")
 
 
 def test_deduplication_sets_late_rows_aside_and_ignores_hours_past_the_lookback(spark, tmp_path):
@@ -110,8 +114,7 @@ def test_deduplication_sets_late_rows_aside_and_ignores_hours_past_the_lookback(
     assert bag(spark.read.parquet(f"{tmp_path}/late"), "dt") == {kept[0]: 1}
 
 
-def test_large_state_in_rocksdb_gives_the_same_rows(spark, awkward_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(state, "MAX_ROWS_ON_HEAP", 0)
+def test_even_small_state_is_kept_in_rocksdb(spark, awkward_dir, tmp_path):
     result = streams.stream_run_progress(spark, awkward_dir, str(tmp_path)).toArrow()
     assert any(tmp_path.rglob("*.changelog"))
     assert_same_table(result, run_sql(statements()["stream_run_progress"], awkward_dir))
@@ -137,3 +140,16 @@ def test_responses_wait_for_a_run_that_is_delivered_later_and_then_expire(spark,
     answers.drop({"response_id": 9, "run_id": 3, "received_at": next_year})
     (join,) = files.catch_up(job, f"{tmp_path}/checkpoint").lastProgress.stateOperators
     assert join.numRowsTotal == RUN_SALTS + 1
+
+
+def test_a_response_within_the_delay_still_counts(spark, tmp_path):
+    start = datetime(2024, 3, 1)
+    runs, answers = (Inbox(spark, tmp_path, name) for name in ("ingest_runs", "api_responses"))
+    matches = match_responses(runs.stream, answers.stream, delay=6 * 3600)
+    job = matches.writeStream.option("path", f"{tmp_path}/out")
+    for number, hours in enumerate([0, 4, 5, 0]):
+        time = start + timedelta(hours=hours)
+        runs.drop({"run_id": hours, "started_at": time})
+        answers.drop({"response_id": number, "run_id": hours, "received_at": time})
+        files.catch_up(job, f"{tmp_path}/checkpoint")
+    assert (0, 2, 2, 3) in bag(run_progress(spark.read.parquet(f"{tmp_path}/out")))
