@@ -176,9 +176,11 @@ def _draw(ranked: DataFrame, quotas: DataFrame) -> DataFrame:
         .select(*_STRATUM, F.col("bin").alias("last_bin"), "open"),
         "cuts",
     )
-    placed = binned.join(cuts, _STRATUM, "left")
-    contested = (F.col("bin") == F.col("last_bin")).eqNullSafe(True)
-    place = F.row_number().over(Window.partitionBy(*_STRATUM).orderBy("rank", "key"))
-    ahead = (F.col("bin") < F.col("last_bin")).eqNullSafe(True)
-    close_calls = placed.where(contested).withColumn("drawn", place <= F.col("open"))
-    return placed.where(~contested).withColumn("drawn", ahead).unionByName(close_calls)
+    clear_cases = (
+        binned.join(cuts, _STRATUM, "left")
+        .where(~(F.col("bin") == F.col("last_bin")).eqNullSafe(True))
+        .withColumn("drawn", (F.col("bin") < F.col("last_bin")).eqNullSafe(True))
+    )
+    close_calls = binned.join(cuts.withColumn("bin", F.col("last_bin")), [*_STRATUM, "bin"])
+    place = F.row_number().over(Window.partitionBy(*_STRATUM, "bin").orderBy("rank", "key"))
+    return clear_cases.unionByName(close_calls.withColumn("drawn", place <= F.col("open")))
