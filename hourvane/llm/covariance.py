@@ -109,9 +109,12 @@ def _in_blocks(points: DataFrame, min_points: int, block_rows: int) -> DataFrame
     distinct = points.select("scope", "vector").distinct()
     sizes = distinct.groupBy("scope").count().where(F.col("count") >= min_points)
     block = F.pmod(F.xxhash64("vector"), F.ceil(F.col("count") / block_rows))
-    dealt = splittable_join(distinct, sizes, ["scope"]).groupBy("scope", block.alias("block"))
+    # With the scope as a key of its own, the planner would leave all its blocks in the join's task.
+    key = F.struct("scope", block.alias("block")).alias("key")
+    dealt = splittable_join(distinct, sizes, ["scope"]).groupBy(key)
     values = F.flatten(F.sort_array(F.collect_list("vector")))
-    return materialize(dealt.agg(values.alias("coordinates")).drop("block"), "blocks")
+    blocks = dealt.agg(values.alias("coordinates")).select("key.scope", "coordinates")
+    return materialize(blocks, "blocks")
 
 
 def _moments(points: np.ndarray) -> np.ndarray:
