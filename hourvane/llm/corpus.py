@@ -49,8 +49,6 @@ def group_key(*labels: ColumnOrName) -> Column:
 
 def identity(*content: ColumnOrName) -> Column:
     """A join key that sorts by id, null last, and tells apart different content under one id."""
-    return F.struct(
-        F.isnull("doc_id").alias("unnumbered"),
-        F.col("doc_id").alias("doc_id"),
-        F.xxhash64(*content).alias("content"),
-    )
+    # A stored key has nullable fields. Any other type would cost a join with it a further shuffle.
+    key = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64(*content))
+    return key.cast("struct<unnumbered: boolean, doc_id: long, content: long>")
