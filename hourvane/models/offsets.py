@@ -5,6 +5,9 @@ leaves one linear system in the offsets, whose operator takes each reading's off
 offset at its time and sums that per site. Conjugate gradients needs only that operator, so no
 pair of sites is ever formed. With the reading counts as preconditioner and a start at zero, the
 offsets' weighted mean stays zero by itself.
+
+To that operator, all times at which the same crew of sites reports are alike. The iteration thus
+reads one weighted time per crew, and its cost follows the changes of crew, not the readings.
 """
 
 from functools import reduce
@@ -18,6 +21,7 @@ from hourvane.operators.ordering import with_previous
 from hourvane.operators.series import BLOCK_SECONDS
 from hourvane.operators.skew import splittable_join
 from hourvane.schemas import LANDING_KEY, SITE, ZONE
+from hourvane.session import concurrently
 from hourvane.sources.scratch import materialize
 
 _ZONE_SITE = [ZONE, *SITE]
@@ -34,19 +38,14 @@ def site_offsets(readings: DataFrame, tolerance: float = 0.002) -> DataFrame:
     usable = readings.where(F.col(ZONE).isNotNull() & is_finite(*SITE, "temp"))
     firsts = usable.groupBy(*_ZONE_SITE, "dt").agg(F.min_by("temp", "reading_id").alias("temp"))
     rows = materialize(firsts, "zone-readings")
-    times = rows.groupBy(ZONE, "dt").agg(F.avg("temp").alias("level"), F.count("*").alias("sites"))
-    shared = materialize(
-        splittable_join(rows, times.where(F.col("sites") > 1), [ZONE, "dt"]).select(
-            *_ZONE_SITE, "dt", (F.col("temp") - F.col("level")).alias("excess")
-        ),
-        "shared-times",
+    times = materialize(_shared_times(rows), "shared-times")
+    sites, shared = concurrently(
+        rows.sparkSession,
+        lambda: materialize(_site_residuals(rows, times), "sites"),
+        lambda: materialize(_one_time_per_crew(rows, times), "crews"),
     )
-    sites = rows.groupBy(*_ZONE_SITE).agg(F.count("*").alias("n_readings"))
-    state = (
-        shared.groupBy(*_ZONE_SITE)
-        .agg(F.count("*").alias("n_shared"), F.sum("excess").alias("residual"))
-        .join(sites, _ZONE_SITE)
-        .withColumns({"temp_offset": F.lit(0.0), "direction": F.expr("residual / n_readings")})
+    state = sites.where(F.col("n_shared") > 0).withColumns(
+        {"temp_offset": F.lit(0.0), "direction": F.expr("residual / n_readings")}
     )
     solved = []
     for _ in range(_MAX_STEPS):
@@ -55,10 +54,36 @@ def site_offsets(readings: DataFrame, tolerance: float = 0.002) -> DataFrame:
         solved.append(settled)
         if tried.where(_is_unsettled(tolerance)).isEmpty():
             offsets = reduce(DataFrame.union, solved)
-            return sites.join(offsets, _ZONE_SITE, "left").fillna({"temp_offset": 0.0})
+            counted = sites.select(*_ZONE_SITE, "n_readings")
+            return counted.join(offsets, _ZONE_SITE, "left").fillna({"temp_offset": 0.0})
     raise RuntimeError(f"the site offsets did not settle in {_MAX_STEPS} steps")
 
 
+def _shared_times(rows: DataFrame) -> DataFrame:
+    """Each zone's times with several sites: their mean `level`, and 128 bits naming the `crew`."""
+    crew = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), *SITE)) for half in range(2)))
+    times = rows.groupBy(ZONE, "dt").agg(
+        F.avg("temp").alias("level"), crew.alias("crew"), F.count("*").alias("sites")
+    )
+    return times.where(F.col("sites") > 1).drop("sites")
+
+
+def _site_residuals(rows: DataFrame, times: DataFrame) -> DataFrame:
+    """Per site, its readings, those at shared times, and their summed excess over the level."""
+    by_site = rows.join(times, [ZONE, "dt"], "left").groupBy(*_ZONE_SITE)
+    return by_site.agg(
+        F.count("*").alias("n_readings"),
+        F.count("level").alias("n_shared"),
+        F.sum(F.col("temp") - F.col("level")).alias("residual"),
+    )
+
+
+def _one_time_per_crew(rows: DataFrame, times: DataFrame) -> DataFrame:
+    """The sites at each crew's first time, with the number of its times as `weight`."""
+    crews = times.groupBy(ZONE, "crew").agg(F.min("dt").alias("dt"), F.count("*").alias("weight"))
+    return rows.join(crews, [ZONE, "dt"]).select(*_ZONE_SITE, "dt", "weight")
+
+
 def _is_unsettled(tolerance: float) -> Column:
     """Whether a site's mean residual is too large, and more than its offset's rounding error."""
     error = F.abs(F.col("residual") / F.col("n_readings"))
@@ -70,7 +95,7 @@ def _with_effect(state: DataFrame, shared: DataFrame) -> DataFrame:
     moved = shared.join(state, _ZONE_SITE)
     levels = moved.groupBy(ZONE, "dt").agg(F.avg("direction").alias("level"))
     totals = splittable_join(shared, levels, [ZONE, "dt"]).groupBy(*_ZONE_SITE).agg(
-        F.sum("level").alias("levels")
+        F.sum(F.col("level") * F.col("weight")).alias("levels")
     )
     effect = F.col("n_shared") * F.col("direction") - F.col("levels")
     return state.join(totals, _ZONE_SITE).withColumn("effect", effect).drop("levels")
