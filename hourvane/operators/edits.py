@@ -50,8 +50,9 @@ def apply_puts(puts: DataFrame, table: KeyedTable) -> DataFrame:
     """
     table = _widened_for(puts, table)
     latest = last_per_key(puts, table.key, PUT_ORDER)
-    changes = materialize(_mark_existing(latest, table.read_periods_of(puts), table.key), "puts")
-    table.upsert(changes)
+    stored = table.read_periods_of(puts)
+    changes = materialize(_mark_existing(latest, stored, table.key), "puts")
+    table.replace_periods(replace_rows(stored, changes, table.key))
     return changes.select(*table.key, "existed")
 
 
@@ -63,9 +64,9 @@ def apply_updates(updates: DataFrame, table: KeyedTable, fields: Sequence[str])
     """
     table = table.add_columns(dict.fromkeys(fields, DOUBLE))
     latest = _new_values(_latest_updates(updates, table.key), table.key)
-    marked = _mark_existing(latest, table.read_periods_of(updates), table.key)
-    changes = materialize(marked, "updates")
-    table.merge(changes, lambda stored: _set_fields(stored, changes, table.key, fields))
+    stored = table.read_periods_of(updates)
+    changes = materialize(_mark_existing(latest, stored, table.key), "updates")
+    table.replace_periods(_set_fields(stored, changes, table.key, fields))
     return changes.select(*table.key, F.size("new_values").alias("n_fields_set"), "existed")
 
 
