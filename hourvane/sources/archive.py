@@ -1,5 +1,6 @@
 """The archive of raw answers: one Parquet dataset per day, in folders named YYYY/MM/DD."""
 
+from collections.abc import Iterable
 from datetime import date
 from functools import partial
 
@@ -11,7 +12,7 @@ from hourvane.operators.ordering import drop_copies
 from hourvane.schemas import RESPONSE, struct_of
 from hourvane.session import concurrently
 from hourvane.sources import filesystem
-from hourvane.sources.datasets import publish
+from hourvane.sources.datasets import SUCCESS_MARKER, publish
 from hourvane.sources.scratch import materialize
 
 
@@ -19,20 +20,49 @@ def archive_responses(responses: DataFrame, root: str) -> list[date]:
     """Store each response once, under the UTC day on which it was received.
 
     The days that occur in `responses` are replaced and no other is touched. Returns those days in
-    order. The bodies are read from the input once, however many days it spans.
+    order. However many days are new, their bodies are read once and written once.
     """
-    dated = responses.withColumn("day", F.to_date("received_at"))
-    labels = dict(dated.select("day").distinct().withColumn("label", day_label("day")).collect())
-    once = drop_copies(dated, "response_id")
-    if len(labels) > 1:
-        once = materialize(once, "archive", partition_by=["day"])
+    spark = responses.sparkSession
+    dated = responses.select(*RESPONSE, F.to_date("received_at").alias("day"))
+    labels = dated.select("day").distinct().withColumn("label", day_label("day")).collect()
+    folders = {day: f"{root}/{label}" for day, label in labels}
+    old = {day: folder for day, folder in folders.items() if filesystem.exists(spark, folder)}
+    new = {day: folder for day, folder in folders.items() if day not in old}
+    filesystem.make_folder(spark, root)
+    if new:
+        _add_days(_distinct_responses(dated, new), new, root)
+    if old:
+        _replace_days(_distinct_responses(dated, old), old)
+    return sorted(folders)
+
+
+def _distinct_responses(dated: DataFrame, days: Iterable[date]) -> DataFrame:
+    return drop_copies(dated.where(F.col("day").isin(*days)), "response_id")
+
+
+def _add_days(rows: DataFrame, folders: dict[date, str], root: str) -> None:
+    """Write all days in one job beside the archive, and move each finished folder into place."""
+    spark = rows.sparkSession
+    staging = filesystem.TemporaryFolder(spark, root, "_staging")
+    try:
+        rows.write.partitionBy("day").parquet(f"{staging.path}/days")
+        for day, folder in folders.items():
+            staged = f"{staging.path}/days/day={day}"
+            filesystem.create_text(spark, f"{staged}/{SUCCESS_MARKER}", "")
+            filesystem.make_folder(spark, folder.rpartition("/")[0])
+            filesystem.move(spark, staged, folder)
+    finally:
+        staging.remove()
+
+
+def _replace_days(rows: DataFrame, folders: dict[date, str]) -> None:
+    if len(folders) > 1:
+        rows = materialize(rows, "archive", partition_by=["day"])
 
     def write(day: date) -> None:
-        publish(once.where(F.col("day") == day).select(*RESPONSE), f"{root}/{labels[day]}")
+        publish(rows.where(F.col("day") == day).drop("day"), folders[day])
 
-    filesystem.make_folder(responses.sparkSession, root)
-    concurrently(responses.sparkSession, *[partial(write, day) for day in labels])
-    return sorted(labels)
+    concurrently(rows.sparkSession, *[partial(write, day) for day in folders])
 
 
 def read_archive(spark: SparkSession, root: str) -> DataFrame:

@@ -110,6 +110,20 @@ def test_one_archived_day_is_rewritten_alone(spark, tmp_path):
     }
 
 
+def test_new_and_known_days_are_archived_together(spark, tmp_path):
+    def archive(days: list[int], body: str) -> None:
+        rows = [{"received_at": datetime(2024, 1, day), "body": body} for day in days]
+        archive_responses(frame(spark, "api_responses", rows), str(tmp_path))
+
+    archive([1, 2], "first")
+    archive([1, 2, 3], "second")
+    days = ["2024/01/01", "2024/01/02", "2024/01/03"]
+    stored = bag(read_archive(spark, str(tmp_path)), "day_label", "body")
+    assert stored == {(day, "second"): 1 for day in days}
+    assert all((tmp_path / day / "_SUCCESS").exists() for day in days)
+    assert [entry.name for entry in tmp_path.iterdir()] == ["2024"]
+
+
 def test_materialized_rows_are_not_computed_again(spark):
     stored = materialize(spark.range(3).select(F.current_timestamp()).toDF("at"), "test")
     assert bag(stored) == bag(stored)
