@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hourvane.llm.bpe import tokenize
 from hourvane.llm.corpus import read_documents, tuned, whole_text
 from hourvane.llm.exact_dedup import drop_exact_duplicates
-from hourvane.llm.mixing import apply_mix, cyclic_weights, plan_mix
+from hourvane.llm.mixing import cyclic_weights, mix_documents
 from hourvane.llm.quality_classifier import drop_low_quality
 from hourvane.llm.queries import quality_model, standard_vocabulary
 from hourvane.llm.simhash import drop_near_duplicates
@@ -37,7 +37,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample and repeat documents so that the sources weigh 1, 2 and 3 in turn."""
     tuned(spark)
-    return apply_mix(docs, plan_mix(docs, cyclic_weights(docs)))
+    return mix_documents(docs, cyclic_weights(docs))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,9 +8,8 @@ hashes that it seems to have seen before into a second filter. The second pass p
 a row that misses is certainly unique and passes straight through, and the others are compared by
 SHA-256. False positives therefore cost time, but never change the result.
 
-Both filters keep all bits of a key in one 64-bit word. The second is broadcast as a table of at
-most `max_filter_words` words. A corpus with more repeated texts than those hold well (four per
-word) fills it further, and more rows take the shuffle.
+The second filter is broadcast, and has at most `max_filter_words` 64-bit words. A corpus with more
+repeated texts than those hold well (four per word) fills it further, and more rows are shuffled.
 """
 
 import operator
@@ -23,17 +22,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourvane.llm.corpus import WHITESPACE, whole_text
+from hourvane.llm.key_filter import (
+    KEYS_PER_WORD,
+    MAX_FILTER_WORDS,
+    PROBE_SHIFTS,
+    WORD_SHIFT,
+    split_by_filter,
+)
 from hourvane.operators.ordering import first_per_key
 from hourvane.operators.skew import splittable_join
 from hourvane.sources.scratch import materialize
 
-MAX_FILTER_WORDS = 1 << 23
-
-_KEYS_PER_WORD = 4
 _KEYS_PER_SHARD = 1 << 24
-# A key's low 24 bits choose four bits of a word, and its other bits choose the word.
-_PROBE_SHIFTS = (0, 6, 12, 18)
-_WORD_SHIFT = 24
 
 
 def exact_duplicates(docs: DataFrame, max_filter_words: int = MAX_FILTER_WORDS) -> DataFrame:
@@ -43,7 +43,7 @@ def exact_duplicates(docs: DataFrame, max_filter_words: int = MAX_FILTER_WORDS)
     """
     rank = F.struct(*_preference(), F.monotonically_increasing_id().alias("row"))
     digests = materialize(docs.select(rank.alias("rank"), _digest().alias("digest")), "digests")
-    unique, suspects = _route(digests, _repeat_filter(digests, max_filter_words))
+    unique, suspects = split_by_filter(digests, _key(), _repeated_keys(digests), max_filter_words)
     groups = suspects.groupBy("digest").agg(
         F.min("rank").alias("best"), F.count("*").alias("group_size")
     )
@@ -65,7 +65,7 @@ def drop_exact_duplicates(docs: DataFrame, max_filter_words: int = MAX_FILTER_WO
         _digest().alias("digest"),
     )
     digests = materialize(rows.select("digest"), "digests")
-    unique, suspects = _route(rows, _repeat_filter(digests, max_filter_words))
+    unique, suspects = split_by_filter(rows, _key(), _repeated_keys(digests), max_filter_words)
     return unique.unionByName(first_per_key(suspects, ["digest"], ["rank"])).select("row.*")
 
 
@@ -82,41 +82,22 @@ def _preference() -> list[Column]:
     ]
 
 
-def _word_of(key: Column, words: int) -> Column:
-    return F.shiftrightunsigned(key, _WORD_SHIFT) % words
-
-
-def _bits_of(key: Column) -> Column:
-    one = F.lit(1).cast("long")
-    probes = (F.shiftright(key, shift).bitwiseAND(63).cast("int") for shift in _PROBE_SHIFTS)
-    bits = (F.call_function("shiftleft", one, probe) for probe in probes)
-    return reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
+def _key() -> Column:
+    return F.xxhash64("digest")
 
 
-def _repeat_filter(digests: DataFrame, max_words: int) -> tuple[DataFrame, int]:
-    """The filter of possibly repeated keys, as rows (`word`, `bits`), and its length in words."""
+def _repeated_keys(digests: DataFrame) -> DataFrame:
+    """Every `key` that occurs twice or more, and a few that only seem to."""
     total = digests.count()
     cores = digests.sparkSession.sparkContext.defaultParallelism
     shards = max(cores, total // _KEYS_PER_SHARD + 1)
-    repeats = materialize(
-        digests.select(F.xxhash64("digest").alias("key"))
+    return materialize(
+        digests.select(_key().alias("key"))
         .mapInArrow(_at_most_twice, "key long")
         .repartition(shards, "key")
-        .mapInArrow(partial(_seen_before, total // shards // _KEYS_PER_WORD + 1), "key long"),
+        .mapInArrow(partial(_seen_before, total // shards // KEYS_PER_WORD + 1), "key long"),
         "repeats",
     )
-    words = min(max_words, repeats.count() // _KEYS_PER_WORD + 1)
-    by_word = repeats.groupBy(_word_of(F.col("key"), words).alias("word"))
-    return by_word.agg(F.bit_or(_bits_of(F.col("key"))).alias("bits")), words
-
-
-def _route(rows: DataFrame, repeat_filter: tuple[DataFrame, int]) -> tuple[DataFrame, DataFrame]:
-    """The rows whose `digest` misses the filter, and those that hit it."""
-    table, words = repeat_filter
-    key = F.xxhash64("digest")
-    probed = rows.join(F.broadcast(table), _word_of(key, words) == F.col("word"), "left")
-    hit = F.col("bits").bitwiseAND(_bits_of(key)).eqNullSafe(_bits_of(key))
-    return probed.where(~hit).select(*rows.columns), probed.where(hit).select(*rows.columns)
 
 
 def _at_most_twice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,8 +112,8 @@ def _seen_before(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
     seen = np.zeros(words, np.int64)
     for batch in batches:
         keys, counts = np.unique(batch["key"].to_numpy(), return_counts=True)
-        word = (keys >> _WORD_SHIFT) % words
-        bits = reduce(operator.or_, (1 << ((keys >> shift) & 63) for shift in _PROBE_SHIFTS))
+        word = (keys >> WORD_SHIFT) % words
+        bits = reduce(operator.or_, (1 << ((keys >> shift) & 63) for shift in PROBE_SHIFTS))
         repeated = (counts > 1) | (seen[word] & bits == bits)
         np.bitwise_or.at(seen, word, bits)
         yield pa.record_batch({"key": keys[repeated]})

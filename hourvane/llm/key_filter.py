@@ -1,0 +1,44 @@
+"""A Bloom filter of 64-bit keys, by which the rows that a decision cannot concern avoid a shuffle.
+
+All bits of a key lie in one 64-bit word, so the filter is a table of words and a probe is one
+broadcast join. The table has at most `max_words` rows. More keys than those hold well (four per
+word) fill it further: more rows then hit it, and no row that should hit it ever misses.
+"""
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+MAX_FILTER_WORDS = 1 << 23
+KEYS_PER_WORD = 4
+
+# A key's low 24 bits choose four bits of a word, and its other bits choose the word.
+PROBE_SHIFTS = (0, 6, 12, 18)
+WORD_SHIFT = 24
+
+
+def split_by_filter(
+    rows: DataFrame, key: Column, entered: DataFrame, max_words: int = MAX_FILTER_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `key` is certainly no `key` of `entered`, and those whose key may be one.
+
+    `entered` is read twice, and `rows` once for each of the two results.
+    """
+    words = min(max_words, entered.count() // KEYS_PER_WORD + 1)
+    by_word = entered.groupBy(_word_of(F.col("key"), words).alias("word"))
+    table = by_word.agg(F.bit_or(_bits_of(F.col("key"))).alias("bits"))
+    probed = rows.join(F.broadcast(table), _word_of(key, words) == F.col("word"), "left")
+    hit = F.col("bits").bitwiseAND(_bits_of(key)).eqNullSafe(_bits_of(key))
+    return probed.where(~hit).select(*rows.columns), probed.where(hit).select(*rows.columns)
+
+
+def _word_of(key: Column, words: int) -> Column:
+    return F.shiftrightunsigned(key, WORD_SHIFT) % words
+
+
+def _bits_of(key: Column) -> Column:
+    one = F.lit(1).cast("long")
+    probes = (F.shiftright(key, shift).bitwiseAND(63).cast("int") for shift in PROBE_SHIFTS)
+    bits = (F.call_function("shiftleft", one, probe) for probe in probes)
+    return reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)

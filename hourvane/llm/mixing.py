@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from hourvane.llm.corpus import WORD, group_key, identity, whole_text
 from hourvane.operators.ordering import drop_copies, number_rows
+from hourvane.operators.skew import splittable_join
 from hourvane.sources.scratch import materialize
 
 MAX_COPIES = 3
@@ -41,7 +42,7 @@ def plan_mix(
     priority: Callable[[Column], Column] = F.log1p,
     seed: int = 0,
 ) -> DataFrame:
-    """Per row: `doc_id`, `size`, `source_size`, `target`, `chance`, `copies`, `taken` and `key`.
+    """Per row: `doc_id`, `size`, `source_size`, `target`, `chance`, `copies` and `taken`.
 
     Sizes are words. The sources share `budget_share` of all words by `weights` (`source`,
     `weight`). A target stops at `max_copies` times the source's size, and the excess goes to the
@@ -50,22 +51,9 @@ def plan_mix(
     Within a source, `chance` grows with the `priority` of the size, which must not be negative; the
     default favours full documents over fragments. The draw depends only on `seed` and the row.
     """
-    size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
-    sized = docs.select(_key(), group_key("source").alias("group"), size.alias("size"))
-    rows = materialize(sized, "sizes").withColumn("priority", priority(F.col("size")))
-    sources = _source_targets(rows, weights, budget_share, max_copies)
-    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    rate = F.when(F.col("size") > 0, rate).otherwise(0.0)
-    ranked = materialize(
-        rows.join(sources, "group")
-        .withColumns({"certain": F.floor(rate), "chance": _chance(rate % 1)})
-        .withColumn("rank", _pareto_rank(seed))
-        .withColumn("length_class", F.floor(F.log2(F.col("size") + 1) * _CLASSES_PER_DOUBLING))
-        .drop("priority", "mean_priority", "top_priority"),
-        "ranks",
-    )
+    _, sample = _sample(docs, weights, budget_share, max_copies, priority, seed)
     copies = F.col("certain") + F.col("drawn").cast("long")
-    return _draw(ranked, _sample_sizes(ranked)).select(
+    return sample.select(
         "key.doc_id",
         "size",
         "source_size",
@@ -73,20 +61,83 @@ def plan_mix(
         "chance",
         copies.alias("copies"),
         (copies * F.col("size")).alias("taken"),
-        "key",
     )
 
 
-def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The whole rows of the documents that `plan_mix` was given, each as often as it is taken."""
-    taken = plan.where(F.col("copies") > 0).select("key", "copies")
-    rows = drop_copies(docs.select(F.struct("*").alias("row"), _key()), "key")
-    repeated = F.array_repeat("row", F.col("copies").cast("int"))
-    return rows.join(taken, "key").select(F.inline(repeated))
-
+def mix_documents(
+    docs: DataFrame,
+    weights: DataFrame,
+    budget_share: float = 1.0,
+    max_copies: int = MAX_COPIES,
+    priority: Callable[[Column], Column] = F.log1p,
+    seed: int = 0,
+) -> DataFrame:
+    """The whole rows, each as often as `plan_mix` takes it under the same arguments.
 
-def _key() -> Column:
-    return identity(group_key("source"), whole_text()).alias("key")
+    The draw comes down to one cut-off per source and length class: the first rank that is refused.
+    A row works out its own rank and compares it, so the texts are joined with one row per source
+    instead of one per document. Spark broadcasts those if they are few enough, and no text moves.
+    """
+    sources, sample = _sample(docs, weights, budget_share, max_copies, priority, seed)
+    eligible, place = F.col("rank").isNotNull(), F.struct("rank", "key")
+    refused = sample.where(eligible & ~F.col("drawn"))
+    limits = materialize(refused.groupBy(*_STRATUM).agg(F.min(place).alias("limit")), "limits")
+    by_class = F.map_from_entries(F.collect_list(F.struct("length_class", "limit")))
+    by_source = limits.groupBy("group").agg(by_class.alias("limits"))
+    rules = materialize(sources.join(by_source, "group", "left"), "rules")
+
+    rows = docs.select(F.struct("*").alias("row"), *_measures())
+    below_limit = F.coalesce(place < F.try_element_at("limits", "length_class"), F.lit(True))
+    copies = F.col("certain").cast("int") + (eligible & below_limit).cast("int")
+    taken = _with_ranks(rows, rules, priority, seed).select(F.inline(F.array_repeat("row", copies)))
+
+    # Fully repeated rows share their rank, so a cut-off can fall among them.
+    tied = sample.where("drawn").join(limits.select("limit.key"), "key", "left_semi")
+    tied = materialize(tied.select("key"), "ties")
+    if tied.isEmpty():
+        return taken
+    originals = drop_copies(rows.join(tied, "key", "left_semi"), "key")
+    return taken.union(splittable_join(tied, originals, ["key"]).select("row.*"))
+
+
+def _measures() -> list[Column]:
+    return [
+        identity(group_key("source"), whole_text()).alias("key"),
+        group_key("source").alias("group"),
+        F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size"),
+    ]
+
+
+def _sample(
+    docs: DataFrame,
+    weights: DataFrame,
+    budget_share: float,
+    max_copies: int,
+    priority: Callable[[Column], Column],
+    seed: int,
+) -> tuple[DataFrame, DataFrame]:
+    """The sources with their targets, and each row's measures with whether it is `drawn`."""
+    rows = materialize(docs.select(*_measures()), "sizes")
+    prioritised = rows.withColumn("priority", priority(F.col("size")))
+    sources = _source_targets(prioritised, weights, budget_share, max_copies)
+    ranked = materialize(_with_ranks(rows, sources, priority, seed), "ranks")
+    return sources, _draw(ranked, _sample_sizes(ranked))
+
+
+def _with_ranks(
+    rows: DataFrame, sources: DataFrame, priority: Callable[[Column], Column], seed: int
+) -> DataFrame:
+    """Add each row's `certain` copies, and its `chance`, `rank` and `length_class` in the draw."""
+    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
+    rate = F.when(F.col("size") > 0, rate).otherwise(0.0)
+    return (
+        rows.join(sources, "group")
+        .withColumn("priority", priority(F.col("size")))
+        .withColumns({"certain": F.floor(rate), "chance": _chance(rate % 1)})
+        .withColumn("rank", _pareto_rank(seed))
+        .withColumn("length_class", F.floor(F.log2(F.col("size") + 1) * _CLASSES_PER_DOUBLING))
+        .drop("priority", "mean_priority", "top_priority")
+    )
 
 
 def _source_targets(

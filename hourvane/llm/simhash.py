@@ -19,6 +19,7 @@ from xxhash import xxh64_intdigest
 
 from hourvane.llm.bit_slices import spanning_links
 from hourvane.llm.corpus import identity, whole_text
+from hourvane.llm.key_filter import MAX_FILTER_WORDS, split_by_filter
 from hourvane.operators.components import connected_components
 from hourvane.operators.ordering import drop_copies
 from hourvane.operators.skew import splittable_join
@@ -72,14 +73,27 @@ def drop_near_duplicates(
     shingle_words: int = SHINGLE_WORDS,
     max_distance: int = MAX_DISTANCE,
     bucket_size: int = BUCKET_SIZE,
+    max_filter_words: int = MAX_FILTER_WORDS,
 ) -> DataFrame:
-    """Exactly one whole row of each component of `near_duplicates`: one with its smallest id."""
+    """Exactly one whole row of each component of `near_duplicates`: one with its smallest id.
+
+    A Bloom filter of at most `max_filter_words` words holds the members that lose a row. Texts that
+    miss it do not move, and the others are decided by an exact join.
+    """
     member = identity(whole_text()).alias("member")
     prints = docs.select(member, fingerprint(whole_text(), shingle_words).alias("node"))
-    grouped = _with_leaders(prints, max_distance, bucket_size)
-    leaders = grouped.where(F.col("member") == F.col("leader")).select("member")
-    rows = drop_copies(docs.select(F.struct("*").alias("row"), member), "member")
-    return rows.join(leaders, "member", "left_semi").select("row.*")
+    leads = F.bool_or(F.col("member") == F.col("leader"))
+    losing = materialize(
+        _with_leaders(prints, max_distance, bucket_size)
+        .groupBy("member")
+        .agg(leads.alias("leads"), F.count("*").alias("times"))
+        .where(~F.col("leads") | (F.col("times") > 1)),
+        "losing",
+    )
+    rows, key = docs.select(F.struct("*").alias("row"), member), F.xxhash64("member")
+    safe, suspects = split_by_filter(rows, key, losing.select(key.alias("key")), max_filter_words)
+    leaders = suspects.join(losing.where(~F.col("leads")), "member", "left_anti")
+    return safe.unionByName(drop_copies(leaders, "member")).select("row.*")
 
 
 def hamming_links(nodes: DataFrame, max_distance: int, bucket_size: int = BUCKET_SIZE) -> DataFrame:

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from hourvane.llm.mixing import apply_mix, cyclic_weights, plan_mix
+from hourvane.llm.mixing import cyclic_weights, mix_documents, plan_mix
 from tests.llm.corpora import corpus, odd_rows, words_of
 from tests.tables import bag
 
@@ -49,15 +49,33 @@ def test_the_draw_meets_the_targets_follows_the_chances_and_repeats(spark):
 
 def test_odd_rows_are_planned_and_repeated_as_often_as_taken(spark):
     docs = corpus(spark, odd_rows())
-    plan = plan_mix(docs, cyclic_weights(docs))
+    weights = cyclic_weights(docs)
+    plan = plan_mix(docs, weights)
     assert bag(plan, "doc_id", "size") == Counter((r[0], len(words_of(r[1]))) for r in odd_rows())
-    mixed = apply_mix(docs, plan)
+    mixed = mix_documents(docs, weights)
     assert mixed.columns == docs.columns
     taken = Counter((row.doc_id, row.size) for row in plan.collect() for _ in range(row.copies))
     assert Counter((row.doc_id, len(words_of(row.text))) for row in mixed.collect()) == taken
     assert taken[7, 70] == 6
 
 
+def test_the_mix_takes_what_the_plan_says_without_shuffling_a_text(spark):
+    rng = random.Random(2)
+    rows = [(n, "w " * rng.randrange(200), "en", rng.choice(["a", "b", None])) for n in range(900)]
+    docs = corpus(spark, rows)
+    weights = spark.createDataFrame([("a", 1.0), ("b", 4.0), (None, 2.0)], WEIGHTS)
+    mixed = mix_documents(docs, weights, budget_share=0.9, seed=3)
+    plan = plan_mix(docs, weights, budget_share=0.9, seed=3).collect()
+    assert bag(mixed, "doc_id") == Counter({(row.doc_id,): row.copies for row in plan})
+    assert "hashpartitioning" not in mixed._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_cut_off_among_fully_repeated_rows_takes_just_the_quota(spark):
+    docs = corpus(spark, [(1, "the same row")] * 10)
+    mixed = mix_documents(docs, spark.createDataFrame([("web", 1.0)], WEIGHTS), budget_share=1.3)
+    assert mixed.collect() == [docs.first()] * 13
+
+
 def test_an_empty_table_gives_no_rows(spark):
     docs = corpus(spark, [])
     assert plan_mix(docs, cyclic_weights(docs)).collect() == []

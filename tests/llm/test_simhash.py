@@ -76,9 +76,10 @@ def test_fingerprints_and_components_match_brute_force(spark, expected):
     assert bag(near_duplicates(corpus(spark, ROWS))) == Counter(expected)
 
 
-def test_one_whole_row_of_each_component_stays(spark, expected):
+@pytest.mark.parametrize("max_filter_words", [1, 1000])
+def test_one_whole_row_of_each_component_stays(spark, expected, max_filter_words):
     docs = corpus(spark, ROWS)
-    kept = drop_near_duplicates(docs)
+    kept = drop_near_duplicates(docs, max_filter_words=max_filter_words)
     assert kept.columns == docs.columns
     assert bag(kept, "doc_id") == Counter(row[:1] for row in set(expected) if row[0] == row[2])
 
