@@ -21,12 +21,7 @@ def encode(text: Column, vocabulary: Vocabulary) -> Column:
     def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(vocabulary)
         for texts in batches:
-            packed = [
-                b"".join(encoder.feed(*chunk) for chunk in _chunks(text.as_py() or ""))
-                for text in texts
-            ]
-            offsets = np.cumsum([0, *map(len, packed)]) // 4
-            yield pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
+            yield _encode_batch(texts, encoder)
 
     return bpe_encode(text)
 
@@ -36,15 +31,7 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("string")
     def bpe_decode(sequences: pa.Array) -> pa.Array:
-        decoder = Decoder(vocabulary)
-
-        def text_of(tokens: np.ndarray) -> str:
-            known = tokens[(tokens >= 0) & (tokens < len(vocabulary.spellings))]
-            return "".join(decoder.feed(some.tolist(), last) for some, last in _chunks(known))
-
-        ends = np.cumsum(sequences.value_lengths().fill_null(0).to_numpy())
-        rows = np.split(sequences.flatten().fill_null(-1).to_numpy(), ends)[:-1]
-        return pa.array([text_of(tokens) for tokens in rows], pa.string())
+        return _decode_batch(sequences, vocabulary)
 
     return bpe_decode(ids)
 
@@ -52,17 +39,47 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
 def tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add each text's `token_ids`, their number `n_tokens`, and the text `decoded` from them.
 
-    Null and empty texts have no tokens and decode to the empty text.
+    Null and empty texts have no tokens and decode to the empty text. Both directions run in one
+    function, since `decode(encode(...))` would give every task two Python workers.
     """
-    encoded = docs.withColumn("token_ids", encode(whole_text(), vocabulary))
-    return encoded.withColumns(
+
+    @F.arrow_udf("ids array<int>, text string")
+    def bpe_round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = Encoder(vocabulary)
+        for texts in batches:
+            ids = _encode_batch(texts, encoder)
+            yield pa.StructArray.from_arrays([ids, _decode_batch(ids, vocabulary)], ["ids", "text"])
+
+    both = F.col("token_ids")
+    return docs.withColumn("token_ids", bpe_round_trip(whole_text())).withColumns(
         {
-            "n_tokens": F.size("token_ids").cast("long"),
-            "decoded": decode(F.col("token_ids"), vocabulary),
+            "token_ids": both["ids"],
+            "n_tokens": F.size(both["ids"]).cast("long"),
+            "decoded": both["text"],
         }
     )
 
 
+def _encode_batch(texts: pa.Array, encoder: Encoder) -> pa.Array:
+    packed = [
+        b"".join(encoder.feed(*chunk) for chunk in _chunks(text.as_py() or "")) for text in texts
+    ]
+    offsets = np.cumsum([0, *map(len, packed)]) // 4
+    return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
+
+
+def _decode_batch(sequences: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    decoder = Decoder(vocabulary)
+
+    def text_of(tokens: np.ndarray) -> str:
+        known = tokens[(tokens >= 0) & (tokens < len(vocabulary.spellings))]
+        return "".join(decoder.feed(some.tolist(), last) for some, last in _chunks(known))
+
+    ends = np.cumsum(sequences.value_lengths().fill_null(0).to_numpy())
+    rows = np.split(sequences.flatten().fill_null(-1).to_numpy(), ends)[:-1]
+    return pa.array([text_of(tokens) for tokens in rows], pa.string())
+
+
 def _chunks(items: Sequence) -> Iterator[tuple[Sequence, bool]]:
     """Consecutive slices, each with whether it is the last."""
     for start in range(0, len(items), CHUNK):

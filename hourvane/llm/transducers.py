@@ -4,7 +4,7 @@ import codecs
 import re
 from array import array
 from collections.abc import Iterable
-from functools import lru_cache
+from functools import lru_cache, partial
 
 from hourvane.llm.pieces import PIECE_CONTEXT, split_pieces
 from hourvane.llm.vocabulary import Vocabulary
@@ -27,7 +27,8 @@ class Encoder:
         self._specials = re.compile(f"({'|'.join(map(re.escape, specials)) or '(?!)'})")
         self._special_prefix = max(map(len, specials), default=1) - 1
         self._step = max(vocabulary.lookahead, _CACHED_CHARS)
-        self._short_piece = lru_cache(_CACHED_PIECES)(self._close_piece)
+        # The cache must not refer back to the encoder, or it would outlive its task in the worker.
+        self._short_piece = lru_cache(_CACHED_PIECES)(partial(_whole_piece, vocabulary))
         self._undecided = ""
         self._unstable = b""
 
@@ -82,6 +83,10 @@ class Encoder:
         return stable.tobytes()
 
 
+def _whole_piece(vocabulary: Vocabulary, piece: str) -> bytes:
+    return array("i", vocabulary.merge(piece.encode())).tobytes()
+
+
 class Decoder:
     """Turns token ids back into text. Its state is an unfinished character of up to three bytes.
 

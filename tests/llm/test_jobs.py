@@ -53,6 +53,12 @@ def test_findings_and_tokens_are_reported_with_checksums(spark, tmp_path):
     ]
 
 
+def test_a_round_trip_needs_one_python_worker_per_task(spark, sample_dir):
+    encoded = corpus_pipeline.encode_tokens(spark, read_documents(spark, sample_dir), sample_dir)
+    plan = encoded._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == plan.count("bpe_round_trip") == 1
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     original = prose(1, 4000)
     good = [(100 + n, prose(100 + n, 100), "en", "ab"[n % 2]) for n in range(80)]
