@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from hourvane.functions.columns import let
 from hourvane.llm.corpus import identity, whole_text
 from hourvane.llm.deletion_join import earliest_neighbours
+from hourvane.llm.key_filter import split_by_filter
 from hourvane.operators.ordering import drop_copies, first_per_key
 from hourvane.sources.scratch import materialize
 
@@ -119,9 +120,12 @@ def _near_repeats(texts: DataFrame, candidates: DataFrame, max_edits: int) -> Da
 
         return F.transform("wanted", words_of)
 
+    # Most texts hold no candidate, and a Bloom filter keeps them out of the shuffle.
+    key = F.xxhash64("document")
+    _, suspects = split_by_filter(texts, key, candidates.select(key.alias("key")).distinct())
     wanted = F.collect_list(F.struct("id", "line")).alias("wanted")
     by_document = candidates.groupBy("document").agg(wanted)
-    sources = drop_copies(texts, "document").join(by_document, "document")
+    sources = drop_copies(suspects, "document").join(by_document, "document")
     sequences = materialize(sources.select(F.inline(let(F.split("text", "\n"), pick))), "sequences")
     return candidates.join(earliest_neighbours(sequences, max_edits), "id").select(*_PLACE)
 
