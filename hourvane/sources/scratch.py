@@ -1,7 +1,7 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder."""
 
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -24,12 +24,16 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder that lasts as long as the `scratch_scope`, or else the application."""
+def _new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
     folder = TemporaryFolder(spark, _shared_root(spark), label)
     if scope := _SCOPE.get():
         scope.callback(folder.remove)
-    return folder.path
+    return folder
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder that lasts as long as the `scratch_scope`, or else the application."""
+    return _new_folder(spark, label).path
 
 
 @contextmanager
@@ -50,3 +54,24 @@ def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -
     rows.write.partitionBy(*partition_by).parquet(path)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.select(*map(named, rows.columns)) if partition_by else stored
+
+
+def run_in_stages(
+    rows: DataFrame, stages: Iterable[tuple[str, Callable[[DataFrame], DataFrame]]]
+) -> DataFrame:
+    """Apply the labelled stages in turn, each to the stored result of the one before.
+
+    Once a result is stored, the scratch tables of its stage and the result before it are removed.
+    So however many stages there are, at most two copies of the rows exist at a time.
+    """
+    spark, earlier = rows.sparkSession, None
+    for label, stage in stages:
+        folder = _new_folder(spark, label)
+        path = f"{folder.path}/rows"
+        with scratch_scope():
+            result = stage(rows)
+            result.write.parquet(path)
+        if earlier:
+            earlier.remove()
+        rows, earlier = spark.read.schema(result.schema).parquet(path), folder
+    return rows

@@ -13,7 +13,7 @@ from hourvane.sources import datasets, exports, filesystem
 from hourvane.sources.archive import archive_responses, read_archive
 from hourvane.sources.monthly import publish_by_month, republish_months
 from hourvane.sources.object_store import list_objects
-from hourvane.sources.scratch import materialize, scratch_folder, scratch_scope
+from hourvane.sources.scratch import materialize, run_in_stages, scratch_folder, scratch_scope
 from tests.tables import bag, data_files, frame
 
 
@@ -137,6 +137,18 @@ def test_a_scope_removes_only_the_scratch_made_inside_it(spark):
     assert filesystem.exists(spark, outside) and not filesystem.exists(spark, inside)
 
 
+def test_stages_leave_their_input_and_their_last_result_only(spark):
+    def doubled(rows):
+        helper = materialize(rows.select((F.col("id") * 2).alias("id")), "helper")
+        read.extend(rows.inputFiles() + helper.inputFiles())
+        return helper
+
+    read, given = [], materialize(spark.range(3), "given")
+    result = run_in_stages(given, [("doubled", doubled)] * 3)
+    assert bag(result) == {(0,): 1, (8,): 1, (16,): 1}
+    assert {path for path in read if filesystem.exists(spark, path)} == set(given.inputFiles())
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
