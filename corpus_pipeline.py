@@ -4,6 +4,8 @@ Each stage takes a session, the documents that the stage before kept, and the fo
 but the last return rows of the documents, with the columns that they were given.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from hourvane.llm.mixing import cyclic_weights, mix_documents
 from hourvane.llm.quality_classifier import drop_low_quality
 from hourvane.llm.queries import quality_model, standard_vocabulary
 from hourvane.llm.simhash import drop_near_duplicates
-from hourvane.sources.scratch import materialize
+from hourvane.sources.scratch import run_in_stages
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +60,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result as Parquet for the next."""
-    docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply the stages to the folder's documents, storing each result as Parquet for the next.
+
+    A stored result is removed as soon as the next one is complete.
+    """
+    stages = [(name, partial(stage, spark, sf_dir=sf_dir)) for name, stage in STAGES]
+    return run_in_stages(read_documents(spark, sf_dir), stages)
