@@ -17,9 +17,12 @@ from hourvane.operators.skew import splittable_join
 from hourvane.sources.scratch import materialize
 
 
-def earliest_neighbours(sequences: DataFrame, max_edits: int) -> DataFrame:
-    """For each (`id`, `words`) that has one, the smallest `earlier` id within `max_edits`."""
-    variants = materialize(deletion_variants(sequences, max_edits), "variants")
+def earliest_neighbours(sequences: DataFrame, max_edits: int, max_chars: Column) -> DataFrame:
+    """For each (`id`, `words`) that has one, the smallest `earlier` id within `max_edits`.
+
+    In each of the two, the edited words hold at most its own `max_chars` characters.
+    """
+    variants = materialize(deletion_variants(sequences, max_edits, max_chars), "variants")
     heads = variants.groupBy("variant", F.col("slots").alias("other_slots")).agg(
         F.min("id").alias("earlier")
     )
@@ -39,12 +42,13 @@ def earliest_neighbours(sequences: DataFrame, max_edits: int) -> DataFrame:
     )
 
 
-def deletion_variants(sequences: DataFrame, max_edits: int) -> DataFrame:
+def deletion_variants(sequences: DataFrame, max_edits: int, max_chars: Column) -> DataFrame:
     """Every way to delete up to `max_edits` words: `id`, the hashed `variant`, and its `slots`.
 
     A variant's hash is the XOR of the hashes of its (word, position) pairs. A deletion removes one
     pair and moves the later ones down, which a running XOR gives for all positions at once. So a
-    variant costs the same however long its sequence is.
+    variant costs the same however long its sequence is. The deleted words hold at most `max_chars`
+    characters together.
     """
     terms = F.transform("words", lambda word, at: F.xxhash64(word, at))
     whole = F.aggregate(terms, F.lit(0).cast("long"), lambda total, term: total.bitwiseXOR(term))
@@ -54,6 +58,7 @@ def deletion_variants(sequences: DataFrame, max_edits: int) -> DataFrame:
             whole.alias("variant"),
             F.array().cast("array<int>").alias("slots"),
             F.lit(-1).alias("last"),
+            max_chars.alias("spare"),
         )
     ]
     words = sequences.repartition("id").select("id", F.posexplode("words").alias("at", "word"))
@@ -64,17 +69,18 @@ def deletion_variants(sequences: DataFrame, max_edits: int) -> DataFrame:
         # Each gap of the variant has `max_edits` slots, which its deletions fill in turn.
         slot = F.greatest((F.col("at") - done) * max_edits, F.array_max("slots") + 1)
         levels.append(
-            words.select("id", "at", change.alias("change"))
+            words.select("id", "at", F.length("word").alias("chars"), change.alias("change"))
             .join(levels[-1], "id")
-            .where(F.col("at") > F.col("last"))
+            .where((F.col("at") > F.col("last")) & (F.col("chars") <= F.col("spare")))
             .select(
                 "id",
                 F.col("variant").bitwiseXOR(F.col("change")).alias("variant"),
                 F.array_append("slots", slot).alias("slots"),
                 F.col("at").alias("last"),
+                (F.col("spare") - F.col("chars")).alias("spare"),
             )
         )
-    return reduce(DataFrame.union, levels).drop("last")
+    return reduce(DataFrame.union, levels).drop("last", "spare")
 
 
 def within_edits(left: Column, right: Column, max_edits: int) -> Column:

@@ -17,24 +17,29 @@ from hourvane.operators.ordering import drop_copies, first_per_key
 from hourvane.sources.scratch import materialize
 
 MAX_EDITS = 1
-MIN_WORDS = 8
+# One word can be most of a short line: "Yes." is a single edit from "No.", and no copy of it.
+SHORT_LINE_WORDS = 4
+SHORT_LINE_EDIT_SHARE = 0.25
 
 _PLACE = ["document", "line"]
 
 
 def deduplicate_lines(
-    docs: DataFrame, max_edits: int = MAX_EDITS, min_words: int = MIN_WORDS
+    docs: DataFrame, max_edits: int = MAX_EDITS, min_words: int | None = None
 ) -> DataFrame:
     """Per row: `doc_id`, the remaining `text`, `n_lines`, and the removed lines' numbers from 0.
 
     `exact_lines` have the same words as an earlier line. `near_lines` are within `max_edits` word
-    edits of one, whether or not that one stays, and both have `min_words` words or more.
+    edits of one, whether or not that one stays. Lines of every length are compared, but in one of
+    up to `SHORT_LINE_WORDS` words the edited ones may hold at most `SHORT_LINE_EDIT_SHARE` of the
+    words' characters. If `min_words` is given, both lines need that many words instead.
 
     Lines without a word always stay, and a null text gives the empty one. Repeated rows are one
     document, and get the same result. Different texts under one id are ordered by their hash.
     """
-    if not 0 <= max_edits < min_words:
-        raise ValueError("max_edits must be at least 0 and less than min_words")
+    long_words = SHORT_LINE_WORDS + 1 if min_words is None else min_words
+    if not 0 <= max_edits < long_words:
+        raise ValueError(f"max_edits must be at least 0 and less than {long_words}")
     texts = docs.select(identity(whole_text()).alias("document"), whole_text().alias("text"))
     lines = materialize(
         texts.select("document", F.posexplode(F.split(_single_spaced("text"), "\n")))
@@ -43,13 +48,14 @@ def deduplicate_lines(
         .select(
             *_PLACE,
             F.unhex(F.md5("words")).alias("digest"),
-            _anchors(F.col("words"), max_edits, min_words).alias("anchors"),
+            _anchors(F.col("words"), max_edits, min_words or 1).alias("anchors"),
         ),
         "lines",
     )
     removed = materialize(_exact_repeats(lines), "repeats").withColumn("exact", F.lit(True))
-    near = materialize(_near_repeats(texts, _candidates(lines), max_edits), "near-repeats")
-    return _without(texts, removed.unionByName(near.withColumn("exact", F.lit(False))))
+    near = _near_repeats(texts, _candidates(lines), max_edits, long_words)
+    near = materialize(near, "near-repeats").withColumn("exact", F.lit(False))
+    return _without(texts, removed.unionByName(near))
 
 
 def _single_spaced(text: Column | str) -> Column:
@@ -61,7 +67,7 @@ def _anchors(line: Column, max_edits: int, min_words: int) -> Column:
 
     Both cut `max_edits` runs from the front and one from the end. The j-th may have moved by j
     words. A run's length is a power of two that depends on the shorter line, so each length that a
-    partner may have is tried.
+    partner may have is tried. Lines with too few words to cut offer each word as a run.
     """
 
     def last_words(text: Column, count: Column) -> Column:
@@ -76,7 +82,7 @@ def _anchors(line: Column, max_edits: int, min_words: int) -> Column:
         return F.array(*(F.xxhash64(last_words(text, length)) for text in (*front, line)))
 
     def run_length(words: Column) -> Column:
-        most = F.floor(words / (max_edits + 1))
+        most = F.greatest(F.floor(words / (max_edits + 1)), F.lit(1))
         return F.call_function("shiftleft", F.lit(1), F.length(F.bin(most)) - 1)
 
     def for_size(words: Column) -> Column:
@@ -110,7 +116,15 @@ def _candidates(lines: DataFrame) -> DataFrame:
     return materialize(in_order.withColumn("id", F.monotonically_increasing_id()), "candidates")
 
 
-def _near_repeats(texts: DataFrame, candidates: DataFrame, max_edits: int) -> DataFrame:
+def _editable_chars(words: Column, long_words: int) -> Column:
+    """How many characters the edited words of a line may hold together."""
+    share = F.when(F.size(words) < long_words, SHORT_LINE_EDIT_SHARE).otherwise(1.0)
+    return F.floor(share * F.length(F.array_join(words, "")))
+
+
+def _near_repeats(
+    texts: DataFrame, candidates: DataFrame, max_edits: int, long_words: int
+) -> DataFrame:
     """The places of the candidates that are within `max_edits` of an earlier one."""
 
     def pick(all_lines: Column) -> Column:
@@ -127,7 +141,9 @@ def _near_repeats(texts: DataFrame, candidates: DataFrame, max_edits: int) -> Da
     by_document = candidates.groupBy("document").agg(wanted)
     sources = drop_copies(suspects, "document").join(by_document, "document")
     sequences = materialize(sources.select(F.inline(let(F.split("text", "\n"), pick))), "sequences")
-    return candidates.join(earliest_neighbours(sequences, max_edits), "id").select(*_PLACE)
+    editable = _editable_chars(F.col("words"), long_words)
+    neighbours = earliest_neighbours(sequences, max_edits, editable)
+    return candidates.join(neighbours, "id").select(*_PLACE)
 
 
 def _without(texts: DataFrame, removed: DataFrame) -> DataFrame:

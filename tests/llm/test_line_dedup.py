@@ -59,6 +59,57 @@ def test_removed_lines_match_brute_force(spark, max_edits, min_words):
     assert sorted(map(tuple, result.collect())) == brute_force(texts, max_edits, min_words)
 
 
+def aligns(left: list, right: list, edits: int, left_chars: int, right_chars: int) -> bool:
+    """Whether so many edits, to words of so many characters on each side, make the two equal."""
+    if min(edits, left_chars, right_chars) < 0:
+        return False
+    if left == right:
+        return True
+    if left[:1] == right[:1] and aligns(left[1:], right[1:], edits, left_chars, right_chars):
+        return True
+    return any(
+        aligns(left[i:], right[j:], edits - 1, left_chars - lost, right_chars - gained)
+        for i, j in [(0, 1), (1, 0), (1, 1)]
+        for lost, gained in [(sum(map(len, left[:i])), sum(map(len, right[:j])))]
+    )
+
+
+@pytest.mark.parametrize("max_edits", [1, 2])
+def test_lines_of_every_length_match_brute_force(spark, max_edits):
+    rng = random.Random(4)
+    vocabulary = ["a", "b", "cc", "ddd", "e" * 6, "f" * 12]
+    lines = [" ".join(rng.choices(vocabulary, k=rng.randint(1, 6))) for _ in range(200)]
+    lines += mutated_lines(160)
+    split = [words_of(line) for line in lines]
+    chars = [sum(map(len, words)) // (4 if len(words) <= 4 else 1) for words in split]
+    near = [
+        n
+        for n, words in enumerate(split)
+        if words and words not in split[:n]
+        if any(aligns(words, split[m], max_edits, chars[n], chars[m]) for m in range(n))
+    ]
+    (result,) = deduplicate_lines(numbered(spark, ["\n".join(lines)]), max_edits).collect()
+    assert result.near_lines == near
+
+
+def test_short_copies_go_and_different_short_lines_stay(spark):
+    # All lines are made up for the test.
+    notice = "Copyright {} Example Inc. All rights reserved"
+    copies = {
+        notice.format(2023): notice.format(2024),
+        "one two three four five six seven eight": "one two three five six seven eight",
+        "sign up for our newsletter": "sign up for newsletter",
+        "Page 1 of 9": "Page 2 of 9",
+        "Comments (3)": "Comments (3) >",
+        "Advertisement -": "Advertisement",
+    }
+    different = {"Yes.": "No.", "Good morning": "Good night", "It is raining": "It is freezing"}
+    pairs = copies | different
+    docs = numbered(spark, ["\n".join(pairs), "\n".join(pairs.values())])
+    kept = [(0, "\n".join(pairs)), (1, "\n".join(different.values()))]
+    assert bag(deduplicate_lines(docs), "doc_id", "text") == Counter(kept)
+
+
 @pytest.mark.parametrize("max_edits", [1, 2])
 def test_the_verification_is_the_edit_distance(spark, max_edits):
     rng = random.Random(1)
