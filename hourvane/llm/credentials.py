@@ -1,7 +1,7 @@
 """Scanning texts for credentials, whose parts give each other away.
 
 A short password, a random-looking token, a user name or a server address is harmless noise alone.
-Such a weak candidate is reported only where a complementary part lies near it in the same scope: a
+Such a weak candidate is reported only where a complementary part lies anywhere in the same scope: a
 secret needs an identifier or an endpoint, and those need a secret. A scope is a paragraph, or a
 section of a configuration file. Everything runs in Spark SQL.
 """
@@ -10,9 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourvane.functions.columns import all_of
-from hourvane.llm.spans import Shape, gather, kind_number, outside_base, scan, within_reach
-
-REACH = 200
+from hourvane.llm.spans import Shape, gather, kind_number, outside_base, scan
 
 _SET_TO = r"""["']?\x20*[:=]\x20*["']?"""
 _ASSIGNMENT = rf"(?i)(password|passwd|secret|token|api_?key){_SET_TO}([A-Za-z0-9+/_.=-]+)"
@@ -61,12 +59,12 @@ KINDS = tuple(dict.fromkeys(shape.kind for shape in _SHAPES))
 BASE_KINDS = tuple(shape.kind for shape in _SHAPES if shape.strict)
 
 
-def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
+def find_secrets(docs: DataFrame) -> DataFrame:
     """Per row: `doc_id` and its `spans` (`kind`, `start`, `end`, `base`) by start, then kind.
 
     Base spans are assignments of six or more characters to a telling name, cloud access ids and
-    long hex strings. Weak candidates follow if they overlap no base span and are linked within
-    `reach` characters. Null and empty texts have no spans.
+    long hex strings. Weak candidates follow if they overlap no base span and have a complement in
+    their scope, however far away. Null and empty texts have no spans.
     """
     rows, matches = scan(docs, [*_SHAPES, _BOUNDARY])
     is_boundary = F.col("kind") == _BOUNDARY.kind
@@ -78,7 +76,7 @@ def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
         .where(~is_boundary)
         .withColumn("secret", F.col("kind").isin(*_SECRETS))
     )
-    complements = parts.withColumn("secret", ~F.col("secret"))
-    linked = within_reach(outside_base(parts), complements, ["row", "scope", "secret"], reach)
+    complements = parts.select("row", "scope", (~F.col("secret")).alias("secret"))
+    linked = outside_base(parts).join(complements, ["row", "scope", "secret"], "semi")
     reported = parts.where("base").unionByName(linked).drop("scope", "secret")
     return gather(rows, reported, ["start", kind_number(KINDS)])

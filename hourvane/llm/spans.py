@@ -69,28 +69,6 @@ def outside_base(spans: DataFrame) -> DataFrame:
     return spans.withColumn("free", ~touched.eqNullSafe(True)).where("free").drop("free")
 
 
-def within_reach(spans: DataFrame, others: DataFrame, key: Sequence[str], reach: int) -> DataFrame:
-    """The spans that have another of the same `key` at most `reach` characters away.
-
-    This interval join is an equi-join on stretches of the text, and forms no pairs.
-    """
-
-    def stretches(margin: int) -> Column:
-        ends = (F.col("start") - margin, F.col("end") + margin)
-        return F.explode(F.sequence(*(F.floor(end / (2 * reach + 1)) for end in ends)))
-
-    widened = others.select(
-        *key,
-        (F.col("start") - reach).alias("from"),
-        (F.col("end") + reach).alias("to"),
-        stretches(reach).alias("stretch"),
-    )
-    same = [F.col(f"own.{name}") == F.col(f"other.{name}") for name in (*key, "stretch")]
-    meets = (F.col("start") <= F.col("to")) & (F.col("end") >= F.col("from"))
-    probes = spans.withColumn("stretch", stretches(0)).alias("own")
-    return probes.join(widened.alias("other"), [*same, meets], "semi").drop("stretch").distinct()
-
-
 def gather(rows: DataFrame, spans: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Per row, `doc_id` and the array `spans` of its spans' other columns, sorted by `order`."""
     span = F.struct(*(name for name in spans.columns if name != "row"))

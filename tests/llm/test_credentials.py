@@ -12,6 +12,7 @@ from tests.llm.corpora import corpus, numbered, odd_rows
 # Every credential in this file is made up for the tests.
 ACCESS_ID = "AKIA" + "MADEUP00" * 2
 RANDOM_KEY = "madeUp0Key1For2The3Tests4Only"
+OPTIONS = "# wait between attempts\nretries=3\n" * 500
 FRAGMENTS = [*"=:\"' \n😀é", "Token", "API_KEY", "ſecret", "secret", "abc123"]
 FRAGMENTS += ["AKIA", "0F" * 4, "ab" * 6]
 
@@ -31,7 +32,11 @@ LINKS = {
     "user=ann\n[other]\npwd=x!z9": [],
     "user=ann\npwd=${FROM_VAULT}": [],
     "user=ann" + " " * 200 + "pin=1234": [("identifier", "user=ann"), ("phrase", "pin=1234")],
-    "user=ann" + " " * 201 + "pin=1234": [],
+    "user=ann" + " " * 201 + "pin=1234": [("identifier", "user=ann"), ("phrase", "pin=1234")],
+    f"user=ann\n{OPTIONS}pwd=x!z9": [("identifier", "user=ann"), ("phrase", "pwd=x!z9")],
+    f"user=ann\n{OPTIONS}[other]\npwd=x!z9": [],
+    f"user=ann\n{OPTIONS}host=db.example": [],
+    f"{ACCESS_ID}\n{OPTIONS}{RANDOM_KEY}": [("access", ACCESS_ID), ("random", RANDOM_KEY)],
     f"{ACCESS_ID}\n{RANDOM_KEY}": [("access", ACCESS_ID), ("random", RANDOM_KEY)],
     "host=db:5 token=madeup": [("endpoint", "host=db:5"), ("assign", "token=madeup")],
     "sql://ann:pw@db/x": [("endpoint", "sql://ann:pw@db/x"), ("userinfo", "ann:pw")],
@@ -68,7 +73,7 @@ def linked(spark):
 
 
 @pytest.mark.parametrize("text", LINKS, ids=range(len(LINKS)))
-def test_weak_parts_need_a_complement_nearby_in_their_scope(linked, text):
+def test_weak_parts_need_a_complement_in_their_scope(linked, text):
     assert [(span.kind, text[span.start : span.end]) for span in linked[text]] == LINKS[text]
 
 
