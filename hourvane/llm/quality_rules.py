@@ -68,14 +68,18 @@ def _coordinates() -> list[Column]:
     def angle(part: Column, whole: str) -> Column:
         return F.asin(F.sqrt(F.least(share(part, F.col(whole)), F.lit(1.0))))
 
+    duplicates = angle(F.col("n_dup_lines"), "n_lines")
+    # A duplicate line repeats its words too. Most texts have none, so the estimates cannot learn
+    # this overlap, and a short text with one line twice would be an outlier on both counts.
+    repeats = F.greatest(angle(F.col("n_repeat_words"), "n_words") - duplicates / 2, F.lit(0.0))
     return [
         F.log1p("n_words") / 1.0,
         F.log1p(share(F.col("word_chars"), F.col("n_words"))) / 0.08,
         angle(F.col("n_symbols"), "word_chars") / 0.04,
         angle(F.col("n_letters") + F.col("n_digits"), "word_chars") / 0.05,
         angle(F.col("n_capitals"), "word_chars") / 0.06,
-        angle(F.col("n_dup_lines"), "n_lines") / 0.2,
-        angle(F.col("n_repeat_words"), "n_words") / 0.2,
+        duplicates / 0.12,
+        repeats / 0.1,
     ]
 
 

@@ -106,6 +106,25 @@ def test_rules_judge_a_text_by_its_own_language_and_source(spark):
     assert {row.doc_id for row in verdicts if not row.kept} == {row[0] for row in bad}
 
 
+def test_rules_reject_repetitive_texts_and_keep_those_with_one_line_twice(spark):
+    # The repetitive texts are made up for the test.
+    def lines_of(seed: int, count: int, words: int) -> list[str]:
+        return [" ".join(prose(100 * seed + n, words).split()) for n in range(count)]
+
+    def with_duplicate_lines(percent: int) -> str:
+        return "\n".join(lines_of(percent, 9 - percent // 10, 150) + ["more"] * (percent // 10 + 1))
+
+    def with_line_twice(seed: int) -> str:
+        return "\n".join(lines_of(seed, 1, 70) + lines_of(seed + 50, 1, 9) * 2)
+
+    good = [prose(n, 60 + 2 * n) for n in range(300)] + [with_line_twice(n) for n in range(10, 20)]
+    bad = [with_duplicate_lines(percent) for percent in (60, 70, 80)]
+    bad.append(" ".join(lines_of(90, 1, 110) + lines_of(91, 1, 45) * 2))
+    verdicts = sorted(apply_quality_rules(numbered(spark, good + bad)).collect())
+    assert not any(row.base_failed for row in verdicts)
+    assert [row.kept for row in verdicts] == [True] * len(good) + [False] * len(bad)
+
+
 def test_in_a_tiny_odd_corpus_the_base_rules_decide(spark):
     def expected(doc_id: int | None, text: str | None) -> tuple:
         counts = plain_counts(text)
