@@ -1,13 +1,16 @@
 """Relations between nearby sites. Sites meet only through equi-joins on grid cells."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourvane.functions import geo
+from hourvane.functions.clock import DAY
 from hourvane.functions.columns import ColumnOrName, any_of, let
-from hourvane.operators.readings import site_temps, sites
+from hourvane.functions.numbers import is_finite
+from hourvane.operators.bundles import BUNDLE, day_bundle, in_bundles
+from hourvane.operators.readings import sites
 from hourvane.operators.skew import splittable_join
 from hourvane.schemas import SITE
 from hourvane.sources.scratch import materialize
@@ -17,6 +20,9 @@ NEIGHBOR = ("neighbor_lat", "neighbor_lon")
 # A cell with more sites than this is searched by several tasks.
 _SITES_PER_SLICE = 256
 
+# The width of a district in search radii. The wider it is, the fewer sites lie near its border.
+_DISTRICT_RADII = 8
+
 # Cell sizes for the nearest-neighbour search, as powers of two: from a metre to the whole globe.
 _FINEST_LEVEL, _COARSEST_LEVEL = -10, 14
 
@@ -40,22 +46,23 @@ def located_sites(readings: DataFrame) -> DataFrame:
     return materialize(sites(readings).withColumn("point", geo.point()), "sites")
 
 
-def pairs_within(located: DataFrame, radius_km: float) -> DataFrame:
+def pairs_within(located: DataFrame, radius_km: float, carry: Sequence[str] = ()) -> DataFrame:
     """Each site, given with its `point`, paired with every other site within `radius_km`.
 
     The sites that search a crowded cell are dealt into slices, each with its own copy of the cell.
+    A pair keeps the `carry` columns of its first site.
     """
     cell_km = 2 * radius_km
     residents = as_neighbors(located.select(*SITE, geo.cell_of("point", cell_km).alias("cell")))
     slices = residents.groupBy("cell").agg(F.ceil(F.count("*") / _SITES_PER_SLICE).alias("slices"))
-    searched = F.explode(geo.cells_within("point", radius_km, cell_km))
-    searchers = splittable_join(located.select(*SITE, searched.alias("cell")), slices, ["cell"])
+    searched = F.explode(geo.cells_within("point", radius_km, cell_km)).alias("cell")
+    searchers = splittable_join(located.select(*SITE, *carry, searched), slices, ["cell"])
     dealt = searchers.withColumn("slice", F.pmod(F.xxhash64(*SITE), "slices"))
     copies = splittable_join(residents, slices, ["cell"]).withColumn(
         "slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
     )
     close = _is_other_site() & (neighbor_km() <= radius_km)
-    return dealt.join(copies, ["cell", "slice"]).where(close).select(*SITE, *NEIGHBOR)
+    return dealt.join(copies, ["cell", "slice"]).where(close).select(*SITE, *NEIGHBOR, *carry)
 
 
 def neighbor_check(
@@ -63,33 +70,23 @@ def neighbor_check(
 ) -> DataFrame:
     """Per site, how its readings deviate from the median of its neighbours at the same time.
 
-    A reading is shuffled once for each inhabited grid cell in its reach, not once per neighbour.
-    There it joins one sorted list per time, which holds at most one entry per nearby site. Each of
-    the cell's own sites picks its neighbours from that list; a crowded cell does so in slices.
+    A site's day travels as one row, to its own district and to those in which it has a neighbour.
+    There it joins one list per day, which holds at most one entry per nearby site. Each of the
+    district's own sites picks its neighbours from that list.
     """
-    located, cell_km = located_sites(readings), 2 * radius_km
-    pairs = pairs_within(located, radius_km)
-    counts = materialize(pairs.groupBy(*SITE).agg(F.count("*").alias("n_neighbors")), "neighbors")
-    home = geo.cell_of(geo.point(), cell_km)
-    reached = F.explode(geo.cells_within(geo.point(), radius_km + geo.SLACK_KM, cell_km))
-    routes = (
-        counts.select(*SITE, geo.point().alias("point"), reached.alias("cell"))
-        .join(counts.select(home.alias("cell")).distinct(), "cell")
-        .select(*SITE, "point", (F.col("cell") == home).alias("at_home"), "cell")
-    )
-    lists = (
-        site_temps(readings)
-        .join(routes, list(SITE))
-        .groupBy("dt", "cell")
-        .agg(F.sort_array(F.collect_list(F.struct("temp", *SITE, "point", "at_home"))).alias("all"))
-        .withColumn("own", F.filter("all", lambda entry: entry["at_home"]))
-        .where((F.size("all") > 1) & (F.size("own") > 0))
-    )
-    starts = F.sequence(F.lit(1), F.size("own"), F.lit(_SITES_PER_SLICE))
+    located = located_sites(readings)
+    routes = materialize(_routes(located, radius_km), "neighbors")
+    at_home = F.col("district") == F.col("home")
+    entries = F.collect_list(F.struct(*SITE, "point", "temps", at_home.alias("at_home")))
     checks = (
-        lists.withColumn("start", F.explode(starts))
-        .repartition("dt", "cell", "start")
-        .select(F.inline(_deviations(F.slice("own", "start", _SITES_PER_SLICE), radius_km)))
+        _site_days(readings)
+        .join(routes, list(SITE))
+        .withColumn("district", F.explode("districts"))
+        .groupBy("district", "day")
+        .agg(entries.alias("all"))
+        .where(F.size("all") > 1)
+        .select(F.inline(_deviations(F.filter("all", lambda entry: entry["at_home"]), radius_km)))
+        .select(*SITE, F.explode("deviations").alias("deviation"))
         .groupBy(*SITE)
         .agg(
             F.count("deviation").alias("n_checked"),
@@ -97,27 +94,71 @@ def neighbor_check(
             F.max("deviation").alias("max_deviation"),
         )
     )
+    counts = routes.select(*SITE, "n_neighbors")
     report = located.select(*SITE).join(counts, list(SITE), "left").join(checks, list(SITE), "left")
     return report.fillna(0, ["n_neighbors", "n_checked", "n_outliers"])
 
 
+def _routes(located: DataFrame, radius_km: float) -> DataFrame:
+    """Per site with neighbours: their number, its `home` district, and all `districts` needing it.
+
+    A district is a wide grid cell, or one slice of the sites in a crowded one.
+    """
+    placed = located.withColumn("cell", geo.cell_of("point", _DISTRICT_RADII * radius_km))
+    slices = placed.groupBy("cell").agg(F.ceil(F.count("*") / _SITES_PER_SLICE).alias("slices"))
+    home = F.xxhash64("cell", F.pmod(F.xxhash64(*SITE), "slices")).alias("home")
+    dealt = splittable_join(placed, slices, ["cell"]).select(*SITE, "point", home)
+    homes = materialize(dealt, "districts")
+    return (
+        pairs_within(homes, radius_km, carry=["home"])
+        .groupBy(*NEIGHBOR, "home")
+        .count()
+        .groupBy(*NEIGHBOR)
+        .agg(F.sum("count").alias("n_neighbors"), F.collect_list("home").alias("districts"))
+        .withColumnsRenamed(dict(zip(NEIGHBOR, SITE)))
+        .join(homes, list(SITE))
+        .withColumn("districts", F.array_union("districts", F.array("home")))
+    )
+
+
+def _site_days(readings: DataFrame) -> DataFrame:
+    """Per site and `day`, the map `temps` from each second to its first finite temperature."""
+    day = F.expr(f"dt div {DAY}").alias("day")
+    # The key of a map cannot be null.
+    second = F.coalesce(F.col("dt") % DAY, F.lit(0)).cast("int")
+    temps = F.map_from_entries(F.sort_array(F.collect_list(F.struct(second, "temp"))))
+
+    def pack(rows: DataFrame) -> DataFrame:
+        firsts = rows.groupBy(BUNDLE, *SITE, "dt").agg(F.min_by("temp", "reading_id").alias("temp"))
+        return firsts.groupBy(BUNDLE, *SITE, day).agg(temps.alias("temps"))
+
+    return in_bundles(readings.where(is_finite(*SITE, "temp")), day_bundle(*SITE), pack)
+
+
 def _deviations(own: Column, radius_km: float) -> Column:
-    """For each of the `own` entries, its site and its `deviation` from its neighbours in `all`."""
+    """For each of the `own` entries, its site and its `deviations` from its neighbours in `all`."""
     reach = geo.chord_km(F.lit(radius_km)) ** 2
 
-    def median(entries: Column) -> Column:
-        middle = (F.shiftright(F.size(entries) - less, 1) for less in (1, 0))
-        return sum(F.get(entries, index)["temp"] for index in middle) / 2
+    def median(temps: Column) -> Column:
+        middle = (F.shiftright(F.size(temps) - less, 1) for less in (1, 0))
+        return sum(F.get(temps, index) for index in middle) / 2
 
-    def deviation(entry: Column) -> Column:
+    def check(entry: Column) -> Column:
         def is_neighbor(other: Column) -> Column:
             apart = sum((other["point"][axis] - entry["point"][axis]) ** 2 for axis in geo.AXES)
             return (apart <= reach) & any_of(other[name] != entry[name] for name in SITE)
 
-        off = F.round(F.abs(entry["temp"] - let(F.filter("all", is_neighbor), median)), 3)
-        return F.struct(*(entry[name].alias(name) for name in SITE), off.alias("deviation"))
+        def against(neighbors: Column) -> Column:
+            def deviation(second: Column, temp: Column) -> Column:
+                around = F.array_compact(F.transform(neighbors, lambda temps: temps[second]))
+                return F.round(F.abs(temp - let(F.sort_array(around), median)), 3)
+
+            return F.map_values(F.transform_values(entry["temps"], deviation))
+
+        found = let(F.filter("all", is_neighbor)["temps"], against)
+        return F.struct(*(entry[name].alias(name) for name in SITE), found.alias("deviations"))
 
-    return F.transform(own, deviation)
+    return F.transform(own, check)
 
 
 def nearest_sites(readings: DataFrame, count: int = 3) -> DataFrame:
