@@ -2,19 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourvane.functions.clock import DAY, is_on_calendar, parse_utc_text
 from hourvane.functions.columns import all_of
 from hourvane.functions.numbers import finite_or_null, floor_div, is_finite
+from hourvane.operators.bundles import BUNDLE, in_bundles
 from hourvane.operators.documents import element_values
 from hourvane.operators.normalize import ARRIVAL, COLUMN_NAME, rejected, unpack_responses, usable
 from hourvane.operators.ordering import first_per_key
 from hourvane.operators.readings import with_time_labels
 from hourvane.schemas import DOUBLE, LANDING_ROW, TEXT
 from hourvane.session import concurrently
-from hourvane.sources.datasets import publish
+from hourvane.sources.datasets import gathered, publish
 from hourvane.sources.keyed_table import KeyedTable
 from hourvane.sources.scratch import materialize
 
@@ -61,11 +62,17 @@ def _in_seconds(key: Sequence[str]) -> list[str]:
 
 def _unstored(winners: DataFrame, offers: DataFrame, table: KeyedTable) -> DataFrame:
     """The winners among `offers` whose key the table lacks, with their time labels."""
+    stored = _stored_keys(offers, table)
+    return with_time_labels(winners.join(stored, _in_seconds(table.key), "left_anti"))
+
+
+def _stored_keys(offers: DataFrame, table: KeyedTable) -> DataFrame:
+    """The table's keys, `_in_seconds`, in the periods that `offers` fall in."""
     days = offers.select((floor_div("dt", DAY) * DAY).alias("dt")).distinct()
     stored = table.read_periods_of(with_time_labels(days))
     if "locationtime" in table.key:
         stored = stored.withColumn("dt", parse_utc_text("locationtime"))
-    return with_time_labels(winners.join(stored, _in_seconds(table.key), "left_anti"))
+    return stored.select(*_in_seconds(table.key))
 
 
 def land_responses(responses: DataFrame, table: KeyedTable, quarantine_path: str) -> DataFrame:
@@ -144,11 +151,43 @@ def backfill(readings: DataFrame, table: KeyedTable, quarantine_path: str) -> No
 
     Per key the reading with the smallest id is stored whole, and `n_offers` counts the readings
     that competed. Readings without a full key are set aside.
+
+    Readings and stored keys meet in one shuffle by ranges of days, which also leaves the winners
+    arranged as the table's files need them.
     """
     key = _in_seconds(table.key)
     keyed = has_key(readings, key)
     publish(readings.where(~keyed).withColumn("reason", F.lit("no_key")), quarantine_path)
     offers = readings.where(keyed).withColumn("temp", finite_or_null("temp"))
+    claims = offers.withColumn("is_stored", F.lit(False)).unionByName(
+        _stored_keys(offers, table).dropna().withColumn("is_stored", F.lit(True)),
+        allowMissingColumns=True,
+    )
+    day = floor_div("dt", DAY) if "dt" in key else F.lit(0).cast("bigint")
+    place = F.xxhash64(day, *(name for name in key if name != "dt"))
+    winners = in_bundles(
+        claims,
+        F.shiftleft(day, 32) + F.shiftrightunsigned(place, 32),
+        lambda rows: _winning_claims(rows, key),
+        lambda rows: _winning_crowded_claims(rows, key),
+        ranged=True,
+    )
+    table.append(with_time_labels(winners), gather=table.time_column != "locationtime")
+
+
+def _winning_claims(claims: DataFrame, key: list[str]) -> DataFrame:
+    """Per key that is not stored, its first reading with `n_offers`."""
+    # The strongest claim comes last, where its rank is the number of readings.
+    order = Window.partitionBy(BUNDLE, *key).orderBy("is_stored", F.desc("reading_id"))
+    ranked = claims.withColumns(
+        {"n_offers": F.dense_rank().over(order), "stronger": F.lead("is_stored").over(order)}
+    )
+    return ranked.where(F.col("stronger").isNull() & ~F.col("is_stored")).drop("stronger")
+
+
+def _winning_crowded_claims(claims: DataFrame, key: list[str]) -> DataFrame:
+    """`_winning_claims` where one key may have too many claims for a task."""
+    offers = claims.where(~F.col("is_stored"))
     # Offers are counted apart from picking the winner, so the wide rows take part only in that.
     contested = (
         offers.groupBy(*key)
@@ -156,4 +195,5 @@ def backfill(readings: DataFrame, table: KeyedTable, quarantine_path: str) -> No
         .where(F.col("n_offers") > 1)
     )
     winners = first_per_key(offers, key, ["reading_id"]).join(contested, key, "left")
-    table.append(_unstored(winners.fillna({"n_offers": 1}), offers, table))
+    absent = winners.fillna({"n_offers": 1}).join(claims.where("is_stored"), key, "left_anti")
+    return gathered(absent, F.col(BUNDLE))

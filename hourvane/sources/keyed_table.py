@@ -109,9 +109,13 @@ class KeyedTable:
         """Those of `rows` whose key is not stored."""
         return rows.join(self.read_periods_of(rows), self.key, "left_anti")
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows whose keys are known to be distinct and absent."""
-        self._arranged(rows).write.parquet(self.path, mode="append", partitionBy=self.period_column)
+    def append(self, rows: DataFrame, gather: bool = True) -> None:
+        """Add rows whose keys are known to be distinct and absent.
+
+        Without `gather` they are not shuffled, which suits rows whose days already lie together.
+        """
+        arranged = self._arranged(rows, gather)
+        arranged.write.parquet(self.path, mode="append", partitionBy=self.period_column)
 
     def insert_absent(self, rows: DataFrame) -> None:
         """Of rows with distinct keys, add those that are absent. Stored rows never change.
@@ -182,10 +186,10 @@ class KeyedTable:
         ]
         return rows.select(*columns)
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
+    def _arranged(self, rows: DataFrame, gather: bool = True) -> DataFrame:
         """The rows as they are written: with their period, and each day's rows together."""
         placed = self._conform(rows).withColumn(self.period_column, self._period())
-        if self.time_column is None:
+        if self.time_column is None or not gather:
             return placed
         return gathered(placed, F.substring(named(self.time_column).cast(TEXT), 1, 10))
 

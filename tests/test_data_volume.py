@@ -8,18 +8,21 @@ from pyspark.sql import DataFrameWriter
 from hourvane.functions.clock import HOUR
 from hourvane.plans.catalogue import plans
 from hourvane.plans.sql import statements
+from hourvane.sources.keyed_table import KeyedTable
 from tests.comparison import assert_same_table, run_sql
-from tests.tables import response, write_tables
+from tests.tables import bag, response, write_tables
 
 PLANS = plans()
 
 # Each plan with a column that only its single readings carry.
 SHUFFLED_ONCE = [
     ("neighbor_check", "temp"),
+    ("backfill_by_site", "pressure"),
 ]
 
 WITH_CROWDED_BUNDLES = [
     "neighbor_check",
+    "backfill_by_site",
 ]
 
 
@@ -64,3 +67,15 @@ def test_readings_are_shuffled_once_and_in_bundles(spark, town_dir, monkeypatch,
 def test_crowded_bundles_give_the_same_rows(spark, town_dir, monkeypatch, name):
     monkeypatch.setattr("hourvane.operators.bundles.MAX_BUNDLE_ROWS", 20)
     assert_same_table(PLANS[name](spark, town_dir).toArrow(), run_sql(statements()[name], town_dir))
+
+
+def test_a_backfill_adds_only_absent_keys_however_crowded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("hourvane.operators.bundles.MAX_BUNDLE_ROWS", 3)
+    for temp, hours in ((1.0, [0, 24]), (2.0, [24, 0, 0, 1, 1, 25])):
+        place = {"timezoneloc": "A", "lat": 1.0, "lon": 1.0, "temp": temp}
+        rows = [place | {"dt": hour * HOUR} for hour in hours]
+        data_dir = write_tables(tmp_path / str(temp), hourly_readings=rows)
+        PLANS["backfill_by_site"](spark, data_dir, f"{tmp_path}/out")
+    stored = KeyedTable.open(spark, f"{tmp_path}/out/landing_by_site").read()
+    expected = [(0, 1, 1), (HOUR, 2, 2), (24 * HOUR, 1, 1), (25 * HOUR, 2, 1)]
+    assert bag(stored, "dt", "temp", "n_offers") == dict.fromkeys(expected, 1)
