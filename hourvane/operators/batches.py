@@ -1,14 +1,16 @@
 """Writing in small batches: all-or-nothing commits, and tokens that make a rewrite harmless."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hourvane.functions.numbers import floor_div
+from hourvane.operators.bundles import BUNDLE, Step, id_bundle, in_bundles
 from hourvane.operators.landing import has_key
 from hourvane.operators.normalize import ARRIVAL, unpack_responses, usable
-from hourvane.operators.ordering import BLOCK_SIZE, drop_copies, first_per_key, number_rows
+from hourvane.operators.ordering import BLOCK_SIZE, first_per_key, number_rows
 from hourvane.operators.readings import with_time_labels
 from hourvane.operators.skew import splittable_join
 from hourvane.schemas import LONG, SITE, TEXT, ZONE
@@ -24,6 +26,9 @@ TOKEN_LEDGER = {"token": TEXT, "load_id": LONG, "digest": LONG}
 # What two batches must agree in, row by row, for one to be a replay of the other.
 BATCH_CONTENT = (ZONE, *SITE, "dt", "temp")
 
+# One try at a load, whose readings are cut into batches together.
+_ATTEMPT = ["load_id", "job_id"]
+
 # A response holds about a day of hours, so this many make a block of the usual size.
 _RESPONSES_PER_BLOCK = BLOCK_SIZE // 24
 
@@ -40,6 +45,14 @@ def assign_batches(
     return numbered.withColumn("batch_index", F.expr(f"int(batch_index div {batch_rows})"))
 
 
+def _assign_bundled_batches(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], batch_rows: int
+) -> DataFrame:
+    """`assign_batches` where each key lies whole in a bundle, which takes no shuffle."""
+    number = F.row_number().over(Window.partitionBy(BUNDLE, *key).orderBy(*order)) - 1
+    return rows.withColumn("batch_index", floor_div(number, batch_rows).cast("int"))
+
+
 def land_atomically(
     responses: DataFrame, table: KeyedTable, cancelled_path: str, batch_rows: int = BATCH_ROWS
 ) -> DataFrame:
@@ -132,9 +145,18 @@ def load_with_tokens(
     # The hash skips nulls, so where they stand is hashed as well.
     content = F.xxhash64(*BATCH_CONTENT, *[F.isnull(name) for name in BATCH_CONTENT])
     hashed = readings.select("reading_id", "load_id", "job_id", content.alias("content"))
-    batched = assign_batches(hashed.distinct(), ["load_id", "job_id"], ["reading_id"], batch_rows)
-    batches = materialize(_digest_batches(batched), "batches")
-    last_id = F.max(F.array_max("reading_ids"))
+
+    def digested(cut: Callable[..., DataFrame]) -> Step:
+        return lambda rows: _digest(cut(rows.distinct(), _ATTEMPT, ["reading_id"], batch_rows))
+
+    digests = in_bundles(
+        hashed.dropna(subset=_ATTEMPT),
+        F.xxhash64(*_ATTEMPT),
+        digested(_assign_bundled_batches),
+        digested(assign_batches),
+    )
+    batches = materialize(digests, "batches")
+    last_id = F.max("last_reading_id")
     ranges = batches.agg(F.min("token"), F.max("token"), F.min("first_reading_id"), last_id).first()
     recorded = ledger.read().where(F.col("token").between(*ranges[:2]))
     stored = table.read().where(F.col("reading_id").between(*ranges[2:]))
@@ -152,28 +174,58 @@ def load_with_tokens(
     decided = splittable_join(batches, holders, ["token"]).withColumn("outcome", outcome)
     fates = materialize(decided.select(*batches.columns, "outcome"), "tokens")
 
-    applied = fates.where(F.col("outcome") == "applied")
-    members = applied.select("token", F.explode("reading_ids").alias("reading_id"))
-    once = drop_copies(readings, "reading_id")
-    absent = members.join(stored, "reading_id", "left_anti")
-    table.append(once.join(absent.hint("merge"), "reading_id"))
-    ledger.append(applied.join(recorded, "token", "left_anti"))
-    return fates.drop("digest", "reading_ids")
+    table.append(_applied_readings(readings, fates, stored))
+    ledger.append(fates.where(F.col("outcome") == "applied").join(recorded, "token", "left_anti"))
+    return fates.drop("digest", "job_id", "last_reading_id", "bundles")
 
 
-def _digest_batches(rows: DataFrame) -> DataFrame:
-    """One row per batch, with its readings and a 64-bit digest of their sequence."""
+def _digest(rows: DataFrame) -> DataFrame:
+    """One row per batch, with where its readings lie and a 64-bit digest of their sequence."""
     in_order = F.sort_array(F.collect_list(F.struct("reading_id", "content")))
     return (
-        rows.groupBy("load_id", "job_id", "batch_index")
+        rows.groupBy(BUNDLE, *_ATTEMPT, "batch_index")
         .agg(in_order.alias("members"))
         .select(
-            "load_id",
+            BUNDLE,
+            *_ATTEMPT,
             F.concat_ws("_", "job_id", "batch_index").alias("token"),
             "batch_index",
             F.size("members").alias("n_rows"),
             F.col("members")[0]["reading_id"].alias("first_reading_id"),
-            F.col("members.reading_id").alias("reading_ids"),
+            F.array_max("members.reading_id").alias("last_reading_id"),
+            F.array_distinct(F.transform("members.reading_id", id_bundle)).alias("bundles"),
             F.xxhash64("members.content").alias("digest"),
         )
     )
+
+
+def _applied_readings(readings: DataFrame, fates: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each reading of an applied batch once, with its `token`, unless it is `stored`.
+
+    A batch sends one header to each bundle of ids that it reaches into. Sorted by id, the readings
+    of an attempt then follow the header of their batch.
+    """
+    token = F.when(F.col("outcome") == "applied", F.col("token")).alias("token")
+    headers = fates.select(
+        *_ATTEMPT,
+        F.col("first_reading_id").alias("reading_id"),
+        F.struct(token).alias("header"),
+        F.explode("bundles").alias(BUNDLE),
+    )
+    taken = stored.select("reading_id", F.lit(True).alias("is_stored"))
+    claims = (
+        readings.unionByName(taken, allowMissingColumns=True)
+        .withColumn(BUNDLE, id_bundle("reading_id"))
+        .unionByName(headers, allowMissingColumns=True)
+        .withColumn("is_reading", F.col("header").isNull())
+    )
+
+    def label(rows: DataFrame) -> DataFrame:
+        order = ["reading_id", "is_reading"]
+        once = first_per_key(rows, [BUNDLE, *order], [F.desc("is_stored")])
+        along = Window.partitionBy(BUNDLE, *_ATTEMPT).orderBy(*order)
+        header = F.last("header", True).over(along.rowsBetween(Window.unboundedPreceding, 0))
+        absent = once.where(F.col("is_stored").isNull()).withColumn("token", header["token"])
+        return absent.where(F.col("is_reading") & F.col("token").isNotNull())
+
+    return in_bundles(claims, F.col(BUNDLE), label)

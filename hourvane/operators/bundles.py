@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourvane.functions.clock import DAY
+from hourvane.functions.columns import ColumnOrName
 from hourvane.functions.numbers import floor_div
 
 BUNDLE = "_bundle"
@@ -26,6 +27,11 @@ def day_bundle(*names: str) -> Column:
     return F.xxhash64(*names, floor_div("dt", DAY))
 
 
+def id_bundle(ids: ColumnOrName) -> Column:
+    """The bundle of the rows whose integer ids lie in the same range of 1,024."""
+    return F.xxhash64(F.shiftright(ids, 10).cast("bigint"))
+
+
 def in_bundles(
     rows: DataFrame,
     bundle: Column,

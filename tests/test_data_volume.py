@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from hourvane.functions.clock import HOUR
+from hourvane.operators import batches
 from hourvane.plans.catalogue import plans
 from hourvane.plans.sql import statements
+from hourvane.schemas import LONG, TEXT
 from hourvane.sources.keyed_table import KeyedTable
 from tests.comparison import assert_same_table, run_sql
-from tests.tables import bag, response, write_tables
+from tests.tables import bag, frame, response, write_tables
 
 PLANS = plans()
 
@@ -18,11 +20,13 @@ PLANS = plans()
 SHUFFLED_ONCE = [
     ("neighbor_check", "temp"),
     ("backfill_by_site", "pressure"),
+    ("replay_write_tokens", "pressure"),
 ]
 
 WITH_CROWDED_BUNDLES = [
     "neighbor_check",
     "backfill_by_site",
+    "replay_write_tokens",
 ]
 
 
@@ -79,3 +83,16 @@ def test_a_backfill_adds_only_absent_keys_however_crowded(spark, tmp_path, monke
     stored = KeyedTable.open(spark, f"{tmp_path}/out/landing_by_site").read()
     expected = [(0, 1, 1), (HOUR, 2, 2), (24 * HOUR, 1, 1), (25 * HOUR, 2, 1)]
     assert bag(stored, "dt", "temp", "n_offers") == dict.fromkeys(expected, 1)
+
+
+def test_interleaved_loads_store_each_absent_reading_under_its_token(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("hourvane.operators.bundles.MAX_BUNDLE_ROWS", 9)
+    attempts = [{"load_id": n, "job_id": job, "dt": 0} for n, job in enumerate("aba")]
+    rows = [attempts[n % 3] | {"reading_id": 300 * n} for n in range(18)]
+    columns = {"reading_id": LONG, "token": TEXT}
+    table = KeyedTable.create(spark, f"{tmp_path}/rows", columns, ["reading_id"])
+    ledger = KeyedTable.create(spark, f"{tmp_path}/ledger", batches.TOKEN_LEDGER, ["token"])
+    table.append(spark.sql("SELECT 1800L AS reading_id, 'a_1' AS token"))
+    batches.load_with_tokens(frame(spark, "hourly_readings", rows + rows[:1] * 9), table, ledger, 2)
+    expected = [(300 * n, f"{'ab'[n % 3]}_{n // 6}") for n in range(18) if n % 3 < 2]
+    assert bag(table.read()) == dict.fromkeys(expected, 1)
