@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourvane.llm.corpus import WHITESPACE, whole_text
-from hourvane.llm.key_filter import (
+from hourvane.operators.key_filter import (
     KEYS_PER_WORD,
     MAX_FILTER_WORDS,
     PROBE_SHIFTS,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hourvane.functions.columns import let
 from hourvane.llm.corpus import identity, whole_text
 from hourvane.llm.deletion_join import earliest_neighbours
-from hourvane.llm.key_filter import split_by_filter
+from hourvane.operators.key_filter import split_by_filter
 from hourvane.operators.ordering import drop_copies, first_per_key
 from hourvane.sources.scratch import materialize
 

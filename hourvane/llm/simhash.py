@@ -19,8 +19,8 @@ from xxhash import xxh64_intdigest
 
 from hourvane.llm.bit_slices import spanning_links
 from hourvane.llm.corpus import identity, whole_text
-from hourvane.llm.key_filter import MAX_FILTER_WORDS, split_by_filter
 from hourvane.operators.components import connected_components
+from hourvane.operators.key_filter import MAX_FILTER_WORDS, split_by_filter
 from hourvane.operators.ordering import drop_copies
 from hourvane.operators.skew import splittable_join
 from hourvane.sources.scratch import materialize

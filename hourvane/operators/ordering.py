@@ -11,7 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourvane.functions.numbers import floor_div
+from hourvane.operators.bundles import BUNDLE, id_bundle, in_bundles
+from hourvane.operators.key_filter import split_by_filter
 from hourvane.schemas import TEXT
+from hourvane.sources.scratch import materialize
 
 BLOCK_SIZE = 1 << 16
 
@@ -38,6 +41,22 @@ def drop_copies(rows: DataFrame, id_column: str) -> DataFrame:
     return first_per_key(rows, [id_column], [id_column])
 
 
+def drop_wide_copies(rows: DataFrame, id_column: str) -> DataFrame:
+    """`drop_copies` for wide rows that have an integer id and are cheap to scan again.
+
+    The ids alone are shuffled to find the repeated ones. Only the rows that a filter of those
+    catches are shuffled whole; all others stay where they are read.
+    """
+
+    def repeated(ids: DataFrame) -> DataFrame:
+        return ids.groupBy(BUNDLE, id_column).count().where(F.col("count") > 1)
+
+    key = F.xxhash64(id_column)
+    keys = in_bundles(rows, id_bundle(id_column), repeated).select(key.alias("key"))
+    single, suspects = split_by_filter(rows, key, materialize(keys, "repeated-ids"))
+    return single.union(drop_copies(suspects, id_column))
+
+
 def contenders(
     rows: DataFrame, key: Sequence[str], order: Column | str, count: int = 1
 ) -> DataFrame:

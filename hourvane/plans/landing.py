@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hourvane.jobs import run_job
 from hourvane.operators import batches, landing, reconciliation
 from hourvane.operators.increments import INCREMENT, IncrementalLoad
-from hourvane.operators.ordering import drop_copies
+from hourvane.operators.ordering import drop_wide_copies
 from hourvane.operators.readings import encode_decimals, preview_loads
 from hourvane.plans.outputs import JOB_ID, open_warehouse, seeded_landing
 from hourvane.schemas import LANDING_KEY, LANDING_ROW, LONG, SITE, TABLES, TEXT, ZONE
@@ -149,7 +149,7 @@ def encode_decimal_items(
 ) -> DataFrame:
     """Export each reading as a JSON item with decimals for floats, and return those decimals."""
     readings = read_readings(spark, data_dir)
-    items = encode_decimals(drop_copies(readings, "reading_id"))
+    items = encode_decimals(drop_wide_copies(readings, "reading_id"))
     publish_json(items.drop("n_nulled"), f"{open_warehouse(spark, out_dir).root}/items")
     return items.select("reading_id", *SITE, "temp", "wind_speed", "rain1h", "n_nulled")
 

@@ -1,12 +1,13 @@
 """How often the plans move their rows, and how many of them one task gets."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from hourvane.functions.clock import HOUR
-from hourvane.operators import batches
+from hourvane.operators import batches, ordering
 from hourvane.plans.catalogue import plans
 from hourvane.plans.sql import statements
 from hourvane.schemas import LONG, TEXT
@@ -96,3 +97,10 @@ def test_interleaved_loads_store_each_absent_reading_under_its_token(spark, tmp_
     batches.load_with_tokens(frame(spark, "hourly_readings", rows + rows[:1] * 9), table, ledger, 2)
     expected = [(300 * n, f"{'ab'[n % 3]}_{n // 6}") for n in range(18) if n % 3 < 2]
     assert bag(table.read()) == dict.fromkeys(expected, 1)
+
+
+def test_items_are_shuffled_only_if_their_id_may_repeat(spark, town_dir):
+    with patch.object(ordering, "first_per_key", wraps=ordering.first_per_key) as ranking:
+        items = PLANS["encode_decimal_items"](spark, town_dir).toArrow()
+    assert_same_table(items, run_sql(statements()["encode_decimal_items"], town_dir))
+    assert ranking.call_args.args[0].count() < items.num_rows / 10
