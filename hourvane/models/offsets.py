@@ -12,11 +12,12 @@ reads one weighted time per crew, and its cost follows the changes of crew, not
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourvane.functions.clock import parse_utc_text
 from hourvane.functions.numbers import finite_or_null, is_finite
+from hourvane.operators.bundles import BUNDLE, day_bundle, in_bundles
 from hourvane.operators.ordering import with_previous
 from hourvane.operators.series import BLOCK_SECONDS
 from hourvane.operators.skew import splittable_join
@@ -35,14 +36,11 @@ def site_offsets(readings: DataFrame, tolerance: float = 0.002) -> DataFrame:
     shares none has offset zero. All zones are solved side by side, and a zone leaves the iteration
     once each of its sites' mean residuals is within `tolerance`.
     """
-    usable = readings.where(F.col(ZONE).isNotNull() & is_finite(*SITE, "temp"))
-    firsts = usable.groupBy(*_ZONE_SITE, "dt").agg(F.min_by("temp", "reading_id").alias("temp"))
-    rows = materialize(firsts, "zone-readings")
-    times = materialize(_shared_times(rows), "shared-times")
+    stints = materialize(_stints(readings), "stints")
     sites, shared = concurrently(
-        rows.sparkSession,
-        lambda: materialize(_site_residuals(rows, times), "sites"),
-        lambda: materialize(_one_time_per_crew(rows, times), "crews"),
+        readings.sparkSession,
+        lambda: materialize(_site_residuals(stints), "sites"),
+        lambda: materialize(_one_time_per_crew(stints), "crews"),
     )
     state = sites.where(F.col("n_shared") > 0).withColumns(
         {"temp_offset": F.lit(0.0), "direction": F.expr("residual / n_readings")}
@@ -59,29 +57,49 @@ def site_offsets(readings: DataFrame, tolerance: float = 0.002) -> DataFrame:
     raise RuntimeError(f"the site offsets did not settle in {_MAX_STEPS} steps")
 
 
-def _shared_times(rows: DataFrame) -> DataFrame:
-    """Each zone's times with several sites: their mean `level`, and 128 bits naming the `crew`."""
-    crew = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), *SITE)) for half in range(2)))
-    times = rows.groupBy(ZONE, "dt").agg(
-        F.avg("temp").alias("level"), crew.alias("crew"), F.count("*").alias("sites")
+def _stints(readings: DataFrame) -> DataFrame:
+    """Per site and crew: the first `dt`, the times as `weight`, and the excess over their levels.
+
+    A crew is named by 128 bits, and `is_shared` if it has several sites.
+    """
+    crew = {f"crew_{half}": F.bit_xor(F.xxhash64(F.lit(half), *SITE)) for half in range(2)}
+    figures = crew | {"level": F.avg("temp"), "sites": F.count("dt")}
+
+    def firsts(rows: DataFrame) -> DataFrame:
+        first = F.min_by("temp", "reading_id").alias("temp")
+        return rows.groupBy(BUNDLE, *_ZONE_SITE, "dt").agg(first)
+
+    def by_window(rows: DataFrame) -> DataFrame:
+        time = Window.partitionBy(BUNDLE, "dt", ZONE)
+        return firsts(rows).withColumns({name: value.over(time) for name, value in figures.items()})
+
+    def by_join(rows: DataFrame) -> DataFrame:
+        once = firsts(rows)
+        times = once.groupBy(ZONE, "dt").agg(*(figures[name].alias(name) for name in figures))
+        return splittable_join(once, times, [ZONE, "dt"], "left")
+
+    usable = readings.where(F.col(ZONE).isNotNull() & is_finite(*SITE, "temp"))
+    timed = in_bundles(usable, day_bundle(ZONE), by_window, by_join)
+    stints = timed.groupBy(*_ZONE_SITE, *crew, (F.col("sites") > 1).alias("is_shared")).agg(
+        F.min("dt").alias("dt"),
+        F.count("*").alias("weight"),
+        F.sum(F.col("temp") - F.col("level")).alias("excess"),
     )
-    return times.where(F.col("sites") > 1).drop("sites")
+    return stints.drop(*crew)
 
 
-def _site_residuals(rows: DataFrame, times: DataFrame) -> DataFrame:
+def _site_residuals(stints: DataFrame) -> DataFrame:
     """Per site, its readings, those at shared times, and their summed excess over the level."""
-    by_site = rows.join(times, [ZONE, "dt"], "left").groupBy(*_ZONE_SITE)
-    return by_site.agg(
-        F.count("*").alias("n_readings"),
-        F.count("level").alias("n_shared"),
-        F.sum(F.col("temp") - F.col("level")).alias("residual"),
+    return stints.groupBy(*_ZONE_SITE).agg(
+        F.sum("weight").alias("n_readings"),
+        F.sum(F.when(F.col("is_shared"), F.col("weight")).otherwise(0)).alias("n_shared"),
+        F.sum(F.when(F.col("is_shared"), F.col("excess"))).alias("residual"),
     )
 
 
-def _one_time_per_crew(rows: DataFrame, times: DataFrame) -> DataFrame:
+def _one_time_per_crew(stints: DataFrame) -> DataFrame:
     """The sites at each crew's first time, with the number of its times as `weight`."""
-    crews = times.groupBy(ZONE, "crew").agg(F.min("dt").alias("dt"), F.count("*").alias("weight"))
-    return rows.join(crews, [ZONE, "dt"]).select(*_ZONE_SITE, "dt", "weight")
+    return stints.where("is_shared").select(*_ZONE_SITE, "dt", "weight")
 
 
 def _is_unsettled(tolerance: float) -> Column:

@@ -22,6 +22,7 @@ SHUFFLED_ONCE = [
     ("neighbor_check", "temp"),
     ("backfill_by_site", "pressure"),
     ("replay_write_tokens", "pressure"),
+    ("homogenize_zone_series", "reading_id"),
 ]
 
 WITH_CROWDED_BUNDLES = [
