@@ -15,8 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourvane.functions.clock import parse_utc_text
-from hourvane.functions.numbers import finite_or_null, is_finite
+from hourvane.functions.clock import DAY, parse_utc_text
+from hourvane.functions.numbers import finite_or_null, floor_div, is_finite
 from hourvane.operators.bundles import BUNDLE, day_bundle, in_bundles
 from hourvane.operators.ordering import with_previous
 from hourvane.operators.series import BLOCK_SECONDS
@@ -45,15 +45,20 @@ def site_offsets(readings: DataFrame, tolerance: float = 0.002) -> DataFrame:
     state = sites.where(F.col("n_shared") > 0).withColumns(
         {"temp_offset": F.lit(0.0), "direction": F.expr("residual / n_readings")}
     )
-    solved = []
+    solved, covered = [], state.count()
     for _ in range(_MAX_STEPS):
         tried = materialize(_with_effect(state, shared), "offsets")
         state, settled = _step(tried, tolerance)
         solved.append(settled)
-        if tried.where(_is_unsettled(tolerance)).isEmpty():
+        remaining, unsettled = tried.agg(F.count("*"), F.count_if(_is_unsettled(tolerance))).first()
+        if not unsettled:
             offsets = reduce(DataFrame.union, solved)
             counted = sites.select(*_ZONE_SITE, "n_readings")
             return counted.join(offsets, _ZONE_SITE, "left").fillna({"temp_offset": 0.0})
+        # The crews of settled zones are dropped whenever half of the sites have left.
+        if remaining <= covered / 2:
+            shared = materialize(shared.join(tried, _ZONE_SITE, "left_semi"), "crews")
+            covered = remaining
     raise RuntimeError(f"the site offsets did not settle in {_MAX_STEPS} steps")
 
 
@@ -98,8 +103,9 @@ def _site_residuals(stints: DataFrame) -> DataFrame:
 
 
 def _one_time_per_crew(stints: DataFrame) -> DataFrame:
-    """The sites at each crew's first time, with the number of its times as `weight`."""
-    return stints.where("is_shared").select(*_ZONE_SITE, "dt", "weight")
+    """Per site and `day`, the `times` at which one of its crews first reports, each weighted."""
+    by_day = stints.where("is_shared").groupBy(*_ZONE_SITE, floor_div("dt", DAY).alias("day"))
+    return by_day.agg(F.sort_array(F.collect_list(F.struct("dt", "weight"))).alias("times"))
 
 
 def _is_unsettled(tolerance: float) -> Column:
@@ -110,10 +116,20 @@ def _is_unsettled(tolerance: float) -> Column:
 
 def _with_effect(state: DataFrame, shared: DataFrame) -> DataFrame:
     """Add the `effect` that a whole step in the zone's `direction` has on each site's residual."""
-    moved = shared.join(state, _ZONE_SITE)
-    levels = moved.groupBy(ZONE, "dt").agg(F.avg("direction").alias("level"))
-    totals = splittable_join(shared, levels, [ZONE, "dt"]).groupBy(*_ZONE_SITE).agg(
-        F.sum(F.col("level") * F.col("weight")).alias("levels")
+    weighted = (F.avg("direction") * F.col("weight")).alias("level")
+    levels = (
+        shared.join(state, _ZONE_SITE)
+        .select(ZONE, "day", "direction", F.inline("times"))
+        .groupBy(ZONE, "day", "dt", "weight")
+        .agg(weighted)
+        .groupBy(ZONE, "day")
+        .agg(F.map_from_entries(F.collect_list(F.struct("dt", "level"))).alias("level_at"))
+    )
+    totals = (
+        splittable_join(shared, levels, [ZONE, "day"])
+        .select(*_ZONE_SITE, "level_at", F.explode("times.dt").alias("dt"))
+        .groupBy(*_ZONE_SITE)
+        .agg(F.sum(F.col("level_at")[F.col("dt")]).alias("levels"))
     )
     effect = F.col("n_shared") * F.col("direction") - F.col("levels")
     return state.join(totals, _ZONE_SITE).withColumn("effect", effect).drop("levels")

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from hourvane.functions.clock import HOUR
+from hourvane.models import offsets
 from hourvane.operators import batches, ordering
 from hourvane.plans.catalogue import plans
 from hourvane.plans.sql import statements
@@ -105,3 +106,15 @@ def test_items_are_shuffled_only_if_their_id_may_repeat(spark, town_dir):
         items = PLANS["encode_decimal_items"](spark, town_dir).toArrow()
     assert_same_table(items, run_sql(statements()["encode_decimal_items"], town_dir))
     assert ranking.call_args.args[0].count() < items.num_rows / 10
+
+
+def test_settled_zones_leave_the_offset_iteration_with_their_crews(spark, monkeypatch):
+    monkeypatch.setattr("hourvane.operators.bundles.MAX_BUNDLE_ROWS", 4)
+    level = [("level", site, 0, 280.0) for site in range(6)]
+    chain = [("chain", site, dt, 280.0 + 3 * site) for dt in range(3) for site in (dt, dt + 1)]
+    rows = [dict(zip(("timezoneloc", "lat", "dt", "temp"), row), lon=0.0) for row in level + chain]
+    with patch.object(offsets, "_with_effect", wraps=offsets._with_effect) as step:
+        fitted = offsets.site_offsets(frame(spark, "hourly_readings", rows))
+    found = [row.temp_offset for row in sorted(fitted.collect())]
+    assert found == pytest.approx([-4.5, -1.5, 1.5, 4.5, *[0] * 6], abs=1e-9)
+    assert bag(step.call_args.args[1], "timezoneloc") == {("chain",): 4}
