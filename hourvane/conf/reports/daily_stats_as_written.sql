@@ -9,8 +9,12 @@ WITH zone_hours AS (
 ),
 -- The rows of one zone and hour come out equal, so they are repeated instead of joined back.
 -- A crowded hour is repeated in slices, which are spread over the cluster.
+-- The first slices of a zone's day stay together, so that they compress well.
 slices AS (
-    SELECT /*+ REBALANCE */ *, explode(sequence(0L, n_rows - 1, 10000L)) AS first_row
+    SELECT /*+ REBALANCE(timezoneloc, utc_day, first_row) */
+        *,
+        left(locationtime, 10) AS utc_day,
+        explode(sequence(0L, n_rows - 1, 10000L)) AS first_row
     FROM zone_hours
 )
 SELECT locationtime, avg, min_tmp, timezoneloc AS max_location, timezoneloc AS min_loc

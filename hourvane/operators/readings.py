@@ -17,6 +17,7 @@ from hourvane.functions.numbers import (
     is_finite,
     to_store_decimal,
 )
+from hourvane.operators.bundles import day_bundle, in_bundles
 from hourvane.operators.ordering import first_per_key, head_per_key
 from hourvane.schemas import DOUBLE, OBSERVATION, SITE, TEXT, ZONE
 
@@ -42,7 +43,12 @@ def distinct_observations(readings: DataFrame) -> DataFrame:
     Rows that share a place and time but differ in any measure all stay.
     """
     observations = readings.select(*OBSERVATION).withColumn("temp", finite_or_null("temp"))
-    return with_time_labels(observations.distinct())
+    return with_time_labels(distinct_by_zone_day(observations))
+
+
+def distinct_by_zone_day(rows: DataFrame) -> DataFrame:
+    """The distinct rows, with those of a zone's day kept together."""
+    return in_bundles(rows, day_bundle(ZONE), lambda bundled: bundled.distinct())
 
 
 def zone_temps(readings: DataFrame) -> DataFrame:

@@ -24,12 +24,14 @@ SHUFFLED_ONCE = [
     ("backfill_by_site", "pressure"),
     ("replay_write_tokens", "pressure"),
     ("homogenize_zone_series", "reading_id"),
+    ("daily_stats_as_written", "pressure"),
 ]
 
 WITH_CROWDED_BUNDLES = [
     "neighbor_check",
     "backfill_by_site",
     "replay_write_tokens",
+    "daily_stats_as_written",
 ]
 
 
