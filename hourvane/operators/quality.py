@@ -1,21 +1,25 @@
 """Holes, faults and corrections in each site's hourly series."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hourvane.functions.clock import HOUR
 from hourvane.functions.numbers import floor_div, is_finite
+from hourvane.operators.bundles import BUNDLE, in_bundles
 from hourvane.operators.ordering import BLOCK_SIZE, number_rows, with_previous
 from hourvane.operators.readings import site_temps, zone_temps
 from hourvane.operators.series import in_time_blocks
 from hourvane.operators.skew import splittable_join
-from hourvane.schemas import SITE
+from hourvane.schemas import SITE, ZONE
 from hourvane.sources.scratch import materialize
 
 PLAUSIBLE_KELVIN = (180, 335)
 SPIKE_KELVIN = 10
 STUCK_READINGS = 6
 
+# How far before and after a reading those that decide its flags can lie.
+_CONTEXT_SECONDS = (STUCK_READINGS - 1) * HOUR
+
 
 def coverage_gaps(readings: DataFrame) -> DataFrame:
     """Every run of clock hours without a temperature between a site's first hour and its last.
@@ -83,7 +87,8 @@ def suspect_temps(readings: DataFrame) -> DataFrame:
     readings with the same value.
     """
     flags = {"out_of_range": ~F.col("temp").between(*PLAUSIBLE_KELVIN), "spike": _is_spike()}
-    flagged = _in_context(readings).withColumns(flags).where("out_of_range OR spike OR stuck")
+    rows, along = in_time_blocks(site_temps(readings), _CONTEXT_SECONDS, _CONTEXT_SECONDS)
+    flagged = _in_context(rows, along).withColumns(flags).where("out_of_range OR spike OR stuck")
     return flagged.select(*SITE, "dt", "temp", *flags, "stuck")
 
 
@@ -93,17 +98,29 @@ def screened(readings: DataFrame) -> DataFrame:
     Every version of a reading is held against the neighbouring hours, so a revised spike goes and a
     real correction stays. A row without a site has no neighbours, and only its range is tested.
     """
-    versions = zone_temps(readings.where(F.col("temp").between(*PLAUSIBLE_KELVIN))).distinct()
-    context = _in_context(readings).withColumnRenamed("temp", "first_temp")
-    stuck = (F.col("stuck") & (F.col("temp") == F.col("first_temp"))).eqNullSafe(True)
-    kept = versions.join(context, [*SITE, "dt"], "left").where(~_is_spike() & ~stuck)
-    return materialize(kept.select(*versions.columns), "screened")
+    plausible = F.col(ZONE).isNotNull() & F.col("temp").between(*PLAUSIBLE_KELVIN)
+    in_series = (is_finite(*SITE, "temp") & F.col("dt").isNotNull()).eqNullSafe(True)
+
+    def screen(rows: DataFrame) -> DataFrame:
+        block = [BUNDLE, *SITE, "block"]
+        times = rows.groupBy(*block, "dt", "is_own").agg(
+            F.min_by("temp", "reading_id").alias("temp"),
+            F.collect_set(F.when(plausible, F.struct(ZONE, "temp"))).alias("versions"),
+        )
+        context = _in_context(times, Window.partitionBy(*block).orderBy("dt"))
+        versions = context.withColumnRenamed("temp", "first_temp").select("*", F.inline("versions"))
+        stuck = (F.col("stuck") & (F.col("temp") == F.col("first_temp"))).eqNullSafe(True)
+        return versions.where(~_is_spike() & ~stuck).select(BUNDLE, ZONE, *SITE, "dt", "temp")
+
+    blocked, _ = in_time_blocks(readings.where(in_series), _CONTEXT_SECONDS, _CONTEXT_SECONDS)
+    kept = in_bundles(blocked, F.xxhash64(*SITE, "block"), screen)
+    lone = zone_temps(readings.where(plausible & ~in_series)).distinct()
+    return materialize(kept.unionByName(lone), "screened")
 
 
-def _in_context(readings: DataFrame) -> DataFrame:
-    """The `site_temps` with the linked `earlier` and `later` values, and whether `stuck`."""
+def _in_context(rows: DataFrame, along: WindowSpec) -> DataFrame:
+    """A time block's own rows with the linked `earlier` and `later` values, and whether `stuck`."""
     steps = STUCK_READINGS - 1
-    rows, along = in_time_blocks(site_temps(readings), steps * HOUR, steps * HOUR)
 
     def linked_temp(offset: int) -> Column:
         linked = F.abs(F.col("dt") - F.lag("dt", offset).over(along)) <= HOUR
@@ -115,7 +132,6 @@ def _in_context(readings: DataFrame) -> DataFrame:
         .withColumn("ends_chain", unchanged.over(along.rowsBetween(1 - steps, 0)) == steps)
         .withColumn("stuck", F.bool_or("ends_chain").over(along.rowsBetween(0, steps)))
         .where("is_own")
-        .select(*SITE, "dt", "temp", "earlier", "later", "stuck")
     )
 
 

@@ -25,6 +25,7 @@ SHUFFLED_ONCE = [
     ("replay_write_tokens", "pressure"),
     ("homogenize_zone_series", "reading_id"),
     ("daily_stats_as_written", "pressure"),
+    ("screened_monthly_peaks", "reading_id"),
 ]
 
 WITH_CROWDED_BUNDLES = [
@@ -32,6 +33,7 @@ WITH_CROWDED_BUNDLES = [
     "backfill_by_site",
     "replay_write_tokens",
     "daily_stats_as_written",
+    "screened_monthly_peaks",
 ]
 
 
