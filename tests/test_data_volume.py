@@ -26,6 +26,7 @@ SHUFFLED_ONCE = [
     ("homogenize_zone_series", "reading_id"),
     ("daily_stats_as_written", "pressure"),
     ("screened_monthly_peaks", "reading_id"),
+    ("zone_hour_stats", "pressure"),
 ]
 
 WITH_CROWDED_BUNDLES = [
