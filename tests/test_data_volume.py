@@ -27,6 +27,7 @@ SHUFFLED_ONCE = [
     ("daily_stats_as_written", "pressure"),
     ("screened_monthly_peaks", "reading_id"),
     ("zone_hour_stats", "pressure"),
+    ("publish_daily_stats", "pressure"),
 ]
 
 WITH_CROWDED_BUNDLES = [
