@@ -28,6 +28,7 @@ SHUFFLED_ONCE = [
     ("screened_monthly_peaks", "reading_id"),
     ("zone_hour_stats", "pressure"),
     ("publish_daily_stats", "pressure"),
+    ("deduplicate_archive", "pressure"),
 ]
 
 WITH_CROWDED_BUNDLES = [
@@ -36,6 +37,7 @@ WITH_CROWDED_BUNDLES = [
     "replay_write_tokens",
     "daily_stats_as_written",
     "screened_monthly_peaks",
+    "deduplicate_archive",
 ]
 
 
