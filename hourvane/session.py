@@ -19,6 +19,9 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # For the same reason, a broadcast takes far more memory than the size that the planner checks.
     "spark.sql.autoBroadcastJoinThreshold": "3m",
+    # And a task of Spark's usual size would have gigabytes to sort, hash or cache.
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
 }
 
 _STARTUP = {

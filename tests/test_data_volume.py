@@ -1,8 +1,10 @@
 """How often the plans move their rows, and how many of them one task gets."""
 
 import re
+from random import Random
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -14,7 +16,7 @@ from hourvane.plans.sql import statements
 from hourvane.schemas import LONG, TEXT
 from hourvane.sources.keyed_table import KeyedTable
 from tests.comparison import assert_same_table, run_sql
-from tests.tables import bag, frame, response, write_tables
+from tests.tables import arrow_table, bag, frame, response, write_tables
 
 PLANS = plans()
 
@@ -40,6 +42,11 @@ WITH_CROWDED_BUNDLES = [
     "deduplicate_archive",
 ]
 
+# The plans that hold a whole input split in a task's memory.
+BOUND_BY_SPLITS = [
+    "predict_rain",
+]
+
 
 @pytest.fixture(scope="module")
 def town_dir(tmp_path_factory):
@@ -126,3 +133,23 @@ def test_settled_zones_leave_the_offset_iteration_with_their_crews(spark, monkey
     found = [row.temp_offset for row in sorted(fitted.collect())]
     assert found == pytest.approx([-4.5, -1.5, 1.5, 4.5, *[0] * 6], abs=1e-9)
     assert bag(step.call_args.args[1], "timezoneloc") == {("chain",): 4}
+
+
+@pytest.mark.parametrize("name", BOUND_BY_SPLITS)
+def test_a_large_archive_is_split_however_few_the_cores(spark, tmp_path, name):
+    # The descriptions are made-up noise, which takes the file to 40 MB.
+    noise = (Random(n).randbytes(1 << 20).hex() for n in range(20))
+    place = {"lat": 1.0, "lon": 1.0, "temp": 280.0}
+    rows = [place | {"dt": n * HOUR, "weather_description": text} for n, text in enumerate(noise)]
+    path = tmp_path / "hourly_readings.parquet"
+    pq.write_table(arrow_table("hourly_readings", rows), path, row_group_size=1, compression=None)
+    session, tracker = spark.newSession(), spark.sparkContext.statusTracker()
+    session.conf.set("spark.sql.leafNodeDefaultParallelism", 1)
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", name)
+    try:
+        PLANS[name](session, str(tmp_path)).collect()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    scan = min(tracker.getJobInfo(min(tracker.getJobIdsForGroup(name))).stageIds)
+    assert tracker.getStageInfo(scan).numTasks == 3
