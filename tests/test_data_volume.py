@@ -31,6 +31,7 @@ SHUFFLED_ONCE = [
     ("zone_hour_stats", "pressure"),
     ("publish_daily_stats", "pressure"),
     ("deduplicate_archive", "pressure"),
+    ("run_sql_file", "pressure"),
 ]
 
 WITH_CROWDED_BUNDLES = [
