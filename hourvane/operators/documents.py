@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from itertools import count
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -25,6 +26,9 @@ _COLUMN_TYPES = {"bigint": LONG, "double": DOUBLE, "string": TEXT, "boolean": Bo
 # A value that is not null, in long form. A boolean has neither a number nor a text.
 _VALUE = {"position": INT, "name": TEXT, "number": DOUBLE, "text": TEXT}
 
+# How much JSON is walked at a time. As Python objects, its results take many times that.
+_PIECE_BYTES = 1 << 20
+
 
 def map_documents(
     responses: DataFrame, walk: Callable[[dict], Iterable[tuple]], columns: dict[str, DataType]
@@ -38,7 +42,7 @@ def map_documents(
     records = ArrayType(struct_of(columns))
 
     def walk_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _in_pieces(batches):
             documents = (json_walk.parse_object(body.as_py()) for body in batch["body"])
             found = [[] if document is None else list(walk(document)) for document in documents]
             carried = batch.select(list(kept))
@@ -48,6 +52,17 @@ def map_documents(
     return drop_copies(walked, "response_id").select(*kept, F.inline("records"))
 
 
+def _in_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, cut after each body that brings a piece to `_PIECE_BYTES`."""
+    for batch in batches:
+        start = size = 0
+        for end, length in enumerate(pc.binary_length(batch["body"]).to_pylist(), start=1):
+            size += length or 0
+            if size >= _PIECE_BYTES or end == batch.num_rows:
+                yield batch.slice(start, end - start)
+                start, size = end, 0
+
+
 def field_census(responses: DataFrame) -> DataFrame:
     """Every path and JSON type inside the hourly elements: how common it is, and since when."""
 

@@ -1,6 +1,7 @@
 """Pruning, flattening and profiling JSON that has no declared schema."""
 
 import json
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from hourvane.functions import json_walk
 from hourvane.operators import documents
 from hourvane.plans import responses
+from hourvane.schemas import LONG
 from hourvane.sources.tables import read_table
 from tests.tables import bag, frame, response
 
@@ -106,3 +108,14 @@ def test_nesting_has_no_limit_but_must_still_be_valid():
     assert json_walk.dump(json_walk.parse_object(nested("1,{},[]"))) == nested("1,{},[]")
     for broken in (nested("NaN"), nested("1,"), nested("[}"), nested("1")[:-1], nested("1") + "}"):
         assert json_walk.parse_object(broken) is None
+
+
+def test_a_batch_of_long_bodies_is_walked_piece_by_piece(spark):
+    lengths = [600_000, 600_000, 3_000_000, 5]
+    rows = [{"body": None}, *({"body": json.dumps({"text": "x" * n})} for n in lengths)]
+    bodies = frame(spark, "api_responses", rows).select("response_id", "body")
+    with patch.object(bodies, "mapInArrow", wraps=bodies.mapInArrow) as mapping:
+        walked = documents.map_documents(bodies, lambda body: [(len(body["text"]),)], {"n": LONG})
+    whole = bodies.toArrow().combine_chunks().to_batches()
+    assert [piece.num_rows for piece in mapping.call_args.args[0](iter(whole))] == [3, 1, 1]
+    assert bag(walked) == dict.fromkeys(enumerate(lengths, start=2), 1)
