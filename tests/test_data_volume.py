@@ -46,6 +46,7 @@ WITH_CROWDED_BUNDLES = [
 # The plans that hold a whole input split in a task's memory.
 BOUND_BY_SPLITS = [
     "predict_rain",
+    "preview_rows",
 ]
 
 
