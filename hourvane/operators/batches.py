@@ -61,15 +61,24 @@ def land_atomically(
     The rows of committed batches enter the table; all others go to `cancelled_path` with their
     batch's outcome as `reason`.
     """
-    elements = usable(unpack_responses(responses, ["run_id"]))
-    distinct = first_per_key(elements, ["run_id", *SITE, ZONE, "dt", "temp"], ARRIVAL)
-    batched = assign_batches(
-        materialize(distinct, "elements"), ["run_id"], ARRIVAL, batch_rows, _RESPONSES_PER_BLOCK
-    )
+
+    def distinct(rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, [BUNDLE, "run_id", *SITE, ZONE, "dt", "temp"], ARRIVAL)
+
+    def cut(rows: DataFrame) -> DataFrame:
+        return _assign_bundled_batches(distinct(rows), ["run_id"], ARRIVAL, batch_rows)
+
+    def cut_crowded(rows: DataFrame) -> DataFrame:
+        once = materialize(distinct(rows), "distinct")
+        return assign_batches(once, ["run_id"], ARRIVAL, batch_rows, _RESPONSES_PER_BLOCK)
+
+    elements = materialize(usable(unpack_responses(responses, ["run_id"])), "elements")
+    batched = in_bundles(elements.dropna(subset="run_id"), F.xxhash64("run_id"), cut, cut_crowded)
     rows = materialize(with_time_labels(batched), "batched")
     batch = ["run_id", "batch_index"]
     fates = batch_outcomes(rows, batch, table.key, table.read_periods_of(rows))
-    decided = rows.join(fates.select(*batch, F.col("outcome").alias("reason")), batch)
+    reasons = fates.select(*batch, F.col("outcome").alias("reason"))
+    decided = materialize(rows.join(reasons, batch), "decided")
     committed = F.col("reason") == "committed"
     concurrently(
         table.spark,
@@ -90,17 +99,18 @@ def batch_outcomes(
     most. Each later one reads only the batches that still wait, and settles at least the first two
     of every chain of them.
     """
-    taken = stored.select(*key, F.lit(True).alias("is_stored"))
+    claims = rows.withColumn("batch", F.struct(*batch))
+    blocked = claims.join(stored, list(key), "left_semi").select("batch").distinct()
     keys = F.collect_list(F.struct(*key))
     outcome = (
         F.when(~F.bool_and(has_key(rows, key)), "bad_key")
         .when(F.size(F.array_distinct(keys)) < F.count("*"), "repeated_key")
-        .when(F.bool_or("is_stored"), "conflict")
     )
     batches = (
-        rows.join(taken, list(key), "left")
-        .groupBy(F.struct(*batch).alias("batch"))
+        claims.groupBy("batch")
         .agg(keys.alias("keys"), outcome.alias("outcome"))
+        .join(blocked.withColumn("blocked", F.lit("conflict")), "batch", "left")
+        .select("batch", "keys", F.coalesce("outcome", "blocked").alias("outcome"))
     )
     settled = []
     while True:

@@ -32,6 +32,7 @@ SHUFFLED_ONCE = [
     ("publish_daily_stats", "pressure"),
     ("deduplicate_archive", "pressure"),
     ("run_sql_file", "pressure"),
+    ("land_in_atomic_batches", "position"),
 ]
 
 WITH_CROWDED_BUNDLES = [
@@ -155,3 +156,16 @@ def test_a_large_archive_is_split_however_few_the_cores(spark, tmp_path, name):
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     scan = min(tracker.getJobInfo(min(tracker.getJobIdsForGroup(name))).stageIds)
     assert tracker.getStageInfo(scan).numTasks == 3
+
+
+def test_a_crowded_run_is_cut_into_the_same_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("hourvane.operators.bundles.MAX_BUNDLE_ROWS", 30)
+    hours = [{"dt": hour * HOUR} for hour in range(55)]
+    answers = [*[response("A", *hours[:30])] * 2, response("A", *hours[28:], run_id=2)]
+    fates = PLANS["land_in_atomic_batches"](spark, write_tables(tmp_path, api_responses=answers))
+    assert sorted(bag(fates).elements()) == [
+        (1, 0, 25, "committed"),
+        (1, 1, 5, "committed"),
+        (2, 0, 25, "conflict"),
+        (2, 1, 2, "committed"),
+    ]
