@@ -48,6 +48,7 @@ WITH_CROWDED_BUNDLES = [
 BOUND_BY_SPLITS = [
     "predict_rain",
     "preview_rows",
+    "stream_latest_conditions",
 ]
 
 
