@@ -49,6 +49,7 @@ BOUND_BY_SPLITS = [
     "predict_rain",
     "preview_rows",
     "stream_latest_conditions",
+    "approx_temp_percentiles",
 ]
 
 
