@@ -207,15 +207,23 @@ def record_highs(readings: DataFrame) -> DataFrame:
 
 
 def daily_extremes(readings: DataFrame, count: int = 10) -> DataFrame:
-    """Each day's `count` hottest and coldest zones, and when each first reached that value."""
+    """Each day's `count` hottest and coldest zones, and when each first reached that value.
 
-    def extreme(side: str, score: Column) -> Column:
-        best = F.min(F.struct(score.alias("score"), "dt", "temp"))
-        return best.withField("side", F.lit(side))
+    The zones are ranked by their plain extremes, which takes no sort of the readings. Only then
+    are the times looked up, for the few zones that made the list.
+    """
+
+    def extreme(side: str, temp: Column, score: Column) -> Column:
+        return F.struct(F.lit(side).alias("side"), temp.alias("temp"), score.alias("score"))
 
-    sides = F.array(extreme("hot", -F.col("temp")), extreme("cold", F.col("temp")))
-    per_zone = zone_temps(readings).groupBy(utc_day("dt").alias("day"), ZONE)
+    high, low = F.max("temp"), F.min("temp")
+    sides = F.array(extreme("hot", high, -high), extreme("cold", low, low))
+    temps = zone_temps(readings).withColumn("day", utc_day("dt"))
+    per_zone = temps.groupBy("day", ZONE)
     extremes = per_zone.agg(sides.alias("sides")).select("day", ZONE, F.inline("sides"))
     rank = F.row_number().over(Window.partitionBy("day", "side").orderBy("score", ZONE))
-    ranked = extremes.select("day", "side", rank.alias("rank"), ZONE, "temp", "dt")
-    return ranked.where(F.col("rank") <= count)
+    ranked = extremes.select("day", "side", rank.alias("rank"), ZONE, "temp")
+    listed = materialize(ranked.where(F.col("rank") <= count), "extremes")
+    reaches = [temps[name].eqNullSafe(listed[name]) for name in ("day", ZONE, "temp")]
+    times = temps.join(listed, reaches).select(listed["*"], "dt")
+    return times.groupBy(*listed.columns).agg(F.min("dt").alias("dt"))

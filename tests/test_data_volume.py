@@ -171,3 +171,11 @@ def test_a_crowded_run_is_cut_into_the_same_batches(spark, tmp_path, monkeypatch
         (2, 0, 25, "conflict"),
         (2, 1, 2, "committed"),
     ]
+
+
+def test_daily_extremes_do_not_sort_the_readings(spark, town_dir):
+    write = DataFrameWriter.parquet
+    with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=write) as writes:
+        extremes = PLANS["daily_extreme_locations"](spark, town_dir)
+    steps = [extremes, *(call.args[0]._df for call in writes.call_args_list)]
+    assert "SortAggregate" not in "".join(map(explained, steps))
