@@ -6,6 +6,7 @@ grouping and window whose key includes `BUNDLE` then runs without a further shuf
 """
 
 from collections.abc import Callable
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ BUNDLE = "_bundle"
 # A bundle with more rows than this is crowded, and is not sent to one task.
 MAX_BUNDLE_ROWS = 1 << 18
 
+# So many whole readings fit the hash tables of a task in about 250 MB.
+TASK_ROWS = 1 << 19
+
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -38,6 +42,7 @@ def in_bundles(
     step: Step,
     crowded_step: Step | None = None,
     ranged: bool = False,
+    sized: bool = False,
 ) -> DataFrame:
     """Apply `step` to the rows after one shuffle by `bundle`, a bigint that is never null.
 
@@ -45,14 +50,26 @@ def in_bundles(
     With `ranged`, a task gets consecutive bundles. Crowded bundles go unshuffled to `crowded_step`,
     or else to `step`, where Spark combines their rows in place and spreads them by the whole key.
 
+    With `sized`, a task gets about `TASK_ROWS` rows at most, whatever number of shuffle partitions
+    the session has. A step that holds all its rows in memory would otherwise spill as they grow.
+
     The bundles are counted at once, so pass rows that are cheap to scan.
     """
     keyed = rows.withColumn(BUNDLE, bundle)
     sizes = keyed.groupBy(BUNDLE).count()
-    crowded = [row[BUNDLE] for row in sizes.where(F.col("count") > MAX_BUNDLE_ROWS).collect()]
+    too_large = F.col("count") > MAX_BUNDLE_ROWS
+    crowded, n_usual = sizes.agg(
+        F.collect_list(F.when(too_large, F.col(BUNDLE))),
+        F.coalesce(F.sum(F.when(~too_large, F.col("count"))), F.lit(0)),
+    ).first()
     is_crowded = F.col(BUNDLE).isin(crowded)
     usual = keyed.where(~is_crowded)
-    result = step(usual.repartitionByRange(BUNDLE) if ranged else usual.repartition(BUNDLE))
+    shuffle = usual.repartitionByRange if ranged else usual.repartition
+    if sized and n_usual > TASK_ROWS:
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        result = step(shuffle(max(cores, ceil(n_usual / TASK_ROWS)), BUNDLE))
+    else:
+        result = step(shuffle(BUNDLE))
     if crowded:
         result = result.unionByName((crowded_step or step)(keyed.where(is_crowded)))
     return result.drop(BUNDLE)

@@ -52,7 +52,7 @@ def drop_wide_copies(rows: DataFrame, id_column: str) -> DataFrame:
         return ids.groupBy(BUNDLE, id_column).count().where(F.col("count") > 1)
 
     key = F.xxhash64(id_column)
-    keys = in_bundles(rows, id_bundle(id_column), repeated).select(key.alias("key"))
+    keys = in_bundles(rows, id_bundle(id_column), repeated, sized=True).select(key.alias("key"))
     single, suspects = split_by_filter(rows, key, materialize(keys, "repeated-ids"))
     return single.union(drop_copies(suspects, id_column))
 

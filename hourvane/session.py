@@ -1,7 +1,8 @@
 """The Spark session: the settings that the jobs rely on, and running steps side by side."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -43,6 +44,21 @@ def prepare(spark: SparkSession, defaults: dict[str, str] = SQL_DEFAULTS) -> Spa
     return spark
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession, open_files: int = 32) -> Iterator[None]:
+    """Inside the block, a partitioned write keeps a file open per partition instead of sorting.
+
+    A task that meets more partitions than `open_files` sorts the rest of its rows.
+    """
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    earlier = spark.conf.get(name)
+    spark.conf.set(name, open_files)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, earlier)
+
+
 def build_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("hourvane").config(map=_STARTUP | (conf or {}))
