@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourvane.functions.clock import month_name, utc_text, year_month
+from hourvane.functions.clock import month_name, utc_day, utc_text, year_month
 from hourvane.functions.geo import on_globe
 from hourvane.functions.numbers import (
     finite_or_null,
@@ -17,7 +17,7 @@ from hourvane.functions.numbers import (
     is_finite,
     to_store_decimal,
 )
-from hourvane.operators.bundles import day_bundle, in_bundles
+from hourvane.operators.bundles import Step, in_bundles
 from hourvane.operators.ordering import first_per_key, head_per_key
 from hourvane.schemas import DOUBLE, OBSERVATION, SITE, TEXT, ZONE
 
@@ -37,18 +37,24 @@ def label_months(rows: DataFrame) -> DataFrame:
     return rows.withColumn("month", year_month("month")).withColumnRenamed("month", "year_month")
 
 
-def distinct_observations(readings: DataFrame) -> DataFrame:
+def distinct_observations(readings: DataFrame, then: Step = lambda rows: rows) -> DataFrame:
     """Each observation once, however often it was delivered, with its time labels.
 
-    Rows that share a place and time but differ in any measure all stay.
+    Rows that share a place and time but differ in any measure all stay. `then` is applied to the
+    labelled observations as in `distinct_by_zone_day`.
     """
     observations = readings.select(*OBSERVATION).withColumn("temp", finite_or_null("temp"))
-    return with_time_labels(distinct_by_zone_day(observations))
+    return distinct_by_zone_day(observations, lambda rows: then(with_time_labels(rows)))
 
 
-def distinct_by_zone_day(rows: DataFrame) -> DataFrame:
-    """The distinct rows, with those of a zone's day kept together."""
-    return in_bundles(rows, day_bundle(ZONE), lambda bundled: bundled.distinct())
+def distinct_by_zone_day(rows: DataFrame, then: Step = lambda rows: rows) -> DataFrame:
+    """The distinct rows, with those of a zone's day kept together.
+
+    `then` is a further step of `in_bundles`, which can sum up within a zone's day without another
+    shuffle. A zone's times that have no date count as one day.
+    """
+    zone_day = F.xxhash64(ZONE, utc_day("dt"))
+    return in_bundles(rows, zone_day, lambda bundled: then(bundled.distinct()))
 
 
 def zone_temps(readings: DataFrame) -> DataFrame:

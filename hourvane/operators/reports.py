@@ -15,6 +15,7 @@ from hourvane.functions.clock import (
     year_month,
 )
 from hourvane.functions.numbers import is_finite
+from hourvane.operators.bundles import BUNDLE
 from hourvane.operators.readings import zone_temps
 from hourvane.operators.skew import splittable_join
 from hourvane.schemas import ZONE
@@ -87,10 +88,14 @@ def _temp_totals() -> list[Column]:
 
 
 def zone_hour_stats(observations: DataFrame) -> DataFrame:
-    """Per zone and time: the observations, and their highest, lowest and mean temperature."""
+    """Per zone and time: the observations, and their highest, lowest and mean temperature.
+
+    Observations that are still in their bundles are summed up there, without a shuffle.
+    """
+    bundle = [BUNDLE] if BUNDLE in observations.columns else []
     return (
         observations.where(F.col(ZONE).isNotNull())
-        .groupBy("locationtime", ZONE)
+        .groupBy(*bundle, "locationtime", ZONE)
         .agg(
             F.count("*").alias("n_observations"),
             F.max("temp").alias("max_temp"),

@@ -80,7 +80,7 @@ def deduplicate_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_hour_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per location and hour the range of temperatures that its one landed row stands for."""
-    return reports.zone_hour_stats(distinct_observations(read_readings(spark, data_dir)))
+    return distinct_observations(read_readings(spark, data_dir), then=reports.zone_hour_stats)
 
 
 def run_sql_file(

@@ -5,11 +5,15 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from hourvane.functions.clock import DAY, HOUR
+from hourvane.functions.clock import DAY, HOUR, LAST_SECOND
 from hourvane.operators import bundles, ordering
+from hourvane.plans.catalogue import plans
+from hourvane.plans.sql import statements
 from hourvane.sources.tables import read_readings
+from tests.comparison import assert_same_table, run_sql
 from tests.tables import bag, write_tables
 
+PLANS = plans()
 N_READINGS = 2000
 
 
@@ -34,6 +38,14 @@ def cramped(spark, monkeypatch):
     return session
 
 
+def physical_plan(rows) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_matches_sql(rows, name: str, data_dir: str) -> None:
+    assert_same_table(rows.toArrow(), run_sql(statements()[name], data_dir))
+
+
 def largest_share(rows) -> float:
     sizes = bag(rows.select(F.spark_partition_id()))
     return max(sizes.values()) / sizes.total()
@@ -44,3 +56,18 @@ def test_repeated_ids_are_counted_in_as_many_tasks_as_they_need(cramped, archive
         once = ordering.drop_wide_copies(read_readings(cramped, archive_dir), "reading_id")
     assert bag(once, "reading_id") == {(700 * n,): 1 for n in range(N_READINGS)}
     assert largest_share(stored.call_args.args[0]) < 0.2
+
+
+def test_zone_hours_are_summed_up_where_they_were_deduplicated(spark, archive_dir):
+    stats = PLANS["zone_hour_stats"](spark, archive_dir)
+    assert physical_plan(stats).count("Exchange") == 1
+    assert_matches_sql(stats, "zone_hour_stats", archive_dir)
+
+
+@pytest.mark.parametrize("max_bundle_rows", [1, 100])
+def test_times_without_a_date_make_one_zone_hour(spark, tmp_path, monkeypatch, max_bundle_rows):
+    monkeypatch.setattr(bundles, "MAX_BUNDLE_ROWS", max_bundle_rows)
+    rows = [{"timezoneloc": "A", "dt": dt} for dt in (0, LAST_SECOND + 1, LAST_SECOND + 9 * DAY)]
+    stats = PLANS["zone_hour_stats"](spark, write_tables(tmp_path, hourly_readings=rows))
+    expected = [("1970-01-01 00:00:00", 1), (None, 2)]
+    assert bag(stats, "locationtime", "n_observations") == dict.fromkeys(expected, 1)
