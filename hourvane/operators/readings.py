@@ -54,7 +54,7 @@ def distinct_by_zone_day(rows: DataFrame, then: Step = lambda rows: rows) -> Dat
     shuffle. A zone's times that have no date count as one day.
     """
     zone_day = F.xxhash64(ZONE, utc_day("dt"))
-    return in_bundles(rows, zone_day, lambda bundled: then(bundled.distinct()))
+    return in_bundles(rows, zone_day, lambda bundled: then(bundled.distinct()), sized=True)
 
 
 def zone_temps(readings: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hourvane.functions.clock import DAY, HOUR, LAST_SECOND
-from hourvane.operators import bundles, ordering
+from hourvane.operators import bundles, ordering, reports
 from hourvane.plans.catalogue import plans
 from hourvane.plans.sql import statements
 from hourvane.sources.tables import read_readings
@@ -71,3 +71,10 @@ def test_times_without_a_date_make_one_zone_hour(spark, tmp_path, monkeypatch, m
     stats = PLANS["zone_hour_stats"](spark, write_tables(tmp_path, hourly_readings=rows))
     expected = [("1970-01-01 00:00:00", 1), (None, 2)]
     assert bag(stats, "locationtime", "n_observations") == dict.fromkeys(expected, 1)
+
+
+def test_daily_stats_start_from_as_many_tasks_as_the_readings_need(cramped, archive_dir):
+    with patch.object(reports, "daily_stats", wraps=reports.daily_stats) as summary:
+        stats = PLANS["publish_daily_stats"](cramped, archive_dir)
+    assert_matches_sql(stats, "publish_daily_stats", archive_dir)
+    assert largest_share(summary.call_args.args[0]) < 0.2
