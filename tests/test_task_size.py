@@ -78,3 +78,9 @@ def test_daily_stats_start_from_as_many_tasks_as_the_readings_need(cramped, arch
         stats = PLANS["publish_daily_stats"](cramped, archive_dir)
     assert_matches_sql(stats, "publish_daily_stats", archive_dir)
     assert largest_share(summary.call_args.args[0]) < 0.2
+
+
+def test_the_archive_is_deduplicated_in_as_many_tasks_as_it_needs(cramped, archive_dir):
+    observations = PLANS["deduplicate_archive"](cramped, archive_dir)
+    assert_matches_sql(observations, "deduplicate_archive", archive_dir)
+    assert largest_share(observations) < 0.2
