@@ -84,3 +84,8 @@ def test_the_archive_is_deduplicated_in_as_many_tasks_as_it_needs(cramped, archi
     observations = PLANS["deduplicate_archive"](cramped, archive_dir)
     assert_matches_sql(observations, "deduplicate_archive", archive_dir)
     assert largest_share(observations) < 0.2
+
+
+def test_a_sql_report_starts_from_as_many_tasks_as_the_readings_need(cramped, archive_dir):
+    assert_matches_sql(PLANS["run_sql_file"](cramped, archive_dir), "run_sql_file", archive_dir)
+    assert largest_share(cramped.table("df")) < 0.2
