@@ -18,6 +18,9 @@ from hourvane.sources.scratch import materialize
 
 BLOCK_SIZE = 1 << 16
 
+# The cut-offs of more keys than this reach their rows by a shuffle.
+MAX_BROADCAST_CUTOFFS = 2_000_000
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Per key, the whole row that comes first by `order`. Rows tied in it must be copies.
@@ -57,6 +60,26 @@ def drop_wide_copies(rows: DataFrame, id_column: str) -> DataFrame:
     return single.union(drop_copies(suspects, id_column))
 
 
+def near_head(rows: DataFrame, key: Sequence[str], order: Column, count: int = 1) -> DataFrame:
+    """Rows that include all with their key's `count` lowest values of `order`, and few others.
+
+    This spares sorting the rows where a key has many. Its values are hashed into a few lanes. The
+    minima of the lanes are distinct values, so no wanted one lies above the `count`-th of them.
+    Rows stay if their key fills fewer lanes or holds a null, and if their `order` is null.
+
+    The cut-offs are found at once, so pass rows that are cheap to scan again.
+    """
+    lane = F.pmod(F.xxhash64(order), 2 * count - 1)
+    minima = rows.groupBy(*key, lane.alias("_lane")).agg(F.min(order).alias("_cutoff"))
+    rank = F.row_number().over(Window.partitionBy(*key).orderBy(F.asc_nulls_last("_cutoff")))
+    ranked = minima.withColumn("_rank", rank).where(F.col("_rank") == count)
+    cutoffs = materialize(ranked.select(*key, "_cutoff"), "cutoffs")
+    if cutoffs.count() <= MAX_BROADCAST_CUTOFFS:
+        cutoffs = F.broadcast(cutoffs)
+    within = F.coalesce(order <= F.col("_cutoff"), F.lit(True))
+    return rows.join(cutoffs, list(key), "left").where(within).select(*rows.columns)
+
+
 def contenders(
     rows: DataFrame, key: Sequence[str], order: Column | str, count: int = 1
 ) -> DataFrame:
@@ -82,7 +105,7 @@ def head_per_key(
     Rows tied in `order` must be copies.
     """
     return (
-        contenders(rows, key, order, count)
+        contenders(near_head(rows, key, F.col(order), count), key, order, count)
         .distinct()
         .withColumn(name, F.row_number().over(Window.partitionBy(*key).orderBy(order)))
         .where(F.col(name) <= count)

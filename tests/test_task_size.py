@@ -89,3 +89,20 @@ def test_the_archive_is_deduplicated_in_as_many_tasks_as_it_needs(cramped, archi
 def test_a_sql_report_starts_from_as_many_tasks_as_the_readings_need(cramped, archive_dir):
     assert_matches_sql(PLANS["run_sql_file"](cramped, archive_dir), "run_sql_file", archive_dir)
     assert largest_share(cramped.table("df")) < 0.2
+
+
+def test_a_preview_sorts_few_of_the_readings(spark, archive_dir):
+    with patch.object(ordering, "contenders", wraps=ordering.contenders) as ranking:
+        preview = PLANS["preview_rows"](spark, archive_dir)
+    assert_matches_sql(preview, "preview_rows", archive_dir)
+    assert ranking.call_args.args[0].count() < N_READINGS / 20
+
+
+@pytest.mark.parametrize("max_broadcast", [0, 100])
+def test_the_head_keeps_short_keys_and_nulls(spark, monkeypatch, max_broadcast):
+    monkeypatch.setattr(ordering, "MAX_BROADCAST_CUTOFFS", max_broadcast, raising=False)
+    many = [(key, n) for key in ("long", None) for n in range(-9, 40)]
+    rows = spark.createDataFrame([*many, ("long", None), ("short", 7)] * 2, "key string, n long")
+    heads = {"long": [None, -9, -8], None: [-9, -8, -7], "short": [7]}
+    expected = [(key, n, index) for key, head in heads.items() for index, n in enumerate(head)]
+    assert bag(ordering.head_per_key(rows, ["key"], "n", 3, "index")) == dict.fromkeys(expected, 1)
