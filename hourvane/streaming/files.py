@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from hourvane.sources import filesystem
-from hourvane.sources.datasets import is_committed, publish
+from hourvane.sources.datasets import SUCCESS_MARKER, is_committed, publish
 from hourvane.streaming.state import stateful_session
 
 INSTALMENTS = 3
@@ -41,7 +41,7 @@ class Feed:
             ordered = rows.select(order.cast("double").alias("order"))
             bounds = ordered.approxQuantile("order", shares, 0.05)
             instalment = sum(((order > bound).cast("int") for bound in bounds), F.lit(0))
-            publish(rows.withColumn("instalment", instalment), f"{folder}/pending", ["instalment"])
+            feed._store(rows, instalment)
         filesystem.make_folder(feed.spark, f"{folder}/inbox")
         return feed
 
@@ -51,10 +51,22 @@ class Feed:
 
     def deliver(self, index: int) -> None:
         """Move one instalment into the inbox, unless it is empty or already there."""
-        pending = f"{self.folder}/pending/instalment={index}"
+        pending = self._pending(index)
         if filesystem.exists(self.spark, pending):
             filesystem.move(self.spark, pending, f"{self.folder}/inbox/{index}")
 
+    def _pending(self, index: int) -> str:
+        return f"{self.folder}/pending/instalment={index}"
+
+    def _store(self, rows: DataFrame, instalment: Column) -> None:
+        """Write the instalments one by one, as a partitioned write would sort each input split."""
+        filled = {row[0] for row in rows.select(instalment).distinct().collect()}
+        for index in range(self.instalments):
+            # What an interrupted attempt left is replaced, even if by no rows.
+            if index in filled or filesystem.exists(self.spark, self._pending(index)):
+                publish(rows.where(instalment == index), self._pending(index))
+        filesystem.create_text(self.spark, f"{self.folder}/pending/{SUCCESS_MARKER}", "")
+
 
 def stateful_streams(feeds: Sequence[Feed], partitions: int) -> list[DataFrame]:
     """The streams of the feeds, in a `stateful_session` with so many state partitions."""

@@ -9,6 +9,7 @@ from pyspark.sql.types import DateType
 
 from hourvane.functions.clock import HOUR, utc_day, utc_month, utc_text, year_month
 from hourvane.functions.numbers import is_finite
+from hourvane.operators.ordering import near_head
 from hourvane.operators.readings import zone_temps
 from hourvane.operators.reports import at_zone_maximum, daily_stats
 from hourvane.operators.series import as_spans, merge_spans
@@ -101,8 +102,10 @@ def keep_latest_conditions(readings: DataFrame, report_path: str) -> DataStreamW
     """Keep `LATEST_CONDITIONS`: each site's newest hour, in its latest version."""
     table = KeyedTable.create(readings.sparkSession, report_path, LATEST_CONDITIONS, SITE)
 
+    @scratch_scope()
     def update(batch: DataFrame, _: int) -> None:
-        table.upsert_newest(batch, ["dt", "reading_id"])
+        newest_first = F.bitwise_not("dt")
+        table.upsert_newest(near_head(batch, SITE, newest_first), ["dt", "reading_id"])
 
     usable = readings.where(is_finite(*SITE, "temp")).select(*LATEST_CONDITIONS)
     return usable.writeStream.foreachBatch(update)

@@ -3,13 +3,16 @@
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from hourvane.functions.clock import DAY, HOUR, LAST_SECOND
 from hourvane.operators import bundles, ordering, reports
 from hourvane.plans.catalogue import plans
 from hourvane.plans.sql import statements
+from hourvane.sources.keyed_table import KeyedTable
 from hourvane.sources.tables import read_readings
+from hourvane.streaming.files import Feed
 from tests.comparison import assert_same_table, run_sql
 from tests.tables import bag, write_tables
 
@@ -106,3 +109,28 @@ def test_the_head_keeps_short_keys_and_nulls(spark, monkeypatch, max_broadcast):
     heads = {"long": [None, -9, -8], None: [-9, -8, -7], "short": [7]}
     expected = [(key, n, index) for key, head in heads.items() for index, n in enumerate(head)]
     assert bag(ordering.head_per_key(rows, ["key"], "n", 3, "index")) == dict.fromkeys(expected, 1)
+
+
+def test_latest_conditions_sort_only_the_newest_hours(spark, archive_dir, monkeypatch):
+    offered, upsert = [], KeyedTable.upsert_newest
+
+    def recording(table, rows, version):
+        offered.extend(bag(rows, "dt"))
+        upsert(table, rows, version)
+
+    monkeypatch.setattr(KeyedTable, "upsert_newest", recording)
+    latest = PLANS["stream_latest_conditions"](spark, archive_dir)
+    assert_matches_sql(latest, "stream_latest_conditions", archive_dir)
+    assert offered == [(249 * DAY + HOUR,)]
+
+
+def test_a_feed_is_cut_without_a_sort_and_replaces_an_unfinished_one(spark, tmp_path):
+    spark.range(5).write.parquet(f"{tmp_path}/pending/instalment=2")
+    split = DataFrameWriter.partitionBy
+    with patch.object(DataFrameWriter, "partitionBy", autospec=True, side_effect=split) as splits:
+        feed = Feed.of(spark.range(30), F.col("id") % 2, str(tmp_path))
+    for index in range(feed.instalments):
+        feed.deliver(index)
+    delivered = spark.read.parquet(f"{tmp_path}/inbox", recursiveFileLookup=True)
+    assert bag(delivered) == bag(spark.range(30))
+    assert not any(call.args[1:] for call in splits.call_args_list)
