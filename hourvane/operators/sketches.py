@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from hourvane.functions.clock import utc_day, utc_month, year_month
 from hourvane.functions.numbers import is_finite
-from hourvane.operators.readings import zone_temps
+from hourvane.operators.readings import distinct_by_zone_day, zone_temps
 from hourvane.schemas import SITE, ZONE
 
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
+# A task hashes so many temperatures in about 300 MB.
+MAX_SPLIT_ROWS = 1 << 21
+
 # 2^14 buckets take 8 KB and give a standard error of 0.8%.
 _LOG2_BUCKETS = 14
 
@@ -20,8 +23,7 @@ def temp_percentiles(readings: DataFrame, rank_error: float = 0.001) -> DataFram
     """Each zone's monthly `QUANTILES`, off in rank by at most `rank_error` of its readings."""
     estimates = F.percentile_approx("temp", list(QUANTILES.values()), round(1 / rank_error))
     return (
-        zone_temps(readings)
-        .distinct()
+        _distinct_temps(readings)
         .groupBy(ZONE, utc_month("dt").alias("month"))
         .agg(F.count("*").alias("n_readings"), estimates.alias("estimates"))
         .select(
@@ -33,6 +35,14 @@ def temp_percentiles(readings: DataFrame, rank_error: float = 0.001) -> DataFram
     )
 
 
+def _distinct_temps(readings: DataFrame) -> DataFrame:
+    """A plain `distinct` hashes each input split whole, so oversized splits are spread first."""
+    temps = zone_temps(readings)
+    splits = temps.select(F.spark_partition_id().alias("split")).groupBy("split").count()
+    fits = splits.where(F.col("count") > MAX_SPLIT_ROWS).isEmpty()
+    return temps.distinct() if fits else distinct_by_zone_day(temps)
+
+
 def daily_coverage_sketches(readings: DataFrame) -> DataFrame:
     """Per UTC day, the row count and HyperLogLog sketches of the zones, sites and site-hours.
 

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from hourvane.functions.clock import DAY, HOUR, LAST_SECOND
-from hourvane.operators import bundles, ordering, reports
+from hourvane.functions.clock import DAY, HOUR, LAST_SECOND, utc_day, year_month
+from hourvane.operators import bundles, ordering, reports, sketches
 from hourvane.plans.catalogue import plans
 from hourvane.plans.sql import statements
 from hourvane.sources.keyed_table import KeyedTable
@@ -134,3 +134,21 @@ def test_a_feed_is_cut_without_a_sort_and_replaces_an_unfinished_one(spark, tmp_
     delivered = spark.read.parquet(f"{tmp_path}/inbox", recursiveFileLookup=True)
     assert bag(delivered) == bag(spark.range(30))
     assert not any(call.args[1:] for call in splits.call_args_list)
+
+
+def test_percentiles_hash_no_oversized_split(cramped, archive_dir, monkeypatch):
+    monkeypatch.setattr(sketches, "MAX_SPLIT_ROWS", 400, raising=False)
+    percentiles = PLANS["approx_temp_percentiles"](cramped, archive_dir)
+    first_stage = physical_plan(percentiles).rpartition("Exchange")[2]
+    assert "Aggregate" not in first_stage
+    assert "REPARTITION_BY_NUM" in first_stage
+    readings = read_readings(cramped, archive_dir).distinct()
+    temps = sorted(bag(readings, "timezoneloc", year_month(utc_day("dt")), "temp").elements())
+    months = percentiles.collect()
+    assert sum(row.n_readings for row in months) == N_READINGS
+    for row in months:
+        own = [temp for *month, temp in temps if month == [row.timezoneloc, row.year_month]]
+        assert row.n_readings == len(own)
+        for name, share in sketches.QUANTILES.items():
+            ranks = [rank for rank, temp in enumerate(own, 1) if temp == row[name]]
+            assert min(abs(rank - share * len(own)) for rank in ranks) <= 0.01 * len(own) + 1
