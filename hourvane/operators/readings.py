@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourvane.functions.clock import month_name, utc_day, utc_text, year_month
+from hourvane.functions.clock import month_name, utc_day, utc_month, utc_text, year_month
 from hourvane.functions.geo import on_globe
 from hourvane.functions.numbers import (
     finite_or_null,
@@ -17,7 +17,7 @@ from hourvane.functions.numbers import (
     is_finite,
     to_store_decimal,
 )
-from hourvane.operators.bundles import Step, in_bundles
+from hourvane.operators.bundles import BUNDLE, Step, in_bundles
 from hourvane.operators.ordering import first_per_key, head_per_key
 from hourvane.schemas import DOUBLE, OBSERVATION, SITE, TEXT, ZONE
 
@@ -37,24 +37,46 @@ def label_months(rows: DataFrame) -> DataFrame:
     return rows.withColumn("month", year_month("month")).withColumnRenamed("month", "year_month")
 
 
-def distinct_observations(readings: DataFrame, then: Step = lambda rows: rows) -> DataFrame:
+def distinct_observations(
+    readings: DataFrame, then: Step = lambda rows: rows, by_site: bool = False
+) -> DataFrame:
     """Each observation once, however often it was delivered, with its time labels.
 
     Rows that share a place and time but differ in any measure all stay. `then` is applied to the
-    labelled observations as in `distinct_by_zone_day`.
+    labelled observations as in `distinct_by_zone_day`, or with `by_site` as in
+    `distinct_by_site_month`. Prefer that unless a zone's hours or days are summed up next.
     """
     observations = readings.select(*OBSERVATION).withColumn("temp", finite_or_null("temp"))
-    return distinct_by_zone_day(observations, lambda rows: then(with_time_labels(rows)))
+    distinct = distinct_by_site_month if by_site else distinct_by_zone_day
+    return distinct(observations, lambda rows: then(with_time_labels(rows)))
+
+
+def distinct_by_site_month(rows: DataFrame, then: Step = lambda rows: rows) -> DataFrame:
+    """The distinct rows, with those of a site's month in one zone kept together.
+
+    Such a bundle does not grow as its zone gains sites, so the tasks stay even and the shuffle
+    keeps compressing well. `then` is a further step of `in_bundles`.
+    """
+    site_month = F.xxhash64(ZONE, *SITE, utc_month("dt"))
+    return in_bundles(rows, site_month, lambda bundled: then(bundled.distinct()), sized=True)
 
 
 def distinct_by_zone_day(rows: DataFrame, then: Step = lambda rows: rows) -> DataFrame:
     """The distinct rows, with those of a zone's day kept together.
 
     `then` is a further step of `in_bundles`, which can sum up within a zone's day without another
-    shuffle. A zone's times that have no date count as one day.
+    shuffle. A zone's times that have no date count as one day. A day that is too crowded for one
+    task is deduplicated site by site.
     """
     zone_day = F.xxhash64(ZONE, utc_day("dt"))
-    return in_bundles(rows, zone_day, lambda bundled: then(bundled.distinct()), sized=True)
+
+    def whole(bundled: DataFrame) -> DataFrame:
+        return then(bundled.distinct())
+
+    def site_by_site(crowded: DataFrame) -> DataFrame:
+        return then(distinct_by_site_month(crowded).withColumn(BUNDLE, zone_day))
+
+    return in_bundles(rows, zone_day, whole, site_by_site, sized=True)
 
 
 def zone_temps(readings: DataFrame) -> DataFrame:

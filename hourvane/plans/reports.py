@@ -75,7 +75,7 @@ def daily_stats_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicate_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each observation once with its time labels: the table that SQL reports run against."""
-    return distinct_observations(read_readings(spark, data_dir)).select(*LANDING_ROW)
+    return distinct_observations(read_readings(spark, data_dir), by_site=True).select(*LANDING_ROW)
 
 
 def zone_hour_stats(spark: SparkSession, data_dir: str) -> DataFrame:
