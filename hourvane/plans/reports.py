@@ -90,7 +90,7 @@ def run_sql_file(
     name: str = "conditions_by_month",
 ) -> DataFrame:
     """Run a SQL file named in the settings against the observations, and export its result."""
-    observations = distinct_observations(read_readings(spark, data_dir))
+    observations = distinct_observations(read_readings(spark, data_dir), by_site=True)
     warehouse = open_warehouse(spark, out_dir)
     return run_job(spark, "report", warehouse, name=name, observations=observations)
 

@@ -5,13 +5,14 @@ from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from hourvane.functions.clock import DAY, HOUR, LAST_SECOND
 from hourvane.operators import bundles
 from hourvane.plans.catalogue import plans
 from hourvane.plans.sql import statements
 from tests.comparison import assert_same_table, run_sql
-from tests.tables import write_tables
+from tests.tables import bag, write_tables
 
 PLANS = plans()
 
@@ -61,6 +62,18 @@ def test_the_archive_is_shuffled_once_and_in_bundles_however_large_a_zone(crowde
     assert reading_shuffles(*steps) == [[bundles.BUNDLE]]
 
 
+def test_a_sql_report_shuffles_once_and_in_bundles_however_large_a_zone(crowded, city_dir):
+    assert reading_shuffles(*checked_steps(crowded, "run_sql_file", city_dir)) == [[bundles.BUNDLE]]
+
+
+def test_a_sql_report_finds_each_month_of_a_site_in_one_task(spark, city_dir, monkeypatch):
+    monkeypatch.setattr(bundles, "TASK_ROWS", 80)
+    PLANS["run_sql_file"](spark, city_dir)
+    placed = bag(spark.table("df"), "lat", "month", F.spark_partition_id())
+    assert len(placed) == 32 * 2
+    assert len({task for *_, task in placed}) > 8
+
+
 @pytest.mark.parametrize(
     "name", ["zone_hour_stats", "publish_daily_stats", "daily_stats_as_written"]
 )
